@@ -1,0 +1,10 @@
+"""Running the library's few Python functions inside Spark tasks."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value() -> None:
+    """Send the library's task functions along with the job, so executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
