@@ -7,7 +7,7 @@ finite. All of a rubric's assessments count, whether or not they match a review.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rubricate.functions.numbers import correlation, finite_or_null, snap_to_zero
+from rubricate.functions.numbers import correlation, finite_or_null, is_finite, snap_to_zero
 from rubricate.functions.rows import or_zero
 from rubricate.keys import RUBRIC
 from rubricate.operators.assessments import standing_items
@@ -20,39 +20,37 @@ _MIN_ASSESSMENTS = 5
 _MIN_VARIANCE = 1e-9
 
 
-def criterion_values(pages: DataFrame, rubrics: DataFrame) -> DataFrame:
-    """One row per assessment of a known rubric, with its ``values`` in rubric order.
-
-    Each value is a struct of criterion_id, points and max_points.
-    """
+def criterion_points(pages: DataFrame, rubrics: DataFrame) -> DataFrame:
+    """One row per assessment of a known rubric: its ``criteria`` and the points ``given`` on each."""
     assessments = lookup(pages, rubric_facts(rubrics), RUBRIC, "inner").select(
         "rubric_id", "criteria", F.explode("assessments.data").alias("items")
     )
-    values = F.zip_with(
-        "criteria",
-        standing_items("criteria.id"),
-        lambda criterion, item: F.struct(
-            criterion["id"].alias("criterion_id"),
-            finite_or_null(item["points"]).alias("points"),
-            criterion["points"].alias("max_points"),
-        ),
+    given = standing_items(F.col("criteria.id"))["points"]
+    return assessments.select("rubric_id", "criteria", given.alias("given"))
+
+
+def criterion_values(assessments: DataFrame) -> DataFrame:
+    """One row per value in ``criterion_points``, with its position, criterion_id and points."""
+    return (
+        assessments.select("*", F.posexplode_outer("given").alias("position", "points"))
+        .where(is_finite("points"))
+        .withColumn("criterion_id", F.get("criteria", "position")["id"])
     )
-    given = F.filter(values, lambda value: value["points"].isNotNull())
-    return assessments.select("rubric_id", given.alias("values"))
 
 
 def statistics(pages: DataFrame, rubrics: DataFrame) -> DataFrame:
     """The number, centre and spread of the values of every criterion, scored or not."""
     key = ["rubric_id", "criterion_id"]
-    values = materialize(criterion_values(pages, rubrics).select("rubric_id", F.inline("values")))
+    full = F.col("points") >= finite_or_null(F.get("criteria", "position")["points"])
+    values = criterion_values(criterion_points(pages, rubrics))
     figures = aggregate_with_median(
-        values,
+        materialize(values.select(*key, "points", full.alias("full"))),
         key,
         "points",
         F.count("*").alias("scored"),
         F.avg("points").alias("mean"),
         F.stddev("points").alias("sd"),
-        F.count_if(F.col("points") >= finite_or_null("max_points")).alias("full_marks"),
+        F.count_if("full").alias("full_marks"),
     )
     return (
         explode_criteria(rubrics)
@@ -74,19 +72,20 @@ def correlations(pages: DataFrame, rubrics: DataFrame) -> DataFrame:
     Values are combined within one assessment's row, so the work per row is bounded by the length
     of the rubric, and only running moments are shuffled.
     """
-    later = F.slice("values", F.col("pos") + 2, F.size("values"))
+    start = F.col("position") + 1
+    later = F.posexplode(F.slice("given", start + 1, F.size("given"))).alias("offset", "other")
     return (
-        criterion_values(pages, rubrics)
-        .select("*", F.posexplode("values").alias("pos", "a"))
-        .select("rubric_id", "a", F.explode(later).alias("b"))
+        criterion_values(criterion_points(pages, rubrics))
+        .select("*", later)
+        .where(is_finite("other"))
         .groupBy(
             "rubric_id",
-            F.col("a.criterion_id").alias("criterion_a"),
-            F.col("b.criterion_id").alias("criterion_b"),
+            F.col("criterion_id").alias("criterion_a"),
+            F.get("criteria", start + F.col("offset"))["id"].alias("criterion_b"),
         )
         .agg(
             F.count("*").alias("assessments"),
-            correlation("a.points", "b.points", _MIN_VARIANCE).alias("correlation"),
+            correlation("points", "other", _MIN_VARIANCE).alias("correlation"),
         )
         .where(F.col("assessments") >= _MIN_ASSESSMENTS)
     )
@@ -98,11 +97,14 @@ def internal_consistency(pages: DataFrame, rubrics: DataFrame) -> DataFrame:
     Those assessments are the ones with as many values as the rubric has used criteria. Variances
     are kept per number of values, so one pass finds both that number and the variances.
     """
-    total = F.aggregate("values.points", F.lit(0.0), lambda running, points: running + points)
+    total = F.aggregate("values", F.lit(0.0), lambda running, points: running + points)
+    assessments = (
+        criterion_points(pages, rubrics)
+        .withColumn("values", F.filter("given", is_finite))
+        .withColumns({"length": F.size("values"), "total": total})
+    )
     per_length = (
-        criterion_values(pages, rubrics)
-        .select("*", F.size("values").alias("length"), total.alias("total"))
-        .select("rubric_id", "length", "total", F.inline("values"))
+        criterion_values(assessments)
         .groupBy("rubric_id", "criterion_id", "length")
         .agg(
             F.count("*").alias("assessments"),

@@ -9,7 +9,7 @@ from rubricate.functions.text import has_content, normalize, word_count
 from rubricate.keys import ASSESSMENT_ORDER, ASSIGNMENT, MATCH, MATCH_ORDER, TASK
 from rubricate.operators.assessments import explode_assessments, matchable_assessments
 from rubricate.operators.comments import explode_comments
-from rubricate.operators.reviews import with_rubric
+from rubricate.operators.reviews import with_assessments, with_rubric
 from rubricate.operators.skew import last_per_key, lookup
 from rubricate.reports.detail import detail_rows
 from rubricate.sources.tables import Tables
@@ -30,7 +30,7 @@ def effort(tables: Tables) -> DataFrame:
     )
     tasks = tables.peer_reviews.where(F.isnotnull("assessor_id")).select(*TASK).distinct()
     tasks = with_rubric(tasks, tables)
-    tasks = lookup(tasks, last_per_key(assessments, MATCH, ASSESSMENT_ORDER), MATCH)
+    tasks = with_assessments(tasks, last_per_key(assessments, MATCH, ASSESSMENT_ORDER))
     has_feedback = F.col("rubric_words") + F.col("comment_words") > 0
     return (
         lookup(tasks, comments, ["assessor_id", "asset_id"])

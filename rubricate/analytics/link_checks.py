@@ -12,7 +12,7 @@ from rubricate.operators.assessments import (
     matchable_assessments,
 )
 from rubricate.operators.assignments import assignment_rubrics
-from rubricate.operators.reviews import by_role, reviews_with_rubric, with_rubric
+from rubricate.operators.reviews import by_role, reviews_with_rubric, with_assessments, with_rubric
 from rubricate.operators.roster import students
 from rubricate.operators.skew import lookup
 from rubricate.sources.tables import Tables
@@ -27,7 +27,7 @@ def state_conflicts(tables: Tables) -> DataFrame:
         .otherwise("completed_no_score")
     )
     return (
-        lookup(reviews_with_rubric(tables), _assessments_per_task(tables), MATCH)
+        with_assessments(reviews_with_rubric(tables), _assessments_per_task(tables))
         .where(scored != in_state("completed"))
         .select("seq", *TASK, "workflow_state", or_zero("assessments"), conflict.alias("conflict"))
     )
@@ -49,7 +49,7 @@ def repeated_tasks(tables: Tables) -> DataFrame:
     )
     scores_differ = F.coalesce(F.col("low_score") != F.col("high_score"), F.lit(False))
     return (
-        lookup(with_rubric(tasks, tables), _assessments_per_task(tables), MATCH)
+        with_assessments(with_rubric(tasks, tables), _assessments_per_task(tables))
         .where((F.col("listings") > 1) | (F.col("assessments") > 1))
         .select(
             *TASK,

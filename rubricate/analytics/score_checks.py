@@ -15,6 +15,7 @@ from rubricate.operators.assessments import (
 )
 from rubricate.operators.assignments import rubric_facts
 from rubricate.operators.ordered import aggregate_with_median
+from rubricate.operators.reviews import with_assessments
 from rubricate.operators.skew import lookup
 
 _ASSESSMENT_IDS = ["rubric_id", "assessor_id", "artifact_id"]
@@ -44,7 +45,7 @@ def zero_scores(reviews: DataFrame, pages: DataFrame) -> DataFrame:
         .agg(F.sum("score").alias("total"), F.count("*").alias("count"))
     )
     means = (
-        lookup(reviews, others, MATCH, "inner")
+        with_assessments(reviews, others, "inner")
         .groupBy("asset_id")
         .agg((F.sum("total") / F.sum("count")).alias("others_mean"))
     )

@@ -41,14 +41,16 @@ def list_cell(texts: Column | str) -> Column:
     return F.to_json(texts)
 
 
-def csv_record(cells: Column | str) -> Column:
+def csv_record(cells: Column) -> Column:
     """A list of texts as one RFC 4180 record, without a line end. Null cells are left empty."""
+    special = F.lit(r'[",\r\n]')
 
     def field(cell: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(cell)
+        return F.when(F.rlike(cell, special), quoted).otherwise(cell)
 
-    return F.array_join(F.transform(cells, field), ",", "")
+    needs_quotes = F.rlike(F.concat_ws("", cells), special)
+    return F.array_join(F.when(needs_quotes, F.transform(cells, field)).otherwise(cells), ",", "")
 
 
 def _printed(text: Column) -> Column:

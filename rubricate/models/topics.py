@@ -8,7 +8,7 @@ latter enter the vocabulary, so no stop-word list is needed in any language.
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,14 +112,10 @@ def _thematic_terms(counts: DataFrame) -> list[str]:
 def _term_weights(counts: DataFrame, vocabulary: list[str], topics: int, seed: int) -> np.ndarray:
     """The weight of each term (row) in each topic (column)."""
     # Damped counts keep the pools of one huge course from deciding the topics of all others.
-    damped = F.map_from_entries(F.collect_list(F.struct("term", F.log2(F.col("mentions") + 1))))
-    bag = F.transform(F.lit(vocabulary), lambda term: F.coalesce(F.col("bag")[term], F.lit(0.0)))
-    documents = (
-        counts.repartition(shuffle_partitions(counts.sparkSession), *_POOL)
-        .groupBy(*_POOL)
-        .agg(damped.alias("bag"))
-        .select(array_to_vector(bag).alias("features"))
-    )
+    damped = F.array_repeat("term", F.ceil(F.log2(F.col("mentions") + 1)).cast("int"))
+    pools = counts.groupBy(*_POOL).agg(F.flatten(F.collect_list(damped)).alias("terms"))
+    bags = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+    documents = bags.transform(pools.repartition(shuffle_partitions(counts.sparkSession), *_POOL))
     allocation = LDA(
         k=topics,
         seed=seed,

@@ -63,14 +63,15 @@ def resolved_items(pages: DataFrame, rubrics: DataFrame) -> DataFrame:
     return lookup(items, explode_criteria(rubrics), CRITERION)
 
 
-def standing_items(criterion_ids: Column | str) -> Column:
-    """For each id, the last element of column ``items`` with that id, or null without one."""
+def standing_items(criterion_ids: Column) -> Column:
+    """For each distinct id, the last element of column ``items`` with that id, or else null."""
 
     def last_item(criterion_id: Column) -> Column:
         repeats = F.filter("items", lambda item: item["criterion_id"] == criterion_id)
         return F.try_element_at(repeats, F.lit(-1))
 
-    return F.transform(criterion_ids, last_item)
+    as_asked = F.col("items.criterion_id") == criterion_ids
+    return F.when(as_asked, F.col("items")).otherwise(F.transform(criterion_ids, last_item))
 
 
 def invalid_criteria() -> Column:

@@ -13,7 +13,7 @@ from rubricate.functions.rows import in_state, or_zero
 from rubricate.keys import ASSESSMENT_ORDER, ASSIGNMENT, MATCH, RUBRIC
 from rubricate.operators.assessments import assessment_counts, matchable_assessments
 from rubricate.operators.assignments import assignment_rubrics
-from rubricate.operators.skew import last_per_key, lookup
+from rubricate.operators.skew import last_per_key, lookup, never_broadcast
 from rubricate.sources.tables import Tables
 
 
@@ -34,10 +34,15 @@ def assessed_assignments(tables: Tables) -> DataFrame:
     return lookup(links, assessed, RUBRIC, "left_semi")
 
 
+def with_assessments(reviews: DataFrame, assessments: DataFrame, how: str = "left") -> DataFrame:
+    """Join reviews that carry their rubric to assessments, or to figures about them."""
+    return lookup(reviews, never_broadcast(assessments), MATCH, how)
+
+
 def scored_reviews(tables: Tables) -> DataFrame:
     """One row per match with its score, and one row with nulls for each unmatched review."""
     reviews = with_rubric(tables.peer_reviews, tables)
-    return lookup(reviews, matchable_assessments(tables.assessment_pages), MATCH)
+    return with_assessments(reviews, matchable_assessments(tables.assessment_pages))
 
 
 def last_matches(reviews: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -48,9 +53,8 @@ def last_matches(reviews: DataFrame, assessments: DataFrame) -> DataFrame:
     """
     reviews = reviews.where(F.isnotnull("assessor_id"))
     reviews = reviews.select(*MATCH, "seq", "assignment_id", "user_id", "points_possible")
-    # Both sides grow with the data, and leave their aggregation sorted and co-partitioned.
-    listed = last_per_key(reviews, MATCH, ["seq"]).hint("merge")
-    matches = listed.join(last_per_key(assessments, MATCH, ASSESSMENT_ORDER), MATCH)
+    assessed = never_broadcast(last_per_key(assessments, MATCH, ASSESSMENT_ORDER))
+    matches = last_per_key(reviews, MATCH, ["seq"]).join(assessed, MATCH)
     return last_per_key(matches, ["assessor_id", "asset_id"], ["seq"])
 
 

@@ -11,21 +11,39 @@ MAX_BROADCAST_KEYS = 50_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join on ``keys`` in a shape that lets adaptive execution split a hot key.
+    """Equi-join ``rows`` to ``table`` in a shape that lets adaptive execution split a hot key.
 
     Spark splits a skewed join partition only if both sides come straight from a shuffle and no
     later step relies on the join's partitioning. That fails in the commonest case, a table joined
     to its own per-key totals. Joining on the keys' hash as well changes no result, but gives the
-    join a partitioning that no neighbouring step shares. Nothing is forced to be broadcast.
+    join a partitioning that no neighbouring step shares.
+
+    ``rows`` is never broadcast, and ``table`` only if Spark finds it small enough.
     """
     route = F.xxhash64(*keys)
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    if how != "inner":
+        return left.join(right, [*keys, "_route"], how).drop("_route")
+    # An inner join would let a poor size estimate of ``table`` get ``rows`` broadcast instead.
+    joined = left.join(right.withColumn("_found", F.col("_route")), [*keys, "_route"], "left")
+    return joined.where(F.col("_found").eqNullSafe(F.col("_route"))).drop("_route", "_found")
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that is far larger than Spark estimates, as exploded lists are."""
+    return table.hint("merge")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row that comes last in ``order`` for each key, reduced before the shuffle."""
+    """The row that comes last in ``order`` for each key, reduced before the shuffle.
+
+    ``order`` is never null, and rows that tie on it are copies.
+    """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
+    if len(order) == 1:
+        # Without a struct, Spark can hash instead of sort, and skip the columns nobody reads.
+        lasts = [F.max_by(name, order[0]).alias(name) for name in (*order, *rest)]
+        return rows.groupBy(*keys).agg(*lasts)
     last = F.max(F.struct(*order, *rest)).alias("_last")
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 

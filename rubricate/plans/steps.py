@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubricate.functions import cells
+from rubricate.functions.numbers import nan_to_null
 from rubricate.functions.rows import in_state
 from rubricate.keys import ASSESSMENT_ORDER, ASSIGNMENT, CRITERION, MATCH_ORDER, RUBRIC, TASK
 from rubricate.operators import assessments, assignments, comments, reviews, roster
@@ -201,7 +202,8 @@ def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_criterion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each assessment's points, spread over its rubric's criteria in order."""
     tables = Tables.read(spark, data_dir)
-    return _by_criterion(tables.assessment_pages_without_comments, tables.rubrics, "points")
+    spread = _by_criterion(tables.assessment_pages_without_comments, tables.rubrics, "points")
+    return spread.withColumn("points", F.transform("points", nan_to_null))
 
 
 def pivot_criterion_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,5 +270,5 @@ def _by_criterion(pages: DataFrame, rubrics: DataFrame, field: str) -> DataFrame
     return lookup(filled_in, assignments.rubric_facts(rubrics), RUBRIC, "inner").select(
         *ASSESSMENT_ORDER,
         F.col("criteria.id").alias("criterion_ids"),
-        assessments.standing_items("criteria.id")[field].alias(field),
+        assessments.standing_items(F.col("criteria.id"))[field].alias(field),
     )

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubricate.functions.rows import collect_in_order
-from rubricate.keys import ASSIGNMENT, MATCH, MATCH_ORDER, STUDENT
+from rubricate.keys import ASSIGNMENT, MATCH_ORDER, STUDENT
 from rubricate.operators.assessments import matchable_assessments
 from rubricate.operators.ordered import OrderedGroups
-from rubricate.operators.reviews import assessed_assignments, scored_reviews, with_workload
+from rubricate.operators.reviews import (
+    assessed_assignments,
+    scored_reviews,
+    with_assessments,
+    with_workload,
+)
 from rubricate.operators.roster import for_each_assignment, student_rows, students
 from rubricate.operators.skew import lookup
 from rubricate.sources.tables import Tables
@@ -40,7 +45,7 @@ def received_score_lists(tables: Tables, skip_unscored: bool = False) -> DataFra
     """``received_scores`` for everyone who was reviewed in an assignment that shows scores."""
     reviews = tables.peer_reviews.where(F.isnotnull("user_id"))
     reviews = lookup(reviews, assessed_assignments(tables), ASSIGNMENT, "inner")
-    slots = lookup(reviews, matchable_assessments(tables.assessment_pages), MATCH)
+    slots = with_assessments(reviews, matchable_assessments(tables.assessment_pages))
     if skip_unscored:
         slots = slots.where(F.isnotnull("score"))
     scores = collect_in_order("score", *MATCH_ORDER)

@@ -9,7 +9,6 @@ from rubricate.functions.rows import in_state
 from rubricate.functions.times import micros, micros_between, period_start
 from rubricate.keys import REVIEWER
 from rubricate.operators.events import task_events
-from rubricate.storage.scratch import Scratch
 from rubricate.storage.stored_tables import KeyedTable
 from rubricate.streaming.job import StreamJob
 
@@ -87,8 +86,7 @@ class ReviewerSittings(StreamJob):
         )
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        with Scratch(self.spark) as scratch:
-            new = scratch.keep(changes)
+        with self.stored(changes) as new:
             reviewers = new.select(*REVIEWER)
             spans = self.sittings.read(only=reviewers).drop("rushed").unionByName(new)
             self.sittings.replace_groups(reviewers, merge_spans(spans), version)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rubricate.sources import schemas
+from rubricate.storage.scratch import Scratch
 
 # The column by which each streamed table's rows become available.
 _ARRIVAL_ORDER = {
@@ -19,15 +20,6 @@ _ARRIVAL_ORDER = {
 }
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch once while it is written to several tables."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 class StreamJob(ABC):
     """Keeps tables under ``folder`` current from a stream of one source table's rows.
 
@@ -55,6 +47,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result as it stands."""
 
+    @contextmanager
+    def stored(self, changes: DataFrame) -> Iterator[DataFrame]:
+        """Compute a micro-batch once, for an ``apply`` that reads it several times."""
+        with Scratch(self.spark) as scratch:
+            yield scratch.keep(changes)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run from the checkpoint on: every ``interval``, or else until the input is used up."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}

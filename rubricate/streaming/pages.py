@@ -8,7 +8,7 @@ from rubricate.operators.skew import last_per_key
 from rubricate.sources import schemas
 from rubricate.sources.responses import fetch_problem, record_count
 from rubricate.storage.stored_tables import KeyedTable
-from rubricate.streaming.job import StreamJob, cached
+from rubricate.streaming.job import StreamJob
 
 
 class PageIngest(StreamJob):
@@ -46,9 +46,9 @@ class PageIngest(StreamJob):
         outdated = (F.struct(*PAGE) == F.col("stored_page")) & (
             F.col("fetch_id") <= F.col("stored_id")
         )
-        with cached(changes):
-            self.quarantine.upsert(changes.where(F.isnotnull("problem")).distinct(), version)
-            latest = last_per_key(changes.where(F.isnull("problem")), PAGE, ["fetch_id"])
+        with self.stored(changes) as fetches:
+            self.quarantine.upsert(fetches.where(F.isnotnull("problem")).distinct(), version)
+            latest = last_per_key(fetches.where(F.isnull("problem")), PAGE, ["fetch_id"])
             newer = latest.join(stored, outdated, "left_anti")
             self.responses.upsert(newer.withColumn("records", record_count()), version)
 

@@ -11,7 +11,7 @@ from rubricate.operators.skew import last_per_key
 from rubricate.sources import schemas
 from rubricate.sources.tables import Tables
 from rubricate.storage.stored_tables import KeyedTable
-from rubricate.streaming.job import StreamJob, cached
+from rubricate.streaming.job import StreamJob
 
 _TASK_STATES = (
     "course_id BIGINT, assignment_id BIGINT, assessor_id BIGINT, asset_id BIGINT, event_id BIGINT, "
@@ -41,9 +41,9 @@ class ReviewState(StreamJob):
 
     def apply(self, changes: DataFrame, version: int) -> None:
         rejected = F.isnotnull("rejected_id")
-        with cached(changes):
-            self.quarantine.upsert(changes.where(rejected), version)
-            self.tasks.upsert(changes.where(~rejected), version, remove_if=in_state("deleted"))
+        with self.stored(changes) as events:
+            self.quarantine.upsert(events.where(rejected), version)
+            self.tasks.upsert(events.where(~rejected), version, remove_if=in_state("deleted"))
 
     def result(self) -> DataFrame:
         return self.tasks.read()

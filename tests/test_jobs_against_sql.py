@@ -1,0 +1,24 @@
+"""Every job with an exact result returns what its SQL statement returns."""
+
+import pytest
+
+from rubricate.plans.catalog import JOBS
+from rubricate.plans.statements import has_statement, statement
+from rubricate.session import MAX_GROUP_ROWS
+from tests.comparison import assert_matches_sql
+
+STATED_JOBS = [name for name in JOBS if has_statement(name)]
+
+# The manifest lists a long report's parts, so it rightly depends on where reports are cut.
+INDEPENDENT_OF_GROUP_SIZE = [name for name in STATED_JOBS if name != "report_manifest"]
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_on_the_sample_export(spark, small_dir, name):
+    assert_matches_sql(JOBS[name](spark, small_dir).toArrow(), statement(name), small_dir)
+
+
+@pytest.mark.parametrize("name", INDEPENDENT_OF_GROUP_SIZE)
+def test_on_odd_rows_with_crowded_groups_in_another_time_zone(spark, configure, odd_dir, name):
+    configure({MAX_GROUP_ROWS: 3, "spark.sql.session.timeZone": "America/St_Johns"})
+    assert_matches_sql(JOBS[name](spark, odd_dir).toArrow(), statement(name), odd_dir)
