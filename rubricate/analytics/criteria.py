@@ -1,4 +1,4 @@
-"""How well a rubric's criteria work, judged by the points given on them.
+"""How well a rubric's criteria work, going by the points given on them.
 
 An assessment's *value* for a criterion is the points of its last item with that id, if they are
 finite. All of a rubric's assessments count, whether or not they match a review.
@@ -21,7 +21,7 @@ _MIN_VARIANCE = 1e-9
 
 
 def criterion_points(pages: DataFrame, rubrics: DataFrame) -> DataFrame:
-    """One row per assessment of a known rubric: its ``criteria`` and the points ``given`` on each."""
+    """One row per assessment of a known rubric, with ``criteria`` and the points ``given``."""
     assessments = lookup(pages, rubric_facts(rubrics), RUBRIC, "inner").select(
         "rubric_id", "criteria", F.explode("assessments.data").alias("items")
     )

@@ -93,10 +93,9 @@ def reminders(reviews: DataFrame, assignments: DataFrame, course_users: DataFram
     )
 
 
-def under_reviewed(submissions: DataFrame, reviews: DataFrame, wanted: int = 2) -> DataFrame:
-    """Handed-in work with fewer than ``wanted`` completed reviews by other people.
+def coverage(submissions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Handed-in work, as asset_id, with the number of other people assigned to it and done with it.
 
-    The ``remedy`` is to ``assign`` more reviewers if it has too few, else to ``remind`` them.
     Assignments without any review do not use peer review and are left out.
     """
     handed_in = submissions.where(in_state(*HANDED_IN)).withColumnRenamed("id", "asset_id")
@@ -112,21 +111,23 @@ def under_reviewed(submissions: DataFrame, reviews: DataFrame, wanted: int = 2)
             F.count_if("completed").alias("completed_reviewers"),
         )
     )
-    remedy = F.when(F.col("assigned_reviewers") < wanted, "assign").otherwise("remind")
-    return (
-        examined.join(counts, SUBMISSION, "left")
-        .select(
-            F.col("asset_id").alias("submission_id"),
-            *ASSIGNMENT,
-            "user_id",
-            or_zero("assigned_reviewers"),
-            or_zero("completed_reviewers"),
-        )
-        .where(F.col("completed_reviewers") < wanted)
-        .withColumn("remedy", remedy)
+    return examined.join(counts, SUBMISSION, "left").select(
+        *SUBMISSION, "user_id", or_zero("assigned_reviewers"), or_zero("completed_reviewers")
     )
 
 
+def under_reviewed(submissions: DataFrame, reviews: DataFrame, wanted: int = 2) -> DataFrame:
+    """Handed-in work with fewer than ``wanted`` completed reviews by other people.
+
+    The ``remedy`` is to ``assign`` more reviewers if it has too few, else to ``remind`` them.
+    """
+    assigned, completed = F.col("assigned_reviewers"), F.col("completed_reviewers")
+    remedy = F.when(assigned < wanted, "assign").otherwise("remind").alias("remedy")
+    ids = [F.col("asset_id").alias("submission_id"), *ASSIGNMENT, "user_id"]
+    lacking = coverage(submissions, reviews).where(completed < wanted)
+    return lacking.select(*ids, assigned, completed, remedy)
+
+
 def load_balance(reviews: DataFrame, course_users: DataFrame) -> DataFrame:
     """Per assignment and direction: how many reviews its students give or receive.
 

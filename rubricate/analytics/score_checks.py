@@ -90,6 +90,33 @@ def outliers(shares: DataFrame, min_deviation: float = 0.25, min_ratings: int =
     )
 
 
+def pivotal(shares: DataFrame, pass_share: float = 0.5) -> DataFrame:
+    """The submissions that pass or fail only because of one rating, each with that rating.
+
+    Leaving out the most extreme rating moves a mean the furthest, so no other needs trying. Among
+    equal ratings the lowest assessor_id is named.
+    """
+    share = F.col("share")
+    summaries = shares.groupBy(*SUBMISSION).agg(
+        F.count("*").alias("ratings"),
+        F.avg(share).alias("mean_share"),
+        F.min(F.struct(share, "assessor_id")).alias("lowest"),
+        F.min_by(F.struct(share, "assessor_id"), F.struct(-share, "assessor_id")).alias("highest"),
+    )
+    count, mean = F.col("ratings"), F.col("mean_share")
+    passes = mean >= pass_share - SLACK
+    extreme = F.when(passes, F.col("highest")).otherwise(F.col("lowest"))
+    without = F.try_divide(mean * count - extreme["share"], count - 1)
+    return summaries.where(passes != (without >= pass_share - SLACK)).select(
+        *SUBMISSION,
+        count,
+        mean,
+        passes.alias("passes"),
+        *[extreme[name].alias(name) for name in ("assessor_id", "share")],
+        without.alias("mean_without"),
+    )
+
+
 def total_mismatches(pages: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The assessments whose stored total is not the sum of their standing, finite points."""
     standing = standing_items(F.array_distinct("items.criterion_id"))
@@ -127,7 +154,7 @@ def out_of_range_points(pages: DataFrame, rubrics: DataFrame) -> DataFrame:
 
 
 def score_alerts(pages: DataFrame, rubrics: DataFrame) -> DataFrame:
-    """One row per assessment and ``alert``. Each is judged alone, so ``pages`` may be a stream."""
+    """One row per assessment and ``alert``. Each is tested alone, so ``pages`` may be a stream."""
     alert = each_finding(
         zero_score=F.col("score") == 0,
         missing_score=F.isnull("score"),

@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 
 from rubricate.keys import ASSIGNMENT
 from rubricate.plans.catalog import JOBS
-from rubricate.reports.from_responses import write_reports_from_responses
-from rubricate.reports.run import (
-    InvalidAssignment,
-    ReportRun,
-    RunOptions,
-    write_assignment_reports,
-)
+from rubricate.reports.filing import InvalidAssignment, ReportFiler
+from rubricate.reports.run import ReportRun, RunOptions
 from rubricate.session import build_session
 from rubricate.sources.tables import FORMATS, Tables
 from rubricate.streaming.activity import HourlyActivity, ReviewerSittings
@@ -104,23 +99,21 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Write the CSV reports of all assignments, or of one."""
-    spark = build_session()
-    tables = Tables.read(spark, args.input, args.format)
+    filer = ReportFiler(build_session(), args.input, args.format, args.waves)
     target = (args.output, args.run_time, RunOptions(args.comments, args.given_scores))
     if args.assignment:
-        run = write_assignment_reports(tables, *args.assignment, *target)
+        run = filer.write_one(*args.assignment, *target)
     elif args.from_responses:
-        run = write_reports_from_responses(tables.api_pages, *target, args.waves)
+        run = filer.write_from_responses(*target)
     else:
-        run = ReportRun.start(spark, *target).complete(tables, args.waves)
+        run = filer.write_all(*target)
     _print_summary(run)
 
 
 def _resume(args: argparse.Namespace) -> None:
     """Finish a report run that was stopped."""
-    spark = build_session()
-    tables = Tables.read(spark, args.input, args.format)
-    _print_summary(ReportRun.resume(spark, args.run_folder).complete(tables, args.waves))
+    filer = ReportFiler(build_session(), args.input, args.format, args.waves)
+    _print_summary(filer.resume(args.run_folder))
 
 
 def _run_job(args: argparse.Namespace) -> None:

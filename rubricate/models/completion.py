@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubricate.functions.numbers import clamp
@@ -20,7 +21,6 @@ from rubricate.storage.scratch import materialize
 _FEATURES = ["track_record", "last_turn", "no_record", "load", "listed_early", "days_early"]
 _RIDGE = 1e-3
 _MAX_DAYS_EARLY = 14
-_AUC_DECIMALS = 4
 
 
 def completion_chances(reviews: DataFrame, assignments: DataFrame) -> Evaluated:
@@ -42,10 +42,9 @@ def completion_chances(reviews: DataFrame, assignments: DataFrame) -> Evaluated:
         .withColumn("listed_early", (days_early > 0).cast("double"))
         .withColumn("days_early", clamp(days_early, 0, _MAX_DAYS_EARLY))
     )
-    predictions = _with_probability(rows).select(
-        "seq", *ASSIGNMENT, "assessor_id", "completed", "held_out", "probability"
-    )
-    return Evaluated(predictions, _quality(predictions.where("held_out")))
+    scored = _with_probability(rows)
+    columns = ["seq", *ASSIGNMENT, "assessor_id", "completed", "held_out", "probability"]
+    return Evaluated(scored.select(*columns), _quality(scored.where("held_out")))
 
 
 def _records(reviews: DataFrame) -> DataFrame:
@@ -81,17 +80,10 @@ def _with_probability(rows: DataFrame) -> DataFrame:
 
 
 def _quality(held_out: DataFrame) -> DataFrame:
-    """Brier score and area under the ROC curve, the latter from a histogram of 10,001 bins."""
-    label = F.col("completed").cast("int")
-    bins = held_out.groupBy(F.round("probability", _AUC_DECIMALS).alias("bin")).agg(
-        F.sum(label).cast("double").alias("done"),
-        F.sum(1 - label).cast("double").alias("undone"),
-        F.sum((F.col("probability") - label) ** 2).alias("squared_error"),
-    )
-    outranked = F.sum("undone").over(Window.orderBy("bin")) - F.col("undone") / 2
-    rows = F.sum("done") + F.sum("undone")
-    return bins.withColumn("right_pairs", F.col("done") * outranked).agg(
-        F.coalesce(rows, F.lit(0)).cast("long").alias("held_out_rows"),
-        F.try_divide(F.sum("right_pairs"), F.sum("done") * F.sum("undone")).alias("auc"),
-        (F.sum("squared_error") / rows).alias("brier_score"),
+    """The area under the ROC curve and the Brier score."""
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(held_out)
+    return held_out.agg(
+        F.count("*").alias("held_out_rows"),
+        F.when(F.var_pop("label") > 0, auc).alias("auc"),
+        F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
     )

@@ -15,9 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rubricate.execution import ship_by_value
 from rubricate.functions.numbers import clamp
 from rubricate.operators.skew import split_crowded
-from rubricate.operators.tasks import ship_by_value
 from rubricate.session import max_model_rows, shuffle_partitions
 from rubricate.storage.scratch import LoopState, materialize
 
@@ -82,7 +82,9 @@ class Ascent:
             rate = self._next_rate(np.sum(step * fall), np.sum(fall * fall / curvature))
         raise ArithmeticError(f"the fit did not converge in {self.max_passes} passes")
 
-    def on_cluster(self, subjects: DataFrame, slopes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def on_cluster(
+        self, subjects: DataFrame, slopes: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """Add an ``estimate`` to each row of ``subjects``, whose columns are its key.
 
         ``slopes`` turns a table of estimates into one with ``gradient`` and ``curvature``.

@@ -198,11 +198,12 @@ def _sums(levels: DataFrame, estimates: DataFrame) -> DataFrame:
         for subject, figures in zip(_subjects_of_row(), parts, strict=True)
     ]
     terms = zip(_SUMS, _terms(F.col("residual"), F.col("variance")), strict=True)
+    sums = [F.sum(term).alias(name) for name, term in terms]
     return (
         _with_estimates(levels, estimates)
         .withColumns(chances)
         .select("course_id", F.inline(F.array(*tagged)))
         .select("*", "subject.*")
         .groupBy(*_SUBJECT)
-        .agg(F.min("estimate").alias("estimate"), *[F.sum(term).alias(name) for name, term in terms])
+        .agg(F.min("estimate").alias("estimate"), *sums)
     )

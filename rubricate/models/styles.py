@@ -1,10 +1,13 @@
 """Grouping reviewers by how high, how varied and how well explained their scores are."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rubricate.execution import concurrently
 from rubricate.functions.numbers import snap_to_zero
 from rubricate.functions.text import has_content
 from rubricate.operators.assessments import matchable_assessments
@@ -48,7 +51,8 @@ def cluster_styles(profiles: DataFrame, styles: int = 4, starts: int = 2) -> Dat
         for name, (mean, deviation) in zip(FEATURES, moments, strict=True)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    fits = [KMeans(k=styles, seed=seed, maxIter=100, tol=0.01).fit(points) for seed in range(starts)]
+    runs = [KMeans(k=styles, seed=seed, maxIter=100, tol=0.01) for seed in range(starts)]
+    fits = concurrently(points.sparkSession, [partial(run.fit, points) for run in runs])
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
     cluster_id = F.col("prediction").cast("long").alias("cluster_id")
     return tightest.transform(points).select(*profiles.columns, cluster_id)

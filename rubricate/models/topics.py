@@ -32,9 +32,11 @@ SCHEMA = (
 _POOL = [*ASSIGNMENT, "criterion_id"]
 _MAX_TERMS = 2_000
 _MIN_POOLS_PER_TERM = 3
+_MIN_SHARE_OF_POOLS = 0.005
 _MIN_BUNCHING = 2.0
 _TERMS_PER_LABEL = 8
 _ITERATIONS = 20
+_MIN_POOLS_PER_ITERATION = 1_000
 
 
 def peer_comments(tables: Tables) -> DataFrame:
@@ -75,15 +77,26 @@ def themes(comments: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
             F.sum("share").alias("share_sum"),
         )
     )
-    vocabulary = _thematic_terms(counts)
+    sizes = counts.where(F.col("term") == "")
+    pool_count, comment_count = sizes.agg(F.count("*"), F.sum("mentions")).first()
+    vocabulary = _thematic_terms(counts, pool_count, comment_count) if pool_count else []
     if not vocabulary:
         return comments.sparkSession.createDataFrame([], SCHEMA)
     counts = counts.where(F.col("term").isin(vocabulary))
-    weights = _term_weights(counts, vocabulary, topics, seed)
+    # Online inference takes the pools in batches, which add up to at least one pass over them all.
+    allocation = LDA(
+        k=topics,
+        seed=seed,
+        maxIter=_ITERATIONS,
+        subsamplingRate=min(1.0, max(1 / _ITERATIONS, _MIN_POOLS_PER_ITERATION / pool_count)),
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+    )
+    weights = allocation.fit(_documents(counts, vocabulary)).topicsMatrix().toArray()
     return _topics_per_assignment(counts, vocabulary, weights)
 
 
-def _thematic_terms(counts: DataFrame) -> list[str]:
+def _thematic_terms(counts: DataFrame, pool_count: int, comment_count: int) -> list[str]:
     """The most used terms, at most ``_MAX_TERMS``, that bunch together within pools.
 
     A term's bunching is the chance that another comment of the same pool has it too, divided by the
@@ -91,7 +104,7 @@ def _thematic_terms(counts: DataFrame) -> list[str]:
     """
     pooled = counts.select(F.struct(*_POOL).alias("pool"), "term", "mentions")
     sizes = pooled.where(F.col("term") == "").select("pool", F.col("mentions").alias("size"))
-    comments = sizes.agg(F.sum("size")).first()[0] or 0
+    min_pools = max(_MIN_POOLS_PER_TERM, _MIN_SHARE_OF_POOLS * pool_count)
     mentions = F.col("mentions")
     echoes = F.sum(mentions * F.try_divide(mentions - 1, F.col("size") - 1))
     chosen = (
@@ -100,36 +113,28 @@ def _thematic_terms(counts: DataFrame) -> list[str]:
         .agg(
             F.count("*").alias("pools"),
             F.sum(mentions).alias("uses"),
-            (echoes * comments / F.pow(F.sum(mentions), 2)).alias("bunching"),
+            (echoes * comment_count / F.pow(F.sum(mentions), 2)).alias("bunching"),
         )
-        .where((F.col("pools") >= _MIN_POOLS_PER_TERM) & (F.col("bunching") >= _MIN_BUNCHING))
+        .where((F.col("pools") >= min_pools) & (F.col("bunching") >= _MIN_BUNCHING))
         .orderBy(F.desc("uses"), "term")
         .limit(_MAX_TERMS)
     )
     return [row.term for row in chosen.collect()]
 
 
-def _term_weights(counts: DataFrame, vocabulary: list[str], topics: int, seed: int) -> np.ndarray:
-    """The weight of each term (row) in each topic (column)."""
+def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Each pool as a vector of term counts."""
     # Damped counts keep the pools of one huge course from deciding the topics of all others.
     damped = F.array_repeat("term", F.ceil(F.log2(F.col("mentions") + 1)).cast("int"))
     pools = counts.groupBy(*_POOL).agg(F.flatten(F.collect_list(damped)).alias("terms"))
     bags = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    documents = bags.transform(pools.repartition(shuffle_partitions(counts.sparkSession), *_POOL))
-    allocation = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=_ITERATIONS,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    )
-    return allocation.fit(documents).topicsMatrix().toArray()
+    return bags.transform(pools.repartition(shuffle_partitions(counts.sparkSession), *_POOL))
 
 
 def _topics_per_assignment(
     counts: DataFrame, vocabulary: list[str], weights: np.ndarray
 ) -> DataFrame:
+    """Total the counts by topic, given the weight of each term (row) in each topic (column)."""
     topic_of, by_weight = weights.argmax(axis=1).tolist(), np.argsort(-weights.max(axis=1))
     labels = {
         topic: [vocabulary[term] for term in by_weight if topic_of[term] == topic]

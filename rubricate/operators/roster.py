@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rubricate.keys import STUDENT
+from rubricate.keys import ASSIGNMENT, STUDENT
 from rubricate.operators.skew import lookup
 
 NOT_FOUND = "User Not Found"
@@ -43,7 +43,6 @@ def with_names(reviews: DataFrame, course_users: DataFrame) -> DataFrame:
     return with_name(named, course_users, "user_id", "assessee")
 
 
-def for_each_assignment(people: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Repeat each person's row for every assignment of their course."""
-    ids = assignments.select("course_id", F.col("id").alias("assignment_id"))
-    return lookup(people, ids, ["course_id"], "inner")
+def for_each_assignment(people: DataFrame, assignment_ids: DataFrame) -> DataFrame:
+    """Repeat each person's row for every listed assignment of their course."""
+    return lookup(people, assignment_ids.select(*ASSIGNMENT), ["course_id"], "inner")

@@ -39,6 +39,11 @@ def outlier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_checks.outliers(materialize(rated))
 
 
+def pivotal_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that alone decide whether a submission's mean reaches half marks."""
+    return score_checks.pivotal(shares(Tables.read(spark, data_dir)))
+
+
 def total_score_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assessments whose stored total differs from the sum of their points."""
     pages = Tables.read(spark, data_dir).assessment_pages_without_comments

@@ -6,7 +6,7 @@ from rubricate.operators import events
 from rubricate.sources.ingest import Ingest
 from rubricate.sources.responses import audit_listings
 from rubricate.sources.tables import Tables
-from rubricate.storage.review_stores import ReviewListings, ReviewTasks
+from rubricate.storage.review_stores import ReviewListings, ReviewTasks, preview_refresh
 from rubricate.storage.scratch import fresh_path, write_table
 
 
@@ -40,6 +40,12 @@ def audit_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_listings(Tables.read(spark, data_dir).api_pages)
 
 
+def refetched_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh would change: the tasks that refetched listings add, remove or update."""
+    tables = Tables.read(spark, data_dir)
+    return preview_refresh(tables.peer_reviews, tables.api_pages)
+
+
 def refresh_reviews_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exported reviews, then replace the assignments that were fetched again in full."""
     tables = Tables.read(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rubricate.analytics import participation, timeliness
+from rubricate.analytics import allocation, participation, timeliness
 from rubricate.models.completion import completion_chances
 from rubricate.sources.tables import Tables
 from rubricate.storage.scratch import fresh_path, write_table
@@ -31,6 +31,12 @@ def under_reviewed_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return participation.under_reviewed(tables.submissions, tables.peer_reviews)
 
 
+def assign_missing_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New review tasks that give all handed-in work two reviewers, least busy students first."""
+    tables = Tables.read(spark, data_dir)
+    return allocation.top_up(tables.submissions, tables.peer_reviews, tables.course_users)
+
+
 def review_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each assignment's reviews were shared out among its students."""
     tables = Tables.read(spark, data_dir)

@@ -1,0 +1,32 @@
+WITH
+short AS (
+    SELECT s.course_id, s.assignment_id, s.id AS asset_id, s.user_id,
+           2 - count(DISTINCT assessor_id) AS missing
+    FROM (SELECT * FROM submissions SEMI JOIN peer_reviews USING (course_id, assignment_id)) s
+    LEFT JOIN peer_reviews r
+        ON r.course_id = s.course_id AND r.assignment_id = s.assignment_id AND r.asset_id = s.id
+       AND r.assessor_id <> s.user_id
+    WHERE s.workflow_state IN ('submitted', 'graded', 'pending_review')
+    GROUP BY s.course_id, s.assignment_id, s.id, s.user_id HAVING missing > 0
+),
+turns AS (
+    SELECT *, sum(missing) OVER (PARTITION BY course_id, assignment_id ORDER BY asset_id) - missing
+              AS turn
+    FROM short
+),
+queue AS (
+    SELECT course_id, assignment_id, user_id AS assessor_id,
+           coalesce(num_assigned, 0) AS current_load,
+           row_number() OVER (PARTITION BY course_id, assignment_id
+                              ORDER BY num_assigned NULLS FIRST, user_id) - 1 AS place,
+           count(*) OVER (PARTITION BY course_id, assignment_id) AS class_size
+    FROM (SELECT DISTINCT course_id, assignment_id FROM short)
+    JOIN (SELECT course_id, id AS user_id FROM students) USING (course_id)
+    LEFT JOIN workload USING (course_id, assignment_id, user_id)
+)
+SELECT course_id, assignment_id, assessor_id, asset_id, user_id, current_load
+FROM turns JOIN queue USING (course_id, assignment_id)
+ANTI JOIN peer_reviews USING (course_id, assignment_id, assessor_id, asset_id)
+WHERE assessor_id <> user_id
+QUALIFY missing >= row_number() OVER (
+    PARTITION BY asset_id ORDER BY ((place - turn) % class_size + class_size) % class_size)

@@ -1,5 +1,6 @@
 SELECT a.course_id, a.assignment_id, c.body ->> 'name' AS course_name,
-       a.body ->> 'name' AS assignment_name, a.linked AS rubric_id, r.body IS NOT NULL AS has_rubric,
+       a.body ->> 'name' AS assignment_name, a.linked AS rubric_id,
+       r.body IS NOT NULL AS has_rubric,
        (r.body ->> 'points_possible')::DOUBLE AS points_possible,
        CASE json_type(r.body, 'data') WHEN 'ARRAY' THEN json_array_length(r.body, 'data')::BIGINT
        END AS criteria_count,

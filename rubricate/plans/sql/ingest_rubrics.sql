@@ -15,7 +15,8 @@ typed AS (
 )
 SELECT course_id, rubric_id, assessment_pos, coalesce(item_pos, -1) AS item_pos,
        (a ->> 'assessor_id')::BIGINT AS assessor_id, (a ->> 'artifact_id')::BIGINT AS artifact_id,
-       nullif((a ->> 'score')::DOUBLE, 'NaN'::DOUBLE) AS score, i ->> 'criterion_id' AS criterion_id,
+       nullif((a ->> 'score')::DOUBLE, 'NaN'::DOUBLE) AS score,
+       i ->> 'criterion_id' AS criterion_id,
        CASE WHEN NOT bad THEN nullif((i ->> 'points')::DOUBLE, 'NaN'::DOUBLE) END AS points,
        i ->> 'comments' AS comments, coalesce(bad, false) AS invalid
 FROM filled_in LEFT JOIN typed USING (course_id, rubric_id, assessment_pos)

@@ -1,2 +1,2 @@
 SELECT course_id, assignment_id, user_id, list(score ORDER BY seq, match_no) AS received_scores
-FROM slots WHERE has_assessments AND user_id IS NOT NULL GROUP BY ALL
+FROM student_slots WHERE has_assessments GROUP BY ALL

@@ -25,7 +25,8 @@ items AS (
            i.points IS NULL AS invalid,
            item_pos < max(item_pos) OVER (PARTITION BY page_id, assessment_pos, i.criterion_id)
                AS superseded
-    FROM (SELECT * EXCLUDE (items), unnest(items) AS i, generate_subscripts(items, 1) - 1 AS item_pos
+    FROM (SELECT * EXCLUDE (items), unnest(items) AS i,
+                 generate_subscripts(items, 1) - 1 AS item_pos
           FROM assessments)
 ),
 criterion_values AS (
@@ -151,7 +152,8 @@ overview AS (
     FROM (SELECT course_id, seq AS roster_seq, id AS user_id, name FROM student_rows)
     JOIN catalogue USING (course_id)
     LEFT JOIN workload USING (course_id, assignment_id, user_id)
-    LEFT JOIN (SELECT course_id, assignment_id, user_id, list(score ORDER BY seq, match_no) AS scores
+    LEFT JOIN (SELECT course_id, assignment_id, user_id,
+                      list(score ORDER BY seq, match_no) AS scores
                FROM slots WHERE has_assessments GROUP BY ALL)
         USING (course_id, assignment_id, user_id)
 ),
@@ -265,7 +267,8 @@ responses AS MATERIALIZED (
 listings AS (
     SELECT *, len(missing_pages) = 0 AS complete
     FROM (SELECT * EXCLUDE (held),
-                 [n FOR n IN range(1, last_page + 1) IF n NOT IN coalesce(held, [])] AS missing_pages
+                 [n FOR n IN range(1, last_page + 1) IF n NOT IN coalesce(held, [])]
+                     AS missing_pages
           FROM (SELECT endpoint, course_id, assignment_id, rubric_id, count(*) AS fetches,
                        count(*) FILTER (status IS DISTINCT FROM 200) AS failed,
                        count(*) FILTER (status = 200 AND NOT usable) AS malformed,

@@ -160,7 +160,8 @@ def join_criterion_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_roster_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's assigned and completed reviews per assignment, 0 if they owe nothing."""
     tables = Tables.read(spark, data_dir)
-    enrolled = roster.for_each_assignment(roster.students(tables.course_users), tables.assignments)
+    assignment_ids = assignments.assignment_facts(tables.assignments)
+    enrolled = roster.for_each_assignment(roster.students(tables.course_users), assignment_ids)
     return reviews.with_workload(enrolled, tables.peer_reviews, ASSIGNMENT)
 
 
@@ -213,7 +214,7 @@ def pivot_criterion_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_received_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each assessee's received scores, spread over their review slots in order."""
+    """Each student's received scores, spread over their review slots in order."""
     return overview.received_score_lists(Tables.read(spark, data_dir))
 
 

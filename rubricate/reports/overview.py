@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rubricate.functions.rows import collect_in_order
 from rubricate.keys import ASSIGNMENT, MATCH_ORDER, STUDENT
 from rubricate.operators.assessments import matchable_assessments
+from rubricate.operators.assignments import assignment_facts
 from rubricate.operators.ordered import OrderedGroups
 from rubricate.operators.reviews import (
     assessed_assignments,
@@ -21,15 +22,18 @@ from rubricate.storage.scratch import materialize
 RECIPIENT = [*ASSIGNMENT, "user_id"]
 
 
-def overview(tables: Tables, *, skip_unscored: bool = False) -> DataFrame:
-    """One row per assignment and student enrolment.
+def overview(
+    tables: Tables, covered: DataFrame | None = None, *, skip_unscored: bool = False
+) -> DataFrame:
+    """One row per student enrolment and assignment: all of them, or those listed in ``covered``.
 
     ``received_scores`` follows the order of the detail. A review without a score keeps its slot as
     a null, unless ``skip_unscored`` is set. An assignment that can show no scores has no slots.
     """
+    if covered is None:
+        covered = assignment_facts(tables.assignments)
     enrolled = student_rows(tables.course_users).select(*STUDENT, "roster_seq", "name")
-    grid = for_each_assignment(enrolled, tables.assignments)
-    counted = with_workload(grid, tables.peer_reviews, ASSIGNMENT)
+    counted = with_workload(for_each_assignment(enrolled, covered), tables.peer_reviews, ASSIGNMENT)
     return lookup(counted, received_score_lists(tables, skip_unscored), RECIPIENT).select(
         *ASSIGNMENT,
         "roster_seq",
@@ -42,8 +46,8 @@ def overview(tables: Tables, *, skip_unscored: bool = False) -> DataFrame:
 
 
 def received_score_lists(tables: Tables, skip_unscored: bool = False) -> DataFrame:
-    """``received_scores`` for everyone who was reviewed in an assignment that shows scores."""
-    reviews = tables.peer_reviews.where(F.isnotnull("user_id"))
+    """``received_scores`` for each student who was reviewed in an assignment that shows scores."""
+    reviews = lookup(tables.peer_reviews, students(tables.course_users), STUDENT, "left_semi")
     reviews = lookup(reviews, assessed_assignments(tables), ASSIGNMENT, "inner")
     slots = with_assessments(reviews, matchable_assessments(tables.assessment_pages))
     if skip_unscored:

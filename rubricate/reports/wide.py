@@ -36,12 +36,15 @@ OVERVIEW_HEADERS = ["user_id", "Name", "Num Assigned Peer Reviews", "Num Complet
 GIVEN_SCORE_HEADERS = ["user_id", "Name", "Score", "GradingWorkflowState"]
 
 
-def detail_layouts(tables: Tables) -> DataFrame:
-    """The ``criteria`` that get columns, with their headers, per assignment that shows scores.
+def detail_layouts(tables: Tables, covered: DataFrame | None = None) -> DataFrame:
+    """The ``criteria`` that get columns, with their headers; null if there are no scores to show.
 
+    There is one row for each assignment in ``covered``, or else for each that has reviews.
     The rubric's criteria come first, scored or not, so that headers are stable from run to run.
     Ids that assessments use but the rubric lacks follow in sorted order, so no points are lost.
     """
+    if covered is None:
+        covered = tables.peer_reviews.select(*ASSIGNMENT).distinct()
     item_ids = F.flatten(F.array_compact("assessments.data"))["criterion_id"]
     used = tables.assessment_pages_without_comments.select(
         *RUBRIC, F.explode(F.array_distinct(item_ids)).alias("criterion_id")
@@ -67,17 +70,18 @@ def detail_layouts(tables: Tables) -> DataFrame:
         F.transform("criteria", known),
         F.transform("unknown_ids", lambda bare_id: column(bare_id, bare_id, bare_id)),
     )
-    return lookup(assessed_assignments(tables), unknown, RUBRIC).select(
+    layouts = lookup(assessed_assignments(tables), unknown, RUBRIC).select(
         *ASSIGNMENT, "rubric_id", "points_possible", criteria.alias("criteria")
     )
+    return covered.select(*ASSIGNMENT).join(layouts, ASSIGNMENT, "left")
 
 
 def detail_columns(tables: Tables, *, comments: bool = True) -> DataFrame:
     """One row per column of each assignment's wide detail: column_no, header and criterion_id."""
-    headers = _detail_headers(tables, detail_layouts(tables), comments)
     ids = F.col("criteria.id")
     criterion_ids = F.concat(ids, ids) if comments else ids
-    listed = headers.select(*ASSIGNMENT, criterion_ids.alias("ids"), F.posexplode("cells"))
+    headers = F.posexplode(_detail_headers(comments))
+    listed = detail_layouts(tables).select(*ASSIGNMENT, criterion_ids.alias("ids"), headers)
     return listed.select(
         *ASSIGNMENT,
         (F.col("pos") + 1).cast("long").alias("column_no"),
@@ -86,9 +90,11 @@ def detail_columns(tables: Tables, *, comments: bool = True) -> DataFrame:
     )
 
 
-def wide_detail(tables: Tables, *, comments: bool = False) -> CsvReport:
-    """The detail of every assignment that has reviews, in the order of the reviews."""
-    layouts = materialize(detail_layouts(tables))
+def wide_detail(
+    tables: Tables, covered: DataFrame | None = None, *, comments: bool = False
+) -> CsvReport:
+    """The detail of the assignments in ``covered``, or of all with reviews, in listing order."""
+    layouts = materialize(detail_layouts(tables, covered))
     people = _texts("user_id", "assessor_id", "state", "assessor", "assessee")
     width = F.size("criteria")
     total = F.when(F.isnotnull("criteria"), F.array(plain_decimal("total_score")))
@@ -97,13 +103,15 @@ def wide_detail(tables: Tables, *, comments: bool = False) -> CsvReport:
         parts.append(_padded(F.col("criterion_comments"), width))
         parts.append(F.array(list_cell("submission_comments")))
     rows = detail_rows(tables, comments=comments, layouts=layouts)
-    headers = _detail_headers(tables, layouts, comments).select(*ASSIGNMENT, "cells")
+    headers = layouts.select(*ASSIGNMENT, _detail_headers(comments).alias("cells"))
     return CsvReport(DETAIL, headers, _records(rows, MATCH_ORDER, _joined(*parts)))
 
 
-def wide_overview(tables: Tables, *, skip_unscored: bool = False) -> CsvReport:
-    """The overview of every assignment with students, as wide as its longest list of scores."""
-    rows = materialize(overview(tables, skip_unscored=skip_unscored))
+def wide_overview(
+    tables: Tables, covered: DataFrame | None = None, *, skip_unscored: bool = False
+) -> CsvReport:
+    """Each assignment's ``overview`` in roster order, as wide as its longest list of scores."""
+    rows = materialize(overview(tables, covered, skip_unscored=skip_unscored))
     widths = rows.groupBy(*ASSIGNMENT).agg(F.max(F.size("received_scores")).alias("width"))
     slots = F.array_repeat(F.lit(0), F.col("width"))
     labels = F.transform(slots, lambda _, index: review_label(index + 1))
@@ -114,10 +122,14 @@ def wide_overview(tables: Tables, *, skip_unscored: bool = False) -> CsvReport:
     return CsvReport(OVERVIEW, headers, records)
 
 
-def wide_given_scores(submissions: DataFrame, assignments: DataFrame) -> CsvReport:
-    """The given scores of the listed ``assignments``; just the header if one has no submissions."""
-    headers = assignments.select(*ASSIGNMENT, F.lit(GIVEN_SCORE_HEADERS).alias("cells"))
-    rows = lookup(given_score_rows(submissions), assignments, ASSIGNMENT, "left_semi")
+def wide_given_scores(tables: Tables, covered: DataFrame | None = None) -> CsvReport:
+    """The given scores of the assignments in ``covered``, or of all that have submissions."""
+    rows = given_score_rows(tables.submissions)
+    if covered is None:
+        covered = rows.select(*ASSIGNMENT).distinct()
+    else:
+        rows = lookup(rows, covered, ASSIGNMENT, "left_semi")
+    headers = covered.select(*ASSIGNMENT, F.lit(GIVEN_SCORE_HEADERS).alias("cells"))
     cells = _texts("user_id", "name", plain_decimal("score"), "grading_workflow_state")
     return CsvReport(GIVEN_SCORE, headers, _records(rows, ["seq", "submission_id"], cells))
 
@@ -136,13 +148,12 @@ def as_columns(report: CsvReport) -> DataFrame:
     return report.records.orderBy("position").select(*names.values()).toDF(*names)
 
 
-def _detail_headers(tables: Tables, layouts: DataFrame, comments: bool) -> DataFrame:
+def _detail_headers(comments: bool) -> Column:
     total = F.when(F.isnotnull("criteria"), F.array(total_label(F.col("points_possible"))))
     parts = [F.lit(DETAIL_HEADERS), total, F.col("criteria.points_header")]
     if comments:
         parts += [F.col("criteria.comment_header"), F.lit([COMMENTS_HEADER])]
-    reviewed = tables.peer_reviews.select(*ASSIGNMENT).distinct()
-    return reviewed.join(layouts, ASSIGNMENT, "left").withColumn("cells", _joined(*parts))
+    return _joined(*parts)
 
 
 def _records(rows: DataFrame, order: list[str], cells: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from rubricate.sources.tables import Tables
 
 FAILED = "failed"
 MALFORMED = "malformed"
+QUARANTINE_SCHEMA = f"{schemas.TABLES['api_pages']}, problem STRING"
 
 _PERSON = ", ".join(f"{attribute}: STRING" for attribute in schemas.PERSON_ATTRIBUTES)
 BODY_TYPES = {

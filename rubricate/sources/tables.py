@@ -1,6 +1,7 @@
 """The exported tables of a learning platform, read with explicit schemas."""
 
 from collections.abc import Callable
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,10 +40,10 @@ def read_table(spark: SparkSession, path: str, schema: str, file_format: str) ->
 
 
 class Tables:
-    """A set of input tables. Each is loaded when it is asked for, so unused ones may be absent."""
+    """A set of input tables. Each is loaded on first use, so unused ones may be absent."""
 
     def __init__(self, load: Callable[[str], DataFrame]):
-        self.load = load
+        self.load = cache(load)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Self:

@@ -10,7 +10,7 @@ from rubricate.operators.ordered import number_rows
 from rubricate.operators.skew import last_per_key, lookup
 from rubricate.sources import schemas
 from rubricate.sources.responses import audit_listings, current_responses, parse_tables
-from rubricate.storage.scratch import Scratch
+from rubricate.storage.scratch import Scratch, materialize
 from rubricate.storage.stored_tables import REMOVED, AppendTable, KeyedTable
 
 
@@ -45,8 +45,7 @@ class ReviewListings:
             self.skipped.append(incomplete, version)
 
             complete = listings.where("complete").select(*ASSIGNMENT)
-            responses = lookup(current_responses(fetches), complete, ASSIGNMENT, "left_semi")
-            reviews = scratch.keep(parse_tables(responses).peer_reviews)
+            reviews = scratch.keep(_listed_reviews(fetches, complete))
             self.table.replace_groups(complete, _numbered(reviews, refreshed=True), version)
 
 
@@ -98,6 +97,36 @@ class ReviewTasks:
         self.table.upsert(changes, self.table.next_version(), remove_if=in_state("deleted"))
 
 
+def preview_refresh(reviews: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The tasks that the complete listings in ``fetches`` have added, removed or updated.
+
+    On either side, a task's state is that of its last listing.
+    """
+    fetches = fetches.where(F.col("endpoint") == "peer_reviews")
+    complete = materialize(audit_listings(fetches).where("complete").select(*ASSIGNMENT))
+
+    def tasks(listed: DataFrame, side: str) -> DataFrame:
+        states = listed.select(*TASK, "seq", "workflow_state").dropna(subset=TASK)
+        return last_per_key(states, TASK, ["seq"]).toDF(*TASK, f"{side}_seq", f"{side}_state")
+
+    stored = tasks(lookup(reviews, complete, ASSIGNMENT, "left_semi"), "stored")
+    change = (
+        F.when(F.isnull("stored_seq"), "added")
+        .when(F.isnull("fetched_seq"), "removed")
+        .when(~F.col("stored_state").eqNullSafe(F.col("fetched_state")), "updated")
+    )
+    return (
+        stored.join(tasks(_listed_reviews(fetches, complete), "fetched"), TASK, "full")
+        .select(*TASK, change.alias("change"), "stored_state", "fetched_state")
+        .where(F.isnotnull("change"))
+    )
+
+
+def _listed_reviews(fetches: DataFrame, assignments: DataFrame) -> DataFrame:
+    responses = lookup(current_responses(fetches), assignments, ASSIGNMENT, "left_semi")
+    return parse_tables(responses).peer_reviews
+
+
 def _numbered(reviews: DataFrame, refreshed: bool) -> DataFrame:
     numbered = number_rows(reviews, ASSIGNMENT, ["seq"], "row_no")
     return numbered.withColumn("refreshed", F.lit(refreshed))

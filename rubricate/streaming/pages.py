@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from rubricate.keys import PAGE
 from rubricate.operators.skew import last_per_key
-from rubricate.sources import schemas
-from rubricate.sources.responses import fetch_problem, record_count
+from rubricate.sources.responses import QUARANTINE_SCHEMA, fetch_problem, record_count
 from rubricate.storage.stored_tables import KeyedTable
 from rubricate.streaming.job import StreamJob
 
@@ -22,12 +21,7 @@ class PageIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.quarantine = KeyedTable(
-            spark,
-            f"{folder}/quarantine",
-            f"{schemas.TABLES[self.source]}, problem STRING",
-            ["fetch_id"],
-        )
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, ["fetch_id"])
         self.responses = KeyedTable(
             spark,
             f"{folder}/responses",

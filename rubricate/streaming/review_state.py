@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rubricate.functions.rows import in_state
 from rubricate.keys import ASSIGNMENT, EVENT_ORDER, TASK
+from rubricate.operators.assignments import assignment_facts
 from rubricate.operators.events import latest_events
 from rubricate.operators.roster import for_each_assignment, students
 from rubricate.operators.skew import last_per_key
@@ -61,7 +62,7 @@ class WorkloadCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables):
         super().__init__(spark, folder)
         roster = students(tables.course_users, "name")
-        self.enrolled = for_each_assignment(roster, tables.assignments)
+        self.enrolled = for_each_assignment(roster, assignment_facts(tables.assignments))
         self.tasks = KeyedTable(spark, f"{folder}/tasks", _TASK_STATES, TASK)
         self.counts = KeyedTable(
             spark,

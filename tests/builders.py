@@ -25,7 +25,7 @@ def work_of(person: int | None) -> int:
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
-    """Write rows as a Parquet file. Missing fields are null, but seq defaults to the row's place."""
+    """Write a Parquet file. Missing fields are null, but seq defaults to the row's place."""
     schema = to_arrow_schema(StructType.fromDDL(TABLES[table]))
     numbered = [{"seq": place, **row} for place, row in enumerate(rows, 1)]
     path.parent.mkdir(parents=True, exist_ok=True)

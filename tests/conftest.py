@@ -9,6 +9,9 @@ from rubricate.session import build_session
 from tests.builders import write_tables
 from tests.odd_rows import odd_tables
 
+# The tests run thousands of tiny queries, which never repay the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -18,8 +21,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny queries, which never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -37,7 +39,7 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
     yield apply
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

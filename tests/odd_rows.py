@@ -77,7 +77,8 @@ class _Generator(random.Random):
         return self.choice([1, *COURSES])
 
     def time(self):
-        return at(days=self.choice([0, 0, 7, 9, 30, 31]), minutes=self.choice([0, 0, 1, 30, 60, 61]))
+        days, minutes = self.choice([0, 0, 7, 9, 30, 31]), self.choice([0, 0, 1, 30, 60, 61])
+        return at(days=days, minutes=minutes)
 
     def assignment(self, course: int, number: int) -> dict:
         link = [{"id": 100 * course}, {"id": 100 * course + self.randrange(2)}]
@@ -106,8 +107,9 @@ class _Generator(random.Random):
     def assessments(self, course: int) -> list[dict] | None:
         def items() -> list[dict] | None:
             ids = self.choice([CRITERIA[:3], self.choices(CRITERIA, k=self.randrange(6))])
-            filled = [{"criterion_id": i, "points": self.points(), "comments": self.text()} for i in ids]
-            return self.maybe(filled)
+            return self.maybe(
+                [{"criterion_id": i, "points": self.points(), "comments": self.text()} for i in ids]
+            )
 
         listed = [
             {
@@ -216,4 +218,4 @@ class _Generator(random.Random):
         if not isinstance(value, dict):
             return 1e3 if value == math.inf else value
         kept = {key: field for key, field in value.items() if self.random() > 0.03}
-        return {key.replace("submitter", "user"): self.thinned(field) for key, field in kept.items()}
+        return {key.replace("submitter", "user"): self.thinned(kept[key]) for key in kept}

@@ -1,0 +1,13 @@
+"""At the start of a term there is nothing yet, and no job may fail on that."""
+
+import pytest
+
+from rubricate.plans import steps
+from rubricate.plans.catalog import JOBS
+
+ALWAYS_HAS_A_TOTAL = "completion_rollup"
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if not hasattr(steps, name)])
+def test_no_rows_in_no_rows_out(spark, make_dir, name):
+    assert len(JOBS[name](spark, make_dir()).collect()) == (name == ALWAYS_HAS_A_TOTAL)
