@@ -6,7 +6,8 @@ submission, reviewer and criterion, and four thresholds per course. Normal prior
 measures and keep them finite for those who gave or got nothing but full marks.
 
 *Infit* and *outfit* compare a subject's squared residuals with what the model expects, and are near
-1 for one who fits. Outfit reacts to a few wild ratings, infit to being erratic throughout.
+1 for one who fits. Outfit reacts to a few wild ratings, infit to being erratic throughout. With few
+ratings per submission the measures absorb part of the residuals, so both figures run low.
 """
 
 from functools import reduce
@@ -42,7 +43,7 @@ _FIT_SCHEMA = (
     + ", ".join(f"{name} DOUBLE" for name in _SUMS)
 )
 
-_PRIOR_PRECISION = 0.5
+_PRIOR_PRECISION = 0.25
 _MIN_VARIANCE = 1e-9
 _ASCENT = Ascent(tolerance=0.0, relative_tolerance=1e-3, max_step=1.0, first_rate=0.25)
 
@@ -94,11 +95,13 @@ def _in_task(levels: pd.DataFrame) -> pd.DataFrame:
     facet_index, threshold_index = np.split(index, [len(_FACETS)])
     signs = np.array([[sign] for _, sign in _FACETS.values()])
     level, steps = levels["level"].to_numpy(), np.arange(1, TOP_LEVEL + 1)[:, None]
+    up_to = np.tri(TOP_LEVEL)
 
     def residuals(estimate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Residuals and variances, shaped like ``index``. ``reach`` is P(level >= step)."""
         location = np.sum(signs * estimate[facet_index], axis=0)
-        odds = np.exp(np.cumsum(location - estimate[threshold_index], axis=0))
-        reach = np.cumsum(odds[::-1], axis=0)[::-1] / (1 + odds.sum(axis=0))
+        odds = np.exp(up_to @ (location - estimate[threshold_index]))
+        reach = up_to.T @ odds / (1 + odds.sum(axis=0))
         mean = reach.sum(axis=0)
         variance = np.sum((2 * steps - 1) * reach, axis=0) - mean**2
         return (

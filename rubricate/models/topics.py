@@ -6,6 +6,8 @@ filler words turn up evenly in all pools, whereas words that name a theme bunch
 latter enter the vocabulary, so no stop-word list is needed in any language.
 """
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -37,6 +39,7 @@ _MIN_BUNCHING = 2.0
 _TERMS_PER_LABEL = 8
 _ITERATIONS = 20
 _MIN_POOLS_PER_ITERATION = 1_000
+_POOLS_PER_TASK = 200
 
 
 def peer_comments(tables: Tables) -> DataFrame:
@@ -59,13 +62,14 @@ def peer_comments(tables: Tables) -> DataFrame:
     return in_rubrics.unionByName(in_threads.select(*ASSIGNMENT, "text"), allowMissingColumns=True)
 
 
-def themes(comments: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
+def themes(comments: DataFrame, topics: int = 16, seed: int = 0) -> DataFrame:
     """One row per assignment and topic that its comments mention.
 
     Topics come from latent Dirichlet allocation over the pools, and each term counts towards its
     likeliest topic. ``weight`` is the topic's part of the assignment's mentions. ``mean_share`` is
     the mean share of points given with them: low where the class struggles.
     """
+    spark = comments.sparkSession
     # Every comment also holds the empty term, whose count is thus the size of its pool.
     terms = F.array_append(F.array_distinct(words("text")), "")
     counts = materialize(
@@ -81,7 +85,7 @@ def themes(comments: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
     pool_count, comment_count = sizes.agg(F.count("*"), F.sum("mentions")).first()
     vocabulary = _thematic_terms(counts, pool_count, comment_count) if pool_count else []
     if not vocabulary:
-        return comments.sparkSession.createDataFrame([], SCHEMA)
+        return spark.createDataFrame([], SCHEMA)
     counts = counts.where(F.col("term").isin(vocabulary))
     # Online inference takes the pools in batches, which add up to at least one pass over them all.
     allocation = LDA(
@@ -92,7 +96,9 @@ def themes(comments: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
         learningOffset=1.0,
         optimizeDocConcentration=False,
     )
-    weights = allocation.fit(_documents(counts, vocabulary)).topicsMatrix().toArray()
+    tasks = min(shuffle_partitions(spark), math.ceil(pool_count / _POOLS_PER_TASK))
+    documents = _documents(counts, vocabulary).repartition(tasks, *_POOL)
+    weights = allocation.fit(documents).topicsMatrix().toArray()
     return _topics_per_assignment(counts, vocabulary, weights)
 
 
@@ -100,7 +106,7 @@ def _thematic_terms(counts: DataFrame, pool_count: int, comment_count: int) -> l
     """The most used terms, at most ``_MAX_TERMS``, that bunch together within pools.
 
     A term's bunching is the chance that another comment of the same pool has it too, divided by the
-    chance that any comment has it.
+    chance that any comment has it. It must recur in several pools, which one pasted text does not.
     """
     pooled = counts.select(F.struct(*_POOL).alias("pool"), "term", "mentions")
     sizes = pooled.where(F.col("term") == "").select("pool", F.col("mentions").alias("size"))
@@ -111,7 +117,7 @@ def _thematic_terms(counts: DataFrame, pool_count: int, comment_count: int) -> l
         lookup(pooled.where(F.col("term") != ""), sizes, ["pool"])
         .groupBy("term")
         .agg(
-            F.count("*").alias("pools"),
+            F.count_if(mentions > 1).alias("pools"),
             F.sum(mentions).alias("uses"),
             (echoes * comment_count / F.pow(F.sum(mentions), 2)).alias("bunching"),
         )
@@ -128,7 +134,7 @@ def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
     damped = F.array_repeat("term", F.ceil(F.log2(F.col("mentions") + 1)).cast("int"))
     pools = counts.groupBy(*_POOL).agg(F.flatten(F.collect_list(damped)).alias("terms"))
     bags = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    return bags.transform(pools.repartition(shuffle_partitions(counts.sparkSession), *_POOL))
+    return bags.transform(pools)
 
 
 def _topics_per_assignment(

@@ -14,9 +14,9 @@ def has_statement(job_name: str) -> bool:
     return (_FOLDER / f"{job_name}.sql").is_file()
 
 
-def statement(job_name: str) -> str:
-    """One self-contained SELECT that returns what the job returns."""
-    return f"{_read('shared_definitions')}\nSELECT * FROM (\n{_read(job_name)})"
+def statement(name: str) -> str:
+    """One self-contained SELECT for the job of that name, or for the exact part of a result."""
+    return f"{_read('shared_definitions')}\nSELECT * FROM (\n{_read(name)})"
 
 
 def _read(name: str) -> str:

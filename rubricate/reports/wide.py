@@ -96,11 +96,11 @@ def wide_detail(
     """The detail of the assignments in ``covered``, or of all with reviews, in listing order."""
     layouts = materialize(detail_layouts(tables, covered))
     people = _texts("user_id", "assessor_id", "state", "assessor", "assessee")
-    width = F.size("criteria")
+    unmatched = F.array_repeat(F.lit(None).cast("string"), F.array_size("criteria"))
     total = F.when(F.isnotnull("criteria"), F.array(plain_decimal("total_score")))
-    parts = [people, total, _padded(F.transform("criterion_points", plain_decimal), width)]
+    parts = [people, total, F.coalesce(F.transform("criterion_points", plain_decimal), unmatched)]
     if comments:
-        parts.append(_padded(F.col("criterion_comments"), width))
+        parts.append(F.coalesce("criterion_comments", unmatched))
         parts.append(F.array(list_cell("submission_comments")))
     rows = detail_rows(tables, comments=comments, layouts=layouts)
     headers = layouts.select(*ASSIGNMENT, _detail_headers(comments).alias("cells"))
@@ -116,10 +116,9 @@ def wide_overview(
     slots = F.array_repeat(F.lit(0), F.col("width"))
     labels = F.transform(slots, lambda _, index: review_label(index + 1))
     headers = widths.select(*ASSIGNMENT, F.concat(F.lit(OVERVIEW_HEADERS), labels).alias("cells"))
-    scores = _padded(F.transform("received_scores", plain_decimal), F.col("width"))
+    scores = F.transform("received_scores", plain_decimal)
     cells = F.concat(_texts("user_id", "name", "num_assigned", "num_completed"), scores)
-    records = _records(lookup(rows, widths, ASSIGNMENT), ["roster_seq"], cells)
-    return CsvReport(OVERVIEW, headers, records)
+    return CsvReport(OVERVIEW, headers, _records(rows, ["roster_seq"], cells))
 
 
 def wide_given_scores(tables: Tables, covered: DataFrame | None = None) -> CsvReport:
@@ -168,9 +167,3 @@ def _texts(*values: Column | str) -> Column:
 def _joined(*lists: Column) -> Column:
     """The lists end to end, skipping those that are null."""
     return F.flatten(F.array_compact(F.array(*lists)))
-
-
-def _padded(cells: Column, width: Column) -> Column:
-    """``cells``, which may be null, filled up with empty cells to ``width``."""
-    empty = F.array_repeat(F.lit(None).cast("string"), width)
-    return F.coalesce(F.zip_with(cells, empty, lambda cell, _: cell), empty)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rubricate.analytics.score_checks import score_alerts
 from rubricate.functions.numbers import is_finite
-from rubricate.keys import MATCH_ORDER, SUBMISSION
+from rubricate.keys import ASSESSMENT_ORDER, MATCH_ORDER, SUBMISSION
 from rubricate.operators.assessments import matchable_assessments
 from rubricate.operators.reviews import last_matches, with_rubric
 from rubricate.operators.skew import last_per_key, lookup
@@ -15,25 +15,26 @@ from rubricate.streaming.job import StreamJob
 
 
 class ScoreAlerts(StreamJob):
-    """Alerts on zero, missing, excessive and invalid scores, each appended exactly once."""
+    """Alerts on zero, missing, excessive and invalid scores, each stored exactly once."""
 
     source = "assessment_pages"
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables):
         super().__init__(spark, folder)
         self.tables = tables
-        self.alerts = AppendTable(
+        self.alerts = KeyedTable(
             spark,
             f"{folder}/alerts",
             "page_id BIGINT, assessment_pos BIGINT, alert STRING, course_id BIGINT, "
             "rubric_id BIGINT, assessor_id BIGINT, artifact_id BIGINT, score DOUBLE",
+            [*ASSESSMENT_ORDER, "alert"],
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return score_alerts(stream, self.tables.rubrics)
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        self.alerts.append(changes, version)
+        self.alerts.upsert(changes, version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

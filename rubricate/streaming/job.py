@@ -81,6 +81,7 @@ class StreamJob(ABC):
         """Feed a stored table through the job, unchanged and in order of arrival.
 
         The job stops after each of the roughly equal ``deliveries`` and resumes for the next.
+        Every job ignores rows that it has seen before, so a broken backfill can simply be repeated.
         """
         inbox = f"{self.folder}/backfill"
         arrival = F.col(_ARRIVAL_ORDER[self.source]).cast("double")

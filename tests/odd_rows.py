@@ -4,11 +4,12 @@ Ids come from tiny ranges, so rows repeat, collide and point across courses far
 real exports. All content, including the corrupted response bodies, is made up for the tests.
 """
 
+import itertools
 import json
 import math
 import random
 
-from tests.builders import at
+from tests.builders import assessment, assignment, at, page, review, rubric
 
 TEXTS = [
     "",
@@ -32,7 +33,22 @@ PEOPLE = range(1, 7)
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    return _Generator(seed).tables()
+    planted = _colluding_class()
+    return {name: rows + planted.get(name, []) for name, rows in _Generator(seed).tables().items()}
+
+
+def _colluding_class() -> dict[str, list[dict]]:
+    """Patterns too rare to arise by chance: everyone gives everyone else one fixed score."""
+    ids = {"course_id": 9, "assignment_id": 90}
+    habits = {1: 10.0, 2: 10.0, 3: 11.0, 4: 0.0, 5: 6.0}
+    pairs = list(itertools.permutations(habits, 2))
+    filled_in = [assessment(giver, taker, habits[giver]) for giver, taker in pairs]
+    return {
+        "assignments": [assignment(id=90, course_id=9, rubric_settings={"id": 900})],
+        "rubrics": [rubric(id=900, course_id=9)],
+        "peer_reviews": [review(*pair, seq=seq, **ids) for seq, pair in enumerate(pairs)],
+        "assessment_pages": [page(*filled_in, course_id=9, rubric_id=900)],
+    }
 
 
 class _Generator(random.Random):
@@ -171,8 +187,8 @@ class _Generator(random.Random):
         return {**self.review(), "event_id": event_id, "workflow_state": state, **times}
 
     def fetches(self) -> list[dict]:
-        pages = [page for course in range(1, 7) for page in self.responses(course)]
-        attempts = [self.attempt(page) for page in pages for _ in range(self.choice([1, 2, 2, 3]))]
+        wanted = [ask for course in range(1, 21) for ask in self.responses(course)]
+        attempts = [self.attempt(ask) for ask in wanted for _ in range(self.choice([1, 2, 2, 3]))]
         return [{**row, "fetch_id": i} for row, i in zip(attempts, self.ids(len(attempts)))]
 
     def responses(self, course: int):
@@ -189,18 +205,18 @@ class _Generator(random.Random):
         yield from pages("users", 2, some(lambda: self.enrolment(0)))
         for number in range(3):
             own = {"assignment_id": 10 * course + number}
-            rubric = {**self.rubric(course, number), "assessments": self.assessments(course)}
-            for filled_in in rubric["assessments"] or []:
+            body = {**self.rubric(course, number), "assessments": self.assessments(course)}
+            for filled_in in body["assessments"] or []:
                 for item in filled_in["data"] or []:
                     item["points"] = self.choice([item["points"]] * 5 + [3, "5", "NaN", True])
-            yield from pages("rubric", 1, rubric.copy, rubric_id=rubric["id"])
+            yield from pages("rubric", 1, body.copy, rubric_id=body["id"])
             yield from pages("assignment", 1, self.assignment(course, number).copy, **own)
             yield from pages("peer_reviews", 3, some(lambda: self.review(course)), **own)
             yield from pages("submissions", 2, some(lambda: self.submission(course, 0, 1)), **own)
 
-    def attempt(self, page: dict) -> dict:
+    def attempt(self, ask: dict) -> dict:
         layout = {"indent": self.choice([None, 1]), "ensure_ascii": self.random() < 0.5}
-        body = json.dumps(self.thinned(page["make"]()), default=str, **layout)
+        body = json.dumps(self.thinned(ask["make"]()), default=str, **layout)
         status = 200
         if self.random() < 0.18:
             broken = [None, "", "<html>", "null", "7", body[:-1], body + "x", f"{body},{body}"]
@@ -209,7 +225,7 @@ class _Generator(random.Random):
             status = self.choice([None, 404, 500])
         else:
             body = self.choice(["", " \n"]) + body + self.choice(["", "\r\n"])
-        return {**page, "status": status, "fetched_at": self.time(), "body": body}
+        return {**ask, "status": status, "fetched_at": self.time(), "body": body}
 
     def thinned(self, value):
         """The value as a platform would send it, with an occasional field left out."""

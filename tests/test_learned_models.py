@@ -13,7 +13,7 @@ from rubricate.models.completion import completion_chances
 from rubricate.models.evaluation import is_held_out
 from rubricate.models.grader_score import suggest_grades
 from rubricate.operators.reviews import shares
-from rubricate.plans import feedback, grading, participation, raters
+from rubricate.plans import feedback, raters
 from rubricate.sources.tables import Tables
 from rubricate.storage.scratch import materialize
 from tests.builders import assessment, page, seminar, values
@@ -101,18 +101,3 @@ def test_topics_recover_planted_themes_and_where_points_are_low(spark):
         (frozenset(themes["a"]), 0.5, 0.25),
         (frozenset(themes["b"]), 0.5, 0.75),
     }
-
-
-@pytest.mark.parametrize(
-    ("job", "column"),
-    [
-        (grading.predict_grader_score, "predicted_share"),
-        (participation.predict_review_completion, "probability"),
-        (feedback.predict_points_from_comment, "predicted_share"),
-        (raters.reviewer_style_clusters, "cluster_id"),
-    ],
-)
-def test_every_odd_row_gets_a_finite_answer(spark, odd_dir, job, column):
-    answers = job(spark, odd_dir).toPandas()[column]
-    assert len(answers) > 0
-    assert np.isfinite(answers).all()

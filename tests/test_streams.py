@@ -56,7 +56,7 @@ def test_any_arrival_order_with_a_replayed_batch(spark, make_dir, tmp_path, monk
     with pytest.raises(StreamingQueryException, match="stopped before"):
         deliver(job, *rows[1::3])
 
-    restarted = deliver(job_type(spark, str(tmp_path), *static), *rows[2::3])
+    restarted = deliver(job_type(spark, str(tmp_path), *static), *rows[2::3], *rows[:10])
     assert_matches_sql(restarted.result().drop("body").toArrow(), statement(name), folder)
 
 
