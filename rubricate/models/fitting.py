@@ -21,6 +21,9 @@ from rubricate.operators.skew import split_crowded
 from rubricate.session import max_model_rows, shuffle_partitions
 from rubricate.storage.scratch import LoopState, materialize
 
+# An absurd score makes huge estimates, which can only settle to within this part of their size.
+_RESOLUTION = 1e-11
+
 
 def fit_by_group(
     rows: DataFrame,
@@ -73,7 +76,7 @@ class Ascent:
         estimate, rate = np.zeros(size), self.first_rate
         gradient, curvature = slopes(estimate)
         for _ in range(self.max_passes):
-            if np.all(np.abs(gradient) <= self.tolerance + self.relative_tolerance * curvature):
+            if np.all(np.abs(gradient) <= self._allowance(np.abs(estimate), curvature)):
                 return estimate
             step = np.clip(rate * gradient / curvature, -self.max_step, self.max_step)
             estimate, previous = estimate + step, gradient
@@ -92,7 +95,7 @@ class Ascent:
         keys, rate = subjects.columns, self.first_rate
         gradient, curvature = F.col("gradient"), F.col("curvature")
         fall = F.col("previous") - gradient
-        unsettled = F.abs(gradient) > self.tolerance + self.relative_tolerance * curvature
+        unsettled = F.abs(gradient) > self._allowance(F.abs("estimate"), curvature)
         at_rest = {"estimate": F.lit(0.0), "gradient": F.lit(0.0), "curvature": F.lit(1.0)}
         state = LoopState(subjects.withColumns(at_rest))
         for _ in range(self.max_passes):
@@ -117,5 +120,9 @@ class Ascent:
             rate = self._next_rate(sums.get["along"], sums.get["squared"])
         raise ArithmeticError(f"the fit did not converge in {self.max_passes} passes")
 
+    def _allowance(self, magnitude, curvature):
+        """The largest gradient that counts as zero, for arrays and Spark columns alike."""
+        return self.tolerance + (self.relative_tolerance + _RESOLUTION * magnitude) * curvature
+
     def _next_rate(self, along: float, squared: float) -> float:
         return along / squared if along > 0 and squared > 0 else self.first_rate

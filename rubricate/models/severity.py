@@ -2,8 +2,9 @@
 
 Points are graded into five levels of their criterion's maximum. The log-odds of reaching level k
 rather than k - 1 are ``quality - severity - difficulty - threshold[k]``: one measure for each
-submission, reviewer and criterion, and four thresholds per course. Normal priors centre the
-measures and keep them finite for those who gave or got nothing but full marks.
+submission, reviewer and criterion, and four thresholds per course. Normal priors keep the measures
+finite for those who gave or got nothing but full marks. Zero is a course's average reviewer,
+criterion and threshold.
 
 *Infit* and *outfit* compare a subject's squared residuals with what the model expects, and are near
 1 for one who fits. Outfit reacts to a few wild ratings, infit to being erratic throughout. With few
@@ -26,6 +27,7 @@ from rubricate.operators.assignments import explode_criteria
 from rubricate.operators.reviews import last_matches, reviews_with_rubric
 from rubricate.operators.skew import lookup
 from rubricate.sources.tables import Tables
+from rubricate.storage.scratch import materialize
 
 TOP_LEVEL = 4
 
@@ -36,6 +38,7 @@ _FACETS = {
     "criterion": (["rubric_id", "criterion_id"], -1),
 }
 _THRESHOLD = "threshold"
+_CENTRED_FACETS = ["reviewer", "criterion", _THRESHOLD]
 _SUBJECT = ["course_id", "facet", "subject_id", "criterion_id"]
 _SUMS = ["observations", "residual", "variance", "squared", "standardized"]
 _FIT_SCHEMA = (
@@ -66,17 +69,17 @@ def measures(levels: DataFrame, max_fit: float = 1.5, min_observations: int = 8)
     A criterion's subject_id is its rubric, and a threshold's is its level. ``misfit`` marks the
     subjects, given enough observations, whose infit or outfit exceeds ``max_fit``.
     """
-    fit = fit_by_group(levels, ["course_id"], _in_task, _on_cluster, _FIT_SCHEMA)
+    fit = materialize(fit_by_group(levels, ["course_id"], _in_task, _on_cluster, _FIT_SCHEMA))
     infit = F.col("squared") / F.col("variance")
     outfit = F.col("standardized") / F.col("observations")
     misfit = (F.col("observations") >= min_observations) & (F.greatest(infit, outfit) > max_fit)
-    return fit.select(
+    return _centred(fit).select(
         "course_id",
         "facet",
         "subject_id",
         F.when(F.col("facet") == "criterion", F.col("criterion_id")).alias("criterion_id"),
         F.col("observations").cast("long"),
-        F.col("estimate").alias("measure"),
+        "measure",
         (1 / F.sqrt(F.col("variance") + _PRIOR_PRECISION)).alias("standard_error"),
         infit.alias("infit"),
         outfit.alias("outfit"),
@@ -84,6 +87,19 @@ def measures(levels: DataFrame, max_fit: float = 1.5, min_observations: int = 8)
     )
 
 
+def _centred(fit: DataFrame) -> DataFrame:
+    """Add ``measure``. Qualities move along with the other facets, so no probability changes."""
+    means = (
+        fit.groupBy("course_id")
+        .pivot("facet", _CENTRED_FACETS)
+        .agg(F.avg("estimate"))
+        .withColumn("submission", sum(map(F.col, _CENTRED_FACETS)))
+    )
+    own_shift = [F.when(F.col("facet") == facet, F.col(facet)) for facet in means.columns[1:]]
+    measure = F.col("estimate") - F.coalesce(*own_shift)
+    return lookup(fit, means, ["course_id"]).withColumn("measure", measure)
+
+
 def _terms(residual, variance) -> list:
     """One observation's part in each of ``_SUMS``, for arrays and Spark columns alike."""
     variance = variance + _MIN_VARIANCE

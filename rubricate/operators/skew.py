@@ -18,7 +18,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     to its own per-key totals. Joining on the keys' hash as well changes no result, but gives the
     join a partitioning that no neighbouring step shares. Nothing is forced to be broadcast.
     """
-    route = F.xxhash64(*keys)
+    # Equal values of different types hash differently, so both sides hash them as ``rows`` does.
+    types = dict(rows.dtypes)
+    route = F.expr(f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})")
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
     return left.join(right, [*keys, "_route"], how).drop("_route")
 

@@ -143,7 +143,7 @@ def as_columns(report: CsvReport) -> DataFrame:
         raise ValueError("the report must cover exactly one assignment")
     names: dict[str, Column] = {}
     for index, header in enumerate(headers[0].cells):
-        names[f"{header} [{index + 1}]" if header in names else header] = F.col("cells")[index]
+        names[f"{header} [{index + 1}]" if header in names else header] = F.get("cells", index)
     return report.records.orderBy("position").select(*names.values()).toDF(*names)
 
 

@@ -3,7 +3,8 @@
 A commit writes a new folder under ``data/`` and then an empty marker of the same name under
 ``commits/``. Readers see marked folders only, so a job that stops midway leaves the previous
 version intact. Committing a version a second time changes nothing, which makes replayed
-micro-batches harmless. Nothing is overwritten or deleted. A table has one writer at a time.
+micro-batches harmless. Every ``compact_after`` commits are folded into a snapshot, which bounds the
+folders that a read opens. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import uuid
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rubricate.operators.skew import lookup
+from rubricate.operators.skew import last_per_key, lookup
 from rubricate.storage.folders import Folder
 
 REMOVED = "_removed"
@@ -31,13 +32,14 @@ class Commit(NamedTuple):
     name: str
 
 
-class AppendTable:
-    """A table that only grows."""
+class StoredTable:
+    """The commits of a table, whatever they mean."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_after: int = 16):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.compact_after = compact_after
         self._markers = Folder(spark, f"{path}/commits")
 
     def commits(self) -> list[Commit]:
@@ -49,25 +51,49 @@ class AppendTable:
         """The version after the latest one; 0 for a table that has none."""
         return max((commit.version for commit in self.commits()), default=-1) + 1
 
-    def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Commit ``rows`` as ``version`` and return what the table holds for that version."""
-        return self._commit(rows, version, _CHANGES)
+    def unused_folders(self) -> list[str]:
+        """Folders that a snapshot has superseded or a stopped job has left, for a retention job.
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The committed rows; with ``only``, just those that share its columns' values."""
-        return self._scan(self.commits(), only)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        earlier = [c for c in self.commits() if (c.version, c.kind) == (version, kind)]
-        if earlier:
-            # A replayed micro-batch must still be consumed, or its streaming state is not saved.
-            rows.write.format("noop").mode("append").save()
-            return self._scan(earlier)
+        The latest version's own changes are never listed, because a replay reads them again.
+        """
+        snapshot, _ = self._current()
+        first_needed = snapshot[0].version if snapshot else 0
+        needed = {commit.name for commit in self.commits() if commit.version >= first_needed}
+        data = Folder(self.spark, f"{self.path}/data")
+        return [f"{data.path}/{name}" for name in data.names() if name not in needed]
+
+    def _contents(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows that a snapshot would hold now."""
+        snapshot, changes = self._current()
+        return self._scan(snapshot + changes, only)
+
+    def _current(self) -> tuple[list[Commit], list[Commit]]:
+        """The latest snapshot, if there is one, and the changes after it."""
+        snapshot, changes = [], []
+        for commit in self.commits():
+            if commit.kind == _SNAPSHOT:
+                snapshot, changes = [commit], []
+            else:
+                changes.append(commit)
+        return snapshot, changes
+
+    def _commit_changes(self, rows: DataFrame, version: int) -> DataFrame:
+        committed = self._commit(rows, version, _CHANGES)
+        _, changes = self._current()
+        if len(changes) >= self.compact_after:
+            self._commit(self._contents(), changes[-1].version, _SNAPSHOT)
+        return self._scan([committed])
+
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> Commit:
+        for earlier in self.commits():
+            if (earlier.version, earlier.kind) == (version, kind):
+                # A replayed micro-batch must still be consumed, or its state is not saved.
+                rows.write.format("noop").mode("append").save()
+                return earlier
         commit = Commit(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*columns).write.parquet(self._folder(commit))
+        rows.select(*self.schema.names).to(self.schema).write.parquet(self._folder(commit))
         self._markers.create_file(commit.name)
-        return self._scan([commit])
+        return commit
 
     def _scan(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
         if not commits:
@@ -79,11 +105,22 @@ class AppendTable:
         return f"{self.path}/data/{commit.name}"
 
 
-class KeyedTable(AppendTable):
+class AppendTable(StoredTable):
+    """A table that only grows."""
+
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Commit ``rows`` as ``version`` and return what the table holds for that version."""
+        return self._commit_changes(rows, version)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The committed rows; with ``only``, just those that share its columns' values."""
+        return self._contents(only)
+
+
+class KeyedTable(StoredTable):
     """A table with one row per key, where a commit costs only as much as the rows it changes.
 
-    Changes are appended and resolved on reading. Every ``compact_after`` commits they are folded
-    into a snapshot, which bounds the work of a read. Null key values are equal to each other.
+    Changes are appended and resolved on reading. Null key values are equal to each other.
     """
 
     def __init__(
@@ -94,10 +131,10 @@ class KeyedTable(AppendTable):
         keys: Sequence[str],
         compact_after: int = 16,
     ):
-        super().__init__(spark, path, f"{schema}, {REMOVED} BOOLEAN, _version BIGINT")
+        stored_schema = f"{schema}, {REMOVED} BOOLEAN, _version BIGINT"
+        super().__init__(spark, path, stored_schema, compact_after)
         self.keys = list(keys)
         self.columns = self.schema.names[:-2]
-        self.compact_after = compact_after
 
     def initialize(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table already has a version."""
@@ -105,34 +142,35 @@ class KeyedTable(AppendTable):
             self._commit(_stamped(rows, 0, F.lit(False)), 0, _SNAPSHOT)
 
     def upsert(self, rows: DataFrame, version: int, remove_if: Column | None = None) -> DataFrame:
-        """Insert or update ``rows``, but delete the keys of those that meet ``remove_if``.
+        """Insert or update ``rows``, one per key, but delete those that meet ``remove_if``.
 
         Returns the committed rows, the removed ones included.
         """
-        removed = F.lit(False) if remove_if is None else remove_if
-        changes = self.append(_stamped(rows, version, removed), version)
-        if len(self._current()[1]) >= self.compact_after:
-            self.compact()
-        return changes.select(*self.columns)
+        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
+        return self._commit_changes(_stamped(rows, version, removed), version).select(*self.columns)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, version: int) -> None:
         """In one commit, make ``rows`` the only rows of the groups that ``groups`` lists.
 
         The columns of ``groups`` are some of the key columns.
         """
-        gone = self._without(self.read(only=groups), rows).withColumn("_gone", F.lit(True))
-        kept = rows.select(*self.columns, F.lit(False).alias("_gone"))
-        self.upsert(kept.unionByName(gone), version, remove_if=F.col("_gone"))
+        old = self.read(only=groups).withColumn("_new", F.lit(False))
+        new = rows.select(*self.columns, F.lit(True).alias("_new"))
+        changes = last_per_key(old.unionByName(new), self.keys, ["_new"])
+        self.upsert(changes, version, remove_if=~F.col("_new"))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those that share its key columns' values."""
-        return self.read_with_removed(only).where(~F.col(REMOVED)).select(*self.columns)
+        return self._contents(only).where(~F.col(REMOVED)).select(*self.columns)
 
-    def read_with_removed(self, only: DataFrame | None = None) -> DataFrame:
+    def read_with_removed(self) -> DataFrame:
         """Like ``read``, but deleted keys appear too, flagged and with their last values."""
+        return self._contents().select(*self.columns, REMOVED)
+
+    def _contents(self, only: DataFrame | None = None) -> DataFrame:
         snapshot, changes = self._current()
-        if len(snapshot) + len(changes) <= 1:
-            return self._scan(snapshot + changes, only)
+        if not changes:
+            return self._scan(snapshot, only)
         latest = self._scan(changes, only)
         if len(changes) > 1:
             # A key has one row per commit at most, and a window lets Spark skip unused columns.
@@ -140,39 +178,10 @@ class KeyedTable(AppendTable):
             latest = latest.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         if not snapshot:
             return latest
-        return self._without(self._scan(snapshot, only), self._scan(changes)).unionByName(latest)
-
-    def compact(self) -> None:
-        """Fold the changes since the last snapshot into a new one."""
-        _, changes = self._current()
-        if changes:
-            rows = self.read_with_removed().sortWithinPartitions(*self.keys)
-            self._commit(rows, changes[-1].version, _SNAPSHOT)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that a snapshot has superseded or a stopped job has left, for a retention job.
-
-        The latest version's own changes are never listed, because a replay reads them again.
-        """
-        snapshot, _ = self._current()
-        first_needed = snapshot[0].version if snapshot else 0
-        needed = {commit.name for commit in self.commits() if commit.version >= first_needed}
-        data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names() if name not in needed]
-
-    def _current(self) -> tuple[list[Commit], list[Commit]]:
-        """The latest snapshot, if there is one, and the changes after it."""
-        snapshot, changes = [], []
-        for commit in self.commits():
-            if commit.kind == _SNAPSHOT:
-                snapshot, changes = [commit], []
-            else:
-                changes.append(commit)
-        return snapshot, changes
-
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        other_keys = others.select(F.struct(*self.keys).alias("_other"))
-        return rows.join(other_keys, F.struct(*self.keys) == F.col("_other"), "left_anti")
+        key = F.struct(*self.keys)
+        changed = self._scan(changes).select(key.alias("_changed"))
+        unchanged = self._scan(snapshot, only).join(changed, key == F.col("_changed"), "left_anti")
+        return unchanged.unionByName(latest)
 
 
 def _stamped(rows: DataFrame, version: int, removed: Column) -> DataFrame:

@@ -45,6 +45,13 @@ def test_calibration_finds_the_least_squares_solution(spark, rated, either_way):
         assert list(found.ratings) == list(design.sum(axis=0))
 
 
+def test_an_absurd_score_does_not_stop_or_disturb_other_courses(spark, configure, rated):
+    configure({"spark.sql.shuffle.partitions": 1})
+    spoilt = rated.assign(share=rated.share.where(rated.index != 0, 1e15))
+    fits = [calibration.calibrate(spark.createDataFrame(rows)) for rows in (rated, spoilt)]
+    assert_same_rows(*(fit.where("course_id > 1").toArrow() for fit in fits), tolerance=1e-4)
+
+
 def test_weighted_grades_follow_the_rule_pass_by_pass(spark, rated, either_way):
     def per(keys: list[str], column: pd.Series, how: str) -> pd.Series:
         return column.groupby([rated[key] for key in keys]).transform(how)
@@ -127,6 +134,7 @@ def test_the_severity_model_recovers_harshness_and_spots_random_marking(spark):
     facets = dict(list(fitted.sort_values(["subject_id", "criterion_id"]).groupby("facet")))
     assert np.corrcoef(facets["reviewer"].measure[1:], harshness[1:])[0, 1] > 0.95
     assert list(facets["reviewer"].query("misfit").subject_id) == [0]
+    assert facets["reviewer"].measure.mean() == pytest.approx(0, abs=1e-9)
     assert facets["criterion"].measure.is_monotonic_increasing
     assert facets["threshold"].measure.is_monotonic_increasing
 

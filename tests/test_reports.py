@@ -64,6 +64,23 @@ def test_wide_reports_of_a_small_class(tables_of):
     assert values(compact, "user_id", "received_scores")[0] == (1, [0.0])
 
 
+def test_counts_follow_the_state_and_scores_follow_the_assessments(tables_of):
+    states = {(7, 1): "assigned", (5, 2): "completed", (3, 4): "assigned", (1, 5): "completed"}
+    tables = tables_of(
+        course_users=[student(person) for person in (5, 4, 7, 3, 1, 2)],
+        peer_reviews=[*(review(*pair, states[pair]) for pair in states), review(4, 7, "assigned")],
+        assessment_pages=[page(assessment(5, 2, 45), assessment(1, 5, 30), assessment(4, 7, 35))],
+    )
+    assert lines_of(wide.wide_overview(tables))[1:] == [
+        "5|Student 5|1|1|30.0",
+        "4|Student 4|1|0|",
+        "7|Student 7|1|0|35.0",
+        "3|Student 3|1|0|",
+        "1|Student 1|1|1|",
+        "2|Student 2|0|0|45.0",
+    ]
+
+
 @pytest.mark.parametrize("link", [None, {"id": None}, {"id": 999}, {"id": 100}])
 def test_without_a_rubric_or_an_assessment_there_are_no_score_columns(tables_of, link):
     tables = tables_of(assignments=[assignment(rubric_settings=link)])

@@ -27,7 +27,7 @@ def rows(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_is_an_ordinary_join(spark, rows, how):
     labels = [(1, "a"), (1, "b"), (None, "c"), (5, None)]
-    table = spark.createDataFrame(labels, "key LONG, label STRING")
+    table = spark.createDataFrame(labels, "key INT, label STRING")
     assert values(lookup(rows, table, ["key"], how)) == values(rows.join(table, "key", how))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rubricate.sources.tables import Tables
 from rubricate.storage.review_stores import ReviewListings, ReviewTasks
 from rubricate.storage.scratch import LoopState, shared_folder
-from rubricate.storage.stored_tables import KeyedTable
+from rubricate.storage.stored_tables import AppendTable, KeyedTable
 from tests.builders import at, event, fetch, review, values
 
 SCHEMA = "team INT, member INT, points INT"
@@ -41,6 +41,13 @@ def test_upserts_and_deletes_across_a_compaction(table, rows):
     assert len(table.unused_folders()) == 3
 
 
+def test_appends_across_a_compaction(spark, rows, tmp_path):
+    log = AppendTable(spark, str(tmp_path), SCHEMA, compact_after=2)
+    for version in (0, 1, 1, 2):
+        assert values(log.append(rows((1, 1, version)), version)) == [(1, 1, version)]
+    assert values(log.read(), "points") == [(0,), (1,), (2,)]
+
+
 def test_a_version_is_committed_only_once(table, rows):
     table.upsert(rows((1, 1, 10)), 1)
     assert values(table.upsert(rows((1, 1, 99)), 1)) == [(1, 1, 10)]
