@@ -10,10 +10,11 @@ the submission and one total per reviewer and rate. A pass is thus linear in the
 """
 
 import math
+from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rubricate.keys import ASSIGNMENT, SUBMISSION
@@ -27,6 +28,8 @@ SCHEMA = (
     "strength DOUBLE"
 )
 
+Terms = tuple[tuple[float, float], ...]
+
 _RATER = [*ASSIGNMENT, "assessor_id"]
 _ASCENT = Ascent(tolerance=5e-5, relative_tolerance=1e-6, max_step=1.0)
 
@@ -41,7 +44,7 @@ def strengths(ratings: DataFrame) -> DataFrame:
     return fit_by_group(scores, ASSIGNMENT, _in_task, _on_cluster, SCHEMA)
 
 
-def reciprocal_terms(lowest: float, highest: float) -> list[tuple[float, float]]:
+def reciprocal_terms(lowest: float, highest: float) -> Terms:
     """Pairs of (weight, rate) such that ``1 / x`` is the sum of ``weight * exp(-rate * x)``.
 
     Valid where x is the sum of two strengths whose logarithms lie from ``lowest`` to ``highest``.
@@ -51,7 +54,7 @@ def reciprocal_terms(lowest: float, highest: float) -> list[tuple[float, float]]
     nodes = np.arange(-_NODE_MARGIN, high - low + _NODE_MARGIN + _NODE_SPACING, _NODE_SPACING)
     rates = np.exp(nodes - np.exp(-nodes) - high) / 2
     weights = _NODE_SPACING * rates * (1 + np.exp(-nodes))
-    return list(zip(weights.tolist(), rates.tolist(), strict=True))
+    return tuple(zip(weights.tolist(), rates.tolist(), strict=True))
 
 
 def _slopes(wins, expected_wins, games, strength):
@@ -88,19 +91,25 @@ def _on_cluster(ratings: DataFrame) -> DataFrame:
     games = materialize(_with_wins(ratings))
     strength = F.exp("estimate")
 
-    def slopes(estimates: DataFrame) -> DataFrame:
-        terms = reciprocal_terms(*estimates.agg(F.min("estimate"), F.max("estimate")).first())
+    @cache
+    def aggregates(terms: Terms) -> tuple[Column, list[Column]]:
+        """A reviewer's ``totals``, and a submission's slopes given those."""
         factors = [F.exp(-rate * strength) for _, rate in terms]
-        played = lookup(games, estimates, SUBMISSION)
-        totals = played.groupBy(*_RATER).agg(F.array(*map(F.sum, factors)).alias("totals"))
         inverse_sum = sum(
             weight * own * (F.col("totals")[index] - own)
             for index, ((weight, _), own) in enumerate(zip(terms, factors, strict=True))
         )
         expected_wins = F.sum(strength * inverse_sum / F.col("rivals"))
         gradient, curvature = _slopes(F.sum("won"), expected_wins, F.count("*"), F.min(strength))
-        by_submission = lookup(played, totals, _RATER).groupBy(*SUBMISSION)
-        return by_submission.agg(gradient.alias("gradient"), curvature.alias("curvature"))
+        totals = F.array(*map(F.sum, factors)).alias("totals")
+        return totals, [gradient.alias("gradient"), curvature.alias("curvature")]
+
+    def slopes(estimates: DataFrame) -> DataFrame:
+        extremes = estimates.agg(F.min("estimate"), F.max("estimate")).first()
+        totals, per_submission = aggregates(reciprocal_terms(*extremes))
+        played = lookup(games, estimates, SUBMISSION)
+        played = lookup(played, played.groupBy(*_RATER).agg(totals), _RATER)
+        return played.groupBy(*SUBMISSION).agg(*per_submission)
 
     records = games.groupBy(*SUBMISSION).agg(
         F.sum("rivals").alias("comparisons"), F.sum("won").alias("wins")

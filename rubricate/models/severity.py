@@ -12,6 +12,7 @@ ratings per submission the measures absorb part of the residuals, so both figure
 """
 
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -103,7 +104,7 @@ def _centred(fit: DataFrame) -> DataFrame:
 def _terms(residual, variance) -> list:
     """One observation's part in each of ``_SUMS``, for arrays and Spark columns alike."""
     variance = variance + _MIN_VARIANCE
-    return [variance / variance, residual, variance, residual**2, residual**2 / variance]
+    return [variance**0, residual, variance, residual**2, residual**2 / variance]
 
 
 def _in_task(levels: pd.DataFrame) -> pd.DataFrame:
@@ -153,15 +154,28 @@ def _number_subjects(levels: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
 
 
 def _on_cluster(levels: DataFrame) -> DataFrame:
-    def slopes(estimates: DataFrame) -> DataFrame:
-        return _sums(levels, estimates).select(
-            *_SUBJECT,
-            (F.col("residual") - _PRIOR_PRECISION * F.col("estimate")).alias("gradient"),
-            (F.col("variance") + _PRIOR_PRECISION).alias("curvature"),
+    chances = _chances()
+    residuals = F.inline(F.array(*_residuals([F.col(name) for name in chances])))
+    terms = zip(_SUMS, _terms(F.col("residual"), F.col("variance")), strict=True)
+    sums = [F.sum(term).alias(name) for name, term in terms]
+    gradient = (F.col("residual") - _PRIOR_PRECISION * F.col("estimate")).alias("gradient")
+    curvature = (F.col("variance") + _PRIOR_PRECISION).alias("curvature")
+
+    def per_subject(estimates: DataFrame) -> DataFrame:
+        return (
+            _with_estimates(levels, estimates)
+            .withColumns(chances)
+            .select("course_id", residuals)
+            .select("*", "subject.*")
+            .groupBy(*_SUBJECT)
+            .agg(F.min("estimate").alias("estimate"), *sums)
         )
 
+    def slopes(estimates: DataFrame) -> DataFrame:
+        return per_subject(estimates).select(*_SUBJECT, gradient, curvature)
+
     subjects = levels.select("course_id", F.inline(F.array(*_subjects_of_row()))).distinct()
-    return _sums(levels, _ASCENT.on_cluster(subjects, slopes))
+    return per_subject(_ASCENT.on_cluster(subjects, slopes))
 
 
 def _subjects_of_row() -> list[Column]:
@@ -194,35 +208,28 @@ def _with_estimates(levels: DataFrame, estimates: DataFrame) -> DataFrame:
     return lookup(reduce(add, _FACETS, levels), thresholds, ["course_id"])
 
 
-def _sums(levels: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Each subject's estimate and ``_SUMS`` over its observations."""
-    steps, level = range(1, TOP_LEVEL + 1), F.col("level")
-    thresholds = [F.col("thresholds")[step - 1] for step in steps]
+def _chances() -> dict[str, Column]:
+    """An observation's chance of reaching each level from 1, by column name."""
     location = sum(sign * F.col(facet) for facet, (_, sign) in _FACETS.items())
-    odds = [F.exp(step * location - sum(thresholds[:step])) for step in steps]
-    chances = {f"reach_{step}": sum(odds[step - 1 :]) / (1 + sum(odds)) for step in steps}
-    reach = dict(zip(steps, map(F.col, chances), strict=True))
-    mean = sum(reach.values())
-    variance = sum((2 * step - 1) * chance for step, chance in reach.items()) - mean**2
-
-    def part(estimate: Column, residual: Column, variance: Column) -> list[Column]:
-        return [estimate.alias("estimate"), residual.alias("residual"), variance.alias("variance")]
-
-    parts = [part(F.col(f), sign * (level - mean), variance) for f, (_, sign) in _FACETS.items()]
-    for step, chance in reach.items():
-        reached = (level >= step).cast("int")
-        parts.append(part(thresholds[step - 1], chance - reached, chance * (1 - chance)))
-    tagged = [
-        F.struct(subject.alias("subject"), *figures)
-        for subject, figures in zip(_subjects_of_row(), parts, strict=True)
+    steps = [location - F.col("thresholds")[index] for index in range(TOP_LEVEL)]
+    odds = [F.exp(log_odds) for log_odds in accumulate(steps)]
+    return {f"reach_{index + 1}": sum(odds[index:]) / (1 + sum(odds)) for index in range(TOP_LEVEL)}
+
+
+def _residuals(reach: list[Column]) -> list[Column]:
+    """For each of an observation's subjects: its estimate, the residual and the variance."""
+    level, mean = F.col("level"), sum(reach)
+    spread = sum((2 * index + 1) * chance for index, chance in enumerate(reach)) - mean**2
+    figures = [(F.col(name), sign * (level - mean), spread) for name, (_, sign) in _FACETS.items()]
+    for index, chance in enumerate(reach):
+        reached = (level > index).cast("int")
+        figures.append((F.col("thresholds")[index], chance - reached, chance * (1 - chance)))
+    return [
+        F.struct(
+            subject.alias("subject"),
+            estimate.alias("estimate"),
+            residual.alias("residual"),
+            variance.alias("variance"),
+        )
+        for subject, (estimate, residual, variance) in zip(_subjects_of_row(), figures, strict=True)
     ]
-    terms = zip(_SUMS, _terms(F.col("residual"), F.col("variance")), strict=True)
-    sums = [F.sum(term).alias(name) for name, term in terms]
-    return (
-        _with_estimates(levels, estimates)
-        .withColumns(chances)
-        .select("course_id", F.inline(F.array(*tagged)))
-        .select("*", "subject.*")
-        .groupBy(*_SUBJECT)
-        .agg(F.min("estimate").alias("estimate"), *sums)
-    )

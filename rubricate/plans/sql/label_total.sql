@@ -1,4 +1,4 @@
 SELECT course_id, id AS rubric_id,
-       'Total Score (' || coalesce(nullif(points_possible, 'NaN'::DOUBLE)::VARCHAR, 'None') || ')'
+       'Total Score (' || if(NOT isnan(points_possible), points_possible::VARCHAR, 'None') || ')'
            AS header
 FROM rubrics

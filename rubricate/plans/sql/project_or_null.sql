@@ -1,3 +1,3 @@
 SELECT id AS submission_id, course_id, assignment_id, seq, user_id, submitter.name,
-       nullif(score, 'NaN'::DOUBLE) AS score, workflow_state AS grading_workflow_state
+       if(isnan(score), NULL, score) AS score, workflow_state AS grading_workflow_state
 FROM submissions

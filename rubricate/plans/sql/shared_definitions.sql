@@ -15,13 +15,13 @@ criteria AS (
 ),
 assessments AS (
     SELECT page_id, assessment_pos, course_id, rubric_id, a.assessor_id, a.artifact_id,
-           nullif(a.score, 'NaN'::DOUBLE) AS score, a.data AS items
+           if(isnan(a.score), NULL, a.score) AS score, a.data AS items
     FROM (SELECT page_id, course_id, rubric_id, unnest(assessments) AS a,
                  generate_subscripts(assessments, 1) - 1 AS assessment_pos
           FROM assessment_pages)
 ),
 items AS (
-    SELECT * EXCLUDE (i), i.criterion_id, nullif(i.points, 'NaN'::DOUBLE) AS points, i.comments,
+    SELECT * EXCLUDE (i), i.criterion_id, if(isnan(i.points), NULL, i.points) AS points, i.comments,
            i.points IS NULL AS invalid,
            item_pos < max(item_pos) OVER (PARTITION BY page_id, assessment_pos, i.criterion_id)
                AS superseded
@@ -73,7 +73,7 @@ deadlines AS (
 ),
 assignment_rubrics AS (
     SELECT a.course_id, a.id AS assignment_id, r.id AS rubric_id,
-           nullif(r.points_possible, 'NaN'::DOUBLE) AS points_possible,
+           if(isnan(r.points_possible), NULL, r.points_possible) AS points_possible,
            EXISTS (FROM assessments s WHERE s.course_id = r.course_id AND s.rubric_id = r.id)
                AS has_assessments
     FROM assignments a JOIN rubrics r ON r.course_id = a.course_id AND r.id = a.rubric_settings.id
@@ -160,7 +160,7 @@ overview AS (
 given_scores AS (
     SELECT id AS submission_id, course_id, assignment_id,
            row_number() OVER (PARTITION BY course_id, assignment_id ORDER BY seq, id) AS row_no,
-           user_id, submitter.name, nullif(score, 'NaN'::DOUBLE) AS score,
+           user_id, submitter.name, if(isnan(score), NULL, score) AS score,
            workflow_state AS grading_workflow_state
     FROM submissions
 ),
@@ -168,7 +168,7 @@ criterion_headers AS (
     SELECT course_id, rubric_id, criterion_id, criterion_pos,
            CASE WHEN criterion_pos IS NULL THEN criterion_id
                 ELSE coalesce(description, 'None') || ' ('
-                     || coalesce(nullif(max_points, 'NaN'::DOUBLE)::VARCHAR, 'None') || ')'
+                     || coalesce(if(isnan(max_points), NULL, max_points)::VARCHAR, 'None') || ')'
            END AS points_header,
            CASE WHEN criterion_pos IS NULL THEN criterion_id ELSE coalesce(description, 'None') END
                || ' comment' AS comment_header
