@@ -1,6 +1,6 @@
 """The written feedback: how much there is, who gets it, and how much of it is boilerplate."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rubricate.functions.numbers import SLACK
@@ -107,14 +107,17 @@ def stock_phrases(pages: DataFrame, min_share: float = 0.005) -> DataFrame:
         .select(normalize("text").alias("comment_text"))
     )
     digest = F.xxhash64("comment_text")
-    seen = Observation()
-    digests = texts.select(digest.alias("digest")).observe(seen, F.count("*").alias("total"))
-    candidates = digests.freqItems(["digest"], min_share / 2).collect()[0][0]
-    total = seen.get["total"]
+    [candidates] = texts.select(digest.alias("digest")).freqItems(["digest"], min_share / 2).first()
+    candidate = F.when(digest.isin(candidates), F.col("comment_text"))
+    # One row per candidate and one for all other texts, so the list below has a fixed bound.
     return (
-        texts.where(digest.isin(candidates))
-        .groupBy("comment_text")
+        texts.groupBy(candidate.alias("comment_text"))
         .agg(F.count("*").alias("uses"))
-        .where(F.col("uses") >= min_share * total - SLACK)
-        .withColumn("total_comments", F.lit(total).cast("long"))
+        .agg(
+            F.collect_list(F.struct("comment_text", "uses")).alias("counts"),
+            F.sum("uses").alias("total_comments"),
+        )
+        .select(F.inline("counts"), "total_comments")
+        .where(F.isnotnull("comment_text"))
+        .where(F.col("uses") >= min_share * F.col("total_comments") - SLACK)
     )

@@ -3,9 +3,10 @@
 import argparse
 import itertools
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rubricate.keys import ASSIGNMENT
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.name} needs --input, the folder with the static tables")
     try:
         args.command(args)
-    except (InvalidAssignment, FileExistsError) as error:
+    except (InvalidAssignment, FileExistsError, AnalysisException) as error:
         print(f"rubricate: {error}", file=sys.stderr)
         return 1
     return 0
@@ -53,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rubricate", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
@@ -91,10 +92,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
+    lines = []
     for module, jobs in itertools.groupby(JOBS.values(), lambda job: job.__module__):
-        print(module)
-        for job in jobs:
-            print(f"  {job.__name__:<30}{job.__doc__}")
+        lines += [f"{module}\n", *(f"  {job.__name__:<30}{job.__doc__}\n" for job in jobs)]
+    sys.stdout.write("".join(lines))
 
 
 def _report(args: argparse.Namespace) -> None:

@@ -71,7 +71,8 @@ def standing_items(criterion_ids: Column) -> Column:
         return F.try_element_at(repeats, F.lit(-1))
 
     as_asked = F.col("items.criterion_id") == criterion_ids
-    return F.when(as_asked, F.col("items")).otherwise(F.transform(criterion_ids, last_item))
+    searched = F.transform(criterion_ids, last_item)
+    return F.coalesce(F.when(as_asked, F.col("items")), searched, F.array())
 
 
 def invalid_criteria() -> Column:

@@ -35,8 +35,7 @@ criterion_values AS (
 ),
 criterion_cells AS (
     SELECT a.page_id, a.assessment_pos, [c.id FOR c IN r.data] AS criterion_ids,
-           CASE WHEN r.data IS NOT NULL THEN coalesce(points, []) END AS points,
-           CASE WHEN r.data IS NOT NULL THEN coalesce(comments, []) END AS comments
+           coalesce(points, []) AS points, coalesce(comments, []) AS comments
     FROM assessments a
     JOIN rubrics r ON r.course_id = a.course_id AND r.id = a.rubric_id
     LEFT JOIN (

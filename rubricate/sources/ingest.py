@@ -81,12 +81,14 @@ class Ingest:
         An item is ``invalid`` if its points are missing or not a number. An assessment without
         items keeps one row, with item_pos -1.
         """
-        place = [*RUBRIC, "assessment_pos"]
+        place = ["fetch_id", "assessment_pos"]
+        facts, entry = ["assessor_id", "artifact_id", "score"], ["points", "comments", "invalid"]
         with self._parsed("rubrics", "rubric") as tables:
             self._store("criteria", explode_criteria(tables.rubrics))
             parsed = explode_assessments(tables.assessment_pages, items=True)
-            totals = parsed.select(*place, "assessor_id", "artifact_id", "score")
-            items = parsed.select(*place, F.posexplode("items")).select(
+            parsed = parsed.withColumnRenamed("page_id", "fetch_id")
+            listed = parsed.select(*RUBRIC, *place, F.posexplode("items")).select(
+                *RUBRIC,
                 *place,
                 F.col("pos").cast("long").alias("item_pos"),
                 "col.criterion_id",
@@ -94,10 +96,13 @@ class Ingest:
                 "col.comments",
                 F.isnull("col.points").alias("invalid"),
             )
-            totals, items = self._store("assessments", totals), self._store("items", items)
-        columns = [*place, "item_pos", *totals.columns[3:], *items.columns[4:]]
-        joined = totals.join(items, place, "left").select(*columns)
-        return joined.fillna({"item_pos": -1, "invalid": False})
+            assessments = self._store("assessments", parsed.select(*RUBRIC, *place, *facts))
+            items = self._store("items", listed)
+        return (
+            assessments.join(items.drop(*RUBRIC), place, "left")
+            .select(*RUBRIC, "assessment_pos", "item_pos", *facts, "criterion_id", *entry)
+            .fillna({"item_pos": -1, "invalid": False})
+        )
 
     def _screen(self, table: str, *endpoints: str) -> DataFrame:
         """Quarantine the endpoints' unusable fetches and return their current responses."""

@@ -53,7 +53,7 @@ def fetch_problem() -> Column:
 
 def record_count() -> Column:
     """The number of records in a usable body: a list's length, or 1 for an object."""
-    length = F.array_size(F.from_json("body", "ARRAY<STRUCT<id: BIGINT>>", _STRICT_JSON))
+    length = F.array_size(F.from_json("body", "ARRAY<STRING>", _STRICT_JSON))
     return F.when(F.col("endpoint").isin(LIST_ENDPOINTS), length).otherwise(1).cast("long")
 
 

@@ -24,6 +24,12 @@ def test_report_then_resume(make_dir, tmp_path, capsys):
     assert len(list(tmp_path.rglob("*.csv"))) == 3
 
 
+def test_a_missing_input_leaves_no_run_folder(spark, tmp_path, capsys):
+    assert main(["report", "--input", f"{tmp_path}/nowhere", "--output", str(tmp_path)]) == 1
+    assert "nowhere" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
+
+
 def test_run_stores_a_job_result(spark, make_dir, tmp_path):
     folders = ["--input", make_dir(**seminar()), "--output", f"{tmp_path}/result"]
     assert main(["run", "count_assigned", *folders]) == 0

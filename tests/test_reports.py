@@ -139,6 +139,17 @@ def test_repeats_multiply_rows_and_the_last_item_stands(spark, make_dir):
     ]
 
 
+def test_a_match_under_a_rubric_without_criteria_has_empty_lists(spark, make_dir):
+    tables = seminar(
+        rubrics=[rubric(data=None)],
+        peer_reviews=[review(1, 2), review(2, 1)],
+        assessment_pages=[page(assessment(1, 2, 5.0, ("a", 5.0)))],
+    )
+    detail = reports.report_detail_comments(spark, make_dir(**tables))
+    lists = values(detail, "seq", "criterion_points", "criterion_comments")
+    assert lists == [(1, [], []), (2, None, None)]
+
+
 def test_only_the_assessors_own_comments_are_attached(spark, make_dir):
     thread = [(1, "b"), (2, "thanks"), (1, None), (None, "?"), (1, "a"), (1, "a")]
     reviews = [review(1, 2), review(3, 2)]

@@ -78,11 +78,13 @@ def test_retries_add_no_rows_and_unusable_fetches_are_quarantined(spark, fetches
     assert values(spark.read.parquet(f"{tmp_path}/quarantine/roster"), "fetch_id") == [(4,)]
 
 
-def test_only_json_numbers_are_valid_points(fetches_of, tmp_path):
+@pytest.mark.parametrize("rubric_id", [100, None])
+def test_only_json_numbers_are_valid_points(fetches_of, tmp_path, rubric_id):
     points = ["5", "2.5e0", "NaN", '"5"', '"NaN"', "null", "true", "[1]"]
     items = ", ".join(f'{{"points": {value}, "comments": "kept"}}' for value in points)
     body = f'{{"assessments": [{{"data": [{items}, {{"comments": "kept"}}]}}, {{"score": 1}}]}}'
-    loaded = Ingest(fetches_of(fetch(1, "rubric", body)), str(tmp_path)).rubrics()
+    fetches = fetches_of(fetch(1, "rubric", body, rubric_id=rubric_id))
+    loaded = Ingest(fetches, str(tmp_path)).rubrics()
     assert values(loaded, "item_pos", "points", "invalid", "comments") == [
         (-1, None, False, None),
         (0, 5.0, False, "kept"),
