@@ -2,13 +2,13 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubricate.keys import ASSIGNMENT
 from rubricate.models.fitting import fit_by_group, index_by
+from rubricate.operators.graph import contract_to_stars, unite
 from rubricate.operators.skew import lookup
-from rubricate.storage.scratch import LoopState
 
 SCHEMA = (
     "course_id BIGINT, assignment_id BIGINT, person_id BIGINT, component_id BIGINT, "
@@ -30,21 +30,16 @@ def review_components(reviews: DataFrame) -> DataFrame:
 
 
 def _in_task(links: pd.DataFrame) -> pd.DataFrame:
-    """Hook every tree under its lowest neighbour and flatten, until no link joins two trees."""
     ends = links.melt(ASSIGNMENT, ["high", "low"], value_name="person_id")
     person, people = index_by(ends, _PERSON)
     one_end, other_end = person.reshape(2, -1)
-    root = np.arange(len(people))
-    while np.any((one_root := root[one_end]) != (other_root := root[other_end])):
-        np.minimum.at(root, np.maximum(one_root, other_root), np.minimum(one_root, other_root))
-        while np.any(root != root[root]):
-            root = root[root]
+    root = unite(np.arange(len(people)), one_end, other_end)
     ids = people["person_id"].to_numpy()
     return people.assign(component_id=ids[root], component_size=np.bincount(root)[root])
 
 
 def _on_cluster(links: DataFrame) -> DataFrame:
-    stars = _contract_to_stars(links.where(F.col("high") != F.col("low")))
+    stars = contract_to_stars(links.where(F.col("high") != F.col("low")), ASSIGNMENT)
     people = links.select(*ASSIGNMENT, F.explode(F.array("high", "low")).alias("person_id"))
     members = (
         people.distinct()
@@ -54,32 +49,3 @@ def _on_cluster(links: DataFrame) -> DataFrame:
     component = [*ASSIGNMENT, "component_id"]
     sizes = members.groupBy(*component).agg(F.count("*").alias("component_size"))
     return lookup(members, sizes, component)
-
-
-def _contract_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links until each joins a person to the lowest id of their component.
-
-    These are the large-star and small-star steps of Kiveris et al. (2014), which need a number of
-    passes that is polylogarithmic in the size of a component, however long its chains are.
-    """
-    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-    state = LoopState(links)
-    while True:
-        moved = _rewire(state, "low", high, F.coalesce(lowest, low))
-        moved += _rewire(state, "high", F.when(low == lowest, high).otherwise(low), lowest)
-        if moved == 0:
-            return state.rows
-
-
-def _rewire(state: LoopState, end: str, high: Column, low: Column) -> int:
-    """Give each link new ends, knowing the ``lowest`` neighbour below ``end``; count the moves."""
-    lowest = state.rows.groupBy(*ASSIGNMENT, "high").agg(F.min("low"))
-    counts = Observation()
-    state.advance(
-        lookup(state.rows, lowest.toDF(*ASSIGNMENT, end, "lowest"), [*ASSIGNMENT, end])
-        .groupBy(*ASSIGNMENT, high.alias("high"), low.alias("low"))
-        .agg(F.bool_or(low != F.col("low")).alias("moved"))
-        .observe(counts, F.count_if("moved").alias("moved"))
-        .drop("moved")
-    )
-    return counts.get["moved"]
