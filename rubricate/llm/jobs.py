@@ -1,9 +1,33 @@
-"""Ready-made jobs. Each takes a session and a folder of Parquet tables, and uses the defaults."""
+"""Ready-made jobs. Each takes a session and a folder of Parquet tables, and uses the defaults.
 
-from pyspark.sql import DataFrame, SparkSession
+The tables are ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
+``benchmark`` (item_id, text) and ``labels`` (doc_id, and quality and toxic as 0 or 1).
+"""
+
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rubricate.llm import repeats
+from rubricate.llm import (
+    boilerplate,
+    decontamination,
+    language,
+    licences,
+    mixing,
+    near_duplicates,
+    quality_model,
+    quality_rules,
+    repeats,
+    token_counts,
+)
+from rubricate.storage.scratch import fresh_path
+
+SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
+BEST_GRADE = 3
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -11,6 +35,38 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def held_out() -> Column:
+    """The fifth of all ids that no model learns from, so that it can be measured on them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, and which one matches best."""
+    matches = decontamination.benchmark_matches(F.col("text"), read(spark, folder, "benchmark"))
+    found = read(spark, folder, "documents").select("doc_id", matches.alias("matches"))
+    return found.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").alias("n_items"),
+        F.get("matches", 0)["item_id"].alias("item_id"),
+        F.get("matches", 0)["similarity"].alias("similarity"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
+    found = near_duplicates.find_near_duplicates(read(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence family, null without a notice, and the paragraphs that state it."""
+    docs = read(spark, folder, "documents")
+    found = docs.select("doc_id", licences.train(docs).scan(F.col("text")).alias("notices"))
+    licence = licences.main_licence(F.col("notices"))
+    return found.select("doc_id", licence.alias("licence"), "notices")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of what remains."""
     found = repeats.find_repeats(read(spark, folder, "documents"))
@@ -21,3 +77,61 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes from each document."""
+    weigh, quality = mixing.cyclic_weights(SOURCE_WEIGHTS), mixing.symbol_free_share(F.col("text"))
+    plan = mixing.plan_mix(read(spark, folder, "documents"), weigh, quality)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("row.doc_id", "size", "source_size", "target", taken, "row.source", "copies")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    texts = boilerplate.extract_text(read(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language, its margin, and whether that is too narrow to trust."""
+    docs = read(spark, folder, "documents")
+    guess = language.identify(F.col("text"), language.build_dictionaries(docs.where(~held_out())))
+    guessed = docs.select("doc_id", held_out().alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likelier than not to have the best one.
+
+    The labels give four grades: 0 for toxic junk, 1 for junk, 2 for toxic prose and 3 for prose.
+    """
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    grade = (2 * F.col("quality") + 1 - F.col("toxic")).alias("grade")
+    model = quality_model.fit(docs, labels.where(~held_out()).select("doc_id", grade))
+    graded = docs.select("doc_id", model.predict(F.col("text"), BEST_GRADE).alias("grade"))
+    kept = F.coalesce(F.col("grade.tail_probability") >= 0.5, F.lit(True))
+    return graded.select("doc_id", "grade.*", kept.alias("kept"))
+
+
+def document_tokens(
+    spark: SparkSession, folder: str, cache_folder: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a context of 512 tokens.
+
+    ``tokenizer`` defaults to a file in ``$TOKENIZER_DIR``. Without ``cache_folder`` a new cache is
+    started in the shared folder.
+    """
+    path = tokenizer or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    counts = token_counts.count_tokens(
+        read(spark, folder, "documents"),
+        token_counts.TokenizerFile.read(path),
+        cache_folder or fresh_path(spark, "token-counts"),
+    )
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts, its distances from its language, and whether it is kept."""
+    return quality_rules.judge(read(spark, folder, "documents"))
