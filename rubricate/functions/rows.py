@@ -1,5 +1,7 @@
 """Small expressions for states, counts, findings and ordered lists."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +29,8 @@ def collect_in_order(name: str, *order: Column | str) -> Column:
     Meant for results in which the list is itself one cell; the group must fit in that cell.
     """
     return F.sort_array(F.collect_list(F.struct(*order, name)))[name]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``; inside a lambda Spark would do so for every element."""
+    return F.transform(F.array(value), body)[0]
