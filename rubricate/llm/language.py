@@ -18,6 +18,8 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 # In a longer block the text's own beginning would take the place of the dictionary.
 _BLOCK_BYTES = 2048
+# Zstandard stores a very short text uncompressed, which would tie all languages.
+_PADDING = " " * 32
 _SEARCH = {"compression_level": 5, "min_match": 4}
 
 
@@ -79,7 +81,7 @@ def _classify(
         if not text or not languages:
             results.append((UNDETERMINED, 0.0, True))
             continue
-        data = f" {text} ".lower().encode()
+        data = f" {text}{_PADDING}".lower().encode()
         blocks = [data[at : at + _BLOCK_BYTES] for at in range(0, len(data), _BLOCK_BYTES)]
         sizes = [sum(map(len, map(each.compress, blocks))) for each in compressors]
         best = min(range(len(languages)), key=sizes.__getitem__)

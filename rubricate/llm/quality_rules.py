@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rubricate.functions.rows import let
 from rubricate.llm.texts import WORD
 from rubricate.operators.skew import lookup
 from rubricate.storage.scratch import Scratch, materialize, releasing_shuffles
@@ -87,7 +88,7 @@ def jensen_shannon(one: Column, other: Column) -> Column:
     """The Jensen-Shannon distance, from 0 to 1, of two histograms; null if one is null or all 0."""
 
     def shares(counts: Column) -> Column:
-        return _let(_total(counts), lambda n: F.transform(counts, lambda own: F.try_divide(own, n)))
+        return let(_total(counts), lambda n: F.transform(counts, lambda own: F.try_divide(own, n)))
 
     def term(own: Column, rival: Column) -> Column:
         return F.when(own == 0, 0 * rival).otherwise(own * F.log2(2 * own / (own + rival)))
@@ -123,7 +124,7 @@ def _profiles(texts: DataFrame) -> DataFrame:
             F.size(words).cast("long").alias("n_words"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             _word_histogram(words, F.col("common")).alias("words"),
-            _let(lines, _surplus).cast("long").alias("n_dup_lines"),
+            let(lines, _surplus).cast("long").alias("n_dup_lines"),
             _class_histogram(text, _CLASSES).alias("chars"),
         )
 
@@ -173,7 +174,7 @@ def _repeated_words(words: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
             return own["text"].isin(F.get(windows, at - 1)["text"], F.get(windows, at + 1)["text"])
 
-        return _let(F.sort_array(F.filter(windows, has_twin)["start"]), _union_of_windows)
+        return let(F.sort_array(F.filter(windows, has_twin)["start"]), _union_of_windows)
 
     def spelled(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
@@ -182,7 +183,7 @@ def _repeated_words(words: Column) -> Column:
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     # Windows whose hashes all differ are all different, which spares most texts the sort.
     unrepeated = (F.size(words) <= _REPEAT_WINDOW) | (_surplus(hashes) == 0)
-    return F.when(unrepeated, 0).otherwise(_let(F.sort_array(F.transform(starts, spelled)), covered))
+    return F.when(unrepeated, 0).otherwise(let(F.sort_array(F.transform(starts, spelled)), covered))
 
 
 def _union_of_windows(starts: Column) -> Column:
@@ -199,7 +200,7 @@ def _word_histogram(words: Column, common: Column) -> Column:
         each = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
         return F.concat(each, F.array(F.size(words) - F.size(hits)))
 
-    return _let(F.filter(words, lambda word: F.array_contains(common, word)), counts)
+    return let(F.filter(words, lambda word: F.array_contains(common, word)), counts)
 
 
 def _class_histogram(text: Column, classes: list[str]) -> Column:
@@ -210,7 +211,7 @@ def _class_histogram(text: Column, classes: list[str]) -> Column:
     def counts(rest: Column) -> Column:
         return F.concat(F.array(F.length(text) - F.length(rest)), _class_histogram(rest, classes[1:]))
 
-    return _let(F.regexp_replace(text, f"{classes[0]}+", ""), counts)
+    return let(F.regexp_replace(text, f"{classes[0]}+", ""), counts)
 
 
 def _words(text: Column) -> Column:
@@ -223,8 +224,3 @@ def _surplus(values: Column) -> Column:
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``; inside a lambda Spark would do so for every element."""
-    return F.transform(F.array(value), body)[0]
