@@ -3,43 +3,33 @@
 Single comments are too short for a topic model, so they are *pooled*: all comments on one criterion
 of one assignment form a document, and the assignment's submission comments form another. Praise and
 filler words turn up evenly in all pools, whereas words that name a theme bunch together. Only the
-latter enter the vocabulary, so no stop-word list is needed in any language.
-"""
+latter are used, so no stop-word list is needed in any language.
 
-import math
+Themes are the communities of the graph that links pools to their terms, found by label propagation
+(Raghavan et al., 2007). Terms, pools and themes are all tables, so none is limited in number, and
+a theme of a single course stays one among any number of other courses.
+"""
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rubricate.functions.numbers import clamp, share_of
+from rubricate.functions.rows import collect_in_order
 from rubricate.functions.text import has_content, words
 from rubricate.keys import ASSIGNMENT, CRITERION, TASK
 from rubricate.operators.assessments import explode_items, matchable_assessments
 from rubricate.operators.assignments import explode_criteria
 from rubricate.operators.comments import explode_comments
+from rubricate.operators.ordered import number_rows
 from rubricate.operators.reviews import last_matches, reviews_with_rubric
 from rubricate.operators.skew import lookup
-from rubricate.session import shuffle_partitions
 from rubricate.sources.tables import Tables
-from rubricate.storage.scratch import materialize
-
-SCHEMA = (
-    "course_id BIGINT, assignment_id BIGINT, topic_id BIGINT, top_terms ARRAY<STRING>, "
-    "mentions BIGINT, weight DOUBLE, mean_share DOUBLE"
-)
+from rubricate.storage.scratch import LoopState, Scratch, materialize
 
 _POOL = [*ASSIGNMENT, "criterion_id"]
-_MAX_TERMS = 2_000
-_MIN_POOLS_PER_TERM = 3
-_MIN_SHARE_OF_POOLS = 0.005
 _MIN_BUNCHING = 2.0
 _TERMS_PER_LABEL = 8
-_ITERATIONS = 20
-_MIN_POOLS_PER_ITERATION = 1_000
-_POOLS_PER_TASK = 200
+_PASSES = 4
 
 
 def peer_comments(tables: Tables) -> DataFrame:
@@ -62,105 +52,91 @@ def peer_comments(tables: Tables) -> DataFrame:
     return in_rubrics.unionByName(in_threads.select(*ASSIGNMENT, "text"), allowMissingColumns=True)
 
 
-def themes(comments: DataFrame, topics: int = 16, seed: int = 0) -> DataFrame:
+def themes(comments: DataFrame) -> DataFrame:
     """One row per assignment and topic that its comments mention.
 
-    Topics come from latent Dirichlet allocation over the pools, and each term counts towards its
-    likeliest topic. ``weight`` is the topic's part of the assignment's mentions. ``mean_share`` is
-    the mean share of points given with them: low where the class struggles.
+    ``weight`` is the topic's part of the assignment's mentions. ``mean_share`` is the mean share of
+    points given with them: low where the class struggles. A course in which no term bunches, such
+    as a small one on its own, is described by the terms that recur in it.
     """
-    spark = comments.sparkSession
+    with Scratch(comments.sparkSession) as scratch:
+        links = materialize(_thematic(scratch.keep(_term_counts(comments)), scratch))
+    terms = _propagate(links)
+    rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("support"), "term"))
+    leading = terms.withColumn("rank", rank).where(F.col("rank") <= _TERMS_PER_LABEL)
+    labels = leading.groupBy("theme").agg(collect_in_order("term", "rank").alias("top_terms"))
+    labels = number_rows(materialize(labels.withColumn("all", F.lit(0))), ["all"], ["theme"], "topic_id")
+    per_theme = (
+        lookup(links, terms, ["term"])
+        .groupBy("pool.course_id", "pool.assignment_id", "theme")
+        .agg(
+            F.sum("mentions").alias("mentions"),
+            F.try_divide(F.sum("share_sum"), F.sum("scored")).alias("mean_share"),
+        )
+    )
+    weight = F.col("mentions") / F.sum("mentions").over(Window.partitionBy(*ASSIGNMENT))
+    return lookup(per_theme, labels, ["theme"]).select(
+        *ASSIGNMENT, "topic_id", "top_terms", "mentions", weight.alias("weight"), "mean_share"
+    )
+
+
+def _term_counts(comments: DataFrame) -> DataFrame:
+    """Per pool and term: the comments with it, and whether it ``recurs`` in different texts."""
     # Every comment also holds the empty term, whose count is thus the size of its pool.
-    terms = F.array_append(F.array_distinct(words("text")), "")
-    counts = materialize(
-        comments.select(*_POOL, "share", F.explode(terms).alias("term"))
-        .groupBy(*_POOL, "term")
+    terms = F.explode(F.array_append(F.array_distinct(words("text")), "")).alias("term")
+    texts = comments.select(F.struct(*_POOL).alias("pool"), "share", "text")
+    return (
+        texts.withColumn("digest", F.xxhash64("text"))
+        .select("pool", "share", "digest", terms)
+        .groupBy("pool", "term")
         .agg(
             F.count("*").alias("mentions"),
+            (F.min("digest") != F.max("digest")).alias("recurs"),
             F.count("share").alias("scored"),
             F.sum("share").alias("share_sum"),
         )
     )
-    sizes = counts.where(F.col("term") == "")
-    pool_count, comment_count = sizes.agg(F.count("*"), F.sum("mentions")).first()
-    vocabulary = _thematic_terms(counts, pool_count, comment_count) if pool_count else []
-    if not vocabulary:
-        return spark.createDataFrame([], SCHEMA)
-    counts = counts.where(F.col("term").isin(vocabulary))
-    # Online inference takes the pools in batches, which add up to at least one pass over them all.
-    allocation = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=_ITERATIONS,
-        subsamplingRate=min(1.0, max(1 / _ITERATIONS, _MIN_POOLS_PER_ITERATION / pool_count)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    )
-    tasks = min(shuffle_partitions(spark), math.ceil(pool_count / _POOLS_PER_TASK))
-    documents = _documents(counts, vocabulary).repartition(tasks, *_POOL)
-    weights = allocation.fit(documents).topicsMatrix().toArray()
-    return _topics_per_assignment(counts, vocabulary, weights)
 
 
-def _thematic_terms(counts: DataFrame, pool_count: int, comment_count: int) -> list[str]:
-    """The most used terms, at most ``_MAX_TERMS``, that bunch together within pools.
+def _thematic(counts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The counts of the terms that bunch together within pools.
 
     A term's bunching is the chance that another comment of the same pool has it too, divided by the
-    chance that any comment has it. It must recur in several pools, which one pasted text does not.
+    chance that any comment has it. It must recur in different texts, which a pasted one does not.
     """
-    pooled = counts.select(F.struct(*_POOL).alias("pool"), "term", "mentions")
-    sizes = pooled.where(F.col("term") == "").select("pool", F.col("mentions").alias("size"))
-    min_pools = max(_MIN_POOLS_PER_TERM, _MIN_SHARE_OF_POOLS * pool_count)
-    mentions = F.col("mentions")
+    mentions, is_size = F.col("mentions"), F.col("term") == ""
+    sizes = counts.where(is_size).select("pool", mentions.alias("size"))
     echoes = F.sum(mentions * F.try_divide(mentions - 1, F.col("size") - 1))
-    chosen = (
-        lookup(pooled.where(F.col("term") != ""), sizes, ["pool"])
+    # Rare terms meet in a pool by chance, so the first echo is no evidence.
+    bunching = (echoes - 1) * sizes.select(F.sum("size")).scalar() / F.pow(F.sum(mentions), 2)
+    bunched = (
+        lookup(counts.where(~is_size), sizes, ["pool"])
         .groupBy("term")
-        .agg(
-            F.count_if(mentions > 1).alias("pools"),
-            F.sum(mentions).alias("uses"),
-            (echoes * comment_count / F.pow(F.sum(mentions), 2)).alias("bunching"),
-        )
-        .where((F.col("pools") >= min_pools) & (F.col("bunching") >= _MIN_BUNCHING))
-        .orderBy(F.desc("uses"), "term")
-        .limit(_MAX_TERMS)
-    )
-    return [row.term for row in chosen.collect()]
-
-
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each pool as a vector of term counts."""
-    # Damped counts keep the pools of one huge course from deciding the topics of all others.
-    damped = F.array_repeat("term", F.ceil(F.log2(F.col("mentions") + 1)).cast("int"))
-    pools = counts.groupBy(*_POOL).agg(F.flatten(F.collect_list(damped)).alias("terms"))
-    bags = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    return bags.transform(pools)
-
-
-def _topics_per_assignment(
-    counts: DataFrame, vocabulary: list[str], weights: np.ndarray
-) -> DataFrame:
-    """Total the counts by topic, given the weight of each term (row) in each topic (column)."""
-    topic_of, by_weight = weights.argmax(axis=1).tolist(), np.argsort(-weights.max(axis=1))
-    labels = {
-        topic: [vocabulary[term] for term in by_weight if topic_of[term] == topic]
-        for topic in set(topic_of)
-    }
-    term_topics = counts.sparkSession.createDataFrame(
-        [
-            (term, topic, labels[topic][:_TERMS_PER_LABEL])
-            for term, topic in zip(vocabulary, topic_of, strict=True)
-        ],
-        "term STRING, topic_id BIGINT, top_terms ARRAY<STRING>",
+        .agg((F.bool_or("recurs") & (bunching >= _MIN_BUNCHING)).alias("thematic"))
+        .where("thematic")
     )
-    # One row per term of the vocabulary, which has a fixed maximum size.
-    per_topic = (
-        counts.join(F.broadcast(term_topics), "term")
-        .groupBy(*ASSIGNMENT, "topic_id", "top_terms")
-        .agg(
-            F.sum("mentions").alias("mentions"),
-            F.try_divide(F.sum("share_sum"), F.sum("scored")).alias("mean_share"),
-        )
-    )
-    weight = F.col("mentions") / F.sum("mentions").over(Window.partitionBy(*ASSIGNMENT))
-    return per_topic.select(*per_topic.columns[:-1], weight.alias("weight"), "mean_share")
+    links = scratch.keep(lookup(counts, bunched, ["term"], "left_semi"))
+    recurring = counts.where(F.col("recurs") & ~is_size).select("*", "pool.course_id")
+    left_out = lookup(recurring, links.select("pool.course_id").distinct(), ["course_id"], "anti")
+    return links.unionByName(left_out.drop("course_id"))
+
+
+def _propagate(links: DataFrame) -> DataFrame:
+    """Each term's ``theme`` and the ``support`` for it. At first every term is its own theme."""
+    # Damped counts keep the pools of one huge course from deciding the themes of all others.
+    # Whole numbers add up the same in any order, so ties do not depend on partitioning.
+    strength = F.round(100 * F.pow(F.log1p("mentions"), 2)).cast("long").alias("strength")
+    links = links.select("pool", "term", strength)
+    pools = _strongest(links.withColumn("theme", F.col("term")), "pool")
+    terms = LoopState(links)
+    for _ in range(_PASSES):
+        terms.advance(_strongest(lookup(links, pools, ["pool"]), "term"))
+        pools = _strongest(lookup(links, terms.rows, ["term"]), "pool")
+    return terms.rows
+
+
+def _strongest(links: DataFrame, node: str) -> DataFrame:
+    """For each ``node``, the theme to which its links add up most strongly."""
+    votes = links.groupBy(node, "theme").agg(F.sum("strength").alias("support"))
+    best = F.max(F.struct("support", "theme"))
+    return votes.groupBy(node).agg(best.alias("best")).select(node, "best.*")

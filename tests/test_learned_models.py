@@ -84,6 +84,30 @@ def test_styles_are_tight_and_settled(spark, medium_dir):
     assert distances[people.index, people.cluster_id].sum() <= 0.6 * (points**2).sum()
 
 
+def themes_of(spark, comments: list[tuple]) -> list:
+    schema = "course_id LONG, assignment_id LONG, criterion_id STRING, share DOUBLE, text STRING"
+    return topics.themes(spark.createDataFrame(comments, schema)).collect()
+
+
+def test_every_course_keeps_its_own_theme_among_thousands_of_terms(spark):
+    # Made-up comments: each course has two nouns of its own, and the last course uses them least.
+    def nouns(course: int) -> list[str]:
+        return [kind + str(course).translate(str.maketrans("0123456789", "abcdefghij")) for kind in "xy"]
+
+    comments = [
+        (course, 1, "a", 0.5, " and ".join(nouns(course)) + "!" * number)
+        for course in range(2001)
+        for number in range(3 if course == 2000 else 5)
+    ]
+    found = [(row.course_id, sorted(row.top_terms)) for row in themes_of(spark, comments)]
+    assert sorted(found) == [(course, nouns(course)) for course in range(2001)]
+
+
+def test_a_single_small_course_gets_a_theme(spark):
+    comments = [(1, 1, "a", 0.5, text) for text in ("Weak thesis", "Thesis unclear", "Nice")]
+    assert [(row.top_terms, row.mentions) for row in themes_of(spark, comments)] == [(["thesis"], 2)]
+
+
 def test_topics_recover_planted_themes_and_where_points_are_low(spark):
     # Made-up comments: each criterion has its own nouns, and all share the same verdicts.
     themes = {"a": ["thesis", "claim", "argument"], "b": ["chart", "legend", "axis"]}
@@ -94,8 +118,7 @@ def test_topics_recover_planted_themes_and_where_points_are_low(spark):
         for (criterion, nouns), share in zip(themes.items(), (0.25, 0.75))
         for _ in range(20)
     ] + [(1, assignment, None, None, "Is ok") for assignment in range(8)] * 30
-    schema = "course_id LONG, assignment_id LONG, criterion_id STRING, share DOUBLE, text STRING"
-    found = topics.themes(spark.createDataFrame(comments, schema), topics=2).collect()
+    found = themes_of(spark, comments)
     assert len(found) == 16
     assert {(frozenset(row.top_terms), row.weight, row.mean_share) for row in found} == {
         (frozenset(themes["a"]), 0.5, 0.25),
