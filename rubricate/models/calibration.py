@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rubricate.keys import REVIEWER
 from rubricate.models.fitting import Ascent, fit_by_group, index_by
 from rubricate.operators.skew import lookup
+from rubricate.storage.scratch import materialize
 
 SCHEMA = (
     "course_id BIGINT, kind STRING, subject_id BIGINT, ratings BIGINT, mean_share DOUBLE, "
@@ -22,6 +23,8 @@ SCHEMA = (
 )
 
 _WORK = ["course_id", "asset_id"]
+# The fit is linear in the shares, so a course with a larger one is fitted in a coarser unit.
+_MAX_SHARE = 1e100
 
 
 def calibrate(shares: DataFrame, penalty: float = 2.0, max_error: float = 5e-5) -> DataFrame:
@@ -40,7 +43,10 @@ def calibrate(shares: DataFrame, penalty: float = 2.0, max_error: float = 5e-5)
 def _in_task(shares: pd.DataFrame, penalty: float, ascent: Ascent) -> pd.DataFrame:
     work, works = index_by(shares, _WORK)
     reviewer, reviewers = index_by(shares, REVIEWER)
-    share, times_rated = shares["share"].to_numpy(), np.bincount(work)
+    largest = shares["share"].abs().groupby(shares["course_id"]).max()
+    unit = largest.where(largest > _MAX_SHARE, 1.0)
+    share = (shares["share"] / shares["course_id"].map(unit)).to_numpy()
+    times_rated = np.bincount(work)
     curvature = np.bincount(reviewer, 1 - 1 / times_rated[work]) + penalty
 
     def quality(bias: np.ndarray) -> np.ndarray:
@@ -53,16 +59,20 @@ def _in_task(shares: pd.DataFrame, penalty: float, ascent: Ascent) -> pd.DataFra
     def describe(kind: str, index: np.ndarray, ids: pd.DataFrame, estimate: np.ndarray):
         ratings = np.bincount(index)
         named = ids.set_axis(["course_id", "subject_id"], axis="columns")
-        mean_share = np.bincount(index, share) / ratings
+        mean_share = np.bincount(index, shares["share"]) / ratings
+        estimate = estimate * named["course_id"].map(unit)
         return named.assign(kind=kind, ratings=ratings, mean_share=mean_share, estimate=estimate)
 
-    bias = ascent.in_task(len(reviewers), slopes)
+    bias = ascent.in_task(index_by(reviewers, ["course_id"])[0], slopes)
     submissions = describe("submission", work, works, quality(bias))
     return pd.concat([submissions, describe("reviewer", reviewer, reviewers, bias)])
 
 
 def _on_cluster(shares: DataFrame, penalty: float, ascent: Ascent) -> DataFrame:
-    unbiased, bias = F.col("share") - F.col("estimate"), F.min("estimate")
+    largest = F.max(F.abs("share"))
+    unit = F.when(largest > _MAX_SHARE, largest).otherwise(1.0).alias("unit")
+    shares = materialize(lookup(shares, shares.groupBy("course_id").agg(unit), ["course_id"]))
+    unbiased, bias = F.col("share") / F.col("unit") - F.col("estimate"), F.min("estimate")
 
     def slopes(biases: DataFrame) -> DataFrame:
         rated = lookup(shares, biases, REVIEWER)
@@ -76,7 +86,7 @@ def _on_cluster(shares: DataFrame, penalty: float, ascent: Ascent) -> DataFrame:
             )
         )
 
-    biases = ascent.on_cluster(shares.select(*REVIEWER).distinct(), slopes)
+    biases = ascent.on_cluster(shares.select(*REVIEWER).distinct(), ["course_id"], slopes)
     rated = lookup(shares, biases, REVIEWER)
 
     def describe(kind: str, subject: str, estimate: Column) -> DataFrame:
@@ -84,7 +94,7 @@ def _on_cluster(shares: DataFrame, penalty: float, ascent: Ascent) -> DataFrame:
         return rated.groupBy(*ids).agg(
             F.count("*").alias("ratings"),
             F.avg("share").alias("mean_share"),
-            estimate.alias("estimate"),
+            (estimate * F.min("unit")).alias("estimate"),
         )
 
     submissions = describe("submission", "asset_id", F.avg(unbiased))

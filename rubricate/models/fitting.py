@@ -4,22 +4,25 @@ Iterating over DataFrames shuffles every row in every pass. Nearly all groups ar
 shuffled once and iterated over in a task's memory, many groups at a time. Only groups above
 ``spark.rubricate.maxModelRows`` are iterated over as DataFrames, by the whole cluster. Each model
 therefore states its update twice, for NumPy and for Spark, and the tests hold the two together.
+Every group has its own step lengths and stops on its own, so its result depends neither on its
+neighbours nor on where it is fitted.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rubricate.execution import ship_by_value
-from rubricate.functions.numbers import clamp
-from rubricate.operators.skew import split_crowded
+from rubricate.functions.numbers import clamp, is_finite
+from rubricate.operators.skew import lookup, split_crowded
 from rubricate.session import max_model_rows, shuffle_partitions
-from rubricate.storage.scratch import LoopState, materialize
+from rubricate.storage.scratch import LoopState, Scratch, materialize
 
 # An absurd score makes huge estimates, which can only settle to within this part of their size.
 _RESOLUTION = 1e-11
@@ -35,18 +38,35 @@ def fit_by_group(
     """Fit batches of whole small groups with ``in_task``, and large groups with ``on_cluster``."""
     spark = rows.sparkSession
     ship_by_value()
-    rows, max_rows, tasks = materialize(rows), max_model_rows(spark), shuffle_partitions(spark)
-    small, large = split_crowded(rows, group, max_rows)
-    batches = max(tasks, math.ceil(rows.count() / max_rows))
+    rows, names = materialize(rows), StructType.fromDDL(schema).names
+
+    def fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fits = map(in_task, _whole_groups(batches, list(group)))
+        return (fit[names] for fit in fits if len(fit))
+
+    small, large = split_crowded(rows, group, max_model_rows(spark))
     fitted = (
-        small.withColumn("_batch", F.pmod(F.hash(*group), F.lit(batches)))
-        .repartitionById(tasks, "_batch")
-        .groupBy("_batch")
-        .applyInPandas(lambda batch: in_task(batch.drop(columns="_batch")), schema)
+        small.repartition(shuffle_partitions(spark), *group)
+        .sortWithinPartitions(*group, *rows.columns)
+        .mapInPandas(fit_batches, schema)
     )
     return fitted if large is None else fitted.unionByName(on_cluster(materialize(large)))
 
 
+def _whole_groups(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterator[pd.DataFrame]:
+    """Cut sorted batches anew, between groups. None grows by more than one group."""
+    waiting = []
+    for batch in batches:
+        last = batch[group].iloc[-1]
+        last_start = int((batch[group] != last).any(axis="columns").sum())
+        if last_start or (waiting and not waiting[-1][group].iloc[-1].equals(last)):
+            yield pd.concat([*waiting, batch[:last_start]], ignore_index=True)
+            waiting = []
+        waiting.append(batch[last_start:])
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
 def index_by(rows: pd.DataFrame, keys: Sequence[str]) -> tuple[np.ndarray, pd.DataFrame]:
     """Number the distinct ``keys`` in sorted order: each row's number, and the keys by number."""
     numbers = rows.groupby(list(keys)).ngroup().to_numpy()
@@ -61,6 +81,7 @@ class Ascent:
     The step length follows Barzilai and Borwein (1988), which needs only two sums per pass and
     converges about as fast as conjugate gradients. The search ends when no gradient exceeds
     ``tolerance + relative_tolerance * curvature``, and raises rather than return an unfinished fit.
+    A group whose gradients are not finite has no optimum, and stops at once.
     """
 
     tolerance: float
@@ -70,59 +91,55 @@ class Ascent:
     max_passes: int = 5_000
 
     def in_task(
-        self, size: int, slopes: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+        self, group: np.ndarray, slopes: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
     ) -> np.ndarray:
-        """Fit ``size`` estimates; ``slopes`` gives the gradient and curvature at a point."""
-        estimate, rate = np.zeros(size), self.first_rate
+        """Fit one estimate per entry of ``group``; ``slopes`` gives gradient and curvature."""
+        estimate, rate = np.zeros(len(group)), np.full(group.max() + 1, self.first_rate)
         gradient, curvature = slopes(estimate)
         for _ in range(self.max_passes):
-            if np.all(np.abs(gradient) <= self._allowance(np.abs(estimate), curvature)):
+            unsettled = np.abs(gradient) > self._allowance(np.abs(estimate), curvature)
+            moving = np.bincount(group, unsettled & np.isfinite(gradient)) > 0
+            if not moving.any():
                 return estimate
-            step = np.clip(rate * gradient / curvature, -self.max_step, self.max_step)
+            step = np.clip(rate[group] * gradient / curvature, -self.max_step, self.max_step)
+            step = np.where(moving[group], step, 0.0)
             estimate, previous = estimate + step, gradient
             gradient, curvature = slopes(estimate)
             fall = previous - gradient
-            rate = self._next_rate(np.sum(step * fall), np.sum(fall * fall / curvature))
+            along, squared = np.bincount(group, step * fall), np.bincount(group, fall**2 / curvature)
+            rate.fill(self.first_rate)
+            np.divide(along, squared, out=rate, where=(along > 0) & (squared > 0))
         raise ArithmeticError(f"the fit did not converge in {self.max_passes} passes")
 
     def on_cluster(
-        self, subjects: DataFrame, slopes: Callable[[DataFrame], DataFrame]
+        self, subjects: DataFrame, group: Sequence[str], slopes: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Add an ``estimate`` to each row of ``subjects``, whose columns are its key.
 
         ``slopes`` turns a table of estimates into one with ``gradient`` and ``curvature``.
         """
-        keys, rate = subjects.columns, self.first_rate
-        gradient, curvature = F.col("gradient"), F.col("curvature")
+        keys, gradient, curvature = subjects.columns, F.col("gradient"), F.col("curvature")
         fall = F.col("previous") - gradient
+        along, squared = F.sum(F.col("step") * fall), F.sum(fall * fall / curvature)
         unsettled = F.abs(gradient) > self._allowance(F.abs("estimate"), curvature)
-        at_rest = {"estimate": F.lit(0.0), "gradient": F.lit(0.0), "curvature": F.lit(1.0)}
-        state = LoopState(subjects.withColumns(at_rest))
+        rate = F.when((along > 0) & (squared > 0), along / squared).otherwise(self.first_rate)
+        rate = F.when(F.bool_or(unsettled & is_finite(gradient)), rate).alias("rate")
+        step = clamp(F.col("rate") * gradient / curvature, -self.max_step, self.max_step)
+        step = F.coalesce(step, F.lit(0.0))
+        moves = {"estimate": F.col("estimate") + step, "step": step, "previous": gradient}
+        state = LoopState(subjects)
+        state.advance(subjects.withColumns(dict.fromkeys(moves, F.lit(0.0))))
         for _ in range(self.max_passes):
-            step = clamp(rate * gradient / curvature, -self.max_step, self.max_step)
-            moved = state.rows.select(
-                *keys,
-                (F.col("estimate") + step).alias("estimate"),
-                step.alias("step"),
-                gradient.alias("previous"),
-            )
-            sums = Observation()
-            state.advance(
-                moved.join(slopes(moved.select(*keys, "estimate")), keys).observe(
-                    sums,
-                    F.count_if(unsettled).alias("unsettled"),
-                    F.sum(F.col("step") * fall).alias("along"),
-                    F.sum(fall * fall / curvature).alias("squared"),
-                )
-            )
-            if sums.get["unsettled"] == 0:
+            with Scratch(subjects.sparkSession) as scratch:
+                sloped = state.rows.join(slopes(state.rows.select(*keys, "estimate")), keys)
+                sloped, counts = scratch.keep(sloped), Observation()
+                rated = lookup(sloped, sloped.groupBy(*group).agg(rate), group)
+                rated = rated.observe(counts, F.count("rate").alias("moving"))
+                state.advance(rated.withColumns(moves).select(*keys, *moves))
+            if counts.get["moving"] == 0:
                 return state.rows.select(*keys, "estimate")
-            rate = self._next_rate(sums.get["along"], sums.get["squared"])
         raise ArithmeticError(f"the fit did not converge in {self.max_passes} passes")
 
     def _allowance(self, magnitude, curvature):
         """The largest gradient that counts as zero, for arrays and Spark columns alike."""
         return self.tolerance + (self.relative_tolerance + _RESOLUTION * magnitude) * curvature
-
-    def _next_rate(self, along: float, squared: float) -> float:
-        return along / squared if along > 0 and squared > 0 else self.first_rate

@@ -83,7 +83,7 @@ def _in_task(ratings: pd.DataFrame) -> pd.DataFrame:
     return works.assign(
         comparisons=np.bincount(work, rivals).astype("int64"),
         wins=wins,
-        strength=np.exp(_ASCENT.in_task(len(works), slopes)),
+        strength=np.exp(_ASCENT.in_task(index_by(works, ASSIGNMENT)[0], slopes)),
     )
 
 
@@ -116,7 +116,7 @@ def _on_cluster(ratings: DataFrame) -> DataFrame:
     )
     if games.isEmpty():
         return records.withColumn("strength", F.lit(1.0))
-    estimates = _ASCENT.on_cluster(records.select(*SUBMISSION), slopes)
+    estimates = _ASCENT.on_cluster(records.select(*SUBMISSION), ASSIGNMENT, slopes)
     return records.join(estimates, SUBMISSION).withColumn("strength", strength).drop("estimate")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rubricate.functions.numbers import clamp, share_of
 from rubricate.functions.rows import collect_in_order
-from rubricate.keys import CRITERION
+from rubricate.keys import CRITERION, RUBRIC
 from rubricate.models.fitting import Ascent, fit_by_group, index_by
 from rubricate.operators.assessments import matchable_assessments, standing_points
 from rubricate.operators.assignments import explode_criteria
@@ -133,7 +133,7 @@ def _in_task(levels: pd.DataFrame) -> pd.DataFrame:
         residual, variance = map(per_subject, residuals(estimate))
         return residual - _PRIOR_PRECISION * estimate, variance + _PRIOR_PRECISION
 
-    estimate = _ASCENT.in_task(len(subjects), slopes)
+    estimate = _ASCENT.in_task(index_by(subjects, ["course_id"])[0], slopes)
     sums = map(per_subject, _terms(*residuals(estimate)))
     return subjects.assign(estimate=estimate, **dict(zip(_SUMS, sums, strict=True)))
 
@@ -154,6 +154,9 @@ def _number_subjects(levels: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
 
 
 def _on_cluster(levels: DataFrame) -> DataFrame:
+    # One row per assessment, so that the joins of a pass move a fraction of the rows.
+    marks = F.collect_list(F.struct("criterion_id", "level")).alias("marks")
+    assessments = materialize(levels.groupBy(*RUBRIC, "asset_id", "assessor_id").agg(marks))
     chances = _chances()
     residuals = F.inline(F.array(*_residuals([F.col(name) for name in chances])))
     terms = zip(_SUMS, _terms(F.col("residual"), F.col("variance")), strict=True)
@@ -163,7 +166,7 @@ def _on_cluster(levels: DataFrame) -> DataFrame:
 
     def per_subject(estimates: DataFrame) -> DataFrame:
         return (
-            _with_estimates(levels, estimates)
+            _with_estimates(assessments, estimates)
             .withColumns(chances)
             .select("course_id", residuals)
             .select("*", "subject.*")
@@ -175,7 +178,7 @@ def _on_cluster(levels: DataFrame) -> DataFrame:
         return per_subject(estimates).select(*_SUBJECT, gradient, curvature)
 
     subjects = levels.select("course_id", F.inline(F.array(*_subjects_of_row()))).distinct()
-    return per_subject(_ASCENT.on_cluster(subjects, slopes))
+    return per_subject(_ASCENT.on_cluster(subjects, ["course_id"], slopes))
 
 
 def _subjects_of_row() -> list[Column]:
@@ -192,8 +195,8 @@ def _subjects_of_row() -> list[Column]:
     return facets + [subject(_THRESHOLD, F.lit(step)) for step in range(1, TOP_LEVEL + 1)]
 
 
-def _with_estimates(levels: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Add a column per facet with the estimate of the row's subject, and ``thresholds``."""
+def _with_estimates(assessments: DataFrame, estimates: DataFrame) -> DataFrame:
+    """One row per observation, with its subject's estimate for each facet, and ``thresholds``."""
 
     def add(rows: DataFrame, facet: str) -> DataFrame:
         keys = ["course_id", *_FACETS[facet][0]]
@@ -205,7 +208,18 @@ def _with_estimates(levels: DataFrame, estimates: DataFrame) -> DataFrame:
         .groupBy("course_id")
         .agg(collect_in_order("estimate", "subject_id").alias("thresholds"))
     )
-    return lookup(reduce(add, _FACETS, levels), thresholds, ["course_id"])
+    difficulties = F.map_from_entries(F.collect_list(F.struct("criterion_id", "estimate")))
+    rubrics = (
+        estimates.where(F.col("facet") == "criterion")
+        .groupBy("course_id", F.col("subject_id").alias("rubric_id"))
+        .agg(difficulties.alias("difficulties"))
+        .join(thresholds, "course_id")
+    )
+    return (
+        lookup(reduce(add, ["submission", "reviewer"], assessments), rubrics, RUBRIC)
+        .select("*", F.inline("marks"))
+        .withColumn("criterion", F.col("difficulties")[F.col("criterion_id")])
+    )
 
 
 def _chances() -> dict[str, Column]:

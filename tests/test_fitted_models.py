@@ -9,7 +9,7 @@ import pytest
 
 from rubricate.models import calibration, components, ranking, reliability, severity
 from rubricate.models.fitting import Ascent
-from rubricate.plans import raters
+from rubricate.plans import grading, raters
 from rubricate.session import MAX_MODEL_ROWS
 from tests.builders import values
 from tests.comparison import assert_same_rows
@@ -45,11 +45,12 @@ def test_calibration_finds_the_least_squares_solution(spark, rated, either_way):
         assert list(found.ratings) == list(design.sum(axis=0))
 
 
-def test_an_absurd_score_does_not_stop_or_disturb_other_courses(spark, configure, rated):
+@pytest.mark.parametrize("absurd", [1e15, 1e99, 1e200, np.inf])
+def test_an_absurd_score_does_not_stop_or_disturb_other_courses(spark, configure, rated, absurd):
     configure({"spark.sql.shuffle.partitions": 1})
-    spoilt = rated.assign(share=rated.share.where(rated.index != 0, 1e15))
+    spoilt = rated.assign(share=rated.share.where(rated.index != 0, absurd))
     fits = [calibration.calibrate(spark.createDataFrame(rows)) for rows in (rated, spoilt)]
-    assert_same_rows(*(fit.where("course_id > 1").toArrow() for fit in fits), tolerance=1e-4)
+    assert_same_rows(*(fit.where("course_id > 1").toArrow() for fit in fits), tolerance=0)
 
 
 def test_weighted_grades_follow_the_rule_pass_by_pass(spark, rated, either_way):
@@ -111,7 +112,7 @@ def test_components_of_long_chains_stars_and_loners(spark, either_way):
 
 def test_an_unfinished_fit_is_an_error():
     with pytest.raises(ArithmeticError):
-        Ascent(tolerance=0.1, max_passes=3).in_task(1, lambda _: (np.ones(1), np.ones(1)))
+        Ascent(tolerance=0.1, max_passes=3).in_task(np.zeros(1, int), lambda _: np.ones((2, 1)))
 
 
 def simulated_levels(people: int, works: int) -> tuple[pd.DataFrame, np.ndarray]:
@@ -143,7 +144,19 @@ def test_the_severity_model_is_the_same_on_the_cluster(spark, configure):
     levels = spark.createDataFrame(simulated_levels(people=3, works=3)[0])
     in_tasks = severity.measures(levels).toArrow()
     configure({MAX_MODEL_ROWS: 5})
-    assert_same_rows(severity.measures(levels).toArrow(), in_tasks, tolerance=1e-4)
+    assert_same_rows(severity.measures(levels).toArrow(), in_tasks)
+
+
+@pytest.mark.parametrize(
+    "job", [raters.rater_severity_model, grading.calibrated_peer_grades, grading.pairwise_ranking]
+)
+def test_a_fit_does_not_depend_on_which_groups_share_its_task(spark, configure, small_dir, job):
+    fits = []
+    for partitions, batch_rows in ((1, 100_000), (13, 50)):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+        fits.append(job(spark, small_dir).toArrow())
+    assert_same_rows(*fits)
 
 
 def test_the_severity_model_is_finite_on_odd_rows(spark, odd_dir):
