@@ -1,15 +1,15 @@
 """Proposing new review tasks for work that has too few reviewers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubricate.analytics.participation import coverage
 from rubricate.keys import ASSIGNMENT, SUBMISSION, TASK
-from rubricate.operators.ordered import OrderedGroups
-from rubricate.operators.reviews import with_workload
-from rubricate.operators.roster import for_each_assignment, students
+from rubricate.operators.ordered import OrderedGroups, number_rows
+from rubricate.operators.reviews import with_workload, workload
+from rubricate.operators.roster import students
 from rubricate.operators.skew import lookup
-from rubricate.storage.scratch import materialize
+from rubricate.storage.scratch import Scratch, materialize
 
 
 def top_up(
@@ -17,38 +17,61 @@ def top_up(
 ) -> DataFrame:
     """New tasks that bring all handed-in work up to ``wanted`` reviewers, if its class is that big.
 
-    An assignment's students queue by their current_load, and its submissions take their turns along
-    that queue, starting over at its end. A submission passes over its owner and its present
-    reviewers. Those are too few to block ``wanted + 1`` places in a row, so it looks no further.
+    Tasks go to those who owe the fewest reviews in the assignment, until they have caught up with
+    the next. Nobody gets their own work, or the same work twice; whoever stands in for them may end
+    a little above the others. ``current_load`` is what the assessor owed before any new task.
     """
-    missing = wanted - F.col("assigned_reviewers")
-    short = coverage(submissions, reviews).withColumn("missing", missing).where(missing > 0)
-    short = materialize(short)
-    turns = OrderedGroups.of(short, ASSIGNMENT, ["asset_id"]).sum_before("turn", F.col("missing"))
+    enrolled, fields = students(course_users), [*TASK, "user_id"]
+    proposed = reviews.select(*fields).limit(0)
+    # Every round gives one more reviewer to each submission that still lacks any.
+    for _ in range(wanted):
+        tasks = reviews.unionByName(proposed, allowMissingColumns=True)
+        with Scratch(reviews.sparkSession) as scratch:
+            short = coverage(submissions, tasks).where(F.col("assigned_reviewers") < wanted)
+            short = scratch.keep(short.select(*SUBMISSION, "user_id"))
+            needs = short.groupBy(*ASSIGNMENT).agg(F.count("*").alias("needed"))
+            people = with_workload(lookup(enrolled, needs, ["course_id"], "inner"), tasks, ASSIGNMENT)
+            dealt = _deal(short, _queue(scratch.keep(people), scratch), tasks, wanted)
+            proposed = proposed.union(materialize(dealt.select(*fields)))
+    loads = workload(reviews, ASSIGNMENT).withColumnRenamed("user_id", "assessor_id")
+    loaded = lookup(proposed, loads, [*ASSIGNMENT, "assessor_id"])
+    return loaded.select(*fields, F.coalesce("num_assigned", F.lit(0)).alias("current_load"))
 
-    enrolled = students(course_users)
-    class_sizes = enrolled.groupBy("course_id").agg(F.count("*").alias("class_size"))
+
+def _queue(people: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each assignment's people with their ``place`` from 0, the least busy first.
+
+    ``level`` is the load to which they must be filled up to take the ``needed`` tasks.
+    """
+    load = F.col("num_assigned")
+    in_order = OrderedGroups.of(people, ASSIGNMENT, ["num_assigned", "user_id"])
+    placed = scratch.keep(in_order.sum_before("place", F.lit(1)).sum_before("owed", load).rows())
+    shared_so_far = F.ceil((F.col("needed") + F.col("owed") + load) / (F.col("place") + 1))
+    levels = placed.groupBy(*ASSIGNMENT).agg(F.min(shared_so_far).alias("level"))
+    queue = lookup(placed, levels, ASSIGNMENT).withColumnRenamed("user_id", "assessor_id")
+    return scratch.keep(queue.select(*ASSIGNMENT, "assessor_id", "place", load.alias("load"), "level"))
+
+
+def _deal(short: DataFrame, queue: DataFrame, tasks: DataFrame, wanted: int) -> DataFrame:
+    """Give the n-th submission the n-th free slot, counted from the lightest load upwards.
+
+    If that is its owner's or a present reviewer's, the next places stand in. Those people are too
+    few to block ``wanted + 1`` places, so a submission looks no further.
+    """
+    load, level = F.col("load"), F.col("level")
+    free = queue.where(load < level).withColumn("load", F.explode(F.sequence(load, level - 1)))
+    slots = number_rows(free.select(*ASSIGNMENT, "load", "place"), ASSIGNMENT, ["load", "place"], "turn")
+    circle = F.least(F.count("*"), F.greatest(F.count_if(load < level), F.lit(wanted + 1)))
+    turns = number_rows(short, ASSIGNMENT, ["asset_id"], "turn").join(slots, [*ASSIGNMENT, "turn"])
     looks = (
-        lookup(turns.rows(), class_sizes, ["course_id"], "inner")
+        lookup(turns.drop("load"), queue.groupBy(*ASSIGNMENT).agg(circle.alias("circle")), ASSIGNMENT)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(wanted))))
-        .where(F.col("step") < F.col("class_size"))
-        .withColumn("place", (F.col("turn") + F.col("step")) % F.col("class_size"))
+        .withColumn("place", (F.col("place") + F.col("step")) % F.col("circle"))
     )
-    queue = _queue(for_each_assignment(enrolled, short.select(*ASSIGNMENT).distinct()), reviews)
-    nearest_first = Window.partitionBy(*SUBMISSION).orderBy("step")
-    return (
+    eligible = (
         lookup(looks, queue, [*ASSIGNMENT, "place"], "inner")
         .where(F.col("assessor_id") != F.col("user_id"))
-        .join(reviews.select(*TASK).distinct(), TASK, "left_anti")
-        .withColumn("choice", F.row_number().over(nearest_first))
-        .where(F.col("choice") <= F.col("missing"))
-        .select(*TASK, "user_id", "current_load")
+        .join(tasks.select(*TASK).distinct(), TASK, "left_anti")
     )
-
-
-def _queue(people: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each assignment's people as assessors, with their ``place`` from 0, the least busy first."""
-    names = {"user_id": "assessor_id", "num_assigned": "current_load"}
-    loads = materialize(with_workload(people, reviews, ASSIGNMENT).withColumnsRenamed(names))
-    in_order = OrderedGroups.of(loads, ASSIGNMENT, ["current_load", "assessor_id"])
-    return in_order.sum_before("place", F.lit(1)).rows()
+    best = F.min_by("assessor_id", F.struct(F.greatest(load, level - 1), "step"))
+    return eligible.groupBy(*SUBMISSION, "user_id").agg(best.alias("assessor_id"))

@@ -124,3 +124,19 @@ def test_new_tasks_give_all_work_enough_reviewers_and_spread_the_load(spark, mak
     assert len(real) == len(present) - 1 + len(new)
     assert collections.Counter(owner for _, owner in real) == dict.fromkeys(people, 3)
     assert max(collections.Counter(assessor for assessor, _ in new).values()) <= 4
+
+
+def test_a_busy_student_gets_no_new_task_while_classmates_owe_fewer(spark, make_dir):
+    people = range(1, 7)
+    folder = make_dir(
+        course_users=[student(person) for person in people],
+        submissions=[submission(person) for person in people],
+        peer_reviews=[review(1, 100 + other) for other in range(20)] + [review(2, 100)] * 2,
+    )
+    tables = Tables.read(spark, folder)
+    proposed = allocation.top_up(tables.submissions, tables.peer_reviews, tables.course_users)
+    new = collections.Counter(assessor for (assessor,) in values(proposed, "assessor_id"))
+    assert new.total() == 12
+    assert new[1] == 0
+    # An even share is 14 / 5, and standing in for an owner may add one more.
+    assert max((new + collections.Counter({2: 2})).values()) <= 4
