@@ -41,6 +41,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Remove the folder, or the file, at this path. Only for what this run has made itself."""
+        self._files.delete(self._location, True)
+
     def read_file(self, name: str) -> str:
         """The text of a small file."""
         stream = self._files.open(self._new_path(self._location, name))

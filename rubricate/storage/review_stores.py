@@ -11,7 +11,7 @@ from rubricate.operators.skew import last_per_key, lookup
 from rubricate.sources import schemas
 from rubricate.sources.responses import audit_listings, current_responses, parse_tables
 from rubricate.storage.scratch import Scratch, materialize
-from rubricate.storage.stored_tables import REMOVED, AppendTable, KeyedTable
+from rubricate.storage.stored_tables import BY_COURSE, REMOVED, AppendTable, KeyedTable
 
 
 class ReviewListings:
@@ -24,6 +24,7 @@ class ReviewListings:
             "course_id BIGINT, assignment_id BIGINT, row_no BIGINT, user_id BIGINT, "
             "assessor_id BIGINT, asset_id BIGINT, workflow_state STRING, refreshed BOOLEAN",
             [*ASSIGNMENT, "row_no"],
+            BY_COURSE,
         )
         self.skipped = AppendTable(
             spark,
@@ -59,6 +60,7 @@ class ReviewTasks:
             "course_id BIGINT, assignment_id BIGINT, assessor_id BIGINT, asset_id BIGINT, "
             "user_id BIGINT, workflow_state STRING, as_of TIMESTAMP, origin STRING",
             TASK,
+            BY_COURSE,
         )
         self.rejected_reviews = AppendTable(
             spark, f"{folder}/quarantine/peer_reviews", schemas.TABLES["peer_reviews"]
@@ -86,11 +88,11 @@ class ReviewTasks:
         rejected = events.where(F.isnull("assessor_id")).distinct()
         self.rejected_events.upsert(rejected, self.rejected_events.next_version())
 
-        stored = self.table.read_with_removed().select(*TASK, "as_of", REMOVED)
+        stored = self.table.read_with_removed(only=events.select("course_id"))
         origin = F.when(~F.col(REMOVED), "updated").otherwise("inserted")
         changes = (
             latest_events(events)
-            .join(stored, TASK, "left")
+            .join(stored.select(*TASK, "as_of", REMOVED), TASK, "left")
             .where(F.isnull("as_of") | (F.col("event_time") > F.col("as_of")))
             .withColumns({"as_of": F.col("event_time"), "origin": origin})
         )

@@ -57,7 +57,7 @@ class Scratch(Folder):
     def discard(self) -> None:
         """Remove the folder. Nothing that was kept in it may be read afterwards."""
         self._files.cancelDeleteOnExit(self._location)
-        self._files.delete(self._location, True)
+        self.remove()
 
     def __enter__(self) -> Self:
         return self

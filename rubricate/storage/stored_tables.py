@@ -3,12 +3,17 @@
 A commit writes a new folder under ``data/`` and then an empty marker of the same name under
 ``commits/``. Readers see marked folders only, so a job that stops midway leaves the previous
 version intact. Committing a version a second time changes nothing, which makes replayed
-micro-batches harmless. Every ``compact_after`` commits are folded into a snapshot, which bounds the
-folders that a read opens. Nothing is overwritten or deleted. A table has one writer at a time.
+micro-batches harmless. A table has one writer at a time.
+
+Rows are filed by ranges of an id, and reading some keys opens only their ranges. Every
+``compact_after`` commits, the ranges that they touched are folded into a snapshot. So a commit, a
+lookup and a compaction all cost what has changed, not the table's history. A writer removes the
+folders that it has itself written and superseded, one compaction later, when no reader needs them.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,10 +27,26 @@ REMOVED = "_removed"
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_RANGE = "range"
+# Range numbers wrap around, so that widely scattered ids cannot make a folder each.
+_MAX_RANGES = 256
+
+
+class Ranges(NamedTuple):
+    """Files rows by runs of ``width`` values of a column, which is never null and never changes."""
+
+    column: str
+    width: int
+
+    def number(self) -> Column:
+        return F.pmod(F.floor(F.col(self.column) / self.width), F.lit(_MAX_RANGES))
+
+
+BY_COURSE = Ranges("course_id", 1024)
 
 
 class Commit(NamedTuple):
-    """One marked folder. A snapshot holds the whole table and sorts after its version's changes."""
+    """One marked folder. A snapshot holds whole ranges and sorts after its version's changes."""
 
     version: int
     kind: str
@@ -35,12 +56,21 @@ class Commit(NamedTuple):
 class StoredTable:
     """The commits of a table, whatever they mean."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        ranges: Ranges | None = None,
+        compact_after: int = 16,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.ranges = ranges
         self.compact_after = compact_after
         self._markers = Folder(spark, f"{path}/commits")
+        self._written: set[Commit] = set()
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
@@ -52,37 +82,60 @@ class StoredTable:
         return max((commit.version for commit in self.commits()), default=-1) + 1
 
     def unused_folders(self) -> list[str]:
-        """Folders that a snapshot has superseded or a stopped job has left, for a retention job.
-
-        The latest version's own changes are never listed, because a replay reads them again.
-        """
-        snapshot, _ = self._current()
-        first_needed = snapshot[0].version if snapshot else 0
-        needed = {commit.name for commit in self.commits() if commit.version >= first_needed}
+        """Folders that a snapshot has superseded or a stopped job has left, for a retention job."""
+        marked = {commit.name for commit in self.commits()}
         data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names() if name not in needed]
+        unmarked = [f"{data.path}/{name}" for name in data.names() if name not in marked]
+        return unmarked + [folder for _, folder in self._superseded()]
 
-    def _contents(self, only: DataFrame | None = None) -> DataFrame:
-        """The rows that a snapshot would hold now."""
-        snapshot, changes = self._current()
-        return self._scan(snapshot + changes, only)
+    def _superseded(self) -> list[tuple[Commit, str]]:
+        """The latest version's own changes are never listed, because a replay reads them again."""
+        snapshots, _ = self._current()
+        needed, superseded = set(self._base(snapshots)), []
+        for commit in self.commits():
+            if snapshots and commit.version < snapshots[-1].version:
+                own = set(self._parts(commit).values())
+                folders = own - needed if own & needed else [self._folder(commit)]
+                superseded += [(commit, folder) for folder in folders]
+        return superseded
+
+    def _contents(self, numbers: Collection[int] | None, only: DataFrame | None = None) -> DataFrame:
+        """The rows that a snapshot of the ranges with these ``numbers``, or of all, would hold."""
+        snapshots, changes = self._current()
+        return self._scan(self._base(snapshots, numbers) + self._folders(changes, numbers), only)
+
+    def _lookup(self, only: DataFrame | None) -> DataFrame:
+        if only is None or self.ranges is None or self.ranges.column not in only.columns:
+            return self._contents(None, only)
+        numbers = only.select(self.ranges.number()).distinct().collect()
+        return self._contents({number for (number,) in numbers}, only)
 
     def _current(self) -> tuple[list[Commit], list[Commit]]:
-        """The latest snapshot, if there is one, and the changes after it."""
-        snapshot, changes = [], []
+        """All snapshots, and the changes after the latest of them."""
+        snapshots, changes = [], []
         for commit in self.commits():
             if commit.kind == _SNAPSHOT:
-                snapshot, changes = [commit], []
+                snapshots, changes = [*snapshots, commit], []
             else:
                 changes.append(commit)
-        return snapshot, changes
+        return snapshots, changes
 
     def _commit_changes(self, rows: DataFrame, version: int) -> DataFrame:
         committed = self._commit(rows, version, _CHANGES)
         _, changes = self._current()
         if len(changes) >= self.compact_after:
-            self._commit(self._contents(), changes[-1].version, _SNAPSHOT)
-        return self._scan([committed])
+            self._remove_own_superseded()
+            touched = {number for commit in changes for number in self._parts(commit)}
+            self._commit(self._contents(touched), changes[-1].version, _SNAPSHOT)
+        return self._scan(self._folders([committed]))
+
+    def _remove_own_superseded(self) -> None:
+        for commit, folder in self._superseded():
+            if commit in self._written:
+                if folder == self._folder(commit):
+                    Folder(self.spark, f"{self._markers.path}/{commit.name}").remove()
+                    self._written.remove(commit)
+                Folder(self.spark, folder).remove()
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> Commit:
         for earlier in self.commits():
@@ -91,14 +144,34 @@ class StoredTable:
                 rows.write.format("noop").mode("append").save()
                 return earlier
         commit = Commit(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
-        rows.select(*self.schema.names).to(self.schema).write.parquet(self._folder(commit))
+        rows = rows.select(*self.schema.names).to(self.schema)
+        if self.ranges is None:
+            rows.write.parquet(f"{self._folder(commit)}/{_RANGE}=0")
+        else:
+            filed = rows.withColumn(_RANGE, self.ranges.number()).hint("rebalance", _RANGE)
+            filed.write.partitionBy(_RANGE).parquet(self._folder(commit))
         self._markers.create_file(commit.name)
+        self._written.add(commit)
         return commit
 
-    def _scan(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
-        if not commits:
+    def _parts(self, commit: Commit, numbers: Collection[int] | None = None) -> dict[int, str]:
+        """A commit's folder for each range that it holds, or for each of ``numbers``."""
+        folder = self._folder(commit)
+        names = [name for name in Folder(self.spark, folder).names() if name.startswith(_RANGE)]
+        parts = {int(name.split("=")[1]): f"{folder}/{name}" for name in names}
+        return {own: part for own, part in parts.items() if numbers is None or own in numbers}
+
+    def _folders(self, commits: list[Commit], numbers: Collection[int] | None = None) -> list[str]:
+        return [part for commit in commits for part in self._parts(commit, numbers).values()]
+
+    def _base(self, snapshots: list[Commit], numbers: Collection[int] | None = None) -> list[str]:
+        """Each range's folder in the latest snapshot that holds it."""
+        return list(ChainMap(*(self._parts(own, numbers) for own in reversed(snapshots))).values())
+
+    def _scan(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, commits))
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
         return rows if only is None else lookup(rows, only.distinct(), only.columns, "left_semi")
 
     def _folder(self, commit: Commit) -> str:
@@ -114,7 +187,7 @@ class AppendTable(StoredTable):
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The committed rows; with ``only``, just those that share its columns' values."""
-        return self._contents(only)
+        return self._lookup(only)
 
 
 class KeyedTable(StoredTable):
@@ -129,10 +202,11 @@ class KeyedTable(StoredTable):
         path: str,
         schema: str,
         keys: Sequence[str],
+        ranges: Ranges | None = None,
         compact_after: int = 16,
     ):
         stored_schema = f"{schema}, {REMOVED} BOOLEAN, _version BIGINT"
-        super().__init__(spark, path, stored_schema, compact_after)
+        super().__init__(spark, path, stored_schema, ranges, compact_after)
         self.keys = list(keys)
         self.columns = self.schema.names[:-2]
 
@@ -161,18 +235,19 @@ class KeyedTable(StoredTable):
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those that share its key columns' values."""
-        return self._contents(only).where(~F.col(REMOVED)).select(*self.columns)
+        return self._lookup(only).where(~F.col(REMOVED)).select(*self.columns)
 
-    def read_with_removed(self) -> DataFrame:
+    def read_with_removed(self, only: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but deleted keys appear too, flagged and with their last values."""
-        return self._contents().select(*self.columns, REMOVED)
+        return self._lookup(only).select(*self.columns, REMOVED)
 
-    def _contents(self, only: DataFrame | None = None) -> DataFrame:
-        snapshot, changes = self._current()
+    def _contents(self, numbers: Collection[int] | None, only: DataFrame | None = None) -> DataFrame:
+        snapshots, commits = self._current()
+        snapshot, changes = self._base(snapshots, numbers), self._folders(commits, numbers)
         if not changes:
             return self._scan(snapshot, only)
         latest = self._scan(changes, only)
-        if len(changes) > 1:
+        if len(commits) > 1:
             # A key has one row per commit at most, and a window lets Spark skip unused columns.
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             latest = latest.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

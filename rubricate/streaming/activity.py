@@ -9,7 +9,7 @@ from rubricate.functions.rows import in_state
 from rubricate.functions.times import micros, micros_between, period_start
 from rubricate.keys import REVIEWER
 from rubricate.operators.events import task_events
-from rubricate.storage.stored_tables import KeyedTable
+from rubricate.storage.stored_tables import BY_COURSE, KeyedTable
 from rubricate.streaming.job import StreamJob
 
 LATE_AFTER = timedelta(hours=1)
@@ -31,6 +31,7 @@ class HourlyActivity(StreamJob):
             "course_id BIGINT, hour_start TIMESTAMP, assigned BIGINT, completed BIGINT, "
             "deleted BIGINT, late_events BIGINT",
             ["course_id", "hour_start"],
+            BY_COURSE,
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -70,6 +71,7 @@ class ReviewerSittings(StreamJob):
             "course_id BIGINT, assessor_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, "
             "completions BIGINT, rushed BOOLEAN",
             [*REVIEWER, "started_at"],
+            BY_COURSE,
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:

@@ -10,9 +10,12 @@ from rubricate.operators.assessments import matchable_assessments
 from rubricate.operators.reviews import last_matches, with_rubric
 from rubricate.operators.skew import last_per_key, lookup
 from rubricate.sources.tables import Tables
-from rubricate.storage.stored_tables import AppendTable, KeyedTable
+from rubricate.storage.stored_tables import AppendTable, KeyedTable, Ranges
 from rubricate.streaming.job import StreamJob
 
+_BY_PAGE = Ranges("page_id", 1 << 14)
+_BY_SUBMISSION = Ranges("asset_id", 1 << 18)
+
 
 class ScoreAlerts(StreamJob):
     """Alerts on zero, missing, excessive and invalid scores, each stored exactly once."""
@@ -28,6 +31,7 @@ class ScoreAlerts(StreamJob):
             "page_id BIGINT, assessment_pos BIGINT, alert STRING, course_id BIGINT, "
             "rubric_id BIGINT, assessor_id BIGINT, artifact_id BIGINT, score DOUBLE",
             [*ASSESSMENT_ORDER, "alert"],
+            _BY_PAGE,
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -58,12 +62,14 @@ class PeerGrades(StreamJob):
             f"{folder}/matches",
             f"{ids}, assessor_id BIGINT, seq BIGINT, page_id BIGINT, assessment_pos BIGINT, "
             "score DOUBLE",
+            _BY_SUBMISSION,
         )
         self.grades = KeyedTable(
             spark,
             f"{folder}/grades",
             f"{ids}, ratings BIGINT, mean_score DOUBLE, low_score DOUBLE, high_score DOUBLE",
             SUBMISSION,
+            _BY_SUBMISSION,
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubricate.functions.rows import in_state
-from rubricate.functions.times import later_by, micros, micros_between
+from rubricate.functions.times import later_by, micros, micros_between, period_start
 from rubricate.keys import EVENT_ORDER, TASK
 from rubricate.operators.events import task_events
 from rubricate.operators.ordered import OrderedGroups
-from rubricate.storage.stored_tables import AppendTable, KeyedTable
+from rubricate.storage.stored_tables import BY_COURSE, AppendTable, KeyedTable
 from rubricate.streaming.job import StreamJob
 
 MAX_TURNAROUND = timedelta(hours=720)
 TIME_ALLOWED = timedelta(hours=168)
 
+_DAY = timedelta(days=1)
 _TASK_IDS = "course_id BIGINT, assignment_id BIGINT, assessor_id BIGINT, asset_id BIGINT"
 
 
@@ -34,13 +35,15 @@ class ReviewTurnaround(StreamJob):
             spark,
             f"{folder}/events",
             f"{_TASK_IDS}, event_time TIMESTAMP, event_id BIGINT, workflow_state STRING",
+            BY_COURSE,
         )
         self.pairs = KeyedTable(
             spark,
             f"{folder}/pairs",
             f"event_id BIGINT, {_TASK_IDS}, assigned_at TIMESTAMP, completed_at TIMESTAMP, "
             "turnaround_seconds BIGINT",
-            ["event_id"],
+            ["course_id", "event_id"],
+            BY_COURSE,
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -85,9 +88,14 @@ class OverdueReviews(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         times = f"{_TASK_IDS}, assigned_at TIMESTAMP, overdue_at TIMESTAMP, resolved_at TIMESTAMP"
-        self.timers = KeyedTable(spark, f"{folder}/timers", f"{times}, seen_at TIMESTAMP", TASK)
+        timers = f"{times}, seen_at TIMESTAMP"
+        self.timers = KeyedTable(spark, f"{folder}/timers", timers, TASK, BY_COURSE)
+        # The days on which each course has timers, so that a batch opens only those courses.
+        self.calendar = KeyedTable(
+            spark, f"{folder}/calendar", "course_id BIGINT, day BIGINT", ["course_id", "day"]
+        )
         self.clock = KeyedTable(spark, f"{folder}/clock", "batch BIGINT, time BIGINT", ["batch"])
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", times, TASK)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", times, TASK, BY_COURSE)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         def first(*states: str) -> Column:
@@ -108,7 +116,11 @@ class OverdueReviews(StreamJob):
         before, now = self._advance_clock(changed, version)
 
         deadline = F.unix_micros("overdue_at")
-        expired = self.timers.read().where((deadline >= before) & (deadline < now))
+        day = F.unix_micros(period_start("overdue_at", _DAY)).alias("day")
+        self.calendar.upsert(changed.select("course_id", day).dropna().distinct(), version)
+        due = self.calendar.read().where((F.col("day") + micros(_DAY) > before) & (F.col("day") < now))
+        running = self.timers.read(only=due.select("course_id"))
+        expired = running.where((deadline >= before) & (deadline < now))
         revised = changed.where(F.isnotnull("assessor_id") & (deadline < before))
         self.alerts.upsert(expired.unionByName(revised), version, remove_if=in_time)
 

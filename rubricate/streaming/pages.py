@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rubricate.keys import PAGE
 from rubricate.operators.skew import last_per_key
 from rubricate.sources.responses import QUARANTINE_SCHEMA, fetch_problem, record_count
-from rubricate.storage.stored_tables import KeyedTable
+from rubricate.storage.stored_tables import BY_COURSE, KeyedTable
 from rubricate.streaming.job import StreamJob
 
 
@@ -28,21 +28,22 @@ class PageIngest(StreamJob):
             "endpoint STRING, course_id BIGINT, assignment_id BIGINT, rubric_id BIGINT, "
             "page_no BIGINT, fetch_id BIGINT, fetched_at TIMESTAMP, records BIGINT, body STRING",
             PAGE,
+            BY_COURSE,
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("problem", fetch_problem())
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        stored = self.responses.read().select(
-            F.struct(*PAGE).alias("stored_page"), F.col("fetch_id").alias("stored_id")
-        )
         outdated = (F.struct(*PAGE) == F.col("stored_page")) & (
             F.col("fetch_id") <= F.col("stored_id")
         )
         with self.stored(changes) as fetches:
             self.quarantine.upsert(fetches.where(F.isnotnull("problem")).distinct(), version)
             latest = last_per_key(fetches.where(F.isnull("problem")), PAGE, ["fetch_id"])
+            stored = self.responses.read(only=fetches.select("course_id")).select(
+                F.struct(*PAGE).alias("stored_page"), F.col("fetch_id").alias("stored_id")
+            )
             newer = latest.join(stored, outdated, "left_anti")
             self.responses.upsert(newer.withColumn("records", record_count()), version)
 

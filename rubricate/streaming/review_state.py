@@ -11,7 +11,7 @@ from rubricate.operators.roster import for_each_assignment, students
 from rubricate.operators.skew import last_per_key
 from rubricate.sources import schemas
 from rubricate.sources.tables import Tables
-from rubricate.storage.stored_tables import KeyedTable
+from rubricate.storage.stored_tables import BY_COURSE, KeyedTable
 from rubricate.streaming.job import StreamJob
 
 _TASK_STATES = (
@@ -31,7 +31,7 @@ class ReviewState(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.tasks = KeyedTable(spark, f"{folder}/tasks", _TASK_STATES, TASK)
+        self.tasks = KeyedTable(spark, f"{folder}/tasks", _TASK_STATES, TASK, BY_COURSE)
         self.quarantine = KeyedTable(
             spark, f"{folder}/quarantine", schemas.TABLES[self.source], ["event_id"]
         )
@@ -63,13 +63,14 @@ class WorkloadCounts(StreamJob):
         super().__init__(spark, folder)
         roster = students(tables.course_users, "name")
         self.enrolled = for_each_assignment(roster, assignment_facts(tables.assignments))
-        self.tasks = KeyedTable(spark, f"{folder}/tasks", _TASK_STATES, TASK)
+        self.tasks = KeyedTable(spark, f"{folder}/tasks", _TASK_STATES, TASK, BY_COURSE)
         self.counts = KeyedTable(
             spark,
             f"{folder}/counts",
             "course_id BIGINT, assignment_id BIGINT, user_id BIGINT, name STRING, "
             "num_assigned BIGINT, num_completed BIGINT",
             [*ASSIGNMENT, "user_id"],
+            BY_COURSE,
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:

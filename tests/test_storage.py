@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rubricate.sources.tables import Tables
 from rubricate.storage.review_stores import ReviewListings, ReviewTasks
 from rubricate.storage.scratch import LoopState, shared_folder
-from rubricate.storage.stored_tables import AppendTable, KeyedTable
+from rubricate.storage.stored_tables import AppendTable, KeyedTable, Ranges
 from tests.builders import at, event, fetch, review, values
 
 SCHEMA = "team INT, member INT, points INT"
@@ -48,6 +48,27 @@ def test_appends_across_a_compaction(spark, rows, tmp_path):
     assert values(log.read(), "points") == [(0,), (1,), (2,)]
 
 
+def test_a_change_to_one_range_neither_opens_nor_rewrites_the_others(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["team", "member"], Ranges("team", 10), 2)
+    table.initialize(rows((1, 1, 0), (11, 1, 0), (-21, 1, 0)))
+    untouched, file_counts = set(tmp_path.glob("data/*/range=1/*.parquet")), []
+    for version in range(1, 11):
+        changed = table.upsert(rows((1, 1, version)), version)
+        file_counts.append(len(list(tmp_path.rglob("*"))))
+    found = table.read(only=changed.select("team"))
+    assert values(found) == [(1, 1, 10)]
+    assert all("/range=0/" in file for file in found.inputFiles())
+    assert set(tmp_path.glob("data/*/range=1/*.parquet")) == untouched != set()
+    assert values(table.read()) == [(-21, 1, 0), (1, 1, 10), (11, 1, 0)]
+    assert file_counts[9] == file_counts[7] == file_counts[5]
+
+
+def test_a_writer_removes_nothing_that_an_earlier_one_wrote(spark, rows, tmp_path):
+    for version in range(4):
+        AppendTable(spark, str(tmp_path), SCHEMA, compact_after=1).append(rows((1, 1, 1)), version)
+    assert len(list(tmp_path.glob("data/*"))) == 8
+
+
 def test_a_version_is_committed_only_once(table, rows):
     table.upsert(rows((1, 1, 10)), 1)
     assert values(table.upsert(rows((1, 1, 99)), 1)) == [(1, 1, 10)]
