@@ -9,10 +9,13 @@ from rubricate.functions.text import has_content, normalize, word_count
 from rubricate.keys import ASSESSMENT_ORDER, ASSIGNMENT, MATCH, MATCH_ORDER, TASK
 from rubricate.operators.assessments import explode_assessments, matchable_assessments
 from rubricate.operators.comments import explode_comments
+from rubricate.operators.ordered import number_rows
 from rubricate.operators.reviews import with_assessments, with_rubric
 from rubricate.operators.skew import last_per_key, lookup
 from rubricate.reports.detail import detail_rows
+from rubricate.reports.overview import RECIPIENT
 from rubricate.sources.tables import Tables
+from rubricate.storage.scratch import materialize
 
 
 def effort(tables: Tables) -> DataFrame:
@@ -55,20 +58,18 @@ def review_texts(tables: Tables) -> DataFrame:
 
 def sheets(tables: Tables) -> DataFrame:
     """All that a student was told in one assignment, as lines of ``Review 2: …``, without names."""
-
-    def entries(texts: Column, index: Column) -> Column:
-        return F.transform(texts, lambda text: F.format_string("Review %d: %s", index + 1, text))
-
-    per_review = collect_in_order("texts", *MATCH_ORDER)
+    received = review_texts(tables).where(F.isnotnull("user_id"))
+    received = materialize(received.select(*RECIPIENT, *MATCH_ORDER, "texts"))
+    lines = F.transform("texts", lambda text: F.format_string("Review %d: %s", "number", text))
     return (
-        review_texts(tables)
-        .where(F.isnotnull("user_id"))
-        .groupBy(*ASSIGNMENT, "user_id")
+        number_rows(received, RECIPIENT, MATCH_ORDER, "number")
+        .where(F.size("texts") > 0)
+        .withColumn("lines", lines)
+        .groupBy(*RECIPIENT)
         .agg(
-            F.sum(F.size("texts")).alias("entries"),
-            F.array_join(F.flatten(F.transform(per_review, entries)), "\n").alias("sheet"),
+            F.sum(F.size("lines")).alias("entries"),
+            F.array_join(F.flatten(collect_in_order("lines", "number")), "\n").alias("sheet"),
         )
-        .where(F.col("entries") > 0)
     )
 
 

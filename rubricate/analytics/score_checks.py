@@ -49,7 +49,7 @@ def zero_scores(reviews: DataFrame, pages: DataFrame) -> DataFrame:
         .groupBy("asset_id")
         .agg((F.sum("total") / F.sum("count")).alias("others_mean"))
     )
-    return lookup(lookup(reviews, zeros, MATCH, "inner"), means, ["asset_id"]).select(
+    return lookup(with_assessments(reviews, zeros, "inner"), means, ["asset_id"]).select(
         *MATCH_ORDER, *ASSIGNMENT, "user_id", "assessor_id", "asset_id", "cause", "others_mean"
     )
 

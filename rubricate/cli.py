@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from rubricate.keys import ASSIGNMENT
 from rubricate.plans.catalog import JOBS
+from rubricate.plans.scoped import run_jobs
+from rubricate.reports.archive import import_details
 from rubricate.reports.filing import InvalidAssignment, ReportFiler
+from rubricate.reports.index import MESSAGES, write_index
 from rubricate.reports.run import ReportRun, RunOptions
 from rubricate.session import build_session
+from rubricate.sources.choices import Choice
 from rubricate.sources.tables import FORMATS, Tables
+from rubricate.storage.csv_files import UnreachableFolder
 from rubricate.streaming.activity import HourlyActivity, ReviewerSittings
 from rubricate.streaming.assessments import PeerGrades, ScoreAlerts
 from rubricate.streaming.deadlines import OverdueReviews, ReviewTurnaround
@@ -44,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.name} needs --input, the folder with the static tables")
     try:
         args.command(args)
-    except (InvalidAssignment, FileExistsError, AnalysisException) as error:
+    except (InvalidAssignment, UnreachableFolder, FileExistsError, AnalysisException) as error:
         print(f"rubricate: {error}", file=sys.stderr)
         return 1
     return 0
@@ -61,10 +66,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("list", _list_jobs)
     report, resume = add("report", _report), add("resume", _resume)
-    run, stream = add("run", _run_job), add("stream", _stream)
+    run, stream = add("run", _run_jobs), add("stream", _stream)
     for reader in (report, resume, run, stream):
         reader.add_argument("--input", required=reader is not stream, help="folder of tables")
-    for reader in (report, resume, stream):
         reader.add_argument("--format", choices=FORMATS, default="parquet", help="their format")
     for writer in (report, resume):
         writer.add_argument("--waves", type=int, default=1, help="commit in this many parts")
@@ -79,8 +83,17 @@ def _parser() -> argparse.ArgumentParser:
 
     resume.add_argument("run_folder")
 
-    run.add_argument("name", choices=JOBS, metavar="JOB")
-    run.add_argument("--output", help="new Parquet table; without it, the first rows are shown")
+    run.add_argument("names", nargs="+", choices=JOBS, metavar="JOB")
+    run.add_argument("--output", help="folder for the results; without it, some rows are shown")
+    run.add_argument("--store", help="folder in which jobs keep their own tables from run to run")
+    for option, ids in (("--course", ("ID",)), ("--assignment", ("COURSE_ID", "ASSIGNMENT_ID"))):
+        run.add_argument(
+            option, dest="choices", action="append", type=int, nargs=len(ids), metavar=ids
+        )
+
+    archive = add("import", _import_details)
+    archive.add_argument("--input", required=True, help="the reports folder of a run")
+    archive.add_argument("--output", required=True, help="new Parquet table")
 
     stream.add_argument("name", choices=[*_STREAMS, *_STREAMS_WITH_TABLES])
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
@@ -108,22 +121,30 @@ def _report(args: argparse.Namespace) -> None:
         run = filer.write_from_responses(*target)
     else:
         run = filer.write_all(*target)
-    _print_summary(run)
+    _conclude(run)
 
 
 def _resume(args: argparse.Namespace) -> None:
     """Finish a report run that was stopped."""
     filer = ReportFiler(build_session(), args.input, args.format, args.waves)
-    _print_summary(filer.resume(args.run_folder))
+    _conclude(filer.resume(args.run_folder))
 
 
-def _run_job(args: argparse.Namespace) -> None:
-    """Run a ready-made job over a folder of Parquet tables."""
-    result = JOBS[args.name](build_session(), args.input)
+def _run_jobs(args: argparse.Namespace) -> None:
+    """Run ready-made jobs, for everything or for the chosen courses and assignments."""
+    choices = args.choices and [Choice(*ids) for ids in args.choices]
+    results = run_jobs(
+        build_session(), args.names, args.input, args.output, choices, args.format, args.store
+    )
     if args.output is None:
-        result.show(truncate=60)
-    else:
-        result.write.parquet(args.output)
+        for name, result in results.items():
+            print(name)
+            result.show(truncate=60)
+
+
+def _import_details(args: argparse.Namespace) -> None:
+    """Load filed detail reports into one long table."""
+    import_details(build_session(), args.input, args.output)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -137,9 +158,14 @@ def _stream(args: argparse.Namespace) -> None:
     job.start(job.read_inbox(args.inbox, args.files_per_batch), args.every).awaitTermination()
 
 
-def _print_summary(run: ReportRun) -> None:
+def _conclude(run: ReportRun) -> None:
+    write_index(run)
     written, skipped, warned = (
         table.read().agg(F.count_distinct(*ASSIGNMENT)).first()[0]
         for table in (run.manifest, run.skipped, run.warnings)
     )
     print(f"{run.folder}: {written} assignments written, {skipped} skipped, {warned} with warnings")
+    findings = run.skipped.read().select("fault").union(run.warnings.read().select("warning"))
+    for finding, count in sorted(findings.groupBy("fault").count().collect()):
+        print(f"{count:>8}  {MESSAGES[finding]}")
+    print("index.csv in that folder lists them all by name.")

@@ -1,11 +1,11 @@
 """The comment threads on submissions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rubricate.functions.rows import collect_in_order
+from rubricate.functions.rows import let
 from rubricate.keys import ASSIGNMENT, TASK
-from rubricate.operators.skew import lookup
+from rubricate.operators.skew import lookup, never_broadcast
 
 
 def explode_comments(submissions: DataFrame) -> DataFrame:
@@ -24,10 +24,14 @@ def explode_comments(submissions: DataFrame) -> DataFrame:
 
 def comment_lists(submissions: DataFrame) -> DataFrame:
     """Each known author's ``comments`` on each submission, oldest first, nulls and repeats kept."""
-    signed = explode_comments(submissions).where(F.isnotnull("author_id"))
-    return signed.groupBy("submission_id", *ASSIGNMENT, "user_id", "author_id").agg(
-        collect_in_order("comment_text", "comment_pos").alias("comments")
+    numbered = F.transform(
+        "submission_comments",
+        lambda own, at: F.struct(own["author_id"].alias("author"), at, own["comment"].alias("text")),
     )
+    # A thread lies in one row, so it is grouped there and needs no shuffle.
+    signed = F.sort_array(F.filter(numbered, lambda own: own["author"].isNotNull()))
+    ids = [F.col("id").alias("submission_id"), *ASSIGNMENT, "user_id"]
+    return submissions.select(*ids, F.inline(let(signed, _runs_by_author)))
 
 
 def with_submission_comments(reviews: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -35,4 +39,19 @@ def with_submission_comments(reviews: DataFrame, submissions: DataFrame) -> Data
     lists = comment_lists(submissions).withColumnsRenamed(
         {"submission_id": "asset_id", "author_id": "assessor_id", "comments": "submission_comments"}
     )
-    return lookup(reviews, lists, [*TASK, "user_id"])
+    return lookup(reviews, never_broadcast(lists), [*TASK, "user_id"])
+
+
+def _runs_by_author(thread: Column) -> Column:
+    def start_of_run(own: Column, at: Column) -> Column:
+        return F.when(~own["author"].eqNullSafe(F.get(thread, at - 1)["author"]), at)
+
+    def cut(starts: Column) -> Column:
+        def run(start: Column, number: Column) -> Column:
+            length = F.coalesce(F.get(starts, number + 1), F.size(thread)) - start
+            texts = F.slice(thread, start + 1, length)["text"]
+            return F.struct(thread[start]["author"].alias("author_id"), texts.alias("comments"))
+
+        return F.transform(starts, run)
+
+    return let(F.filter(F.transform(thread, start_of_run), F.isnotnull), cut)

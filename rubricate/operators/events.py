@@ -37,10 +37,9 @@ def state_history(events: DataFrame) -> DataFrame:
 
 def stale_exports(reviews: DataFrame, events: DataFrame) -> DataFrame:
     """The assignments with events after their reviews were first exported, or never exported."""
-    exports = reviews.groupBy(*ASSIGNMENT).agg(F.min("fetched_at").alias("exported_at"))
     is_new = F.isnull("exported_at") | (F.col("event_time") > F.col("exported_at"))
     return (
-        lookup(events, exports, ASSIGNMENT)
+        lookup(events, _export_times(reviews), ASSIGNMENT)
         .where(is_new)
         .select(*ASSIGNMENT, "exported_at", *EVENT_ORDER, in_state("completed").alias("completed"))
         .distinct()
@@ -51,3 +50,24 @@ def stale_exports(reviews: DataFrame, events: DataFrame) -> DataFrame:
             F.max("event_time").alias("last_change"),
         )
     )
+
+
+def feed_mismatches(reviews: DataFrame, events: DataFrame) -> DataFrame:
+    """The tasks whose last listing differs from their latest event at the time of the export."""
+    exports = _export_times(reviews)
+    known = lookup(events, exports, ASSIGNMENT, "inner").where("event_time <= exported_at")
+    fed = latest_events(known).select(*TASK, F.col("workflow_state").alias("feed_state"), "event_id")
+    states = reviews.select(*TASK, "seq", F.col("workflow_state").alias("listed_state"))
+    listed = last_per_key(states.where(F.isnotnull("assessor_id")), TASK, ["seq"])
+    mismatch = (
+        F.when(F.isnull("event_id"), "not_in_feed")
+        .when(F.isnull("seq"), F.when(F.col("feed_state") != "deleted", "not_listed"))
+        .when(~F.col("listed_state").eqNullSafe(F.col("feed_state")), "state_differs")
+    )
+    differing = listed.join(fed, TASK, "full").withColumn("mismatch", mismatch)
+    dated = lookup(differing.dropna(subset="mismatch"), exports, ASSIGNMENT)
+    return dated.select(*TASK, "exported_at", "listed_state", "feed_state", "event_id", "mismatch")
+
+
+def _export_times(reviews: DataFrame) -> DataFrame:
+    return reviews.groupBy(*ASSIGNMENT).agg(F.min("fetched_at").alias("exported_at"))

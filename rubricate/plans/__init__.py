@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of exported tables.
 
-Every public function here takes a session and that folder, and returns a DataFrame. Jobs that write
-files or stored tables put them in a new folder under ``spark.checkpoint.dir``; to choose the place,
-call the function or class that the job wraps.
+Every job takes a session and that folder, or open ``Tables``, and returns a DataFrame. Jobs that
+write files or stored tables put them in the folder ``store``, by default a new one under
+``spark.checkpoint.dir``. ``scoped`` runs any of them for chosen courses and assignments.
 
 ``sql/`` states the results of most jobs a second time, in DuckDB SQL, for the tests.
 """

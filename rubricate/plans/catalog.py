@@ -19,8 +19,9 @@ from rubricate.plans import (
     steps,
     streams,
 )
+from rubricate.sources.tables import Source
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[[SparkSession, Source], DataFrame]
 
 _MODULES = [
     reports,

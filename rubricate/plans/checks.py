@@ -6,79 +6,79 @@ from rubricate.analytics import link_checks, score_checks
 from rubricate.keys import SUBMISSION
 from rubricate.operators.reviews import reviews_with_rubric, shares
 from rubricate.reports import validation
-from rubricate.sources.tables import Tables
+from rubricate.sources.tables import Source, Tables
 from rubricate.storage.scratch import materialize
 
 
-def check_preconditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_preconditions(spark: SparkSession, source: Source) -> DataFrame:
     """Every assignment that cannot be reported on, with each reason."""
-    return validation.precondition_faults(Tables.read(spark, data_dir))
+    return validation.precondition_faults(Tables.read(spark, source))
 
 
-def check_invalid_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_invalid_points(spark: SparkSession, source: Source) -> DataFrame:
     """The assessments in which the reviewer left invalid points."""
-    pages = Tables.read(spark, data_dir).assessment_pages_without_comments
+    pages = Tables.read(spark, source).assessment_pages_without_comments
     return validation.invalid_point_assessments(pages)
 
 
-def zero_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_score_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """The reviews with a total of 0, with the likely cause."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     pages = tables.assessment_pages_without_comments
     return score_checks.zero_scores(reviews_with_rubric(tables), pages)
 
 
-def inconsistent_peer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def inconsistent_peer_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The submissions whose reviewers differ by more than 30% of the rubric's maximum."""
-    return score_checks.wide_disagreements(shares(Tables.read(spark, data_dir)))
+    return score_checks.wide_disagreements(shares(Tables.read(spark, source)))
 
 
-def outlier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """The ratings more than 25% of the maximum away from their submission's median."""
-    rated = shares(Tables.read(spark, data_dir)).select(*SUBMISSION, "assessor_id", "share")
+    rated = shares(Tables.read(spark, source)).select(*SUBMISSION, "assessor_id", "share")
     return score_checks.outliers(materialize(rated))
 
 
-def pivotal_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivotal_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """The ratings that alone decide whether a submission's mean reaches half marks."""
-    return score_checks.pivotal(shares(Tables.read(spark, data_dir)))
+    return score_checks.pivotal(shares(Tables.read(spark, source)))
 
 
-def total_score_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_score_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The assessments whose stored total differs from the sum of their points."""
-    pages = Tables.read(spark, data_dir).assessment_pages_without_comments
+    pages = Tables.read(spark, source).assessment_pages_without_comments
     return score_checks.total_mismatches(pages)
 
 
-def points_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_out_of_range(spark: SparkSession, source: Source) -> DataFrame:
     """The criterion points below zero or above the criterion's maximum."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     pages = tables.assessment_pages_without_comments
     return score_checks.out_of_range_points(pages, tables.rubrics)
 
 
-def state_score_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_score_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The reviews marked completed without a score, or scored without being marked completed."""
-    return link_checks.state_conflicts(Tables.read(spark, data_dir))
+    return link_checks.state_conflicts(Tables.read(spark, source))
 
 
-def orphan_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_assessments(spark: SparkSession, source: Source) -> DataFrame:
     """The filled-in rubrics that match no review and so reach no report, with the reason."""
-    return link_checks.orphans(Tables.read(spark, data_dir))
+    return link_checks.orphans(Tables.read(spark, source))
 
 
-def off_roster_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_roster_participants(spark: SparkSession, source: Source) -> DataFrame:
     """The people behind ``User Not Found``: they take part without being students."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return link_checks.off_roster(tables.peer_reviews, tables.course_users)
 
 
-def review_link_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_link_faults(spark: SparkSession, source: Source) -> DataFrame:
     """Reviews with missing people, self-reviews, wrong owners and work that is not there."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return link_checks.link_faults(tables.peer_reviews, tables.submissions)
 
 
-def repeated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """The tasks listed or assessed more than once, which inflate counts and detail rows."""
-    return link_checks.repeated_tasks(Tables.read(spark, data_dir))
+    return link_checks.repeated_tasks(Tables.read(spark, source))

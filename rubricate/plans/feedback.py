@@ -4,38 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rubricate.analytics import feedback
 from rubricate.models import comment_points, topics
-from rubricate.sources.tables import Tables
+from rubricate.sources.tables import Source, Tables
 from rubricate.storage.scratch import fresh_path
 
 
-def feedback_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_effort(spark: SparkSession, source: Source) -> DataFrame:
     """How many words of feedback each reviewer gave in each assignment."""
-    return feedback.effort(Tables.read(spark, data_dir))
+    return feedback.effort(Tables.read(spark, source))
 
 
-def student_feedback_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_feedback_sheets(spark: SparkSession, source: Source) -> DataFrame:
     """One anonymous sheet per student and assignment, with all the feedback they received."""
-    return feedback.sheets(Tables.read(spark, data_dir))
+    return feedback.sheets(Tables.read(spark, source))
 
 
-def pasted_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def pasted_comments(spark: SparkSession, source: Source) -> DataFrame:
     """The feedback that someone pasted onto three or more submissions."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return feedback.pasted(tables.assessment_pages, tables.submissions)
 
 
-def approx_stock_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_stock_comments(spark: SparkSession, source: Source) -> DataFrame:
     """The stock phrases that most often stand in for real feedback."""
-    return feedback.stock_phrases(Tables.read(spark, data_dir).assessment_pages)
+    return feedback.stock_phrases(Tables.read(spark, source).assessment_pages)
 
 
-def predict_points_from_comment(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_points_from_comment(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """The points that each comment implies, flagging contradictions. Held-out error is recorded."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     implied = comment_points.implied_points(tables.assessment_pages, tables.rubrics)
-    return implied.record(fresh_path(spark, "comment-points-metrics"))
+    return implied.record(store or fresh_path(spark, "comment-points-metrics"))
 
 
-def feedback_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_topics(spark: SparkSession, source: Source) -> DataFrame:
     """The recurring themes of feedback, with their weight and points in each assignment."""
-    return topics.themes(topics.peer_comments(Tables.read(spark, data_dir)))
+    return topics.themes(topics.peer_comments(Tables.read(spark, source)))

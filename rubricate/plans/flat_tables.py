@@ -7,34 +7,34 @@ from rubricate.keys import ASSESSMENT_ORDER, RUBRIC
 from rubricate.operators.assessments import explode_assessments, item_count, resolved_items
 from rubricate.operators.comments import comment_lists, explode_comments
 from rubricate.operators.ordered import number_rows
-from rubricate.sources.tables import Tables
+from rubricate.sources.tables import Source, Tables
 
 
-def flatten_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_assessments(spark: SparkSession, source: Source) -> DataFrame:
     """One row per assessment, numbered within its rubric across all pages."""
-    pages = Tables.read(spark, data_dir).assessment_pages_without_comments
+    pages = Tables.read(spark, source).assessment_pages_without_comments
     assessments = explode_assessments(pages, items=True).withColumn("item_count", item_count())
     numbered = number_rows(assessments.drop("items"), RUBRIC, ASSESSMENT_ORDER, "assessment_no")
     facts = ["assessment_no", "assessor_id", "artifact_id", "score", "item_count"]
     return numbered.select(*ASSESSMENT_ORDER, *RUBRIC, *facts)
 
 
-def flatten_assessment_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_assessment_items(spark: SparkSession, source: Source) -> DataFrame:
     """One row per criterion score and comment, resolved against its rubric."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     ids = [*ASSESSMENT_ORDER, "item_pos", "rubric_id", "assessor_id", "artifact_id"]
     criterion = ["criterion_id", "criterion_pos", "description", "max_points"]
     items = resolved_items(tables.assessment_pages, tables.rubrics)
     return items.select(*ids, *criterion, "points", "comments", "superseded")
 
 
-def flatten_submission_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_submission_comments(spark: SparkSession, source: Source) -> DataFrame:
     """One row per submission comment, tagged with its submission and the owner."""
-    return explode_comments(Tables.read(spark, data_dir).submissions)
+    return explode_comments(Tables.read(spark, source).submissions)
 
 
-def collect_comment_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_comment_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Each author's comments on each submission, as a list and as one CSV cell."""
-    lists = comment_lists(Tables.read(spark, data_dir).submissions)
+    lists = comment_lists(Tables.read(spark, source).submissions)
     cell = list_cell("comments").alias("cell")
     return lists.select("submission_id", "author_id", "user_id", "comments", cell)

@@ -6,68 +6,70 @@ from rubricate.analytics import grades
 from rubricate.keys import SUBMISSION
 from rubricate.models import calibration, grader_score, ranking, reliability
 from rubricate.operators.reviews import ratings, shares
-from rubricate.sources.tables import Tables
+from rubricate.sources.tables import Source, Tables
 from rubricate.storage.scratch import fresh_path, materialize
 
 
-def peer_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_grades(spark: SparkSession, source: Source) -> DataFrame:
     """Every submission's mean, median and trimmed peer score, beside the grader's score."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     scores = materialize(ratings(tables).select("asset_id", "score"))
     return grades.submission_grades(scores, tables.submissions)
 
 
-def course_gradebook(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_gradebook(spark: SparkSession, source: Source) -> DataFrame:
     """One line per student and course: participation, peer scores and grader scores."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return grades.gradebook(tables, shares(tables))
 
 
-def normalized_peer_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalized_peer_grades(spark: SparkSession, source: Source) -> DataFrame:
     """Grades on a common scale, from scores standardised per reviewer."""
-    return grades.standardized_grades(shares(Tables.read(spark, data_dir)))
+    return grades.standardized_grades(shares(Tables.read(spark, source)))
 
 
-def class_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_standing(spark: SparkSession, source: Source) -> DataFrame:
     """Every rated submission's place and percentile within its assignment."""
-    return grades.standings(ratings(Tables.read(spark, data_dir)))
+    return grades.standings(ratings(Tables.read(spark, source)))
 
 
-def student_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_progress(spark: SparkSession, source: Source) -> DataFrame:
     """Each student's received scores from one assignment to the next."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return grades.progress(shares(tables), tables.assignments)
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Each assignment's peer scores, counted in tenths of the rubric's maximum."""
-    return grades.histogram(shares(Tables.read(spark, data_dir)))
+    return grades.histogram(shares(Tables.read(spark, source)))
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate percentiles of peer scores, per course and overall."""
-    return grades.quantiles(shares(Tables.read(spark, data_dir)))
+    return grades.quantiles(shares(Tables.read(spark, source)))
 
 
-def calibrated_peer_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrated_peer_grades(spark: SparkSession, source: Source) -> DataFrame:
     """Submission quality and reviewer bias, estimated together for each course."""
-    return calibration.calibrate(shares(Tables.read(spark, data_dir)))
+    return calibration.calibrate(shares(Tables.read(spark, source)))
 
 
-def reliability_weighted_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+def reliability_weighted_grades(spark: SparkSession, source: Source) -> DataFrame:
     """Consensus grades that give more weight to reviewers who usually agree with the consensus."""
-    return reliability.weighted_grades(shares(Tables.read(spark, data_dir)))
+    return reliability.weighted_grades(shares(Tables.read(spark, source)))
 
 
-def pairwise_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairwise_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Bradley-Terry strengths, which use each reviewer's preferences but not their scale."""
-    return ranking.strengths(ratings(Tables.read(spark, data_dir)))
+    return ranking.strengths(ratings(Tables.read(spark, source)))
 
 
-def predict_grader_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_grader_score(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """The grader's likely score for every rated submission. Held-out errors are recorded."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     rated = materialize(shares(tables).select(*SUBMISSION, "assessor_id", "share"))
     labels = grades.grader_shares(tables.submissions, tables.assignments)
     suggested = grader_score.suggest_grades(rated, tables.submissions, labels)
-    return suggested.record(fresh_path(spark, "grader-score-metrics"))
+    return suggested.record(store or fresh_path(spark, "grader-score-metrics"))

@@ -5,76 +5,86 @@ from pyspark.sql import DataFrame, SparkSession
 from rubricate.operators import events
 from rubricate.sources.ingest import Ingest
 from rubricate.sources.responses import audit_listings
-from rubricate.sources.tables import Tables
+from rubricate.sources.tables import Source, Tables
 from rubricate.storage.review_stores import ReviewListings, ReviewTasks, preview_refresh
 from rubricate.storage.scratch import fresh_path, write_table
 
 
-def ingest_peer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_peer_reviews(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Load the paged listings of review tasks, keeping their order."""
-    return _ingest(spark, data_dir).peer_reviews()
+    return _ingest(spark, source, store).peer_reviews()
 
 
-def ingest_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_roster(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Load the paged student rosters, keeping their order."""
-    return _ingest(spark, data_dir).roster()
+    return _ingest(spark, source, store).roster()
 
 
-def ingest_rubrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rubrics(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Load rubrics into criteria, assessments and items; bad points become flagged nulls."""
-    return _ingest(spark, data_dir).rubrics()
+    return _ingest(spark, source, store).rubrics()
 
 
-def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_submissions(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Load the paged submissions with their owners' names and their comments."""
-    return _ingest(spark, data_dir).submissions()
+    return _ingest(spark, source, store).submissions()
 
 
-def ingest_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_assignments(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Build the catalogue of assignments, with course names and the size of each rubric."""
-    return _ingest(spark, data_dir).assignments()
+    return _ingest(spark, source, store).assignments()
 
 
-def audit_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_page_fetches(spark: SparkSession, source: Source) -> DataFrame:
     """Tell which raw listings are complete and which pages must be fetched again."""
-    return audit_listings(Tables.read(spark, data_dir).api_pages)
+    return audit_listings(Tables.read(spark, source).api_pages)
 
 
-def refetched_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refetched_review_changes(spark: SparkSession, source: Source) -> DataFrame:
     """What a refresh would change: the tasks that refetched listings add, remove or update."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return preview_refresh(tables.peer_reviews, tables.api_pages)
 
 
-def refresh_reviews_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_reviews_from_pages(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """Store the exported reviews, then replace the assignments that were fetched again in full."""
-    tables = Tables.read(spark, data_dir)
-    store = ReviewListings(spark, fresh_path(spark, "review-listings"))
+    tables = Tables.read(spark, source)
+    store = ReviewListings(spark, store or fresh_path(spark, "review-listings"))
     store.initialize(tables.peer_reviews)
     store.refresh(tables.api_pages)
     return store.table.read()
 
 
-def merge_review_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_review_events(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Store the exported review tasks, then insert, update and delete as the change feed says."""
-    tables = Tables.read(spark, data_dir)
-    store = ReviewTasks(spark, fresh_path(spark, "review-tasks"))
+    tables = Tables.read(spark, source)
+    store = ReviewTasks(spark, store or fresh_path(spark, "review-tasks"))
     store.initialize(tables.peer_reviews)
     store.merge(tables.review_events)
     return store.table.read()
 
 
-def review_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_state_history(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """Store the periods that each review task spent in each state."""
-    history = events.state_history(Tables.read(spark, data_dir).review_events)
-    return write_table(history, fresh_path(spark, "state-history"))
+    history = events.state_history(Tables.read(spark, source).review_events)
+    return write_table(history, store or fresh_path(spark, "state-history"))
 
 
-def stale_assignment_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_assignment_exports(spark: SparkSession, source: Source) -> DataFrame:
     """The assignments whose reviews changed after their export, so that their reports are stale."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return events.stale_exports(tables.peer_reviews, tables.review_events)
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> Ingest:
-    return Ingest(Tables.read(spark, data_dir).api_pages, fresh_path(spark, "ingest"))
+def reconcile_review_feed(spark: SparkSession, source: Source) -> DataFrame:
+    """The tasks on which an exported listing and the change feed up to then disagree."""
+    tables = Tables.read(spark, source)
+    return events.feed_mismatches(tables.peer_reviews, tables.review_events)
+
+
+def _ingest(spark: SparkSession, source: Source, store: str | None) -> Ingest:
+    return Ingest(Tables.read(spark, source).api_pages, store or fresh_path(spark, "ingest"))

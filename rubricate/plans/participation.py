@@ -4,70 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rubricate.analytics import allocation, participation, timeliness
 from rubricate.models.completion import completion_chances
-from rubricate.sources.tables import Tables
+from rubricate.sources.tables import Source, Tables
 from rubricate.storage.scratch import fresh_path, write_table
 
 
-def completion_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def completion_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Review completion per assignment, per course and overall."""
-    return participation.completion_levels(Tables.read(spark, data_dir).peer_reviews)
+    return participation.completion_levels(Tables.read(spark, source).peer_reviews)
 
 
-def missed_review_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_review_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Runs of consecutive assignments in which someone completed none of their reviews."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return participation.missed_streaks(tables.peer_reviews, tables.assignments)
 
 
-def outstanding_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def outstanding_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """A reminder list of each student's unfinished reviews, earliest deadline first."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return participation.reminders(tables.peer_reviews, tables.assignments, tables.course_users)
 
 
-def under_reviewed_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def under_reviewed_submissions(spark: SparkSession, source: Source) -> DataFrame:
     """Handed-in work with fewer than two completed reviews, and what to do about it."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return participation.under_reviewed(tables.submissions, tables.peer_reviews)
 
 
-def assign_missing_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_missing_reviewers(spark: SparkSession, source: Source) -> DataFrame:
     """New review tasks that give all handed-in work two reviewers, least busy students first."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return allocation.top_up(tables.submissions, tables.peer_reviews, tables.course_users)
 
 
-def review_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_load_balance(spark: SparkSession, source: Source) -> DataFrame:
     """How evenly each assignment's reviews were shared out among its students."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return participation.load_balance(tables.peer_reviews, tables.course_users)
 
 
-def spot_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def spot_check_sample(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable random twentieth of every assignment's completed reviews, to inspect."""
-    return participation.spot_checks(Tables.read(spark, data_dir).peer_reviews)
+    return participation.spot_checks(Tables.read(spark, source).peer_reviews)
 
 
-def state_at_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_at_deadline(spark: SparkSession, source: Source) -> DataFrame:
     """Each reviewer's workload as it stood at the deadline, for on-time credit."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return timeliness.deadline_credit(tables.review_events, tables.assignments)
 
 
-def completion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def completion_curve(spark: SparkSession, source: Source) -> DataFrame:
     """How each assignment's reviews come in, from a week before its deadline to a week after."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return timeliness.completion_by_day(tables.review_events, tables.assignments)
 
 
-def approx_active_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_reviewers(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """Store a sketch per day, and estimate active reviewers per day, week, month and overall."""
-    sketches = timeliness.daily_reviewer_sketches(Tables.read(spark, data_dir).review_events)
-    return timeliness.active_reviewers(write_table(sketches, fresh_path(spark, "daily-sketches")))
+    sketches = timeliness.daily_reviewer_sketches(Tables.read(spark, source).review_events)
+    stored = write_table(sketches, store or fresh_path(spark, "daily-sketches"))
+    return timeliness.active_reviewers(stored)
 
 
-def predict_review_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_review_completion(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """The chance that each review gets completed. Held-out quality is recorded."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     chances = completion_chances(tables.peer_reviews, tables.assignments)
-    return chances.record(fresh_path(spark, "completion-metrics"))
+    return chances.record(store or fresh_path(spark, "completion-metrics"))

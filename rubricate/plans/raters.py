@@ -6,51 +6,51 @@ from rubricate.analytics import agreement, integrity
 from rubricate.analytics.grades import grader_shares
 from rubricate.models import components, severity, styles
 from rubricate.operators.reviews import ratings, shares
-from rubricate.sources.tables import Tables
+from rubricate.sources.tables import Source, Tables
 
 
-def peer_grader_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_grader_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How closely each assignment's peer scores follow the grader's."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     graded = grader_shares(tables.submissions, tables.assignments)
     return agreement.grader_agreement(shares(tables), graded)
 
 
-def inter_rater_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def inter_rater_reliability(spark: SparkSession, source: Source) -> DataFrame:
     """How consistently different reviewers score the same work in each assignment."""
-    return agreement.intraclass_correlation(ratings(Tables.read(spark, data_dir)))
+    return agreement.intraclass_correlation(ratings(Tables.read(spark, source)))
 
 
-def reviewer_leniency(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_leniency(spark: SparkSession, source: Source) -> DataFrame:
     """Which reviewers score higher or lower than others who saw the same work."""
-    return agreement.leniency(shares(Tables.read(spark, data_dir)))
+    return agreement.leniency(shares(Tables.read(spark, source)))
 
 
-def straight_line_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def straight_line_reviewers(spark: SparkSession, source: Source) -> DataFrame:
     """The reviewers who gave every submission of an assignment the same total."""
-    return integrity.straight_liners(ratings(Tables.read(spark, data_dir)))
+    return integrity.straight_liners(ratings(Tables.read(spark, source)))
 
 
-def reciprocal_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def reciprocal_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs who scored each other in an assignment, flagged if both gave high marks."""
-    return integrity.mutual_ratings(shares(Tables.read(spark, data_dir)))
+    return integrity.mutual_ratings(shares(Tables.read(spark, source)))
 
 
-def full_mark_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_mark_rings(spark: SparkSession, source: Source) -> DataFrame:
     """The circles of three people in a course who pass full marks around."""
-    return integrity.full_mark_circles(shares(Tables.read(spark, data_dir)))
+    return integrity.full_mark_circles(shares(Tables.read(spark, source)))
 
 
-def review_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_graph_components(spark: SparkSession, source: Source) -> DataFrame:
     """Each assignment's groups connected by reviews; different groups cannot be calibrated."""
-    return components.review_components(Tables.read(spark, data_dir).peer_reviews)
+    return components.review_components(Tables.read(spark, source).peer_reviews)
 
 
-def rater_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def rater_severity_model(spark: SparkSession, source: Source) -> DataFrame:
     """Quality, severity and difficulty measures from an ordinal model, with misfit statistics."""
-    return severity.measures(severity.criterion_levels(Tables.read(spark, data_dir)))
+    return severity.measures(severity.criterion_levels(Tables.read(spark, source)))
 
 
-def reviewer_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_style_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Reviewers grouped into four styles by the level, spread and explanation of their scores."""
-    return styles.cluster_styles(styles.reviewer_profiles(Tables.read(spark, data_dir)))
+    return styles.cluster_styles(styles.reviewer_profiles(Tables.read(spark, source)))

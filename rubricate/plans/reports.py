@@ -3,39 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rubricate.reports import detail, given_score, overview, wide
-from rubricate.sources.tables import Tables
+from rubricate.sources.tables import Source, Tables
 
 
-def report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Who reviews whom, in what state, with the total and the points on each criterion."""
-    return detail.detail(Tables.read(spark, data_dir))
+    return detail.detail(Tables.read(spark, source))
 
 
-def report_detail_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_detail_comments(spark: SparkSession, source: Source) -> DataFrame:
     """The detail with each criterion's comment and the reviewer's comments on the submission."""
-    return detail.detail_with_comments(Tables.read(spark, data_dir))
+    return detail.detail_with_comments(Tables.read(spark, source))
 
 
-def report_detail_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_detail_unscored(spark: SparkSession, source: Source) -> DataFrame:
     """The short detail of the assignments that have no rubric, or no assessment yet."""
-    return detail.unscored_detail(Tables.read(spark, data_dir))
+    return detail.unscored_detail(Tables.read(spark, source))
 
 
-def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Per student and assignment: the reviews owed and completed, and the scores received."""
-    return overview.overview(Tables.read(spark, data_dir))
+    return overview.overview(Tables.read(spark, source))
 
 
-def report_given_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_given_score(spark: SparkSession, source: Source) -> DataFrame:
     """The grader's score and grading state for every submission."""
-    return given_score.given_scores(Tables.read(spark, data_dir).submissions)
+    return given_score.given_scores(Tables.read(spark, source).submissions)
 
 
-def number_received_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_received_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The scores that students received, numbered with and without their unscored reviews."""
-    return overview.numbered_scores(Tables.read(spark, data_dir))
+    return overview.numbered_scores(Tables.read(spark, source))
 
 
-def detail_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_csv_headers(spark: SparkSession, source: Source) -> DataFrame:
     """The columns of each assignment's wide detail, comments included."""
-    return wide.detail_columns(Tables.read(spark, data_dir))
+    return wide.detail_columns(Tables.read(spark, source))

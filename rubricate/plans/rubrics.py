@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rubricate.analytics import criteria
-from rubricate.sources.tables import Tables
+from rubricate.sources.tables import Source, Tables
 
 
-def criterion_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def criterion_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """Which criteria are hard, easy or unused."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return criteria.statistics(tables.assessment_pages_without_comments, tables.rubrics)
 
 
-def criterion_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def criterion_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Which criteria of a rubric are scored alike, and so may be redundant."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return criteria.correlations(tables.assessment_pages_without_comments, tables.rubrics)
 
 
-def rubric_internal_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def rubric_internal_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each rubric's criteria work together as one scale (Cronbach's alpha)."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return criteria.internal_consistency(tables.assessment_pages_without_comments, tables.rubrics)

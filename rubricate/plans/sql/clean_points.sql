@@ -1,2 +1 @@
 SELECT page_id, assessment_pos, item_pos, criterion_id, points FROM items
-WHERE NOT superseded AND isfinite(points)

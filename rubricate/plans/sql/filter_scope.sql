@@ -1 +1,3 @@
-SELECT * FROM peer_reviews ANTI JOIN faults USING (course_id, assignment_id)
+SELECT * FROM peer_reviews r
+SEMI JOIN busiest_choices c
+    ON c.course_id = r.course_id AND coalesce(c.assignment_id = r.assignment_id, true)

@@ -1,2 +1 @@
 SELECT course_id, rubric_id, criterion_id, comment_header AS header FROM criterion_headers
-WHERE criterion_pos IS NOT NULL

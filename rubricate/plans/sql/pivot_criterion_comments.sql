@@ -1 +1 @@
-SELECT * EXCLUDE (points) FROM criterion_cells
+SELECT * EXCLUDE (points) FROM column_cells

@@ -1 +1 @@
-SELECT * EXCLUDE (comments) FROM criterion_cells
+SELECT * EXCLUDE (comments) FROM column_cells

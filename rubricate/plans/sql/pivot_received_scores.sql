@@ -1,2 +1,2 @@
 SELECT course_id, assignment_id, user_id, list(score ORDER BY seq, match_no) AS received_scores
-FROM student_slots WHERE has_assessments GROUP BY ALL
+FROM student_slots GROUP BY ALL

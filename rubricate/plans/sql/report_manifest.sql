@@ -1,6 +1,6 @@
 SELECT course_id, assignment_id, report, label,
-       printf('course_id=%d/assignment_id=%d/%s%s.csv', course_id, assignment_id, report,
-              CASE WHEN part = 0 THEN '' ELSE printf('.part-%05d', part) END) AS file,
+       printf('course_id=%d/assignment_id=%d/%s/part-%05d.csv', course_id, assignment_id, report,
+              part) AS file,
        count(*) AS row_count
-FROM (SELECT *, (row_no - 1) // 100000 AS part FROM filed_records)
+FROM (SELECT *, (row_no - 1) // 250000 AS part FROM filed_records)
 WHERE row_no > 0 AND report <> 'peer_review_given_score' GROUP BY ALL

@@ -1,4 +1,2 @@
-SELECT course_id, id AS rubric_id, points_possible, [c.id FOR c IN data] AS criterion_ids,
-       (SELECT sum(len(p.assessments))::BIGINT FROM assessment_pages p
-        WHERE p.course_id = r.course_id AND p.rubric_id = r.id) AS assessment_count
-FROM rubrics r
+SELECT course_id, rubric_id, points_possible, data AS criteria, page_id, assessments
+FROM (SELECT *, id AS rubric_id FROM rubrics) LEFT JOIN assessment_pages USING (course_id, rubric_id)

@@ -124,6 +124,7 @@ student_slots AS (
     SELECT *, row_number() OVER (PARTITION BY course_id, assignment_id, user_id
                                  ORDER BY seq, match_no) AS slot_no
     FROM slots s SEMI JOIN students u ON u.course_id = s.course_id AND u.id = s.user_id
+    WHERE has_assessments
 ),
 workload AS (
     SELECT course_id, assignment_id, assessor_id AS user_id, count(*) AS num_assigned,
@@ -175,6 +176,28 @@ criterion_headers AS (
     FULL JOIN (SELECT DISTINCT course_id, rubric_id, criterion_id FROM items)
         USING (course_id, rubric_id, criterion_id)
 ),
+column_cells AS (
+    SELECT page_id, assessment_pos, [c.id FOR c IN cells] AS criterion_ids,
+           [c.points FOR c IN cells] AS points, [c.comments FOR c IN cells] AS comments
+    FROM (SELECT page_id, assessment_pos,
+                 coalesce(list({'id': criterion_id, 'points': points, 'comments': comments}
+                               ORDER BY criterion_pos NULLS LAST, criterion_id)
+                          FILTER (criterion_id IS NOT NULL), []) AS cells
+          FROM assessments
+          LEFT JOIN criterion_headers USING (course_id, rubric_id)
+          LEFT JOIN (SELECT * FROM items WHERE NOT superseded)
+              USING (page_id, assessment_pos, criterion_id)
+          GROUP BY page_id, assessment_pos)
+),
+busiest_course AS (
+    SELECT course_id FROM peer_reviews GROUP BY course_id ORDER BY count(*) DESC, course_id LIMIT 1
+),
+busiest_choices AS (
+    SELECT course_id, NULL AS assignment_id FROM busiest_course
+    UNION ALL
+    (SELECT course_id, assignment_id FROM peer_reviews ANTI JOIN busiest_course USING (course_id)
+     GROUP BY course_id, assignment_id ORDER BY count(*) DESC, course_id, assignment_id LIMIT 1)
+),
 detail_columns AS (
     SELECT *, row_number() OVER (PARTITION BY course_id, assignment_id
                                  ORDER BY section, place NULLS LAST, criterion_id) AS column_no

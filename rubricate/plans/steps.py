@@ -3,6 +3,7 @@
 Each job stops the reports' own code after one step, from the scans to the rendered labels.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,249 +17,252 @@ from rubricate.operators import assessments, assignments, comments, reviews, ros
 from rubricate.operators.ordered import number_rows
 from rubricate.operators.skew import lookup
 from rubricate.plans.exports import RUN_TIME
-from rubricate.reports import given_score, overview, validation
+from rubricate.reports import given_score, overview, wide
 from rubricate.reports.overview import RECIPIENT
-from rubricate.sources.tables import Tables
+from rubricate.sources.choices import Choice, busiest_choices
+from rubricate.sources.tables import Source, Tables
 
 _ITEM = [*ASSESSMENT_ORDER, "item_pos"]
 
 
-def scan_peer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_peer_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """The listed review tasks, as read."""
-    return Tables.read(spark, data_dir).peer_reviews
+    return Tables.read(spark, source).peer_reviews
 
 
-def scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_users(spark: SparkSession, source: Source) -> DataFrame:
     """The enrolments of all roles, as read."""
-    return Tables.read(spark, data_dir).course_users
+    return Tables.read(spark, source).course_users
 
 
-def scan_rubrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rubric with its criterion ids and number of assessments, null without a list."""
-    tables = Tables.read(spark, data_dir)
-    counts = assessments.assessment_counts(tables.assessment_pages)
-    rubrics = assignments.rubric_facts(tables.rubrics).join(counts, RUBRIC, "left")
-    criterion_ids = F.col("criteria.id").alias("criterion_ids")
-    return rubrics.select(*RUBRIC, "points_possible", criterion_ids, "assessment_count")
+def scan_rubrics(spark: SparkSession, source: Source) -> DataFrame:
+    """Each rubric with its nested criteria, once for each page of its nested assessments."""
+    tables = Tables.read(spark, source)
+    rubrics, pages = assignments.rubric_facts(tables.rubrics), tables.assessment_pages
+    paged = lookup(pages, rubrics, RUBRIC, "inner")
+    bare = rubrics.join(pages.select(*RUBRIC).distinct(), RUBRIC, "anti")
+    return bare.unionByName(paged, allowMissingColumns=True)
 
 
-def scan_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_submissions(spark: SparkSession, source: Source) -> DataFrame:
     """The submissions as read, with the owner's name and the comments' texts lifted out."""
     lifted = {"name": F.col("submitter.name"), "comments": F.col("submission_comments.comment")}
-    submissions = Tables.read(spark, data_dir).submissions
+    submissions = Tables.read(spark, source).submissions
     return submissions.withColumns(lifted).drop("submitter", "submission_comments")
 
 
-def scan_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_assignments(spark: SparkSession, source: Source) -> DataFrame:
     """Each assignment with its course's name and the rubric id that it points to."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     return assignments.assignment_catalogue(tables.assignments, tables.courses)
 
 
-def filter_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews that a report run covers: those of all assignments without a fault."""
-    tables = Tables.read(spark, data_dir)
-    faults = validation.precondition_faults(tables)
-    sound = assignments.assignment_facts(tables.assignments).join(faults, ASSIGNMENT, "left_anti")
-    return tables.for_assignments(sound).peer_reviews
+def filter_scope(
+    spark: SparkSession, source: Source, choices: Sequence[Choice] | None = None
+) -> DataFrame:
+    """The reviews of the chosen courses and assignments; by default, of the busiest ones."""
+    tables = Tables.read(spark, source)
+    if choices is None:
+        choices = busiest_choices(tables.peer_reviews)
+    return tables.for_choices(choices).peer_reviews
 
 
-def filter_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_students(spark: SparkSession, source: Source) -> DataFrame:
     """The student enrolments."""
-    return roster.student_rows(Tables.read(spark, data_dir).course_users)
+    return roster.student_rows(Tables.read(spark, source).course_users)
 
 
-def filter_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_completed(spark: SparkSession, source: Source) -> DataFrame:
     """The reviews that count as completed."""
-    return Tables.read(spark, data_dir).peer_reviews.where(in_state("completed"))
+    return Tables.read(spark, source).peer_reviews.where(in_state("completed"))
 
 
-def project_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """The fields of a review that the detail starts from."""
     state = F.col("workflow_state").alias("state")
-    return Tables.read(spark, data_dir).peer_reviews.select("seq", *TASK, "user_id", state)
+    return Tables.read(spark, source).peer_reviews.select("seq", *TASK, "user_id", state)
 
 
-def project_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each student once per course, with the name and student number of their first enrolment."""
-    return roster.students(Tables.read(spark, data_dir).course_users, "name", "sis_user_id")
+def project_roster(spark: SparkSession, source: Source) -> DataFrame:
+    """Every student enrolment, repeats included, with the name and the student number."""
+    enrolled = roster.student_rows(Tables.read(spark, source).course_users)
+    return enrolled.select("roster_seq", "course_id", "user_id", "name", "sis_user_id")
 
 
-def project_or_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_or_null(spark: SparkSession, source: Source) -> DataFrame:
     """The given-score fields of every submission, null wherever one is absent."""
-    return given_score.given_score_rows(Tables.read(spark, data_dir).submissions)
+    return given_score.given_score_rows(Tables.read(spark, source).submissions)
 
 
-def project_user_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_user_name(spark: SparkSession, source: Source) -> DataFrame:
     """Every submission's owner, named as in the submission itself."""
-    return project_or_null(spark, data_dir).select("submission_id", "user_id", "name")
+    return project_or_null(spark, source).select("submission_id", "user_id", "name")
 
 
-def unnest_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+def unnest_assessments(spark: SparkSession, source: Source) -> DataFrame:
     """One row per assessment, with its place in its page."""
-    return assessments.explode_assessments(Tables.read(spark, data_dir).assessment_pages)
+    return assessments.explode_assessments(Tables.read(spark, source).assessment_pages)
 
 
-def unnest_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+def unnest_criteria(spark: SparkSession, source: Source) -> DataFrame:
     """One row per rubric criterion."""
-    return assignments.explode_criteria(Tables.read(spark, data_dir).rubrics)
+    return assignments.explode_criteria(Tables.read(spark, source).rubrics)
 
 
-def unnest_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def unnest_items(spark: SparkSession, source: Source) -> DataFrame:
     """One row per item, with its points and comment."""
-    pages = Tables.read(spark, data_dir).assessment_pages
+    pages = Tables.read(spark, source).assessment_pages
     items = assessments.explode_items(assessments.explode_assessments(pages, items=True))
     return items.select(*_ITEM, "criterion_id", "points", "comments")
 
 
-def unnest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per submission comment that has an author and so can reach a report."""
-    thread = comments.explode_comments(Tables.read(spark, data_dir).submissions)
-    return thread.where(F.isnotnull("author_id"))
+def unnest_comments(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per submission comment, tagged with its submission and the owner."""
+    return comments.explode_comments(Tables.read(spark, source).submissions)
 
 
-def join_review_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_review_assessment(spark: SparkSession, source: Source) -> DataFrame:
     """Each review with the place and score of every assessment that matches it."""
-    return reviews.scored_reviews(Tables.read(spark, data_dir)).select(*MATCH_ORDER, *TASK, "score")
+    return reviews.scored_reviews(Tables.read(spark, source)).select(*MATCH_ORDER, *TASK, "score")
 
 
-def join_review_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_review_comments(spark: SparkSession, source: Source) -> DataFrame:
     """Each review with its assessor's comments on the submission."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     commented = comments.with_submission_comments(tables.peer_reviews, tables.submissions)
     return commented.select("seq", *TASK, "submission_comments")
 
 
-def join_assessor_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_assessor_name(spark: SparkSession, source: Source) -> DataFrame:
     """Each review with the name of the person who gives it."""
-    return _named(Tables.read(spark, data_dir), "assessor_id", "assessor")
+    return _named(Tables.read(spark, source), "assessor_id", "assessor")
 
 
-def join_assessee_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_assessee_name(spark: SparkSession, source: Source) -> DataFrame:
     """Each review with the name of the person who receives it."""
-    return _named(Tables.read(spark, data_dir), "user_id", "assessee")
+    return _named(Tables.read(spark, source), "user_id", "assessee")
 
 
-def join_assignment_rubric(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_assignment_rubric(spark: SparkSession, source: Source) -> DataFrame:
     """Each assignment with its rubric, if it has one, and whether that has any assessment."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     linked = reviews.with_rubric(assignments.assignment_facts(tables.assignments), tables)
     counted = lookup(linked, assessments.assessment_counts(tables.assessment_pages), RUBRIC)
     assessed = F.coalesce("assessment_count", F.lit(0)) > 0
     return counted.select(*ASSIGNMENT, "rubric_id", assessed.alias("has_assessments"))
 
 
-def join_criterion_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_criterion_label(spark: SparkSession, source: Source) -> DataFrame:
     """Each item with the header that its points appear under; an unknown id is its own header."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     items = assessments.resolved_items(tables.assessment_pages_without_comments, tables.rubrics)
     known = cells.points_label(F.col("description"), F.col("max_points"))
     header = F.when(F.isnotnull("criterion_pos"), known).otherwise(F.col("criterion_id"))
     return items.select(*_ITEM, "criterion_id", header.alias("header"))
 
 
-def join_roster_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_roster_workload(spark: SparkSession, source: Source) -> DataFrame:
     """Every student's assigned and completed reviews per assignment, 0 if they owe nothing."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, source)
     assignment_ids = assignments.assignment_facts(tables.assignments)
     enrolled = roster.for_each_assignment(roster.students(tables.course_users), assignment_ids)
     return reviews.with_workload(enrolled, tables.peer_reviews, ASSIGNMENT)
 
 
-def join_roster_received(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_roster_received(spark: SparkSession, source: Source) -> DataFrame:
     """The reviews that students receive, each with its score if it has one."""
-    slots = overview.received_slots(Tables.read(spark, data_dir))
+    slots = overview.received_slots(Tables.read(spark, source))
     return slots.select(*RECIPIENT, *MATCH_ORDER, "score")
 
 
-def count_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_assigned(spark: SparkSession, source: Source) -> DataFrame:
     """The number of reviews that each person has to give in each assignment."""
-    counts = reviews.workload(Tables.read(spark, data_dir).peer_reviews, ASSIGNMENT)
+    counts = reviews.workload(Tables.read(spark, source).peer_reviews, ASSIGNMENT)
     return counts.drop("num_completed")
 
 
-def count_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_completed(spark: SparkSession, source: Source) -> DataFrame:
     """The number of reviews that each person has completed in each assignment."""
-    counts = reviews.workload(Tables.read(spark, data_dir).peer_reviews, ASSIGNMENT)
+    counts = reviews.workload(Tables.read(spark, source).peer_reviews, ASSIGNMENT)
     return counts.drop("num_assigned")
 
 
-def collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_comments(spark: SparkSession, source: Source) -> DataFrame:
     """Each author's comments on each submission, with the keys that attach them to a review."""
-    return comments.comment_lists(Tables.read(spark, data_dir).submissions)
+    return comments.comment_lists(Tables.read(spark, source).submissions)
 
 
-def number_received_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_received_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Every slot of the overview, scored or not, with its number."""
-    slots = overview.numbered_slots(Tables.read(spark, data_dir)).rows()
+    slots = overview.numbered_slots(Tables.read(spark, source)).rows()
     return slots.select(*RECIPIENT, "slot_no", "assessor_id", "score")
 
 
-def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_order(spark: SparkSession, source: Source) -> DataFrame:
     """Each review's position in its assignment's listing, which the detail follows."""
-    listed = Tables.read(spark, data_dir).peer_reviews.select("seq", *ASSIGNMENT)
+    listed = Tables.read(spark, source).peer_reviews.select("seq", *ASSIGNMENT)
     return number_rows(listed, ASSIGNMENT, ["seq"], "row_no")
 
 
-def pivot_criterion_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each assessment's points, spread over its rubric's criteria in order."""
-    tables = Tables.read(spark, data_dir)
-    spread = _by_criterion(tables.assessment_pages_without_comments, tables.rubrics, "points")
+def pivot_criterion_points(spark: SparkSession, source: Source) -> DataFrame:
+    """Each assessment's points, spread over its rubric's criteria and then any unknown ones."""
+    tables = Tables.read(spark, source)
+    spread = _by_criterion(tables.assessment_pages_without_comments, tables, "points")
     return spread.withColumn("points", F.transform("points", nan_to_null))
 
 
-def pivot_criterion_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each assessment's comments, spread over its rubric's criteria in order."""
-    tables = Tables.read(spark, data_dir)
-    return _by_criterion(tables.assessment_pages, tables.rubrics, "comments")
+def pivot_criterion_comments(spark: SparkSession, source: Source) -> DataFrame:
+    """Each assessment's comments, spread over its rubric's criteria and then any unknown ones."""
+    tables = Tables.read(spark, source)
+    return _by_criterion(tables.assessment_pages, tables, "comments")
 
 
-def pivot_received_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_received_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Each student's received scores, spread over their review slots in order."""
-    return overview.received_score_lists(Tables.read(spark, data_dir))
+    return overview.score_lists(overview.received_slots(Tables.read(spark, source)))
 
 
-def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that statistics use: finite, and not superseded by a later item."""
-    pages = Tables.read(spark, data_dir).assessment_pages_without_comments
-    points = assessments.standing_points(assessments.explode_assessments(pages, items=True))
+def clean_points(spark: SparkSession, source: Source) -> DataFrame:
+    """Every item's points as the reports take them: null if missing, not a number or NaN."""
+    pages = Tables.read(spark, source).assessment_pages_without_comments
+    points = assessments.explode_items(assessments.explode_assessments(pages, items=True))
     return points.select(*_ITEM, "criterion_id", "points")
 
 
-def label_criterion(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_criterion(spark: SparkSession, source: Source) -> DataFrame:
     """The header of each criterion's points column."""
     header = cells.points_label(F.col("description"), F.col("max_points"))
-    return unnest_criteria(spark, data_dir).select(*CRITERION, header.alias("header"))
+    return unnest_criteria(spark, source).select(*CRITERION, header.alias("header"))
 
 
-def label_criterion_comment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header of each criterion's comment column."""
-    header = cells.comment_label(F.col("description"))
-    return unnest_criteria(spark, data_dir).select(*CRITERION, header.alias("header"))
+def label_criterion_comment(spark: SparkSession, source: Source) -> DataFrame:
+    """The header of each criterion's comment column; an unknown criterion goes by its id."""
+    columns = wide.rubric_columns(Tables.read(spark, source)).select(*RUBRIC, F.inline("criteria"))
+    return columns.select(*RUBRIC, "id", "comment_header").toDF(*CRITERION, "header")
 
 
-def label_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_total(spark: SparkSession, source: Source) -> DataFrame:
     """The header of each rubric's total column."""
-    rubrics = assignments.rubric_facts(Tables.read(spark, data_dir).rubrics)
+    rubrics = assignments.rubric_facts(Tables.read(spark, source).rubrics)
     return rubrics.select(*RUBRIC, cells.total_label(F.col("points_possible")).alias("header"))
 
 
-def label_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_review(spark: SparkSession, source: Source) -> DataFrame:
     """Each slot of the overview with the header of its column."""
     header = cells.review_label(F.col("slot_no")).alias("header")
-    return number_received_reviews(spark, data_dir).select(*RECIPIENT, header, "score")
+    return number_received_reviews(spark, source).select(*RECIPIENT, header, "score")
 
 
-def label_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def label_run(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """The label that each assignment's reports get in a run's manifest."""
     label = cells.run_label(F.col("course_name"), F.col("assignment_name"), run_time)
-    return scan_assignments(spark, data_dir).select(*ASSIGNMENT, label.alias("label"))
+    return scan_assignments(spark, source).select(*ASSIGNMENT, label.alias("label"))
 
 
-def render_comment_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def render_comment_list(spark: SparkSession, source: Source) -> DataFrame:
     """Each review's ``Submission Comments`` cell."""
     cell = cells.list_cell("submission_comments").alias("cell")
-    return join_review_comments(spark, data_dir).select("seq", cell)
+    return join_review_comments(spark, source).select("seq", cell)
 
 
 def _named(tables: Tables, person: str, name: str) -> DataFrame:
@@ -266,10 +270,11 @@ def _named(tables: Tables, person: str, name: str) -> DataFrame:
     return named.select("seq", *ASSIGNMENT, person, name)
 
 
-def _by_criterion(pages: DataFrame, rubrics: DataFrame, field: str) -> DataFrame:
+def _by_criterion(pages: DataFrame, tables: Tables, field: str) -> DataFrame:
     filled_in = assessments.explode_assessments(pages, items=True)
-    return lookup(filled_in, assignments.rubric_facts(rubrics), RUBRIC, "inner").select(
+    ids = F.coalesce("criteria.id", F.array())
+    return lookup(filled_in, wide.rubric_columns(tables), RUBRIC).select(
         *ASSESSMENT_ORDER,
-        F.col("criteria.id").alias("criterion_ids"),
-        assessments.standing_items(F.col("criteria.id"))[field].alias(field),
+        ids.alias("criterion_ids"),
+        assessments.standing_items(ids)[field].alias(field),
     )

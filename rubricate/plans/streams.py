@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rubricate.sources.tables import Tables
+from rubricate.sources.tables import Source, Tables
 from rubricate.storage.scratch import fresh_path
 from rubricate.streaming.activity import HourlyActivity, ReviewerSittings
 from rubricate.streaming.assessments import PeerGrades, ScoreAlerts
@@ -11,58 +11,68 @@ from rubricate.streaming.pages import PageIngest
 from rubricate.streaming.review_state import ReviewState, WorkloadCounts
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_ingest(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """The current good response of every page."""
-    job = PageIngest(spark, fresh_path(spark, "page-ingest"))
-    return job.backfill(Tables.read(spark, data_dir).api_pages).result().drop("body")
+    job = PageIngest(spark, store or fresh_path(spark, "page-ingest"))
+    return job.backfill(Tables.read(spark, source).api_pages).result().drop("body")
 
 
-def stream_review_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_state(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Every live review task's current state."""
-    job = ReviewState(spark, fresh_path(spark, "review-state"))
-    return job.backfill(Tables.read(spark, data_dir).review_events).result()
+    job = ReviewState(spark, store or fresh_path(spark, "review-state"))
+    return job.backfill(Tables.read(spark, source).review_events).result()
 
 
-def stream_workload_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workload_counts(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """Every student's assigned and completed reviews per assignment."""
-    tables = Tables.read(spark, data_dir)
-    job = WorkloadCounts(spark, fresh_path(spark, "workload-counts"), tables)
+    tables = Tables.read(spark, source)
+    job = WorkloadCounts(spark, store or fresh_path(spark, "workload-counts"), tables)
     return job.backfill(tables.review_events).result()
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """Review events per course and hour, without redeliveries and with late events."""
-    job = HourlyActivity(spark, fresh_path(spark, "hourly-activity"))
-    return job.backfill(Tables.read(spark, data_dir).review_events).result()
+    job = HourlyActivity(spark, store or fresh_path(spark, "hourly-activity"))
+    return job.backfill(Tables.read(spark, source).review_events).result()
 
 
-def stream_reviewer_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reviewer_sittings(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """Each reviewer's completions grouped into sittings, with the rushed ones flagged."""
-    job = ReviewerSittings(spark, fresh_path(spark, "reviewer-sittings"))
-    return job.backfill(Tables.read(spark, data_dir).review_events).result()
+    job = ReviewerSittings(spark, store or fresh_path(spark, "reviewer-sittings"))
+    return job.backfill(Tables.read(spark, source).review_events).result()
 
 
-def stream_review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_turnaround(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """The time from assignment to completion for every completed review."""
-    job = ReviewTurnaround(spark, fresh_path(spark, "review-turnaround"))
-    return job.backfill(Tables.read(spark, data_dir).review_events).result()
+    job = ReviewTurnaround(spark, store or fresh_path(spark, "review-turnaround"))
+    return job.backfill(Tables.read(spark, source).review_events).result()
 
 
-def stream_overdue_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_reviews(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
     """The tasks that were neither completed nor deleted within a week of being assigned."""
-    job = OverdueReviews(spark, fresh_path(spark, "overdue-reviews"))
-    return job.backfill(Tables.read(spark, data_dir).review_events).result()
+    job = OverdueReviews(spark, store or fresh_path(spark, "overdue-reviews"))
+    return job.backfill(Tables.read(spark, source).review_events).result()
 
 
-def stream_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_alerts(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Alerts on zero, missing, excessive and invalid scores."""
-    tables = Tables.read(spark, data_dir)
-    job = ScoreAlerts(spark, fresh_path(spark, "score-alerts"), tables)
+    tables = Tables.read(spark, source)
+    job = ScoreAlerts(spark, store or fresh_path(spark, "score-alerts"), tables)
     return job.backfill(tables.assessment_pages).result()
 
 
-def stream_peer_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_peer_grades(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Each submission's mean, lowest and highest peer score, after all revisions."""
-    tables = Tables.read(spark, data_dir)
-    job = PeerGrades(spark, fresh_path(spark, "peer-grades"), tables)
+    tables = Tables.read(spark, source)
+    job = PeerGrades(spark, store or fresh_path(spark, "peer-grades"), tables)
     return job.backfill(tables.assessment_pages).result()

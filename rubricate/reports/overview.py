@@ -8,12 +8,7 @@ from rubricate.keys import ASSIGNMENT, MATCH_ORDER, STUDENT
 from rubricate.operators.assessments import matchable_assessments
 from rubricate.operators.assignments import assignment_facts
 from rubricate.operators.ordered import OrderedGroups
-from rubricate.operators.reviews import (
-    assessed_assignments,
-    scored_reviews,
-    with_assessments,
-    with_workload,
-)
+from rubricate.operators.reviews import assessed_assignments, with_assessments, with_workload
 from rubricate.operators.roster import for_each_assignment, student_rows, students
 from rubricate.operators.skew import lookup
 from rubricate.sources.tables import Tables
@@ -23,18 +18,26 @@ RECIPIENT = [*ASSIGNMENT, "user_id"]
 
 
 def overview(
-    tables: Tables, covered: DataFrame | None = None, *, skip_unscored: bool = False
+    tables: Tables,
+    covered: DataFrame | None = None,
+    *,
+    skip_unscored: bool = False,
+    matches: DataFrame | None = None,
 ) -> DataFrame:
     """One row per student enrolment and assignment: all of them, or those listed in ``covered``.
 
     ``received_scores`` follows the order of the detail. A review without a score keeps its slot as
     a null, unless ``skip_unscored`` is set. An assignment that can show no scores has no slots.
+    ``matches`` is passed on to ``received_slots``.
     """
     if covered is None:
         covered = assignment_facts(tables.assignments)
     enrolled = student_rows(tables.course_users).select(*STUDENT, "roster_seq", "name")
     counted = with_workload(for_each_assignment(enrolled, covered), tables.peer_reviews, ASSIGNMENT)
-    return lookup(counted, received_score_lists(tables, skip_unscored), RECIPIENT).select(
+    slots = received_slots(tables, matches)
+    if skip_unscored:
+        slots = slots.where(F.isnotnull("score"))
+    return lookup(counted, score_lists(slots), RECIPIENT).select(
         *ASSIGNMENT,
         "roster_seq",
         "user_id",
@@ -45,23 +48,24 @@ def overview(
     )
 
 
-def received_score_lists(tables: Tables, skip_unscored: bool = False) -> DataFrame:
-    """``received_scores`` for each student who was reviewed in an assignment that shows scores."""
-    reviews = lookup(tables.peer_reviews, students(tables.course_users), STUDENT, "left_semi")
-    reviews = lookup(reviews, assessed_assignments(tables), ASSIGNMENT, "inner")
-    slots = with_assessments(reviews, matchable_assessments(tables.assessment_pages))
-    if skip_unscored:
-        slots = slots.where(F.isnotnull("score"))
-    scores = collect_in_order("score", *MATCH_ORDER)
-    return slots.groupBy(*RECIPIENT).agg(scores.alias("received_scores"))
-
+def received_slots(tables: Tables, matches: DataFrame | None = None) -> DataFrame:
+    """The overview's slots: the detail's rows about students, in assignments that show scores.
 
-def received_slots(tables: Tables) -> DataFrame:
-    """The detail's rows, reduced to their scores, for the assessees who are students."""
-    slots = scored_reviews(tables).select(*RECIPIENT, *MATCH_ORDER, "assessor_id", "score")
+    A caller that already has those assignments' rows can pass them as ``matches`` to save the join.
+    """
+    if matches is None:
+        reviews = lookup(tables.peer_reviews, assessed_assignments(tables), ASSIGNMENT, "inner")
+        matches = with_assessments(reviews, matchable_assessments(tables.assessment_pages))
+    slots = matches.select(*RECIPIENT, *MATCH_ORDER, "assessor_id", "score")
     return lookup(slots, students(tables.course_users), STUDENT, "left_semi")
 
 
+def score_lists(slots: DataFrame) -> DataFrame:
+    """``received_scores`` for each student who has slots."""
+    scores = collect_in_order("score", *MATCH_ORDER)
+    return slots.groupBy(*RECIPIENT).agg(scores.alias("received_scores"))
+
+
 def numbered_slots(tables: Tables) -> OrderedGroups:
     """Each student's ``received_slots``, numbered in slot_no."""
     slots = materialize(received_slots(tables))

@@ -16,7 +16,7 @@ from rubricate.functions.cells import (
 )
 from rubricate.functions.numbers import plain_decimal
 from rubricate.keys import ASSIGNMENT, CRITERION, MATCH_ORDER, RUBRIC
-from rubricate.operators.assignments import explode_criteria
+from rubricate.operators.assignments import explode_criteria, rubric_facts
 from rubricate.operators.reviews import assessed_assignments
 from rubricate.operators.skew import lookup
 from rubricate.reports.detail import detail_rows
@@ -36,15 +36,12 @@ OVERVIEW_HEADERS = ["user_id", "Name", "Num Assigned Peer Reviews", "Num Complet
 GIVEN_SCORE_HEADERS = ["user_id", "Name", "Score", "GradingWorkflowState"]
 
 
-def detail_layouts(tables: Tables, covered: DataFrame | None = None) -> DataFrame:
-    """The ``criteria`` that get columns, with their headers; null if there are no scores to show.
+def rubric_columns(tables: Tables) -> DataFrame:
+    """Per rubric, known or only named by assessments: the ``criteria`` that get columns.
 
-    There is one row for each assignment in ``covered``, or else for each that has reviews.
     The rubric's criteria come first, scored or not, so that headers are stable from run to run.
     Ids that assessments use but the rubric lacks follow in sorted order, so no points are lost.
     """
-    if covered is None:
-        covered = tables.peer_reviews.select(*ASSIGNMENT).distinct()
     item_ids = F.flatten(F.array_compact("assessments.data"))["criterion_id"]
     used = tables.assessment_pages_without_comments.select(
         *RUBRIC, F.explode(F.array_distinct(item_ids)).alias("criterion_id")
@@ -70,9 +67,18 @@ def detail_layouts(tables: Tables, covered: DataFrame | None = None) -> DataFram
         F.transform("criteria", known),
         F.transform("unknown_ids", lambda bare_id: column(bare_id, bare_id, bare_id)),
     )
-    layouts = lookup(assessed_assignments(tables), unknown, RUBRIC).select(
-        *ASSIGNMENT, "rubric_id", "points_possible", criteria.alias("criteria")
-    )
+    rubrics = rubric_facts(tables.rubrics).join(unknown, RUBRIC, "full")
+    return rubrics.select(*RUBRIC, criteria.alias("criteria"))
+
+
+def detail_layouts(tables: Tables, covered: DataFrame | None = None) -> DataFrame:
+    """Each assignment's ``rubric_columns``; null if it has no scores to show.
+
+    There is one row for each assignment in ``covered``, or else for each that has reviews.
+    """
+    if covered is None:
+        covered = tables.peer_reviews.select(*ASSIGNMENT).distinct()
+    layouts = lookup(assessed_assignments(tables).drop("criteria"), rubric_columns(tables), RUBRIC)
     return covered.select(*ASSIGNMENT).join(layouts, ASSIGNMENT, "left")
 
 
@@ -95,30 +101,24 @@ def wide_detail(
 ) -> CsvReport:
     """The detail of the assignments in ``covered``, or of all with reviews, in listing order."""
     layouts = materialize(detail_layouts(tables, covered))
-    people = _texts("user_id", "assessor_id", "state", "assessor", "assessee")
-    unmatched = F.array_repeat(F.lit(None).cast("string"), F.array_size("criteria"))
-    total = F.when(F.isnotnull("criteria"), F.array(plain_decimal("total_score")))
-    parts = [people, total, F.coalesce(F.transform("criterion_points", plain_decimal), unmatched)]
-    if comments:
-        parts.append(F.coalesce("criterion_comments", unmatched))
-        parts.append(F.array(list_cell("submission_comments")))
-    rows = detail_rows(tables, comments=comments, layouts=layouts)
-    headers = layouts.select(*ASSIGNMENT, _detail_headers(comments).alias("cells"))
-    return CsvReport(DETAIL, headers, _records(rows, MATCH_ORDER, _joined(*parts)))
+    rows = materialize(detail_rows(tables, comments=comments, layouts=layouts))
+    return _detail_report(layouts, rows, comments)
 
 
 def wide_overview(
     tables: Tables, covered: DataFrame | None = None, *, skip_unscored: bool = False
 ) -> CsvReport:
     """Each assignment's ``overview`` in roster order, as wide as its longest list of scores."""
-    rows = materialize(overview(tables, covered, skip_unscored=skip_unscored))
-    widths = rows.groupBy(*ASSIGNMENT).agg(F.max(F.size("received_scores")).alias("width"))
-    slots = F.array_repeat(F.lit(0), F.col("width"))
-    labels = F.transform(slots, lambda _, index: review_label(index + 1))
-    headers = widths.select(*ASSIGNMENT, F.concat(F.lit(OVERVIEW_HEADERS), labels).alias("cells"))
-    scores = F.transform("received_scores", plain_decimal)
-    cells = F.concat(_texts("user_id", "name", "num_assigned", "num_completed"), scores)
-    return CsvReport(OVERVIEW, headers, _records(rows, ["roster_seq"], cells))
+    return _overview_report(materialize(overview(tables, covered, skip_unscored=skip_unscored)))
+
+
+def wide_detail_and_overview(tables: Tables, covered: DataFrame, comments: bool) -> list[CsvReport]:
+    """Both reports from one join of reviews and assessments."""
+    layouts = materialize(detail_layouts(tables, covered))
+    rows = materialize(detail_rows(tables, comments=comments, layouts=layouts))
+    matches = rows.where(F.isnotnull("criterion_ids")).withColumnRenamed("total_score", "score")
+    students = materialize(overview(tables, covered, matches=matches))
+    return [_detail_report(layouts, rows, comments), _overview_report(students)]
 
 
 def wide_given_scores(tables: Tables, covered: DataFrame | None = None) -> CsvReport:
@@ -147,6 +147,28 @@ def as_columns(report: CsvReport) -> DataFrame:
     return report.records.orderBy("position").select(*names.values()).toDF(*names)
 
 
+def _detail_report(layouts: DataFrame, rows: DataFrame, comments: bool) -> CsvReport:
+    people = _texts("user_id", "assessor_id", "state", "assessor", "assessee")
+    unmatched = F.array_repeat(F.lit(None).cast("string"), F.array_size("criterion_ids"))
+    total = F.when(F.isnotnull("criterion_ids"), F.array(plain_decimal("total_score")))
+    parts = [people, total, F.coalesce(F.transform("criterion_points", plain_decimal), unmatched)]
+    if comments:
+        parts.append(F.coalesce("criterion_comments", unmatched))
+        parts.append(F.array(list_cell("submission_comments")))
+    headers = layouts.select(*ASSIGNMENT, _detail_headers(comments).alias("cells"))
+    return CsvReport(DETAIL, headers, _records(rows, MATCH_ORDER, _joined(*parts)))
+
+
+def _overview_report(rows: DataFrame) -> CsvReport:
+    widths = rows.groupBy(*ASSIGNMENT).agg(F.max(F.size("received_scores")).alias("width"))
+    slots = F.array_repeat(F.lit(0), F.col("width"))
+    labels = F.transform(slots, lambda _, index: review_label(index + 1))
+    headers = widths.select(*ASSIGNMENT, F.concat(F.lit(OVERVIEW_HEADERS), labels).alias("cells"))
+    scores = F.transform("received_scores", plain_decimal)
+    cells = F.concat(_texts("user_id", "name", "num_assigned", "num_completed"), scores)
+    return CsvReport(OVERVIEW, headers, _records(rows, ["roster_seq"], cells))
+
+
 def _detail_headers(comments: bool) -> Column:
     total = F.when(F.isnotnull("criteria"), F.array(total_label(F.col("points_possible"))))
     parts = [F.lit(DETAIL_HEADERS), total, F.col("criteria.points_header")]

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+MAX_FILE_ROWS = "spark.rubricate.maxFileRows"
 MAX_GROUP_ROWS = "spark.rubricate.maxGroupRows"
 MAX_MODEL_ROWS = "spark.rubricate.maxModelRows"
 
@@ -33,8 +34,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_file_rows(spark: SparkSession) -> int:
+    """The most records in one part of a CSV report."""
+    return int(spark.conf.get(MAX_FILE_ROWS, "250000"))
+
+
 def max_group_rows(spark: SparkSession) -> int:
-    """The size above which a group is sorted by several tasks and a report gets several files."""
+    """The size above which a group is sorted by several tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 

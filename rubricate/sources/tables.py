@@ -1,15 +1,14 @@
 """The exported tables of a learning platform, read with explicit schemas."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rubricate.keys import ASSIGNMENT
-from rubricate.operators.skew import lookup
 from rubricate.sources import schemas
+from rubricate.sources.choices import Choice, is_chosen
 
 FORMATS = ("parquet", "json")
 
@@ -46,15 +45,20 @@ class Tables:
         self.load = cache(load)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Self:
-        """The tables stored as ``<folder>/<table>.<file_format>``, each a file or a folder."""
+    def read(cls, spark: SparkSession, source: "Source", file_format: str = "parquet") -> Self:
+        """The tables stored as ``<source>/<table>.<file_format>``, each a file or a folder.
+
+        Tables that are open already are passed through, so a job can be given either.
+        """
+        if isinstance(source, cls):
+            return source
 
         def load(name: str) -> DataFrame:
             if name == _PAGES_WITHOUT_COMMENTS:
                 name, schema = "assessment_pages", schemas.ASSESSMENT_PAGES_WITHOUT_COMMENTS
             else:
                 schema = schemas.TABLES[name]
-            return read_table(spark, f"{folder}/{name}.{file_format}", schema, file_format)
+            return read_table(spark, f"{source}/{name}.{file_format}", schema, file_format)
 
         return cls(load)
 
@@ -114,26 +118,23 @@ class Tables:
 
         return Tables(load)
 
-    def for_assignment(self, course_id: int, assignment_id: int) -> "Tables":
-        """Only one assignment and its course. The filters reach the scans."""
-        return self.for_courses(course_id, course_id)._narrowed(
-            lambda table, own_id: table.where(own_id == assignment_id)
-        )
-
-    def for_assignments(self, chosen: DataFrame) -> "Tables":
-        """Only the assignments that ``chosen`` lists by course_id and assignment_id."""
+    def for_choices(self, choices: Sequence[Choice]) -> "Tables":
+        """Only the chosen assignments, with all enrolments and rubrics of the courses involved.
 
-        def narrow(table: DataFrame, own_id: Column) -> DataFrame:
-            keyed = table.withColumn("assignment_id", own_id)
-            kept = lookup(keyed, chosen.select(*ASSIGNMENT), ASSIGNMENT, "left_semi")
-            return kept.select(*table.columns)
+        The filters reach the scans, and choices that overlap double nothing.
+        """
 
-        return self._narrowed(narrow)
-
-    def _narrowed(self, narrow: Callable[[DataFrame, Column], DataFrame]) -> "Tables":
         def load(name: str) -> DataFrame:
-            if name not in _ASSIGNMENT_ID_COLUMNS:
-                return self.load(name)
-            return narrow(self.load(name), F.col(_ASSIGNMENT_ID_COLUMNS[name]))
+            course_id = F.col("id" if name == "courses" else "course_id")
+            own_id = F.col(_ASSIGNMENT_ID_COLUMNS[name]) if name in _ASSIGNMENT_ID_COLUMNS else None
+            return self.load(name).where(is_chosen(choices, course_id, own_id))
 
         return Tables(load)
+
+    def for_assignment(self, course_id: int, assignment_id: int) -> "Tables":
+        """Only one assignment and its course."""
+        return self.for_choices([Choice(course_id, assignment_id)])
+
+
+# What a job reads: a folder of Parquet tables, or tables that are open already.
+Source = str | Tables

@@ -46,6 +46,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(_close(*p, tolerance) for p in zip(got, wanted))
+    if isinstance(got, dict) and isinstance(wanted, dict):
+        return _close(list(got.items()), list(wanted.items()), tolerance)
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=tolerance)

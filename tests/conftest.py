@@ -47,13 +47,20 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def sample_exports() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_dir(sample_exports) -> str:
+    return str(sample_exports / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_exports) -> str:
+    return str(sample_exports / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,7 @@
 from rubricate.cli import main
 from rubricate.plans.catalog import JOBS
 from rubricate.streaming.activity import HourlyActivity
-from tests.builders import at, event, seminar, values, write_rows
+from tests.builders import at, event, review, seminar, values, write_rows
 
 
 def test_list_describes_every_job(capsys):
@@ -21,7 +21,8 @@ def test_report_then_resume(make_dir, tmp_path, capsys):
     assert main(report) == 1
     assert main(["resume", *source, f"{tmp_path}/2024-05-06T07-08-09"]) == 0
     assert capsys.readouterr().out.count("1 assignments written, 0 skipped") == 2
-    assert len(list(tmp_path.rglob("*.csv"))) == 3
+    assert len(list(tmp_path.glob("*/reports/**/*.csv"))) == 3
+    assert len(list(tmp_path.glob("*/index.csv/*.csv"))) == 1
 
 
 def test_a_missing_input_leaves_no_run_folder(spark, tmp_path, capsys):
@@ -33,7 +34,28 @@ def test_a_missing_input_leaves_no_run_folder(spark, tmp_path, capsys):
 def test_run_stores_a_job_result(spark, make_dir, tmp_path):
     folders = ["--input", make_dir(**seminar()), "--output", f"{tmp_path}/result"]
     assert main(["run", "count_assigned", *folders]) == 0
-    assert values(spark.read.parquet(f"{tmp_path}/result")) == [(1, 10, 1, 1)]
+    assert values(spark.read.parquet(f"{tmp_path}/result/count_assigned")) == [(1, 10, 1, 1)]
+
+
+def test_run_keeps_to_its_choices_and_records_unknown_ones(spark, make_dir, tmp_path):
+    reviews = [review(1, 2, course_id=c, assignment_id=a) for c in (1, 2, 3) for a in (10, 11)]
+    folders = ["--input", make_dir(**seminar(peer_reviews=reviews)), "--output", str(tmp_path)]
+    choices = "--course 1 --assignment 1 10 --assignment 2 11".split()
+    assert main(["run", "count_assigned", "report_detail", *folders, *choices]) == 0
+    for job in ("count_assigned", "report_detail"):
+        result = spark.read.parquet(f"{tmp_path}/{job}")
+        assert values(result, "course_id", "assignment_id") == [(1, 10), (1, 11), (2, 11)]
+    unknown = spark.read.csv(f"{tmp_path}/unknown_choices.csv", header=True)
+    assert values(unknown) == [("2", "11", "unknown_assignment"), ("2", "11", "unknown_course")]
+
+
+def test_run_merges_twice_into_one_store(spark, make_dir, tmp_path):
+    for number, assessor in enumerate((3, 4)):
+        feed = [event(number, "assigned", at(hours=1), assessor=assessor)]
+        folders = ["--input", make_dir(**seminar(review_events=feed)), "--store", f"{tmp_path}/store"]
+        assert main(["run", "merge_review_events", *folders, "--output", f"{tmp_path}/{number}"]) == 0
+    merged = spark.read.parquet(f"{tmp_path}/1/merge_review_events")
+    assert values(merged, "assessor_id") == [(1,), (3,), (4,)]
 
 
 def test_stream_catches_up_file_by_file(spark, tmp_path):

@@ -12,7 +12,7 @@ import pytest
 
 from rubricate.plans.catalog import JOBS
 from rubricate.plans.statements import has_statement, statement
-from rubricate.session import MAX_GROUP_ROWS, MAX_MODEL_ROWS
+from rubricate.session import MAX_FILE_ROWS, MAX_GROUP_ROWS, MAX_MODEL_ROWS
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql
 
@@ -23,6 +23,7 @@ PARTLY_STATED = {
     "predict_points_from_comment": ("comment_points_examples", ["predicted_share", "contradicts"]),
     "reviewer_style_clusters": ("reviewer_profiles", ["cluster_id"]),
     "report_bundle_resume": ("default_report_sizes", ["attempt"]),
+    "report_run_index": ("run_index", ["message", "folder"]),
 }
 STATED = [name for name in JOBS if has_statement(name) or name in PARTLY_STATED]
 
@@ -43,7 +44,8 @@ def run_selected_jobs(request, spark, folder: str, settings: dict) -> Iterator[d
 
 def assert_as_stated(result: pa.Table, name: str, folder: str) -> None:
     exact_part, open_columns = PARTLY_STATED.get(name, (name, []))
-    assert all(np.isfinite(result[column]).all() for column in open_columns)
+    numbers = [result[column] for column in open_columns if result[column].type != pa.string()]
+    assert all(np.isfinite(column).all() for column in numbers)
     assert_matches_sql(result.drop_columns(open_columns), statement(exact_part), folder)
 
 
@@ -63,7 +65,7 @@ class TestOddRowsInCrowdedGroups:
     @staticmethod
     def results(request, spark, odd_dir):
         zone = {"spark.sql.session.timeZone": "America/St_Johns"}
-        settings = {MAX_GROUP_ROWS: 3, MAX_MODEL_ROWS: 20, **zone}
+        settings = {MAX_FILE_ROWS: 4, MAX_GROUP_ROWS: 3, MAX_MODEL_ROWS: 20, **zone}
         yield from run_selected_jobs(request, spark, odd_dir, settings)
 
     # The manifest lists a long report's parts, so it rightly depends on where reports are cut.

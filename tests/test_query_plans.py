@@ -39,7 +39,7 @@ def test_jobs_on_points_read_no_comments(spark, small_dir, job):
 def test_choosing_one_assignment_filters_every_scan(spark, small_dir):
     report = overview(Tables.read(spark, small_dir).for_assignment(7, 8))
     for table in ("assignments", "rubrics", "assessment_pages", "course_users", "peer_reviews"):
-        assert all("LessThanOrEqual(course_id,7)" in scan for scan in scans_of(report, table))
+        assert all("EqualTo(course_id,7)" in scan for scan in scans_of(report, table))
     assert all("EqualTo(assignment_id,8)" in scan for scan in scans_of(report, "peer_reviews"))
 
 
