@@ -114,13 +114,7 @@ def _repeated(
     )
     recurring = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = scratch.keep(pieces.join(scratch.keep(recurring), "anchor", "left_semi"))
-
-    wanted = never_broadcast(_as_lists(shared, _PLACE, ["anchor", "offset", "size"]))
-    cut = texts.join(wanted, _PLACE).mapInArrow(
-        _cut_pieces, "anchor BIGINT, doc BIGINT, variant BIGINT, start INT, data BINARY"
-    )
-    earliest = cut.groupBy("anchor", "data").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    distinct = scratch.keep(earliest.select("anchor", "place.*", "data"))
+    distinct = _distinct_pieces(texts, shared, scratch)
     occurrences = shared.withColumn("start", F.col("start") + F.col("offset"))
     found = occurrences.join(distinct, _PLACE, "left_anti").select(*_SPAN)
 
@@ -141,6 +135,19 @@ def _repeated(
     return found.union(shards.mapInArrow(search, "doc BIGINT, variant BIGINT, start INT, size INT"))
 
 
+def _distinct_pieces(texts: DataFrame, pieces: DataFrame, scratch: Scratch) -> DataFrame:
+    """The bytes of ``pieces``, each distinct string once and at its earliest place."""
+    wanted = never_broadcast(_as_lists(pieces, _PLACE, ["anchor", "offset", "size"]))
+    cut = texts.join(wanted, _PLACE).mapInArrow(
+        _cut_pieces, "anchor BIGINT, doc BIGINT, variant BIGINT, start INT, data BINARY"
+    )
+    # Writing the pieces frees the shuffle of the texts before that of the pieces begins.
+    with Scratch(texts.sparkSession) as brief:
+        earliest = F.min(F.struct(*_PLACE)).alias("place")
+        distinct = brief.keep(cut).groupBy("anchor", "data").agg(earliest)
+        return scratch.keep(distinct.select("anchor", "place.*", "data"))
+
+
 def _as_lists(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Gather non-null ``values`` into parallel lists, which are never longer than their text."""
     lists = [F.collect_list(name).alias(name) for name in values]
@@ -232,7 +239,8 @@ def _search_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         shard_sizes = np.diff(offsets[first_piece])
         for part in chunks(shard_sizes, _SORT_BYTES):
             low, high = first_piece[part.start], first_piece[part.stop]
-            text, bounds = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
+            text = data[offsets[low] : offsets[high]]
+            bounds = offsets[low : high + 1] - offsets[low]
             suffixes = sort_by_lyndon_groups(text, shard_sizes[part])
             later = _later_windows(text, bounds, suffixes, length)
             piece = bounds.searchsorted(later, "right") - 1

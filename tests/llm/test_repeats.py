@@ -62,10 +62,10 @@ def test_passages_copies_and_edits_equal_brute_force(spark):
 
 
 def test_spans_are_maximal_and_never_cross_documents(spark):
-    rows = [(1, "abcd"), (2, "efgh"), (3, "cdef"), (4, "abcdefgh-abc-abcd")]
+    rows = [(1, "abcd"), (2, "efgh"), (3, "cdef"), (4, "abcdefgh-abc+abcd")]
     found = {row.doc_id: row for row in find_repeats(table(spark, rows), 4).collect()}
     assert found[3].spans == []
-    assert (found[4].spans, found[4].kept, found[4].n_bytes) == ([(0, 8), (13, 17)], b"-abc-", 17)
+    assert (found[4].spans, found[4].kept, found[4].n_bytes) == ([(0, 8), (13, 17)], b"-abc+", 17)
 
 
 def test_a_character_cut_in_two_goes_whole(spark):
