@@ -89,7 +89,9 @@ def link_fingerprints(
             links.append(cells.mapInArrow(grids.link, "high BIGINT, low BIGINT"))
             points = sized.where(F.col("count") > max_cell)
             if points.isEmpty():
-                return materialize(reduce(DataFrame.union, links).distinct())
+                break
+        # A repeated task may choose another forest, so each is written whole before it is shuffled.
+        return materialize(scratch.keep(reduce(DataFrame.union, links)).distinct())
 
 
 def _printed(docs: DataFrame, shingle_words: int) -> DataFrame:
