@@ -62,11 +62,11 @@ class TemplateRules:
 def extract_text(
     pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 2 << 20
 ) -> DataFrame:
-    """Per row of ``page_id``, ``url`` and ``html``: its main ``text``, with blank lines between blocks.
+    """Per row of ``page_id``, ``url`` and ``html``: its main ``text``.
 
-    Null or empty HTML gives an empty text. A page whose URL is null or names no host is judged by
-    its markup alone. Pages with the same blocks count as one page. ``shard_bytes`` is the amount
-    of text in one suffix array and has no effect on the result.
+    Blocks are separated by blank lines. Null or empty HTML gives an empty text. A page whose URL is
+    null or names no host is judged by its markup alone. Pages with the same blocks count as one.
+    ``shard_bytes`` is the amount of text in one suffix array and has no effect on the result.
     """
     ship_by_value()
     page_id, html = F.col("page_id").cast("long"), F.make_valid_utf8("html").alias("html")
@@ -80,8 +80,10 @@ def extract_text(
     return lookup(parsed, templates, ["host"]).select("page_id", "url", text.alias("text"))
 
 
-def _templates(parsed: DataFrame, search: "_Search", shard_bytes: int, scratch: Scratch) -> DataFrame:
-    """Per host, the hashes of its template ``runs``, and of those that count as ``central_runs``."""
+def _templates(
+    parsed: DataFrame, search: "_Search", shard_bytes: int, scratch: Scratch
+) -> DataFrame:
+    """Per host, the hashes of its template's ``runs`` and of the ``central_runs`` among them."""
     rules = search.rules
     hosted = parsed.where(F.col("is_new") & F.col("host").isNotNull())
     n_shards = F.least(F.sum("n_bytes") / shard_bytes, F.count("*") / _LEAST_SHARD_PAGES)
@@ -136,7 +138,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digest = xxhash.xxh64_intdigest(stream) >> 1
             page = (*(url.as_py() or b"").split(b"/", 3)[:3], digest)
             central = [block.central for block in blocks]
-            rows.append((compressor.compress(stream), central, digest, len(stream), page not in seen))
+            packed = compressor.compress(stream)
+            rows.append((packed, central, digest, len(stream), page not in seen))
             seen.add(page)
         if len(seen) > _REMEMBERED_PAGES:
             seen.clear()

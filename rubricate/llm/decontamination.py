@@ -9,7 +9,7 @@ Every window of a document that has as many words as an item is compared with it
    more items have it, so the stock wording of questions counts for little.
 
 Windows that hold too few benchmark shingles to reach the similarity are skipped before step 1,
-which changes no result. Documents are only scanned; their texts are never shuffled.
+which changes no result. With a benchmark of one part, the documents are only scanned.
 """
 
 import math
@@ -19,14 +19,14 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubricate.llm.arrays import from_bits, merge_spans, positions_in, ranges, to_bits
 from rubricate.llm.texts import Words, map_texts, rolling_hashes
 from rubricate.operators.ordered import OrderedGroups
 from rubricate.operators.skew import lookup
-from rubricate.storage.scratch import Scratch
+from rubricate.storage.scratch import Scratch, materialize
 
 _MATCHES = "ARRAY<STRUCT<similarity: DOUBLE, item_id: BIGINT, first_word: INT, distance: INT>>"
 _FULL_WEIGHT = 16
@@ -36,38 +36,56 @@ _WINDOW_ITEM_PAIRS = 1 << 20
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window matches an item. The default radius admits 97% of windows of similarity 0.8."""
+    """When a window matches an item. The default radius admits about 97% of those at 0.8.
+
+    The benchmark travels to the tasks in parts of about ``part_shingles`` shingles. Weights are
+    computed over all of it, so the parts have no effect on the result.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 19
+    part_shingles: int = 2_000_000
 
 
-def benchmark_matches(
-    text: Column, benchmark: DataFrame, matching: Matching = Matching(), part_shingles: int = 10**6
-) -> Column:
-    """The items of ``benchmark`` (``item_id``, ``text``) in ``text``, the most similar first.
-
-    Each has the ``similarity``, ``first_word`` and fingerprint ``distance`` of its best window.
-    Case, punctuation and white space are ignored. A null or empty text has no match. An item with
-    fewer words than a shingle, or a null text, matches nothing; repeated items count once.
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """Per row of ``doc_id`` and ``text``: its ``matches`` in ``benchmark`` (``item_id``, ``text``).
 
-    The benchmark travels to the tasks in parts of about ``part_shingles`` shingles. Weights are
-    computed over all of it, so the parts have no effect on the result.
+    A match has the ``similarity``, ``first_word`` and fingerprint ``distance`` of the item's best
+    window, and the most similar comes first. Case, punctuation and white space are ignored. A null
+    or empty text has no match. An item with fewer words than a shingle, or a null text, matches
+    nothing; repeated items count once.
     """
-    parts = _indexed_parts(benchmark, matching, part_shingles)
-    found = [map_texts(part.search, _MATCHES, text) for part in parts]
-    return F.sort_array(reduce(F.concat, found, F.array().cast(_MATCHES)), asc=False)
+    matched = _with_matches(docs.select("doc_id", "text"), benchmark, matching)
+    return matched.select("row.doc_id", F.sort_array("matches", asc=False).alias("matches"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows whose ``text`` contains no benchmark item."""
-    return docs.where(F.size(benchmark_matches(F.col("text"), benchmark, matching)) == 0)
-
-
-def _indexed_parts(benchmark: DataFrame, matching: Matching, size: int) -> Iterator["_ItemIndex"]:
+    return _with_matches(docs, benchmark, matching).where(F.size("matches") == 0).select("row.*")
+
+
+def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Every input ``row`` with its ``matches``. No task ever holds more than one benchmark part."""
+    text, nothing = F.col("text"), F.array().cast(_MATCHES)
+    digest = F.sha2(text, 256).alias("digest")
+    searches = (map_texts(part.search, _MATCHES, text) for part in _parts(benchmark, matching))
+    rows = docs.select(F.struct("*").alias("row"), digest, next(searches, nothing).alias("matches"))
+    # Each further part takes a scan of its own, of which only the few matches are kept.
+    further = [materialize(docs.select(digest, F.explode(search))) for search in searches]
+    if not further:
+        return rows
+    found = reduce(DataFrame.union, further)
+    more = found.groupBy("digest").agg(F.collect_set("col").alias("more"))
+    all_matches = F.concat("matches", F.coalesce("more", nothing))
+    return lookup(rows, more, ["digest"]).withColumn("matches", all_matches)
+
+
+def _parts(benchmark: DataFrame, matching: Matching) -> Iterator["_ItemIndex"]:
     def shingles(texts: list[str]) -> list[np.ndarray]:
         words = Words.of(texts)
         hashes, first = words.ngrams(words.hashes(), matching.shingle_words)
@@ -86,7 +104,8 @@ def _indexed_parts(benchmark: DataFrame, matching: Matching, size: int) -> Itera
             scratch.keep(weighted.withColumn("all", F.lit(0))), ["all"], ["item"]
         )
         placed = ordered.sum_before("before", F.size("shingles")).rows()
-        parts = scratch.keep(placed.withColumn("part", F.floor(F.col("before") / size)))
+        part_number = F.floor(F.col("before") / matching.part_shingles)
+        parts = scratch.keep(placed.withColumn("part", part_number))
         for (number,) in sorted(parts.select("part").distinct().collect()):
             part = parts.where(F.col("part") == number)
             yield _ItemIndex(part.select("item.item_id", "shingles", "weights").collect(), matching)

@@ -21,9 +21,10 @@ _FURNITURE_ROLES = frozenset(
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 # Words by which authors commonly name furniture in a class or an id.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -36,6 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Far beyond Unicode, and possibly too long for Python to read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _DESCRIBES_LAYOUT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
 _UNMARKED, _MAIN, _ARTICLE = range(3)
@@ -68,7 +71,7 @@ def text_blocks(html: str) -> list[Block]:
     runs = _Reader().read(html)
     zone = max((element.zone for element, _, _ in runs), default=_UNMARKED)
     if zone != _UNMARKED:
-        return [Block(element.block, text, True) for element, text, _ in runs if element.zone == zone]
+        return [Block(owner.block, text, True) for owner, text, _ in runs if owner.zone == zone]
     sizes = Counter()
     for element, text, linked in runs:
         sizes[element.container] += len(text) - linked
@@ -110,7 +113,7 @@ class _Reader:
     def _add(self, text: str) -> None:
         element = self.open[-1]
         if not element.furniture:
-            self.parts.append(unescape(text))
+            self.parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             self.owner = element
             self.linked += len(text) * element.link
 

@@ -42,8 +42,8 @@ def held_out() -> Column:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document contains benchmark items, how many, and which one matches best."""
-    matches = decontamination.benchmark_matches(F.col("text"), read(spark, folder, "benchmark"))
-    found = read(spark, folder, "documents").select("doc_id", matches.alias("matches"))
+    docs, benchmark = read(spark, folder, "documents"), read(spark, folder, "benchmark")
+    found = decontamination.find_contamination(docs, benchmark)
     return found.select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -135,3 +135,20 @@ def document_tokens(
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, its distances from its language, and whether it is kept."""
     return quality_rules.judge(read(spark, folder, "documents"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        benchmark_contamination,
+        near_duplicate_components,
+        licence_notices,
+        repeated_passages,
+        source_mix,
+        page_texts,
+        document_languages,
+        quality_grades,
+        document_tokens,
+        quality_verdicts,
+    )
+}

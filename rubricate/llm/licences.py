@@ -74,9 +74,9 @@ class LicenceModel:
     def scan(self, text: Column) -> Column:
         """The notices in ``text``, in order; none if it is null or empty.
 
-        Each has its ``paragraph`` number from 0, its ``family``, the ``probability`` of the likeliest
-        class, and the largest share of the words and word pairs of one of that class's templates
-        that the paragraph contains.
+        Each has its ``paragraph`` number from 0, its ``family``, the ``probability`` of the
+        likeliest class, and the largest share of the words and word pairs of one of that class's
+        templates that the paragraph contains.
         """
         return map_texts(self._scan, _NOTICES, text)
 
@@ -92,8 +92,9 @@ class LicenceModel:
         notices = [[] for _ in texts]
         for index in np.flatnonzero(chances[0] < 0.5):
             (row, number), best = places[index], 1 + chances[1:, index].argmax()
-            family, chance, terms = self.classes[best], chances[best, index], _terms(split[row][number])
-            share = max((len(terms & own) / len(own) for own in self.templates[family]), default=0.0)
+            family, chance = self.classes[best], chances[best, index]
+            terms, templates = _terms(split[row][number]), self.templates[family]
+            share = max((len(terms & own) / len(own) for own in templates), default=0.0)
             confirmed = chance >= self.min_probability and share >= self.min_template_share
             notices[row].append((number, family if confirmed else UNKNOWN, chance, share))
         return notices
@@ -131,13 +132,14 @@ def main_licence(notices: Column) -> Column:
     families = notices["family"]
     fallbacks = (licence_texts.PROPRIETARY, UNKNOWN)
     granting = F.get(F.filter(families, lambda family: ~family.isin(*fallbacks)), 0)
-    return F.coalesce(granting, *(F.when(F.array_contains(families, name), name) for name in fallbacks))
+    others = [F.when(F.array_contains(families, name), name) for name in fallbacks]
+    return F.coalesce(granting, *others)
 
 
 def _ordinary_paragraphs(docs: DataFrame, sample_rows: int) -> list[str]:
     draw, paragraphs = F.xxhash64("doc_id", "text"), F.split(F.make_valid_utf8("text"), "\n")
     chosen = F.get(paragraphs, F.pmod(draw, F.size(paragraphs)).cast("int"))
-    drawn = docs.where("text != ''").select(draw.alias("draw"), F.left(chosen, F.lit(_SAMPLE_CHARS)))
+    drawn = docs.where("text != ''").select(draw.alias("draw"), chosen.substr(1, _SAMPLE_CHARS))
     sample = [paragraph for _, paragraph in drawn.orderBy("draw").take(sample_rows)]
     return [paragraph for paragraph in sample if not re.search(_MAY_BE_NOTICE, paragraph)]
 
@@ -199,7 +201,8 @@ def _temperature(
     matrix, example = vocabulary.matrix(paragraphs), np.arange(len(labels))
 
     def likelihood(temperature: float) -> float:
-        return _log_probabilities(weights / temperature, *matrix, len(labels))[labels, example].sum()
+        logs = _log_probabilities(weights / temperature, *matrix, len(labels))
+        return logs[labels, example].sum()
 
     return max(np.geomspace(0.5, 4, 25), key=likelihood)
 

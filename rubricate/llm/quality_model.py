@@ -1,8 +1,8 @@
 """A quality classifier for graded ratings: cumulative-link (proportional odds) regression.
 
 One weight per hashed text feature gives a document a single score, and ordered thresholds cut that
-scale into the grades: P(grade >= g) = sigmoid(score - threshold[g]). So the model yields an expected
-grade for ranking, and the probability of reaching any grade for selection.
+scale into the grades: P(grade >= g) = sigmoid(score - threshold[g]). So the model yields an
+expected grade for ranking, and the probability of reaching any grade for selection.
 """
 
 from dataclasses import dataclass
@@ -26,7 +26,7 @@ _MIN_EVIDENCE = 2.0
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """Sorted feature ``buckets`` with ``weights``, and a threshold for each grade but the lowest."""
+    """Sorted feature ``buckets`` with ``weights``, and ``thresholds`` between the ``grades``."""
 
     grades: np.ndarray
     thresholds: np.ndarray
@@ -95,8 +95,8 @@ def _select_features(
     """The sorted buckets that occur in a grade more often than by chance, with their z-scores."""
     present = F.explode(map_texts(_distinct_buckets, "ARRAY<BIGINT>", F.col("text")))
     counts = sample.select("grade", present.alias("bucket")).groupBy("bucket", "grade").count()
-    shares = [F.lit(value) for grade in sizes for value in (grade, sizes[grade] / sum(sizes.values()))]
-    share, total = F.create_map(*shares)[F.col("grade")], F.col("total")
+    size = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[F.col("grade")]
+    share, total = size / sum(sizes.values()), F.col("total")
     # The added 1 keeps a feature of two or three documents from looking significant.
     evidence = (F.col("count") - total * share) / F.sqrt(total * share * (1 - share) + 1)
     rank = F.row_number().over(Window.partitionBy("grade").orderBy(F.desc("evidence"), "bucket"))
@@ -118,7 +118,7 @@ def _select_features(
 def _maximize(
     features: pa.StructArray, level: np.ndarray, evidence: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of the highest likelihood. Strong evidence loosens a weight's penalty."""
+    """The likeliest weights and thresholds. Strong evidence loosens a weight's penalty."""
     row = features.field("columns").value_parent_indices().to_numpy()
     column = features.field("columns").flatten().to_numpy().astype(np.int64)
     value = features.field("values").flatten().to_numpy() * evidence[column]

@@ -8,7 +8,6 @@ Everything is built from Spark's own functions, and texts are only scanned, neve
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,7 +52,7 @@ class Rules:
 
 
 def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per row of ``doc_id``, ``text`` and ``lang``: its counts, distances and whether it is ``kept``.
+    """Per row of ``doc_id``, ``text`` and ``lang``: its counts, distances and verdict.
 
     Words lie between ASCII white space. ``n_dup_lines`` counts lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words in any run of five that occurs twice. A document
@@ -209,7 +208,8 @@ def _class_histogram(text: Column, classes: list[str]) -> Column:
         return F.array(F.length(text))
 
     def counts(rest: Column) -> Column:
-        return F.concat(F.array(F.length(text) - F.length(rest)), _class_histogram(rest, classes[1:]))
+        deleted = F.length(text) - F.length(rest)
+        return F.concat(F.array(deleted), _class_histogram(rest, classes[1:]))
 
     return let(F.regexp_replace(text, f"{classes[0]}+", ""), counts)
 

@@ -7,6 +7,7 @@ from rubricate.llm.html_blocks import text_blocks
 from tests.llm.corpora import CLASHING, bag, prose
 
 NOTICE = "We use biscuits to make this site taste better for all of our visitors."
+FRAGMENTS = [*"<>/=\"' a&\n", "<p>", "</p>", "<li", "<!--", "<nav>"]
 PLEA = "If you liked this story, please tell a friend about it today."
 
 
@@ -34,7 +35,8 @@ def story(number: int) -> list[str]:
         ("<div>x</div><article><header><h1>T</h1></header><p>a</article>y", ["T", "a"]),
         ('<main><p>a<div id="comments"><article>reader</article></div><p>b</main>', ["a", "b"]),
         ('<div class="has-sidebar"><p>a<p class="ad-slot">b<p hidden>c<p>d</div>', ["a", "d"]),
-        ("<div><a>Home</a> <a>About</a></div><div><p>Some <a>linked</a> text", ["Some linked text"]),
+        ("<div><a>Home</a> <a>Up</a></div><div><p>Some <a>linked</a> text", ["Some linked text"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
         ("<p>a<script>never closed", ["a"]),
     ],
 )
@@ -43,7 +45,7 @@ def test_blocks(html, expected):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' a&\n", "<p>", "</p>", "<li", "<!--", "<nav>"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_broken_markup_gives_trimmed_blocks(html):
     assert all(block.text == " ".join(block.text.split()) != "" for block in text_blocks(html))
 

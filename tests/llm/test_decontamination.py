@@ -1,12 +1,11 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from rubricate.llm.decontamination import (
     HammingIndex,
     Matching,
-    benchmark_matches,
     drop_contaminated,
+    find_contamination,
 )
 from tests.llm.corpora import bag, odd_table, prose, table
 
@@ -18,8 +17,8 @@ def benchmark(spark, items):
 
 
 def matches(spark, texts, items, **options) -> list[dict]:
-    found = benchmark_matches(F.col("text"), benchmark(spark, items), **options)
-    rows = table(spark, list(enumerate(texts))).select("doc_id", found).collect()
+    docs = table(spark, list(enumerate(texts)))
+    rows = find_contamination(docs, benchmark(spark, items), **options).collect()
     return [{match.item_id: match for match in own} for _, own in sorted(rows)]
 
 
@@ -67,17 +66,15 @@ def test_a_full_radius_equals_brute_force_in_any_number_of_parts(spark):
         {number: share for number, item in ITEMS if (share := similarity(text, item)) >= 0.6}
         for text in texts
     ]
-    found = matches(spark, texts, ITEMS, matching=Matching(5, 0.6, 64), part_shingles=120)
+    found = matches(spark, texts, ITEMS, matching=Matching(5, 0.6, 64, part_shingles=120))
     assert [{n: match.similarity for n, match in own.items()} for own in found] == expected
 
 
 def test_wording_that_all_items_share_is_no_match(spark):
     stock = prose(50, 40)
     items = [(number, f"{stock} {prose(60 + number, 8)}") for number in range(40)]
-    assert [sorted(own) for own in matches(spark, [f"{stock} {prose(1, 30)}", items[3][1]], items)] == [
-        [],
-        [3],
-    ]
+    found = matches(spark, [f"{stock} {prose(1, 30)}", items[3][1]], items)
+    assert [sorted(own) for own in found] == [[], [3]]
 
 
 def test_odd_rows_and_odd_items(spark):

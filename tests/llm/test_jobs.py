@@ -11,19 +11,7 @@ from rubricate.llm import jobs
 from rubricate.storage.scratch import materialize
 from tests.llm.corpora import bag, odd_table, prose, table
 
-JOBS = [
-    jobs.benchmark_contamination,
-    jobs.near_duplicate_components,
-    jobs.licence_notices,
-    jobs.repeated_passages,
-    jobs.source_mix,
-    jobs.page_texts,
-    jobs.document_languages,
-    jobs.quality_grades,
-    jobs.document_tokens,
-    jobs.quality_verdicts,
-    corpus_pipeline.run,
-]
+JOBS = [*jobs.JOBS.values(), corpus_pipeline.run]
 LEAK = prose(900, 30)
 
 
@@ -93,7 +81,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
     mixed = corpus_pipeline.run(spark, folder)
     assert bag(mixed) == bag(corpus_pipeline.mix_sources(spark, docs, folder))
-    assert dict(mixed.groupBy("source").agg(F.max("epoch")).collect()) == {"aa": 2, "bb": 1, "web": 2}
+    epochs = mixed.groupBy("source").agg(F.max("epoch"))
+    assert dict(epochs.collect()) == {"aa": 2, "bb": 1, "web": 2}
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=lambda s: s.__name__)
@@ -102,4 +91,5 @@ def test_each_stage_keeps_the_columns_of_odd_rows(spark, tmp_path, stage):
     docs = jobs.read(spark, folder, "documents")
     result = stage(spark, docs, folder).drop("epoch")
     assert result.dtypes == docs.dtypes
-    assert set() < set(bag(result.drop("text", "n_chars"))) <= set(bag(docs.drop("text", "n_chars")))
+    kept, given = (set(bag(rows.drop("text", "n_chars"))) for rows in (result, docs))
+    assert set() < kept <= given

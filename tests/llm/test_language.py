@@ -12,7 +12,8 @@ def dictionaries(spark):
 
 
 def guesses(spark, texts, dictionaries):
-    rows = table(spark, list(enumerate(texts))).select("doc_id", identify(F.col("text"), dictionaries))
+    docs = table(spark, list(enumerate(texts)))
+    rows = docs.select("doc_id", identify(F.col("text"), dictionaries))
     return [guess for _, guess in sorted(rows.collect())]
 
 

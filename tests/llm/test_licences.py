@@ -15,8 +15,8 @@ UNSEEN = {
     "Content is available under CC BY-SA 3.0.": "CC-BY-SA",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "(c) 1999 Nobody Ltd. ALL RIGHTS RESERVED": "Proprietary",
-    "Permission is hereby granted, free of charge, to any\nperson obtaining a copy of this software "
-    'and associated\ndocumentation files (the "Software"), to deal in the Software.': "MIT",
+    "Permission is hereby granted, free of charge, to any\nperson obtaining a copy of this "
+    'software and associated\ndocumentation files (the "Software"), to deal in the Software.': "MIT",
     "Licensed under the Zorblax Community License.": "unknown",
     "This work is licensed under the Quux Public License, version 3.": "unknown",
     "His fishing license expired while he was teaching at MIT.": None,

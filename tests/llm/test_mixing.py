@@ -25,7 +25,8 @@ def test_the_excess_over_three_epochs_is_reshared_until_none_is_left(
     targets = {"B": 30, "a": 210, "é": 760 / 6, None: 760 * 5 / 6}
     assert {row.row.source: row.target for row in plan} == pytest.approx(targets)
     copies = Counter((row.row.source, row.copies) for row in plan)
-    assert copies == {("B", 3): 1, ("a", 3): 7, ("é", 0): 49, ("é", 1): 13, (None, 2): 27, (None, 3): 3}
+    full = {("B", 3): 1, ("a", 3): 7}
+    assert copies == full | {("é", 0): 49, ("é", 1): 13, (None, 2): 27, (None, 3): 3}
 
 
 def test_the_mix_is_the_prefix_of_the_sorted_keys_however_the_rows_are_partitioned(spark):

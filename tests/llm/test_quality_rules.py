@@ -59,5 +59,6 @@ def test_prose_stays_and_what_diverges_from_its_language_goes(spark):
 
 def test_odd_rows(spark):
     found = judge(odd_table(spark)).collect()
-    assert bag(row[:7] for row in found) == bag((r[0], *base_counts(r[1] or "")) for r in odd_rows())
+    expected = [(doc_id, *base_counts(text or "")) for doc_id, text, _, _ in odd_rows()]
+    assert bag(row[:7] for row in found) == bag(expected)
     assert all(row.kept != row.base_failed for row in found)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from rubricate.llm.token_counts import TokenizerFile, count_tokens
 from tests.llm.corpora import bag, odd_rows, odd_table, table
 
-TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0᠎ a'sé1.\U0001f600", "  ", "the", "<|endoftext|>"]
+TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0\u180e\u2003a'sé1.\U0001f600", "  ", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
