@@ -15,7 +15,7 @@ from rubricate.keys import ASSIGNMENT
 from rubricate.models.evaluation import Evaluated, is_held_out
 from rubricate.operators.assignments import with_deadline
 from rubricate.operators.ordered import OrderedGroups
-from rubricate.operators.skew import lookup
+from rubricate.operators.skew import salted_lookup
 from rubricate.storage.scratch import materialize
 
 _FEATURES = ["track_record", "last_turn", "no_record", "load", "listed_early", "days_early"]
@@ -30,7 +30,7 @@ def completion_chances(reviews: DataFrame, assignments: DataFrame) -> Evaluated:
     and how long before the deadline the listing was taken. Reviewers are held out whole, and no
     feature looks at another person's reviews, so held-out states cannot reach the model.
     """
-    dated = (
+    dated = materialize(
         with_deadline(reviews, assignments)
         .dropna(subset=["assessor_id", "due_at"])
         .withColumns({"completed": in_state("completed"), "held_out": is_held_out("assessor_id")})
@@ -38,7 +38,7 @@ def completion_chances(reviews: DataFrame, assignments: DataFrame) -> Evaluated:
     )
     days_early = micros_between("fetched_at", "due_at") / micros(timedelta(days=1))
     rows = materialize(
-        lookup(dated, _records(dated), ["assessor_id", "due_at"])
+        salted_lookup(dated, _records(dated), ["assessor_id", "due_at"])
         .withColumn("listed_early", (days_early > 0).cast("double"))
         .withColumn("days_early", clamp(days_early, 0, _MAX_DAYS_EARLY))
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rubricate.session import max_group_rows, shuffle_partitions
 from rubricate.storage.scratch import materialize
 
 MAX_BROADCAST_KEYS = 50_000
@@ -25,6 +26,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like ``lookup``, but crowded keys are found by counting and dealt over all tasks.
+
+    Adaptive execution measures compressed bytes, and so overlooks a hot key whose rows are narrow
+    and much alike. ``rows`` are read several times, so pass a scan or a materialized table.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    ordinary, crowded = split_crowded(rows, keys, max_group_rows(spark))
+    joined = ordinary.join(table, keys, how)
+    if crowded is None:
+        return joined
+    salts = 4 * shuffle_partitions(spark)
+    wanted = table.join(crowded.select(*keys).distinct(), keys, "left_semi")
+    copies = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = crowded.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    spread = salted.join(never_broadcast(copies), [*keys, "_salt"], how)
+    return joined.unionByName(spread.drop("_salt"))
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Mark a join side that is far larger than Spark estimates, as exploded lists are."""
     return table.hint("merge")

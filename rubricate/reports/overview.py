@@ -10,12 +10,14 @@ from rubricate.operators.assignments import assignment_facts
 from rubricate.operators.ordered import OrderedGroups
 from rubricate.operators.reviews import assessed_assignments, with_assessments, with_workload
 from rubricate.operators.roster import for_each_assignment, student_rows, students
-from rubricate.operators.skew import lookup
+from rubricate.operators.skew import lookup, salted_lookup
 from rubricate.sources.tables import Tables
 from rubricate.storage.scratch import materialize
 
 RECIPIENT = [*ASSIGNMENT, "user_id"]
 
+_SLOT = [*RECIPIENT, *MATCH_ORDER, "assessor_id", "score"]
+
 
 def overview(
     tables: Tables,
@@ -53,11 +55,12 @@ def received_slots(tables: Tables, matches: DataFrame | None = None) -> DataFram
 
     A caller that already has those assignments' rows can pass them as ``matches`` to save the join.
     """
+    rows = tables.peer_reviews if matches is None else matches.select(*_SLOT)
+    rows = salted_lookup(rows, students(tables.course_users), STUDENT, "left_semi")
     if matches is None:
-        reviews = lookup(tables.peer_reviews, assessed_assignments(tables), ASSIGNMENT, "inner")
-        matches = with_assessments(reviews, matchable_assessments(tables.assessment_pages))
-    slots = matches.select(*RECIPIENT, *MATCH_ORDER, "assessor_id", "score")
-    return lookup(slots, students(tables.course_users), STUDENT, "left_semi")
+        reviews = lookup(rows, assessed_assignments(tables), ASSIGNMENT, "inner")
+        rows = with_assessments(reviews, matchable_assessments(tables.assessment_pages))
+    return rows.select(*_SLOT)
 
 
 def score_lists(slots: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Hot keys give the same results as any others, and their work really is spread out."""
 
+import collections
 import random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rubricate.operators import skew
 from rubricate.operators.ordered import OrderedGroups, aggregate_with_median
-from rubricate.operators.skew import last_per_key, lookup, split_crowded
+from rubricate.operators.skew import last_per_key, lookup, salted_lookup, split_crowded
 from rubricate.session import MAX_GROUP_ROWS
 from tests.builders import values
 
@@ -31,6 +32,17 @@ def test_lookup_is_an_ordinary_join(spark, rows, how):
     assert values(lookup(rows, table, ["key"], how)) == values(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_salted_lookup_spreads_hot_keys_without_adaptive_execution(rows, configure, how):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({MAX_GROUP_ROWS: 50, "spark.sql.shuffle.partitions": 16})
+    sizes = rows.groupBy("key").count()
+    joined = salted_lookup(rows, sizes, ["key"], how)
+    assert values(joined) == values(rows.join(sizes, "key", how))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert max(collections.Counter(row.task for row in placed).values()) <= 50
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_of_per_key_totals_gets_its_hot_key_split(spark, configure, how):
     configure(
