@@ -30,8 +30,9 @@ def top_up(
             short = coverage(submissions, tasks).where(F.col("assigned_reviewers") < wanted)
             short = scratch.keep(short.select(*SUBMISSION, "user_id"))
             needs = short.groupBy(*ASSIGNMENT).agg(F.count("*").alias("needed"))
-            people = with_workload(lookup(enrolled, needs, ["course_id"], "inner"), tasks, ASSIGNMENT)
-            dealt = _deal(short, _queue(scratch.keep(people), scratch), tasks, wanted)
+            people = lookup(enrolled, needs, ["course_id"], "inner")
+            people = scratch.keep(with_workload(people, tasks, ASSIGNMENT))
+            dealt = _deal(short, _queue(people, scratch), tasks, wanted)
             proposed = proposed.union(materialize(dealt.select(*fields)))
     loads = workload(reviews, ASSIGNMENT).withColumnRenamed("user_id", "assessor_id")
     loaded = lookup(proposed, loads, [*ASSIGNMENT, "assessor_id"])
@@ -48,8 +49,8 @@ def _queue(people: DataFrame, scratch: Scratch) -> DataFrame:
     placed = scratch.keep(in_order.sum_before("place", F.lit(1)).sum_before("owed", load).rows())
     shared_so_far = F.ceil((F.col("needed") + F.col("owed") + load) / (F.col("place") + 1))
     levels = placed.groupBy(*ASSIGNMENT).agg(F.min(shared_so_far).alias("level"))
-    queue = lookup(placed, levels, ASSIGNMENT).withColumnRenamed("user_id", "assessor_id")
-    return scratch.keep(queue.select(*ASSIGNMENT, "assessor_id", "place", load.alias("load"), "level"))
+    queue = lookup(placed.select(*ASSIGNMENT, "user_id", "place", load), levels, ASSIGNMENT)
+    return scratch.keep(queue.toDF(*ASSIGNMENT, "assessor_id", "place", "load", "level"))
 
 
 def _deal(short: DataFrame, queue: DataFrame, tasks: DataFrame, wanted: int) -> DataFrame:
@@ -59,12 +60,14 @@ def _deal(short: DataFrame, queue: DataFrame, tasks: DataFrame, wanted: int) ->
     few to block ``wanted + 1`` places, so a submission looks no further.
     """
     load, level = F.col("load"), F.col("level")
-    free = queue.where(load < level).withColumn("load", F.explode(F.sequence(load, level - 1)))
-    slots = number_rows(free.select(*ASSIGNMENT, "load", "place"), ASSIGNMENT, ["load", "place"], "turn")
+    heights = F.explode(F.sequence(load, level - 1)).alias("height")
+    free = queue.where(load < level).select(*ASSIGNMENT, "place", heights)
+    slots = number_rows(free, ASSIGNMENT, ["height", "place"], "turn")
     circle = F.least(F.count("*"), F.greatest(F.count_if(load < level), F.lit(wanted + 1)))
+    circles = queue.groupBy(*ASSIGNMENT).agg(circle.alias("circle"))
     turns = number_rows(short, ASSIGNMENT, ["asset_id"], "turn").join(slots, [*ASSIGNMENT, "turn"])
     looks = (
-        lookup(turns.drop("load"), queue.groupBy(*ASSIGNMENT).agg(circle.alias("circle")), ASSIGNMENT)
+        lookup(turns, circles, ASSIGNMENT)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(wanted))))
         .withColumn("place", (F.col("place") + F.col("step")) % F.col("circle"))
     )

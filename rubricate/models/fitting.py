@@ -106,7 +106,8 @@ class Ascent:
             estimate, previous = estimate + step, gradient
             gradient, curvature = slopes(estimate)
             fall = previous - gradient
-            along, squared = np.bincount(group, step * fall), np.bincount(group, fall**2 / curvature)
+            along = np.bincount(group, step * fall)
+            squared = np.bincount(group, fall**2 / curvature)
             rate.fill(self.first_rate)
             np.divide(along, squared, out=rate, where=(along > 0) & (squared > 0))
         raise ArithmeticError(f"the fit did not converge in {self.max_passes} passes")

@@ -65,7 +65,8 @@ def themes(comments: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("support"), "term"))
     leading = terms.withColumn("rank", rank).where(F.col("rank") <= _TERMS_PER_LABEL)
     labels = leading.groupBy("theme").agg(collect_in_order("term", "rank").alias("top_terms"))
-    labels = number_rows(materialize(labels.withColumn("all", F.lit(0))), ["all"], ["theme"], "topic_id")
+    labels = materialize(labels.withColumn("all", F.lit(0)))
+    labels = number_rows(labels, ["all"], ["theme"], "topic_id")
     per_theme = (
         lookup(links, terms, ["term"])
         .groupBy("pool.course_id", "pool.assignment_id", "theme")

@@ -24,10 +24,11 @@ def explode_comments(submissions: DataFrame) -> DataFrame:
 
 def comment_lists(submissions: DataFrame) -> DataFrame:
     """Each known author's ``comments`` on each submission, oldest first, nulls and repeats kept."""
-    numbered = F.transform(
-        "submission_comments",
-        lambda own, at: F.struct(own["author_id"].alias("author"), at, own["comment"].alias("text")),
-    )
+
+    def placed(own: Column, at: Column) -> Column:
+        return F.struct(own["author_id"].alias("author"), at, own["comment"].alias("text"))
+
+    numbered = F.transform("submission_comments", placed)
     # A thread lies in one row, so it is grouped there and needs no shuffle.
     signed = F.sort_array(F.filter(numbered, lambda own: own["author"].isNotNull()))
     ids = [F.col("id").alias("submission_id"), *ASSIGNMENT, "user_id"]

@@ -56,7 +56,7 @@ def feed_mismatches(reviews: DataFrame, events: DataFrame) -> DataFrame:
     """The tasks whose last listing differs from their latest event at the time of the export."""
     exports = _export_times(reviews)
     known = lookup(events, exports, ASSIGNMENT, "inner").where("event_time <= exported_at")
-    fed = latest_events(known).select(*TASK, F.col("workflow_state").alias("feed_state"), "event_id")
+    fed = latest_events(known).withColumnRenamed("workflow_state", "feed_state")
     states = reviews.select(*TASK, "seq", F.col("workflow_state").alias("listed_state"))
     listed = last_per_key(states.where(F.isnotnull("assessor_id")), TASK, ["seq"])
     mismatch = (

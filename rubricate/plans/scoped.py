@@ -59,9 +59,12 @@ def run_jobs(
 
 
 def run_for_scope(spark: SparkSession, source: Source) -> DataFrame:
-    """Run an instructor's usual jobs for the busiest course and one more assignment; size them up."""
+    """Run an instructor's jobs for the busiest course and one more assignment; count the rows."""
     choices = busiest_choices(Tables.read(spark, source).peer_reviews)
     results = run_jobs(spark, INSTRUCTOR_JOBS, source, fresh_path(spark, "results"), choices)
-    rows = [own.select(F.lit(job).alias("job"), *ASSIGNMENT, "user_id") for job, own in results.items()]
+    rows = [
+        result.select(F.lit(name).alias("job"), *ASSIGNMENT, "user_id")
+        for name, result in results.items()
+    ]
     figures = [F.count("*").alias("row_count"), F.count_distinct("user_id").alias("people")]
     return reduce(DataFrame.union, rows).groupBy("job", *ASSIGNMENT).agg(*figures)

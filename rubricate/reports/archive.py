@@ -41,7 +41,8 @@ def import_details(spark: SparkSession, archive_folder: str, output_folder: str)
     )
     criterion_no = F.coalesce(F.col("pos") + 1, F.lit(0)).cast("long").alias("criterion_no")
     record = ["user_id", "assessor_id", "state", "total_score"]
-    return write_table(long.select(*ASSIGNMENT, "row_no", criterion_no, *record, "col.*"), output_folder)
+    details = long.select(*ASSIGNMENT, "row_no", criterion_no, *record, "col.*")
+    return write_table(details, output_folder)
 
 
 def _layouts(headers: DataFrame) -> DataFrame:

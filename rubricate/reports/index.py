@@ -78,7 +78,7 @@ def _outcomes(run: ReportRun) -> DataFrame:
 
 
 def _numbered_by_name(outcomes: DataFrame) -> DataFrame:
-    order = [key for name, own_id in zip(_NAMES, ASSIGNMENT) for key in (F.isnull(name), name, own_id)]
+    order = [key for name, own in zip(_NAMES, ASSIGNMENT) for key in (F.isnull(name), name, own)]
     keyed = outcomes.withColumns({"all": F.lit(0), "order": F.struct(*order)})
     numbered = number_rows(keyed, ["all"], ["order"], "row_no")
     return numbered.select(*(field.split()[0] for field in _SCHEMA.split(", ")))

@@ -99,7 +99,7 @@ class StoredTable:
                 superseded += [(commit, folder) for folder in folders]
         return superseded
 
-    def _contents(self, numbers: Collection[int] | None, only: DataFrame | None = None) -> DataFrame:
+    def _contents(self, numbers: Collection[int] | None, only: DataFrame | None) -> DataFrame:
         """The rows that a snapshot of the ranges with these ``numbers``, or of all, would hold."""
         snapshots, changes = self._current()
         return self._scan(self._base(snapshots, numbers) + self._folders(changes, numbers), only)
@@ -126,7 +126,7 @@ class StoredTable:
         if len(changes) >= self.compact_after:
             self._remove_own_superseded()
             touched = {number for commit in changes for number in self._parts(commit)}
-            self._commit(self._contents(touched), changes[-1].version, _SNAPSHOT)
+            self._commit(self._contents(touched, None), changes[-1].version, _SNAPSHOT)
         return self._scan(self._folders([committed]))
 
     def _remove_own_superseded(self) -> None:
@@ -241,7 +241,7 @@ class KeyedTable(StoredTable):
         """Like ``read``, but deleted keys appear too, flagged and with their last values."""
         return self._lookup(only).select(*self.columns, REMOVED)
 
-    def _contents(self, numbers: Collection[int] | None, only: DataFrame | None = None) -> DataFrame:
+    def _contents(self, numbers: Collection[int] | None, only: DataFrame | None) -> DataFrame:
         snapshots, commits = self._current()
         snapshot, changes = self._base(snapshots, numbers), self._folders(commits, numbers)
         if not changes:

@@ -118,8 +118,8 @@ class OverdueReviews(StreamJob):
         deadline = F.unix_micros("overdue_at")
         day = F.unix_micros(period_start("overdue_at", _DAY)).alias("day")
         self.calendar.upsert(changed.select("course_id", day).dropna().distinct(), version)
-        due = self.calendar.read().where((F.col("day") + micros(_DAY) > before) & (F.col("day") < now))
-        running = self.timers.read(only=due.select("course_id"))
+        passed = (F.col("day") + micros(_DAY) > before) & (F.col("day") < now)
+        running = self.timers.read(only=self.calendar.read().where(passed).select("course_id"))
         expired = running.where((deadline >= before) & (deadline < now))
         revised = changed.where(F.isnotnull("assessor_id") & (deadline < before))
         self.alerts.upsert(expired.unionByName(revised), version, remove_if=in_time)

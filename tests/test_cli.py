@@ -52,8 +52,9 @@ def test_run_keeps_to_its_choices_and_records_unknown_ones(spark, make_dir, tmp_
 def test_run_merges_twice_into_one_store(spark, make_dir, tmp_path):
     for number, assessor in enumerate((3, 4)):
         feed = [event(number, "assigned", at(hours=1), assessor=assessor)]
-        folders = ["--input", make_dir(**seminar(review_events=feed)), "--store", f"{tmp_path}/store"]
-        assert main(["run", "merge_review_events", *folders, "--output", f"{tmp_path}/{number}"]) == 0
+        source = ["--input", make_dir(**seminar(review_events=feed))]
+        targets = ["--store", f"{tmp_path}/store", "--output", f"{tmp_path}/{number}"]
+        assert main(["run", "merge_review_events", *source, *targets]) == 0
     merged = spark.read.parquet(f"{tmp_path}/1/merge_review_events")
     assert values(merged, "assessor_id") == [(1,), (3,), (4,)]
 

@@ -5,7 +5,16 @@ from pathlib import Path
 
 from rubricate.plans import exports, scoped
 from rubricate.reports.archive import import_details
-from tests.builders import assessment, assignment, page, review, seminar, student, submission, values
+from tests.builders import (
+    assessment,
+    assignment,
+    page,
+    review,
+    seminar,
+    student,
+    submission,
+    values,
+)
 
 
 def records(folder: Path) -> list[dict]:
@@ -33,7 +42,8 @@ def test_the_index_leads_from_names_to_reports(spark, make_dir, tmp_path):
     ]
     [run] = tmp_path.iterdir()
     listed = records(run / "index.csv")
-    assert [(row["row_no"], row["course_name"]) for row in listed] == [("1", name), ("2", name), ("3", "")]
+    assert [row["row_no"] for row in listed] == ["1", "2", "3"]
+    assert [row["course_name"] for row in listed] == [name, name, ""]
     assert all(row["message"] for row in listed)
     assert len(records(run / listed[0]["folder"] / "peer_review_overview")) == 4
     sizes = [len(records(run / f"{table}.csv")) for table in ("faults", "warnings", "manifest")]
@@ -82,7 +92,8 @@ def test_an_archive_is_read_by_its_own_headers(spark, tmp_path):
         folder = tmp_path / f"old/course_id=1/assignment_id={number}/peer_review_assessments"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / f"part-{part:05d}.csv").write_bytes(text.encode())
-    assert values(import_details(spark, f"{tmp_path}/old", f"{tmp_path}/new").drop("course_id")) == [
+    details = import_details(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+    assert values(details.drop("course_id")) == [
         (1, 1, 1, 2, 1, "completed", 5.0, "A (x)", 4.0, 1.0, None),
         (1, 1, 2, 2, 1, "completed", 5.0, "B", None, None, None),
         (1, 1, 3, 2, 1, "completed", 5.0, "_7", None, float("inf"), None),

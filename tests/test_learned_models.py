@@ -92,7 +92,8 @@ def themes_of(spark, comments: list[tuple]) -> list:
 def test_every_course_keeps_its_own_theme_among_thousands_of_terms(spark):
     # Made-up comments: each course has two nouns of its own, and the last course uses them least.
     def nouns(course: int) -> list[str]:
-        return [kind + str(course).translate(str.maketrans("0123456789", "abcdefghij")) for kind in "xy"]
+        letters = str(course).translate(str.maketrans("0123456789", "abcdefghij"))
+        return [f"x{letters}", f"y{letters}"]
 
     comments = [
         (course, 1, "a", 0.5, " and ".join(nouns(course)) + "!" * number)
@@ -105,7 +106,8 @@ def test_every_course_keeps_its_own_theme_among_thousands_of_terms(spark):
 
 def test_a_single_small_course_gets_a_theme(spark):
     comments = [(1, 1, "a", 0.5, text) for text in ("Weak thesis", "Thesis unclear", "Nice")]
-    assert [(row.top_terms, row.mentions) for row in themes_of(spark, comments)] == [(["thesis"], 2)]
+    [theme] = themes_of(spark, comments)
+    assert (theme.top_terms, theme.mentions) == (["thesis"], 2)
 
 
 def test_topics_recover_planted_themes_and_where_points_are_low(spark):

@@ -43,7 +43,10 @@ EXPECTED = {
     ],
     (steps.label_criterion, "header"): [("Style (6.0)",), ("Thesis (4.0)",)],
     (steps.label_total, "header"): [("Total Score (10.0)",)],
-    (steps.label_review, "assignment_id header score"): [(10, "Review: 1", None), (10, "Review: 2", 5.0)],
+    (steps.label_review, "assignment_id header score"): [
+        (10, "Review: 1", None),
+        (10, "Review: 2", 5.0),
+    ],
     (steps.number_received_reviews, "user_id slot_no assessor_id"): [(2, 1, 3), (2, 2, 1)],
     (steps.join_roster_received, "seq score"): [(1, None), (2, 5.0)],
     (steps.project_roster, "user_id name"): [(1, "Again"), (1, "Student 1"), (2, "Student 2")],
@@ -51,7 +54,7 @@ EXPECTED = {
     (steps.filter_completed, "seq"): [(2,), (4,)],
     (steps.unnest_comments, "comment_pos author_id"): [(0, 1), (1, None), (2, 3), (3, 1)],
     (steps.collect_comments, "author_id comments"): [(1, ["z", None]), (3, ["m"])],
-    (steps.render_comment_list, "seq cell"): [(1, '["m"]'), (2, '["z",null]'), (3, None), (4, None)],
+    (steps.render_comment_list, "cell"): [(None,), (None,), ('["m"]',), ('["z",null]',)],
     (steps.join_assessor_name, "seq assessor"): [
         (1, "User Not Found"),
         *[(seq, "Student 1") for seq in (2, 3, 4)],

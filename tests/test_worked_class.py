@@ -76,7 +76,9 @@ EXPECTED = {
         (3, "no_review"),
         (9, "not_a_student"),
     ],
-    (checks.off_roster_participants, "person_id as_assessor as_assessee other_role"): [(9, 1, 1, "ta")],
+    (checks.off_roster_participants, "person_id as_assessor as_assessee other_role"): [
+        (9, 1, 1, "ta")
+    ],
     (checks.review_link_faults, "seq fault"): [
         (3, "not_handed_in"),
         (9, "self_review"),
@@ -130,7 +132,8 @@ EXPECTED = {
     (loading.refetched_review_changes, "assessor_id asset_id change"): [
         (1, 902, "updated"),
         (7, 902, "added"),
-        *[(*task, "removed") for task in ((1, 904), (2, 901), (2, 903), (3, 901), (4, 901), (9, 909))],
+        *[(assessor, 901, "removed") for assessor in (2, 3, 4)],
+        *[(*task, "removed") for task in ((1, 904), (2, 903), (9, 909))],
     ],
     (loading.reconcile_review_feed, "assessor_id feed_state mismatch"): [
         (1, "assigned", "state_differs"),
@@ -160,7 +163,10 @@ def folder(spark, tmp_path_factory) -> str:
         course_users=[*map(student, (1, 2, 3, 4)), student(9, enrollment_type="ta")],
         peer_reviews=[
             *[review(*pair) for pair in ((1, 2), (1, 3), (1, 4), (2, 1), (3, 1))],
-            *[review(4, 1, "Completed"), review(2, 3, "assigned"), review(2, 3, None), review(9, 9)],
+            review(4, 1, "Completed"),
+            review(2, 3, "assigned"),
+            review(2, 3, None),
+            review(9, 9),
         ],
         assessment_pages=[page(*assessments)],
         submissions=[
