@@ -33,6 +33,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith("."))
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._location)
+
+    def rename(self, path: str) -> None:
+        """Give the folder a path that is not in use."""
+        if not self._files.rename(self._location, self._new_path(path)):
+            raise OSError(f"cannot rename {self.path} to {path}")
+
     def create_file(self, name: str, text: str = "") -> None:
         """Write a small new file. Fails if the file exists."""
         stream = self._files.create(self._new_path(self._location, name), False)

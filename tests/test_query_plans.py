@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from rubricate.plans import checks, grading, raters, reports
+from rubricate.plans import checks, grading, raters, reports, steps
 from rubricate.reports.overview import overview
 from rubricate.sources.tables import Tables
 
@@ -36,6 +36,21 @@ def test_jobs_on_points_read_no_comments(spark, small_dir, job):
         assert "comments" not in scan
 
 
+def test_criterion_comments_cross_one_exchange(spark, configure, small_dir):
+    def shuffled_schemas(node) -> list[str]:
+        own = [node.schema().catalogString()] if node.nodeName() == "Exchange" else []
+        children = (node.children().apply(index) for index in range(node.children().size()))
+        return own + [schema for child in children for schema in shuffled_schemas(child)]
+
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = reports.report_detail_comments(spark, small_dir)._jdf.queryExecution().executedPlan()
+    assert sum("comments:string" in schema for schema in shuffled_schemas(plan)) == 1
+
+
+def test_threads_are_grouped_without_a_shuffle(spark, small_dir):
+    assert "Exchange" not in plan_of(steps.collect_comments(spark, small_dir))
+
+
 def test_choosing_one_assignment_filters_every_scan(spark, small_dir):
     report = overview(Tables.read(spark, small_dir).for_assignment(7, 8))
     for table in ("assignments", "rubrics", "assessment_pages", "course_users", "peer_reviews"):
