@@ -32,16 +32,21 @@ def build_dictionaries(
     which a hash of ``doc_id`` and ``text`` picks. Rows without a language or a letter teach
     nothing. More than ``max_languages`` languages raise ``ValueError``.
     """
-    text = F.make_valid_utf8("text")
+    text, draw = F.make_valid_utf8("text"), F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in counts.take(max_languages + 1)]
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("count"))
+    languages = dict(counts.orderBy(F.desc("count"), "lang").take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
+    if not languages:
+        return {}
 
+    # Only draws that can be among a language's lowest are shuffled, however many rows it has.
+    size = F.create_map(*(F.lit(value) for pair in languages.items() for value in pair))
+    likely = usable.where(draw * size[F.col("lang")] < 2 * sample_rows + 50)
     middle = F.greatest(((F.length(text) - excerpt_chars) / 2).cast("int"), F.lit(1))
     excerpt = F.substring(text, middle, excerpt_chars).alias("excerpt")
-    drawn = usable.select("lang", F.xxhash64("doc_id", "text").alias("draw"), excerpt)
+    drawn = likely.select("lang", draw.alias("draw"), excerpt).distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     sample = drawn.withColumn("turn", turn).where(F.col("turn") <= sample_rows)
     joined = F.array_join(F.sort_array(F.collect_set("excerpt")), " ")
