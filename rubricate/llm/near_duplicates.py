@@ -59,11 +59,17 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Exactly one row of each component: that with the smallest id, null ids coming last."""
-    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).alias("leader")
-    printed = materialize(_printed(docs, shingle_words).select(identity, "fingerprint"))
-    leaders = _leaders(printed, F.col("leader"), max_distance).select("leader").distinct()
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["leader"])
-    return rows.join(leaders, "leader", "left_semi").select("row.*")
+    # Plain keys without nulls let the reduction of repeated rows and the join share one shuffle.
+    identity = {
+        "unnumbered": F.isnull("doc_id"),
+        "number": F.coalesce("doc_id", F.lit(0)),
+        "digest": F.xxhash64("text"),
+    }
+    keys = [key.alias(name) for name, key in identity.items()]
+    printed = materialize(_printed(docs, shingle_words).select(*keys, "fingerprint"))
+    leaders = _leaders(printed, F.struct(*identity), max_distance).select("leader.*").distinct()
+    rows = docs.select(*keys, F.struct("*").alias("row")).dropDuplicates(list(identity))
+    return rows.join(leaders, list(identity), "left_semi").select("row.*")
 
 
 def link_fingerprints(
