@@ -139,7 +139,11 @@ def main_licence(notices: Column) -> Column:
 def _ordinary_paragraphs(docs: DataFrame, sample_rows: int) -> list[str]:
     draw, paragraphs = F.xxhash64("doc_id", "text"), F.split(F.make_valid_utf8("text"), "\n")
     chosen = F.get(paragraphs, F.pmod(draw, F.size(paragraphs)).cast("int"))
-    drawn = docs.where("text != ''").select(draw.alias("draw"), chosen.substr(1, _SAMPLE_CHARS))
+    texts = docs.where("text != ''")
+    # Every task would send its own lowest draws, so those that stand no chance are left out first.
+    size = texts.select(F.approx_count_distinct(draw)).first()[0]
+    likely = texts.where((draw / 2.0**64 + 0.5) * size < 2 * sample_rows + 50)
+    drawn = likely.select(draw.alias("draw"), chosen.substr(1, _SAMPLE_CHARS))
     sample = [paragraph for _, paragraph in drawn.orderBy("draw").take(sample_rows)]
     return [paragraph for paragraph in sample if not re.search(_MAY_BE_NOTICE, paragraph)]
 
