@@ -96,13 +96,30 @@ def detail_columns(tables: Tables, *, comments: bool = True) -> DataFrame:
     )
 
 
+class MatchedReviews:
+    """Reviews joined to their assessments once and stored, for the detail and the overview."""
+
+    def __init__(self, tables: Tables, covered: DataFrame | None, comments: bool):
+        self.tables, self.covered, self.comments = tables, covered, comments
+        self.layouts = materialize(detail_layouts(tables, covered))
+        self.rows = materialize(detail_rows(tables, comments=comments, layouts=self.layouts))
+
+    def detail(self) -> CsvReport:
+        """The same report as ``wide_detail``."""
+        return _detail_report(self.layouts, self.rows, self.comments)
+
+    def overview(self) -> CsvReport:
+        """The same report as ``wide_overview``."""
+        scorable = self.rows.where(F.isnotnull("criterion_ids"))
+        matches = scorable.withColumnRenamed("total_score", "score")
+        return _overview_report(materialize(overview(self.tables, self.covered, matches=matches)))
+
+
 def wide_detail(
     tables: Tables, covered: DataFrame | None = None, *, comments: bool = False
 ) -> CsvReport:
     """The detail of the assignments in ``covered``, or of all with reviews, in listing order."""
-    layouts = materialize(detail_layouts(tables, covered))
-    rows = materialize(detail_rows(tables, comments=comments, layouts=layouts))
-    return _detail_report(layouts, rows, comments)
+    return MatchedReviews(tables, covered, comments).detail()
 
 
 def wide_overview(
@@ -112,15 +129,6 @@ def wide_overview(
     return _overview_report(materialize(overview(tables, covered, skip_unscored=skip_unscored)))
 
 
-def wide_detail_and_overview(tables: Tables, covered: DataFrame, comments: bool) -> list[CsvReport]:
-    """Both reports from one join of reviews and assessments."""
-    layouts = materialize(detail_layouts(tables, covered))
-    rows = materialize(detail_rows(tables, comments=comments, layouts=layouts))
-    matches = rows.where(F.isnotnull("criterion_ids")).withColumnRenamed("total_score", "score")
-    students = materialize(overview(tables, covered, matches=matches))
-    return [_detail_report(layouts, rows, comments), _overview_report(students)]
-
-
 def wide_given_scores(tables: Tables, covered: DataFrame | None = None) -> CsvReport:
     """The given scores of the assignments in ``covered``, or of all that have submissions."""
     rows = given_score_rows(tables.submissions)
