@@ -1,6 +1,7 @@
 """Benchmark decontamination: find the documents that contain a benchmark item.
 
 Every window of a document that has as many words as an item is compared with it in three steps.
+A document that is shorter than the item is one window.
 
 1. The window gets a SimHash of its word shingles.
 2. A multi-index over blocks of the items' fingerprints (Norouzi et al., 2012) returns every item
@@ -55,8 +56,9 @@ def find_contamination(
 
     A match has the ``similarity``, ``first_word`` and fingerprint ``distance`` of the item's best
     window, and the most similar comes first. Case, punctuation and white space are ignored. A null
-    or empty text has no match. An item with fewer words than a shingle, or a null text, matches
-    nothing; repeated items count once.
+    or empty text has no match, and one shorter than an item scores as it would amid other words.
+    An item with fewer words than a shingle, or a null text, matches nothing; repeated items count
+    once.
     """
     matched = _with_matches(docs.select("doc_id", "text"), benchmark, matching)
     return matched.select("row.doc_id", F.sort_array("matches", asc=False).alias("matches"))
@@ -155,74 +157,84 @@ class _ItemIndex:
         self.ids, shingles, weights = zip(*items)
         self.shingles = np.concatenate(shingles).view(np.uint64)
         self.weights = np.concatenate(weights).astype(np.int8)
-        spans = np.array([len(own) for own in shingles])
-        self.starts = spans.cumsum() - spans
+        self.spans = np.array([len(own) for own in shingles])
+        self.starts = self.spans.cumsum() - self.spans
         self.known, position = np.unique(self.shingles, return_inverse=True)
-        position, self.known_spans = np.unique([position, spans.repeat(spans)], axis=1)
+        position, self.known_spans = np.unique([position, self.spans.repeat(self.spans)], axis=1)
         self.span_offsets = position.searchsorted(np.arange(len(self.known) + 1))
         self.by_span = {}
-        for span in np.unique(spans).tolist():
-            members = np.flatnonzero(spans == span)
-            prints = _window_fingerprints(self.shingles, self.starts[members], span)
+        for span in np.unique(self.spans).tolist():
+            members = np.flatnonzero(self.spans == span)
+            prints = _window_fingerprints(self.shingles, self.starts[members], self.spans[members])
             self.by_span[span] = members, HammingIndex(prints, matching.radius)
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, its best window for every item that it contains."""
-        words, width = Words.of(texts), self.matching.shingle_words
-        shingles = rolling_hashes(words.hashes(), width)
-        first_word = words.text.searchsorted(np.arange(len(texts)))
+        words = Words.of(texts)
+        shingles, first_word = words.ngrams(words.hashes(), self.matching.shingle_words)
+        owner = words.text[first_word]
+        bounds = owner.searchsorted(np.arange(len(texts) + 1))
         best = [{} for _ in texts]
-        for span, starts in self._promising_windows(positions_in(self.known, shingles)):
-            starts = starts[words.text[starts] == words.text[starts + span + width - 2]]
+        for span, hits in self._hits_by_span(shingles):
+            starts = self._promising_windows(hits, span, owner[hits], bounds)
+            sizes = np.minimum(bounds[owner[starts] + 1] - starts, span)
             members, index = self.by_span[span]
-            prints = _window_fingerprints(shingles, starts, span)
+            prints = _window_fingerprints(shingles, starts, sizes)
             for window, member, distance in index.near(prints):
                 start, item = starts[window], members[member]
-                text = words.text[start]
-                similarity = self._similarity(shingles[start : start + span], item)
+                text = owner[start]
+                similarity = self._similarity(shingles[start : start + sizes[window]], item)
                 beats = item not in best[text] or similarity > best[text][item][0]
                 if similarity >= self.matching.min_similarity and beats:
-                    place = int(start - first_word[text])
+                    place = int(start - bounds[text])
                     best[text][item] = similarity, self.ids[item], place, distance
         return [list(found.values()) for found in best]
 
-    def _promising_windows(self, position: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """By span, the windows with enough shingles that occur in items of that span."""
+    def _hits_by_span(self, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each span, the places of the shingles that occur in items of that span."""
+        position = positions_in(self.known, shingles)
         hits = np.flatnonzero(position >= 0)
         first = self.span_offsets[position[hits]]
         counts = self.span_offsets[position[hits] + 1] - first
         hits, spans = hits.repeat(counts), self.known_spans[ranges(first, counts)]
+        return ((span, hits[spans == span]) for span in np.unique(spans).tolist())
+
+    def _promising_windows(
+        self, hits: np.ndarray, span: int, text: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """The starts of the windows that hold enough hits. Each text lies between two bounds."""
         # No shared shingle weighs more than a foreign one, so fewer cannot reach the similarity.
         least_share = self.matching.min_similarity / (2 - self.matching.min_similarity)
-        for span in np.unique(spans).tolist():
-            own, needed = hits[spans == span], max(math.floor(span * least_share), 1)
-            earliest, latest = own[needed - 1 :] - span + 1, own[: max(len(own) - needed + 1, 0)]
-            earliest, latest = np.maximum(earliest, 0), np.minimum(latest, len(position) - span)
-            possible = earliest <= latest
-            if possible.any():
-                starts, ends = merge_spans(earliest[possible], latest[possible] + 1)
-                yield span, ranges(starts, ends - starts)
+        needed = max(math.floor(span * least_share), 1)
+        first = np.flatnonzero(text[: max(len(hits) - needed + 1, 0)] == text[needed - 1 :])
+        begin, end = bounds[text[first]], bounds[text[first] + 1]
+        earliest = np.maximum(hits[first + needed - 1] - span + 1, begin)
+        latest = np.minimum(hits[first], np.maximum(end - span, begin))
+        possible = earliest <= latest
+        starts, ends = merge_spans(earliest[possible], latest[possible] + 1)
+        return ranges(starts, ends - starts)
 
     def _similarity(self, window: np.ndarray, item: int) -> float:
-        """Twice the shared weight over the weight of both; foreign shingles have full weight."""
-        own = slice(self.starts[item], self.starts[item] + len(window))
+        """Twice the shared weight over that of both; foreign or absent shingles weigh in full."""
+        span = int(self.spans[item])
+        own = slice(self.starts[item], self.starts[item] + span)
         shingles, weights = self.shingles[own].tolist(), self.weights[own].tolist()
         weight = dict(zip(shingles, weights))
         shared = Counter(window.tolist()) & Counter(shingles)
         shared_weight = sum(weight[shingle] * times for shingle, times in shared.items())
-        foreign_weight = _FULL_WEIGHT * (len(window) - shared.total())
+        foreign_weight = _FULL_WEIGHT * (span - shared.total())
         return 2 * shared_weight / (shared_weight + foreign_weight + sum(weights))
 
 
-def _window_fingerprints(shingles: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
-    """The SimHash of ``span`` shingles from each of the sorted ``starts``, by running sums."""
-    prints, step = [np.empty(0, np.uint64)], max((1 << 16) // span, 16)
+def _window_fingerprints(shingles: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The SimHash of ``sizes`` shingles from each of the sorted ``starts``, by running sums."""
+    prints, step = [np.empty(0, np.uint64)], max((1 << 16) // sizes.max(initial=1), 16)
     for first in range(0, len(starts), step):
-        some = starts[first : first + step]
-        begins, ends = merge_spans(some, some + span)
+        some, size = starts[first : first + step], sizes[first : first + step]
+        begins, ends = merge_spans(some, some + size)
         covered = ranges(begins, ends - begins)
         votes = np.zeros((len(covered) + 1, 64), np.int32)
         np.cumsum(to_bits(shingles[covered]), axis=0, dtype=np.int32, out=votes[1:])
         at = covered.searchsorted(some)
-        prints.append(from_bits(2 * (votes[at + span] - votes[at]) > span))
+        prints.append(from_bits(2 * (votes[at + size] - votes[at]) > size[:, None]))
     return np.concatenate(prints)

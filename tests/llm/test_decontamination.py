@@ -51,6 +51,15 @@ def test_items_are_found_anywhere_whatever_their_case_and_spacing(spark):
     assert found[3][9].similarity == pytest.approx(50 / 55)
 
 
+def test_a_text_shorter_than_its_item_scores_as_it_would_amid_other_words(spark):
+    words = ITEMS[9][1].split()
+    clipped = [" ".join(part) for part in (words[:-1], words[3:-2], words[:40], words[40:])]
+    surrounded = [f"{prose(1, 60)} {text} {prose(2, 60)}" for text in clipped]
+    found = matches(spark, clipped + surrounded, ITEMS)
+    expected = [{9: 54 / 55}, {9: 50 / 55}, {}, {}]
+    assert [{n: match.similarity for n, match in own.items()} for own in found] == expected * 2
+
+
 def test_a_full_radius_equals_brute_force_in_any_number_of_parts(spark):
     def shingles(text):
         words = text.lower().replace(".", "").split()
