@@ -74,6 +74,16 @@ def test_the_share_of_pages_is_exact_however_a_host_is_sharded(spark, shard_byte
     assert texts(spark, rows, shard_bytes=shard_bytes) == expected
 
 
+def test_a_split_host_and_a_whole_one_are_each_counted_once(spark):
+    outside = {"large": [NOTICE] * 20 + [PLEA] * 19 + [""] * 61, "small": [PLEA] * 4 + [NOTICE] * 3}
+    outside["small"] += [""] * 13
+    pages = list(enumerate((host, own) for host in outside for own in outside[host]))
+    rows = [(n, f"http://{host}.example", unmarked_page(story(n), own)) for n, (host, own) in pages]
+    rare = {"large": PLEA, "small": NOTICE}
+    expected = {n: "\n\n".join([own] * (own == rare[host]) + story(n)) for n, (host, own) in pages}
+    assert texts(spark, rows, shard_bytes=1000) == expected
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     cases = [
