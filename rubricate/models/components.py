@@ -19,14 +19,18 @@ _PERSON = [*ASSIGNMENT, "person_id"]
 
 
 def review_components(reviews: DataFrame) -> DataFrame:
-    """Every participant's component: the lowest id that reviews connect them to, and its size."""
+    """Every participant's component: the lowest id that reviews connect them to, and its size.
+
+    Reviews are reduced to distinct links first, so however many one assessor or submission has,
+    they add at most one row per classmate to the task that gets their assignment.
+    """
     # Greatest and least skip nulls, so a person without a partner is linked to themselves.
     links = reviews.select(
         *ASSIGNMENT,
         F.greatest("assessor_id", "user_id").alias("high"),
         F.least("assessor_id", "user_id").alias("low"),
     )
-    return fit_by_group(links.dropna(), ASSIGNMENT, _in_task, _on_cluster, SCHEMA)
+    return fit_by_group(links.dropna().distinct(), ASSIGNMENT, _in_task, _on_cluster, SCHEMA)
 
 
 def _in_task(links: pd.DataFrame) -> pd.DataFrame:

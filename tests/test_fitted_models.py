@@ -110,6 +110,14 @@ def test_components_of_long_chains_stars_and_loners(spark, either_way):
     assert values(components.review_components(reviews)) == sorted(expected)
 
 
+def test_a_busy_assessor_adds_one_link_per_classmate(spark, configure, monkeypatch):
+    configure({MAX_MODEL_ROWS: 10})
+    monkeypatch.setattr(components, "_on_cluster", lambda _: pytest.fail("more than 10 links"))
+    ids = ["1L AS course_id", "1L AS assignment_id", "99L AS assessor_id", "id % 10 AS user_id"]
+    found = components.review_components(spark.range(30_000).selectExpr(*ids))
+    assert values(found) == [(1, 1, person, 0, 11) for person in [*range(10), 99]]
+
+
 def test_an_unfinished_fit_is_an_error():
     with pytest.raises(ArithmeticError):
         Ascent(tolerance=0.1, max_passes=3).in_task(np.zeros(1, int), lambda _: np.ones((2, 1)))
