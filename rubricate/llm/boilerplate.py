@@ -7,6 +7,10 @@ of tokens that recur across pages. Blocks that such runs cover are removed.
 A large host is sorted in shards. A run on a given share of the host's pages is on that share in at
 least one shard, so the shards' findings, counted again over all shards, are exact.
 
+The template of one section or language may be on a tiny share of a large host, and on a single page
+of each shard. So the runs outside the pages' central elements are also counted by host and run, and
+each page gets back the frequent ones that it has itself.
+
 Repetition cannot tell a copied article from a template, nor see an advert that changes with every
 page. The page's own markup, read by ``html_blocks``, supplies that knowledge.
 """
@@ -31,6 +35,7 @@ from rubricate.storage.scratch import Scratch, materialize
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 _SHARD = ["host", "shard"]
+_PAGE = ["host", "digest"]
 _PARSED = (
     "page_id BIGINT, url STRING, stream BINARY, central ARRAY<BOOLEAN>, digest BIGINT, "
     "n_bytes BIGINT, is_new BOOLEAN"
@@ -45,7 +50,8 @@ class TemplateRules:
     """What counts as a host's template.
 
     A run of ``run_tokens`` tokens is template if ``min_share`` of the host's distinct pages, and
-    two at least, have it. A block goes if template covers ``min_covered`` of its words. Within the
+    two at least, have it, or if ``outer_pages`` of them have it outside their central element,
+    however large the host. A block goes if template covers ``min_covered`` of its words. Within the
     page's central element a run must be on ``central_share`` and ``central_pages`` of the pages.
     If that covers the whole element or over ``max_central_words``, the pages are versions of one
     article, and it stays.
@@ -57,6 +63,7 @@ class TemplateRules:
     central_share: float = 0.8
     central_pages: int = 4
     max_central_words: int = 100
+    outer_pages: int = 4
 
 
 def extract_text(
@@ -76,8 +83,11 @@ def extract_text(
     search = _Search(rules)
     with Scratch(pages.sparkSession) as scratch:
         templates = materialize(_templates(parsed, search, shard_bytes, scratch))
-    text = F.arrow_udf(search.strip, "STRING")("stream", "central", "runs", "central_runs")
-    return lookup(parsed, templates, ["host"]).select("page_id", "url", text.alias("text"))
+        outer = materialize(_outer_templates(parsed, search, scratch))
+    known = lookup(lookup(parsed, outer, _PAGE), templates, ["host"])
+    strip = F.arrow_udf(search.strip, "STRING")
+    text = strip("stream", "central", F.struct("runs", "outer_runs", "central_runs"))
+    return known.select("page_id", "url", text.alias("text"))
 
 
 def _templates(
@@ -126,6 +136,20 @@ def _templates(
     )
 
 
+def _outer_templates(parsed: DataFrame, search: "_Search", scratch: Scratch) -> DataFrame:
+    """Per distinct page, those of its ``outer_runs`` that enough pages of its host have too."""
+    outer_runs = F.arrow_udf(search.outer_runs, "ARRAY<BIGINT>")("stream", "central")
+    framed = parsed.where(F.col("host").isNotNull() & F.array_contains("central", False))
+    lists = scratch.keep(framed.select(*_PAGE, outer_runs.alias("runs")))
+    uses = lists.select(*_PAGE, F.explode("runs").alias("run")).distinct()
+    frequent = uses.groupBy("host", "run").count().where(F.col("count") >= search.rules.outer_pages)
+    return (
+        lookup(uses, frequent, ["host", "run"], "left_semi")
+        .groupBy(*_PAGE)
+        .agg(F.collect_list("run").alias("outer_runs"))
+    )
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn pages into compressed streams of one line per block, and flag copies within the task."""
     compressor, seen = zstandard.ZstdCompressor(), set()
@@ -179,36 +203,43 @@ class _Search:
         host = asked["host"].take(np.zeros(len(present), int))
         return pa.table({"host": host, "run": runs[present].view("i8"), "pages": pages[present]})
 
-    def strip(
-        self, streams: pa.Array, central: pa.Array, runs: pa.Array, central_runs: pa.Array
-    ) -> pa.Array:
+    def outer_runs(self, streams: pa.Array, central: pa.Array) -> pa.Array:
+        """Each page's distinct runs that hold a word from outside its central element."""
+        decompressor, size, found = zstandard.ZstdDecompressor(), self.rules.run_tokens, []
+        for packed, is_central in zip(streams, central):
+            tokens, block = _tokens(decompressor.decompress(packed.as_py()))
+            before = np.append(0, (_is_word(block) & ~np.array(is_central.as_py())[block]).cumsum())
+            runs = rolling_hashes(tokens, size)[before[size:] > before[:-size]]
+            found.append(np.unique(runs).view("i8"))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    def strip(self, streams: pa.Array, central: pa.Array, templates: pa.Array) -> pa.Array:
         """The text of each page's blocks that its host's template does not cover."""
         decompressor, texts = zstandard.ZstdDecompressor(), []
-        for packed, is_central, own_runs, own_central in zip(streams, central, runs, central_runs):
+        for packed, is_central, template in zip(streams, central, templates):
             stream = decompressor.decompress(packed.as_py())
             lines = stream.split(b"\n")[:-1]
-            if lines and own_runs.is_valid:
-                gone = self._covered(stream, np.array(is_central.as_py()), own_runs, own_central)
+            if lines and (template["runs"].is_valid or template["outer_runs"].is_valid):
+                gone = self._covered(stream, np.array(is_central.as_py()), template)
                 lines = [line for line, is_gone in zip(lines, gone) if not is_gone]
             blocks = (line[line.index(b" ") + 1 : line.rindex(b" ")] for line in lines)
             texts.append(b"\n\n".join(blocks))
         return pa.array(texts, pa.string())
 
-    def _covered(
-        self, stream: bytes, central: np.ndarray, runs: pa.ListScalar, central_runs: pa.ListScalar
-    ) -> np.ndarray:
+    def _covered(self, stream: bytes, central: np.ndarray, template: pa.StructScalar) -> np.ndarray:
         tokens, block = _tokens(stream)
         hashes = rolling_hashes(tokens, self.rules.run_tokens)
-        is_word = ~(changes(block) | changes(block[::-1])[::-1])
+        is_word = _is_word(block)
         words = np.bincount(block, is_word)
 
-        def covered_by(template: pa.ListScalar) -> np.ndarray:
-            starts = np.flatnonzero(positions_in(_sorted_hashes(template), hashes) >= 0)
+        def covered_by(*runs: pa.ListScalar) -> np.ndarray:
+            starts = np.flatnonzero(positions_in(_sorted_hashes(*runs), hashes) >= 0)
             covered = np.zeros(len(tokens), bool)
             covered[starts[:, None] + np.arange(self.rules.run_tokens)] = True
             return np.bincount(block, covered & is_word) >= self.rules.min_covered * words
 
-        outer, inner = covered_by(runs) & ~central, covered_by(central_runs) & central
+        outer = covered_by(template["runs"], template["outer_runs"]) & ~central
+        inner = covered_by(template["central_runs"]) & central
         same_article = (outer | inner).all() or words[inner].sum() > self.rules.max_central_words
         return outer if same_article else outer | inner
 
@@ -229,11 +260,17 @@ def _tokens(stream: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(stream + bytes(8), starts, ends - starts), closes.cumsum() - closes
 
 
+def _is_word(block: np.ndarray) -> np.ndarray:
+    """Whether each token is a word, rather than the start or end of its block."""
+    return ~(changes(block) | changes(block[::-1])[::-1])
+
+
 def _distinct_pages(group: np.ndarray, page: np.ndarray, n_pages: int) -> np.ndarray:
     """The number of different pages in each group, by group number."""
     pairs = np.sort(group * n_pages + page)
     return np.bincount(pairs[changes(pairs)] // n_pages)
 
 
-def _sorted_hashes(hashes: pa.ListScalar) -> np.ndarray:
-    return np.sort(hashes.values.to_numpy().view(np.uint64))
+def _sorted_hashes(*lists: pa.ListScalar) -> np.ndarray:
+    hashes = [own.values.to_numpy() for own in lists if own.is_valid]
+    return np.sort(np.concatenate([np.empty(0, np.int64), *hashes]).view(np.uint64))

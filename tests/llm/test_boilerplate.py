@@ -2,7 +2,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rubricate.llm.boilerplate import extract_text
+from rubricate.llm.boilerplate import TemplateRules, extract_text
 from rubricate.llm.html_blocks import text_blocks
 from tests.llm.corpora import CLASHING, bag, prose
 
@@ -70,8 +70,22 @@ def test_copies_and_versions_of_an_article_keep_their_text(spark):
 def test_the_share_of_pages_is_exact_however_a_host_is_sharded(spark, shard_bytes):
     outside = [NOTICE] * 40 + [PLEA] * 39 + [""] * 121
     rows = [(n, "http://a.example", unmarked_page(story(n), own)) for n, own in enumerate(outside)]
+    stories = {n: "\n\n".join(story(n)) for n in range(200)}
+    assert texts(spark, rows, shard_bytes=shard_bytes) == stories
+    by_share = TemplateRules(outer_pages=len(rows))
     expected = {n: "\n\n".join([PLEA] * (own == PLEA) + story(n)) for n, own in enumerate(outside)}
-    assert texts(spark, rows, shard_bytes=shard_bytes) == expected
+    assert texts(spark, rows, rules=by_share, shard_bytes=shard_bytes) == expected
+
+
+@pytest.mark.parametrize("shard_bytes", [1000, 10**9])
+def test_a_small_sections_template_goes_but_shared_paragraphs_stay(spark, shard_bytes):
+    outside = [NOTICE] * 4 + [PLEA] * 3 + [""] * 193
+    inside = [story(n) + [NOTICE] * (n % 9 == 0) for n in range(200)]
+    rows = [(n, "http://a.example", unmarked_page(inside[n], outside[n])) for n in range(200)]
+    elsewhere = (200, "http://b.example", unmarked_page(story(200), PLEA))
+    expected = {n: "\n\n".join([PLEA] * (outside[n] == PLEA) + inside[n]) for n in range(200)}
+    expected[200] = "\n\n".join([PLEA, *story(200)])
+    assert texts(spark, [*rows, *rows[:7], elsewhere], shard_bytes=shard_bytes) == expected
 
 
 def test_a_split_host_and_a_whole_one_are_each_counted_once(spark):
@@ -81,6 +95,9 @@ def test_a_split_host_and_a_whole_one_are_each_counted_once(spark):
     rows = [(n, f"http://{host}.example", unmarked_page(story(n), own)) for n, (host, own) in pages]
     rare = {"large": PLEA, "small": NOTICE}
     expected = {n: "\n\n".join([own] * (own == rare[host]) + story(n)) for n, (host, own) in pages}
+    by_share = TemplateRules(outer_pages=len(rows))
+    assert texts(spark, rows, rules=by_share, shard_bytes=1000) == expected
+    expected |= {n: "\n\n".join(story(n)) for n, (host, _) in pages if host == "large"}
     assert texts(spark, rows, shard_bytes=1000) == expected
 
 
