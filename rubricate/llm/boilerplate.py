@@ -38,7 +38,7 @@ _SHARD = ["host", "shard"]
 _PAGE = ["host", "digest"]
 _PARSED = (
     "page_id BIGINT, url STRING, stream BINARY, central ARRAY<BOOLEAN>, digest BIGINT, "
-    "n_bytes BIGINT, is_new BOOLEAN"
+    "n_bytes BIGINT, central_words BIGINT, is_new BOOLEAN"
 )
 _COUNTED = "host STRING, run BIGINT, pages BIGINT"
 _REMEMBERED_PAGES = 500_000
@@ -53,8 +53,9 @@ class TemplateRules:
     two at least, have it, or if ``outer_pages`` of them have it outside their central element,
     however large the host. A block goes if template covers ``min_covered`` of its words. Within the
     page's central element a run must be on ``central_share`` and ``central_pages`` of the pages.
-    If that covers the whole element or over ``max_central_words``, the pages are versions of one
-    article, and it stays.
+    The pages are versions of one article, and what they share there stays, if no block would be
+    left, or if it is over ``version_share`` of the central words of both this page and the host's
+    median page. The median lets a short page among longer ones lose its template too.
     """
 
     run_tokens: int = 6
@@ -62,7 +63,7 @@ class TemplateRules:
     min_covered: float = 0.6
     central_share: float = 0.8
     central_pages: int = 4
-    max_central_words: int = 100
+    version_share: float = 0.7
     outer_pages: int = 4
 
 
@@ -86,21 +87,26 @@ def extract_text(
         outer = materialize(_outer_templates(parsed, search, scratch))
     known = lookup(lookup(parsed, outer, _PAGE), templates, ["host"])
     strip = F.arrow_udf(search.strip, "STRING")
-    text = strip("stream", "central", F.struct("runs", "outer_runs", "central_runs"))
+    text = strip("stream", "central", F.struct("runs", "outer_runs", "central_runs", "usual_words"))
     return known.select("page_id", "url", text.alias("text"))
 
 
 def _templates(
     parsed: DataFrame, search: "_Search", shard_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """Per host, the hashes of its template's ``runs`` and of the ``central_runs`` among them."""
+    """Per host, the hashes of its template's ``runs`` and of the ``central_runs`` among them.
+
+    ``usual_words`` is the median size of its pages' central elements.
+    """
     rules = search.rules
     hosted = parsed.where(F.col("is_new") & F.col("host").isNotNull())
     n_shards = F.least(F.sum("n_bytes") / shard_bytes, F.count("*") / _LEAST_SHARD_PAGES)
+    usual_words = F.median("central_words").alias("usual_words")
     hosts = scratch.keep(
-        hosted.dropDuplicates(["host", "digest"])
+        hosted.groupBy(*_PAGE)
+        .agg(*(F.max(name).alias(name) for name in ("n_bytes", "central_words")))
         .groupBy("host")
-        .agg(F.count("*").alias("n_pages"), (F.floor(n_shards) + 1).alias("n_shards"))
+        .agg(F.count("*").alias("n_pages"), (F.floor(n_shards) + 1).alias("n_shards"), usual_words)
         .where("n_pages > 1")
     )
     split = scratch.keep(hosts.where("n_shards > 1").select("host", "n_shards"))
@@ -131,7 +137,7 @@ def _templates(
     return (
         lookup(counts, hosts, ["host"])
         .where((pages > 1) & (share >= rules.min_share))
-        .groupBy("host")
+        .groupBy("host", "usual_words")
         .agg(F.collect_list("run").alias("runs"), F.collect_list(central).alias("central_runs"))
     )
 
@@ -153,17 +159,18 @@ def _outer_templates(parsed: DataFrame, search: "_Search", scratch: Scratch) ->
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn pages into compressed streams of one line per block, and flag copies within the task."""
     compressor, seen = zstandard.ZstdCompressor(), set()
-    types = [pa.binary(), pa.list_(pa.bool_()), pa.int64(), pa.int64(), pa.bool_()]
+    types = [pa.binary(), pa.list_(pa.bool_()), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
     for batch in batches:
         rows = []
         for url, html in zip(batch["url"].cast(pa.binary()), batch["html"]):
             blocks = text_blocks(html.as_py() or "")
             stream = "".join(f"<{tag}> {text} </{tag}>\n" for tag, text, _ in blocks).encode()
             digest = xxhash.xxh64_intdigest(stream) >> 1
-            page = (*(url.as_py() or b"").split(b"/", 3)[:3], digest)
+            words = sum(block.text.count(" ") + 1 for block in blocks if block.central)
+            page = (*(url.as_py() or b"").split(b"/", 3)[:3], digest, words)
             central = [block.central for block in blocks]
             packed = compressor.compress(stream)
-            rows.append((packed, central, digest, len(stream), page not in seen))
+            rows.append((packed, central, digest, len(stream), words, page not in seen))
             seen.add(page)
         if len(seen) > _REMEMBERED_PAGES:
             seen.clear()
@@ -240,7 +247,8 @@ class _Search:
 
         outer = covered_by(template["runs"], template["outer_runs"]) & ~central
         inner = covered_by(template["central_runs"]) & central
-        same_article = (outer | inner).all() or words[inner].sum() > self.rules.max_central_words
+        size = max(words[central].sum(), template["usual_words"].as_py() or 0)
+        same_article = (outer | inner).all() or words[inner].sum() > self.rules.version_share * size
         return outer if same_article else outer | inner
 
     def _concatenate(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

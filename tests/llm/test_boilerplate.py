@@ -66,6 +66,18 @@ def test_copies_and_versions_of_an_article_keep_their_text(spark):
     assert texts(spark, rows) == {n: "\n\n".join(own) for n, own in enumerate(stories)}
 
 
+def test_a_long_disclaimer_goes_and_a_short_article_in_versions_stays(spark):
+    stories = [[prose(n, size)] for n, size in enumerate([300, 300, 200, 200, 100, 10])]
+    versions = [[prose(50, 80), prose(n, 10)] for n in range(5)]
+    pages = [("a", [*own, prose(60, 120), PLEA]) for own in stories]
+    pages += [("b", own) for own in versions]
+    rows = [
+        (n, f"http://{host}.example/{n}", f"<article>{unmarked_page(own)}</article>")
+        for n, (host, own) in enumerate(pages)
+    ]
+    assert texts(spark, rows) == {n: "\n\n".join(own) for n, own in enumerate(stories + versions)}
+
+
 @pytest.mark.parametrize("shard_bytes", [1000, 10**9])
 def test_the_share_of_pages_is_exact_however_a_host_is_sharded(spark, shard_bytes):
     outside = [NOTICE] * 40 + [PLEA] * 39 + [""] * 121
