@@ -37,7 +37,10 @@ _WINDOW_ITEM_PAIRS = 1 << 20
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window matches an item. The default radius admits about 97% of those at 0.8.
+    """When a window matches an item.
+
+    Fingerprints are unweighted, and a window that lacks only stock wording reaches 0.8 with about
+    70% of an item's shingles. The default radius admits over 99.9% of such windows.
 
     The benchmark travels to the tasks in parts of about ``part_shingles`` shingles. Weights are
     computed over all of it, so the parts have no effect on the result.
@@ -45,7 +48,7 @@ class Matching:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 19
+    radius: int = 28
     part_shingles: int = 2_000_000
 
 

@@ -22,7 +22,7 @@ def matches(spark, texts, items, **options) -> list[dict]:
     return [{match.item_id: match for match in own} for _, own in sorted(rows)]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 8, 19])
+@pytest.mark.parametrize("radius", [0, 3, 8, 19, 28])
 def test_the_index_returns_exactly_the_fingerprints_within_its_radius(radius):
     chance = np.random.default_rng(radius)
     indexed = chance.integers(2**64, size=50, dtype=np.uint64)
@@ -86,6 +86,13 @@ def test_wording_that_all_items_share_is_no_match(spark):
     assert [sorted(own) for own in found] == [[], [3]]
 
 
+def test_items_without_their_stock_wording_are_found(spark):
+    stock = prose(50, 31).split()
+    items = [(n, " ".join([*stock, prose(2000 + n, 73)])) for n in range(100)]
+    texts = [" ".join([prose(-n - 1, 27), *text.split()[27:]]) for n, text in items]
+    assert [sorted(own) for own in matches(spark, texts, items)] == [[n] for n in range(100)]
+
+
 def test_odd_rows_and_odd_items(spark):
     docs, leak = odd_table(spark), prose(1, 30)
     items = [(1, None), (2, ""), (3, "the of"), (None, leak), (4, leak), (4, leak)]
