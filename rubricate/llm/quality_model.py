@@ -5,12 +5,15 @@ scale into the grades: P(grade >= g) = sigmoid(score - threshold[g]). So the mod
 expected grade for ranking, and the probability of reaching any grade for selection.
 """
 
+import math
+import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rubricate.llm.arrays import changes, positions_in, runs, scramble
@@ -21,7 +24,11 @@ from rubricate.storage.scratch import Scratch
 _BUCKET_MASK = np.uint64(2**64 - 2**40)
 _STEM_BYTES = range(4, 8)
 _MAX_GRADES = 100
-_MIN_EVIDENCE = 2.0
+_TASK_ROWS = 3500
+_BLOCK_BYTES = 1 << 22
+_GRID = 2.0**30
+# About the curvature of one row's loss near a good fit. It affects only the number of steps.
+_CURVATURE = 0.003
 
 
 @dataclass(frozen=True)
@@ -56,16 +63,12 @@ class OrdinalModel:
 
 
 def fit(
-    docs: DataFrame,
-    ratings: DataFrame,
-    max_rows: int = 20_000,
-    features_per_grade: int = 256,
-    ridge: float = 0.2,
+    docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, ridge: float = 0.2
 ) -> OrdinalModel:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``ratings`` (``doc_id``, integer ``grade``).
 
-    At most ``max_rows`` rated rows, picked by hash, are used. Spark counts their features, and for
-    each grade keeps the ``features_per_grade`` that speak most for it; only those are collected.
+    At most ``max_rows`` rated rows, picked by hash, are used. Every bucket that occurs in them gets
+    a weight. The rows stay on the executors, which sum the gradient for each step of the fit.
     Ratings with a null, and exact repeats, are ignored. Different grades for a document all count.
     """
     draw = F.xxhash64("doc_id", "grade")
@@ -79,70 +82,119 @@ def fit(
         grades = np.array(sorted(sizes), float)
         if len(grades) < 2:
             return OrdinalModel(grades, np.empty(0), np.empty(0, np.uint64), np.empty(0))
-        buckets, evidence = _select_features(sample, sizes, features_per_grade)
-        row_type = "STRUCT<columns: ARRAY<SMALLINT>, values: ARRAY<FLOAT>>"
+        buckets, evidence = _weigh_evidence(sample, sizes)
+        row_type = "STRUCT<columns: BINARY, values: BINARY>"
         features = map_texts(partial(_sparse_rows, buckets=buckets), row_type, F.col("text"))
-        table = sample.select("doc_id", "grade", features.alias("features")).toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    level = grades.searchsorted(table["grade"].to_numpy())
-    weights, thresholds = _maximize(table["features"].combine_chunks(), level, evidence, ridge)
+        dealt = sample.repartition(math.ceil(sum(sizes.values()) / _TASK_ROWS))
+        blocks = dealt.select("grade", features).rdd.mapPartitions(partial(_blocks, grades=grades))
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            weights, thresholds = _maximize(blocks, len(grades), evidence, ridge)
+        finally:
+            blocks.unpersist()
     return OrdinalModel(grades, thresholds, buckets, weights)
 
 
-def _select_features(
-    sample: DataFrame, sizes: dict[int, int], per_grade: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets that occur in a grade more often than by chance, with their z-scores."""
+def _weigh_evidence(sample: DataFrame, sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All the sample's buckets, sorted, each with its z-score in the grade that it favours most."""
     present = F.explode(map_texts(_distinct_buckets, "ARRAY<BIGINT>", F.col("text")))
     counts = sample.select("grade", present.alias("bucket")).groupBy("bucket", "grade").count()
     size = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[F.col("grade")]
     share, total = size / sum(sizes.values()), F.col("total")
     # The added 1 keeps a feature of two or three documents from looking significant.
     evidence = (F.col("count") - total * share) / F.sqrt(total * share * (1 - share) + 1)
-    rank = F.row_number().over(Window.partitionBy("grade").orderBy(F.desc("evidence"), "bucket"))
-    chosen = (
+    found = (
         counts.withColumn("total", F.sum("count").over(Window.partitionBy("bucket")))
-        .withColumn("evidence", evidence)
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= per_grade)
         .groupBy("bucket")
-        .agg(F.max("evidence").alias("evidence"))
+        .agg(F.max(evidence).alias("evidence"))
         .toArrow()
     )
-    buckets = chosen["bucket"].to_numpy().view(np.uint64)
+    buckets = found["bucket"].to_numpy().view(np.uint64)
     order = np.argsort(buckets)
-    return buckets[order], chosen["evidence"].to_numpy()[order]
+    return buckets[order], found["evidence"].to_numpy()[order]
 
 
 def _maximize(
-    features: pa.StructArray, level: np.ndarray, evidence: np.ndarray, ridge: float
+    blocks: RDD, n_levels: int, evidence: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest weights and thresholds. Strong evidence loosens a weight's penalty."""
-    row = features.field("columns").value_parent_indices().to_numpy()
-    column = features.field("columns").flatten().to_numpy().astype(np.int64)
-    value = features.field("values").flatten().to_numpy() * evidence[column]
-    n_weights, n_levels = len(evidence), level.max() + 1
+    n_weights = len(evidence)
 
     def thresholds(point: np.ndarray) -> np.ndarray:
         return np.append(point[n_weights], np.logaddexp(0, point[n_weights + 1 :])).cumsum()
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, cuts = point[:n_weights], np.concatenate([[-np.inf], thresholds(point), [np.inf]])
+        model = blocks.context.broadcast((weights * evidence, cuts))
+        sums = blocks.mapPartitions(partial(_loss_sums, model=model)).reduce(np.add)
+        model.destroy()
+        total, by_cut, by_weight = sums[0], sums[1:n_levels], sums[n_levels:] * evidence
+        by_step = by_cut[::-1].cumsum()[::-1] * np.append(1, _sigmoid(point[n_weights + 1 :]))
+        penalty = ridge / 2 * (weights @ weights)
+        return total + penalty, np.append(by_weight + ridge * weights, by_step)
+
+    def scaled_loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        total, gradient = loss(point * scale)
+        return total, gradient * scale
+
+    # Common and rare features settle equally fast only if each moves on a scale of its own.
+    squares = blocks.mapPartitions(partial(_square_sums, n_weights=n_weights)).reduce(np.add)
+    squares = np.append(squares[1:] * evidence**2, np.full(n_levels - 1, squares[0]))
+    scale = (ridge + _CURVATURE * squares) ** -0.5
+    best = minimize(scaled_loss, np.zeros(len(scale)), max_steps=sys.maxsize) * scale
+    return best[:n_weights] * evidence, thresholds(best)
+
+
+def _blocks(rows: Iterable[Row], grades: np.ndarray) -> Iterator[tuple]:
+    """Sparse matrices: each row's level and number of cells, and each cell's column and value."""
+
+    def pack(some: list[tuple]) -> tuple:
+        own_grades, columns, values = zip(*some)
+        cells = np.frombuffer(b"".join(columns), "i4"), np.frombuffer(b"".join(values), "f4")
+        return grades.searchsorted(own_grades), np.array([len(own) // 4 for own in columns]), *cells
+
+    waiting, n_bytes = [], 0
+    for grade, (columns, values) in rows:
+        waiting.append((grade, columns, values))
+        n_bytes += len(columns) + len(values)
+        if n_bytes >= _BLOCK_BYTES:
+            yield pack(waiting)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield pack(waiting)
+
+
+def _square_sums(blocks: Iterable[tuple], n_weights: int) -> Iterator[np.ndarray]:
+    """One array for a task's rows: their number, and each column's sum of squares."""
+    sums = np.zeros(1 + n_weights)
+    for level, _, column, value in blocks:
+        sums += np.append(len(level), np.bincount(column, _on_grid(value**2), n_weights))
+    yield sums
+
+
+def _loss_sums(blocks: Iterable[tuple], model: Broadcast) -> Iterator[np.ndarray]:
+    """One array for a task's rows: their loss, its slopes by threshold, and those by weight."""
+    weights, cuts = model.value
+    n_levels = len(cuts) - 1
+    sums = np.zeros(n_levels + len(weights))
+    for level, n_cells, column, value in blocks:
+        row, column = np.arange(len(level)).repeat(n_cells), column.astype(np.int64)
         score = np.bincount(row, value * weights[column], len(level))
         reaches, exceeds = _sigmoid(score - cuts[level]), _sigmoid(score - cuts[level + 1])
         gap = np.maximum(cuts[level + 1] - cuts[level], 1e-12)
         surprise = np.logaddexp(0, cuts[level] - score) + np.logaddexp(0, score - cuts[level + 1])
-        total = (surprise - np.log(-np.expm1(-gap))).sum() + ridge / 2 * (weights @ weights)
         narrowing = np.exp(-gap) / -np.expm1(-gap)
-        by_weight = np.bincount(column, value * (reaches + exceeds - 1)[row], n_weights)
-        by_cut = np.bincount(level, 1 - reaches + narrowing, n_levels)[1:]
-        by_cut -= np.bincount(level, exceeds + narrowing, n_levels)[:-1]
-        by_step = by_cut[::-1].cumsum()[::-1] * np.append(1, _sigmoid(point[n_weights + 1 :]))
-        return total, np.append(by_weight + ridge * weights, by_step)
+        slopes = _on_grid(value * (reaches + exceeds - 1)[row])
+        sums[0] += _on_grid(surprise - np.log(-np.expm1(-gap))).sum()
+        sums[1:n_levels] += np.bincount(level, _on_grid(1 - reaches + narrowing), n_levels)[1:]
+        sums[1:n_levels] -= np.bincount(level, _on_grid(exceeds + narrowing), n_levels)[:-1]
+        sums[n_levels:] += np.bincount(column, slopes, len(weights))
+    yield sums
 
-    best = minimize(loss, np.zeros(n_weights + n_levels - 1))
-    return best[:n_weights] * evidence, thresholds(best)
+
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    """Round to binary fractions that add up exactly, so that partitioning cannot change a fit."""
+    return np.rint(values * _GRID) / _GRID
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -184,10 +236,11 @@ def _distinct_buckets(texts: list[str]) -> list[np.ndarray]:
     return np.split(cells << 40, cells.searchsorted(np.arange(1, len(texts)) << 24))
 
 
-def _sparse_rows(texts: list[str], buckets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _sparse_rows(texts: list[str], buckets: np.ndarray) -> list[tuple[bytes, bytes]]:
     row, column, value = _matrix(Words.of(texts), buckets)
     cuts = row.searchsorted(np.arange(1, len(texts)))
-    return list(zip(np.split(column.astype("i2"), cuts), np.split(value.astype("f4"), cuts)))
+    rows = zip(np.split(column.astype("i4"), cuts), np.split(value.astype("f4"), cuts))
+    return [(columns.tobytes(), values.tobytes()) for columns, values in rows]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

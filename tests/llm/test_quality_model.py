@@ -44,6 +44,14 @@ def test_held_out_documents_get_their_grades(spark):
     assert (tails[0] == 1).all() and (tails[1] >= best).all() and (tails[2] == 0).all()
 
 
+def test_every_cue_counts_however_many_and_rare_they_are(spark):
+    # Made-up cues: 1,200 short words, each in three documents of one grade.
+    docs = table(spark, [(n, f"the {'qz'[n % 2]}{n // 6}") for n in range(3600)])
+    model = fit(docs, ratings(spark, [(n, n % 2) for n in range(3600)]))
+    kept = [own.tail_probability >= 0.5 for own in predictions(docs, model, 1)]
+    assert kept == [False, True] * 1800
+
+
 def test_odd_rows_and_odd_ratings(spark):
     docs = odd_table(spark)
     rated = [(0, 1), (0, 1), (0, 0), (1, None), (None, 1), (10, 0), (14, 1), (16, 1), (99, 0)]
