@@ -31,7 +31,6 @@ _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)\s*"
 _MAY_BE_NOTICE = r"(?i)licen[cs]|copyright|rights|permi[st]|public domain|proprietary|prohibited"
 _NGRAM_SIZES = (1, 2, 3)
 _EXAMPLES_PER_CLASS = 300
-_SAMPLE_CHARS = 400
 _RIDGE = 0.3
 
 
@@ -143,7 +142,7 @@ def _ordinary_paragraphs(docs: DataFrame, sample_rows: int) -> list[str]:
     # Every task would send its own lowest draws, so those that stand no chance are left out first.
     size = texts.select(F.approx_count_distinct(draw)).first()[0]
     likely = texts.where((draw / 2.0**64 + 0.5) * size < 2 * sample_rows + 50)
-    drawn = likely.select(draw.alias("draw"), chosen.substr(1, _SAMPLE_CHARS))
+    drawn = likely.select(draw.alias("draw"), chosen)
     sample = [paragraph for _, paragraph in drawn.orderBy("draw").take(sample_rows)]
     return [paragraph for paragraph in sample if not re.search(_MAY_BE_NOTICE, paragraph)]
 

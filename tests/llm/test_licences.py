@@ -53,6 +53,13 @@ def test_a_grant_at_the_very_end_outranks_reserved_rights(spark, model):
     assert (licence, [notice.family for notice in notices]) == ("MIT", ["Proprietary", "MIT"])
 
 
+def test_training_reads_sampled_paragraphs_to_their_end(spark):
+    ending = "free software version"
+    docs = table(spark, [(n, f"{prose(n, 100)} {ending}") for n in range(30)])
+    vocabulary = train(docs).vocabulary
+    assert set(vocabulary.all_ngrams([ending])[1]) <= set(vocabulary.ngrams)
+
+
 def test_odd_rows(spark):
     docs = odd_table(spark)
     assert [row[1:] for row in scan(docs, train(docs))] == [(None, [])] * len(odd_rows())
