@@ -10,7 +10,7 @@ Themes are the communities of the graph that links pools to their terms, found b
 a theme of a single course stays one among any number of other courses.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rubricate.functions.numbers import clamp, share_of
@@ -29,7 +29,6 @@ from rubricate.storage.scratch import LoopState, Scratch, materialize
 _POOL = [*ASSIGNMENT, "criterion_id"]
 _MIN_BUNCHING = 2.0
 _TERMS_PER_LABEL = 8
-_PASSES = 4
 
 
 def peer_comments(tables: Tables) -> DataFrame:
@@ -123,17 +122,28 @@ def _thematic(counts: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _propagate(links: DataFrame) -> DataFrame:
-    """Each term's ``theme`` and the ``support`` for it. At first every term is its own theme."""
+    """Each term's ``theme`` and the ``support`` for it. At first every term is its own theme.
+
+    Passes repeat until no term changes. They must end, since pools and terms take turns: a change
+    either strengthens the links within themes or, on a tie, moves to a theme that sorts later.
+    """
     # Damped counts keep the pools of one huge course from deciding the themes of all others.
     # Whole numbers add up the same in any order, so ties do not depend on partitioning.
     strength = F.round(100 * F.pow(F.log1p("mentions"), 2)).cast("long").alias("strength")
     links = links.select("pool", "term", strength)
     pools = _strongest(links.withColumn("theme", F.col("term")), "pool")
-    terms = LoopState(links)
-    for _ in range(_PASSES):
-        terms.advance(_strongest(lookup(links, pools, ["pool"]), "term"))
+    terms = LoopState(links.select("term", F.col("term").alias("theme")).distinct())
+    while True:
+        before, counts = terms.rows.select("term", F.col("theme").alias("before")), Observation()
+        terms.advance(
+            _strongest(lookup(links, pools, ["pool"]), "term")
+            .join(before, "term", "left")
+            .observe(counts, F.count_if(F.col("theme") != F.col("before")).alias("moved"))
+            .drop("before")
+        )
+        if counts.get["moved"] == 0:
+            return terms.rows
         pools = _strongest(lookup(links, terms.rows, ["term"]), "pool")
-    return terms.rows
 
 
 def _strongest(links: DataFrame, node: str) -> DataFrame:

@@ -104,6 +104,24 @@ def test_every_course_keeps_its_own_theme_among_thousands_of_terms(spark):
     assert sorted(found) == [(course, nouns(course)) for course in range(2001)]
 
 
+def test_a_theme_spreads_along_a_chain_of_any_length(spark):
+    # Made-up comments: each assignment shares a noun with the next, which uses it a little less.
+    nouns = [f"noun{letter}" for letter in "abcdefgh"]
+    comments = [
+        (1, assignment, "a", 0.5, nouns[assignment + step] + "!" * number)
+        for assignment in range(7)
+        for step in range(2)
+        for number in range(40 - 2 * assignment - step)
+    ]
+    found = themes_of(spark, comments)
+    assert [sorted(row.top_terms) for row in found] == [nouns] * 7
+    assert len({row.topic_id for row in found}) == 1
+
+
+def test_no_comments_give_no_themes(spark):
+    assert themes_of(spark, []) == []
+
+
 def test_a_single_small_course_gets_a_theme(spark):
     comments = [(1, 1, "a", 0.5, text) for text in ("Weak thesis", "Thesis unclear", "Nice")]
     [theme] = themes_of(spark, comments)
