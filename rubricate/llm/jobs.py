@@ -5,6 +5,7 @@ The tables are ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, u
 """
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from rubricate.llm import (
     boilerplate,
     decontamination,
+    filter_audit,
     language,
     licences,
     mixing,
     near_duplicates,
+    periodic_runs,
+    personal_data,
     quality_model,
     quality_rules,
     repeats,
@@ -28,6 +32,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 BEST_GRADE = 3
+# The filter audit stated a second time, plainly and for DuckDB, to test the job against.
+FILTER_INTERACTIONS_SQL = (files(__package__) / "sql/filter_interactions.sql").read_text("utf-8")
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -137,6 +143,38 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(read(spark, folder, "documents"))
 
 
+def looping_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's periodic runs, and its text with every run cut down to one period."""
+    return periodic_runs.find_runs(read(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove from each language, at every step of every order."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    filters = filter_audit.standard_filters(F.col("text"))
+    return filter_audit.audit_filters(docs, filters, labels, part=F.col("lang"))
+
+
+def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's identifiers as ``kind:start:end``; the proven ones also counted and digested."""
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        return F.array_join(texts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long")
+
+    proven = F.filter("spans", lambda span: span["by_rule"])
+    return personal_data.find_personal_data(read(spark, folder, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.RULES),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -150,5 +188,8 @@ JOBS = {
         quality_grades,
         document_tokens,
         quality_verdicts,
+        looping_texts,
+        filter_interactions,
+        personal_identifiers,
     )
 }
