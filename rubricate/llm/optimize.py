@@ -8,36 +8,49 @@ import numpy as np
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def minimize(objective: Objective, start: np.ndarray, max_steps: int = 150) -> np.ndarray:
-    """Minimise a smooth function that returns its value and gradient, by L-BFGS."""
+def minimize(
+    objective: Objective, start: np.ndarray, tolerance: float = 1e-7, max_steps: int = 10_000
+) -> np.ndarray:
+    """Minimise a smooth function that returns its value and gradient, by L-BFGS.
+
+    It ends when five steps together gain less than ``tolerance`` of the value, or no step gains
+    anything. If that takes more than ``max_steps``, it raises ``ArithmeticError``.
+    """
     point, history = start, deque(maxlen=10)
     value, gradient = objective(point)
+    earlier = deque([np.inf] * 5, maxlen=5)
     for _ in range(max_steps):
         step = -_times_inverse_hessian(gradient, history)
         for _ in range(40):
             new_value, new_gradient = objective(point + step)
-            if new_value <= value + 1e-4 * (gradient @ step):
+            if new_value <= value + 1e-4 * dot(gradient, step):
                 break
             step /= 2
         else:
-            break
-        if step @ (new_gradient - gradient) > 1e-12:
+            return point
+        if dot(step, new_gradient - gradient) > 1e-12:
             history.append((step, new_gradient - gradient))
-        gain, point, value, gradient = value - new_value, point + step, new_value, new_gradient
-        if gain <= 1e-7 * abs(value):
-            break
-    return point
+        earlier.append(value)
+        point, value, gradient = point + step, new_value, new_gradient
+        if earlier[0] - value <= tolerance * abs(value):
+            return point
+    raise ArithmeticError(f"the fit did not settle within {max_steps} steps")
+
+
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """The inner product on one core; ``@`` would keep a thread spinning on each of the others."""
+    return np.einsum("i,i", left, right)
 
 
 def _times_inverse_hessian(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1.0)
+        return gradient / max(dot(gradient, gradient) ** 0.5, 1.0)
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append((step @ direction) / (step @ change))
+        shares.append(dot(step, direction) / dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= (step @ change) / (change @ change)
+    direction *= dot(step, change) / dot(change, change)
     for step, change in history:
-        direction += (shares.pop() - (change @ direction) / (step @ change)) * step
+        direction += (shares.pop() - dot(change, direction) / dot(step, change)) * step
     return direction
