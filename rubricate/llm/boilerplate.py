@@ -1,284 +1,329 @@
 """Main-text extraction: what many pages of a host repeat is its template, and the rest is text.
 
-A page becomes a stream of tokens: the words of its blocks, with a token for each block's start and
-end. The streams of a host's distinct pages are concatenated, and a suffix array finds the long runs
-of tokens that recur across pages. Blocks that such runs cover are removed.
+A page becomes two streams of tokens. One has the words of all its visible blocks. The other is its
+layout, the tags with a slot for each block, in which a menu, a footer or an advert repeats even if
+its words change from page to page. The streams of a host's distinct pages are concatenated, and a
+suffix array finds the long runs of tokens that recur across pages. Blocks that they cover go.
 
-A large host is sorted in shards. A run on a given share of the host's pages is on that share in at
-least one shard, so the shards' findings, counted again over all shards, are exact.
+A large host is sorted in shards, and the counts are still those of the whole host. Runs around the
+articles are few, so each shard reports them all. A run inside the articles must be on most pages,
+and therefore on most pages of some shard; those that any shard proposes are counted in all.
 
-The template of one section or language may be on a tiny share of a large host, and on a single page
-of each shard. So the runs outside the pages' central elements are also counted by host and run, and
-each page gets back the frequent ones that it has itself.
-
-Repetition cannot tell a copied article from a template, nor see an advert that changes with every
-page. The page's own markup, read by ``html_blocks``, supplies that knowledge.
+Repetition shows neither reader comments nor the furniture of a lone page. For what it leaves, the
+page's own markup, read by ``html_blocks``, has the last word.
 """
 
+import pickle
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rubricate.execution import ship_by_value
 from rubricate.llm.arrays import changes, positions_in
-from rubricate.llm.html_blocks import text_blocks
+from rubricate.llm.html_blocks import SLOT, Page, PageReader, find_roles
 from rubricate.llm.suffix_arrays import sort_to_depth
 from rubricate.llm.texts import hash_spans, rolling_hashes
 from rubricate.operators.skew import lookup
-from rubricate.storage.scratch import Scratch, materialize
+from rubricate.storage.scratch import Scratch, materialize, releasing_shuffles
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 _SHARD = ["host", "shard"]
-_PAGE = ["host", "digest"]
-_PARSED = (
-    "page_id BIGINT, url STRING, stream BINARY, central ARRAY<BOOLEAN>, digest BIGINT, "
-    "n_bytes BIGINT, central_words BIGINT, is_new BOOLEAN"
+_RUN = ["host", "run"]
+_PARSED = "page_id BIGINT, url STRING, host STRING, digest BIGINT, page BINARY"
+_DISTINCT = "host STRING, digest BIGINT, page BINARY, copies BIGINT"
+_PROPOSED = "host STRING, run BIGINT"
+_COUNTED = (
+    "host STRING, shard BIGINT, run BIGINT, in_layout BOOLEAN, pages BIGINT, outer_pages BIGINT, "
+    "central_words BIGINT, copies BIGINT"
 )
-_COUNTED = "host STRING, run BIGINT, pages BIGINT"
+_STRIPPED = "page_id BIGINT, url STRING, text STRING, template_blocks BIGINT, marked_blocks BIGINT"
 _REMEMBERED_PAGES = 500_000
 _LEAST_SHARD_PAGES = 32
 
 
 @dataclass(frozen=True)
 class TemplateRules:
-    """What counts as a host's template.
-
-    A run of ``run_tokens`` tokens is template if ``min_share`` of the host's distinct pages, and
-    two at least, have it, or if ``outer_pages`` of them have it outside their central element,
-    however large the host. A block goes if template covers ``min_covered`` of its words. Within the
-    page's central element a run must be on ``central_share`` and ``central_pages`` of the pages.
-    The pages are versions of one article, and what they share there stays, if no block would be
-    left, or if it is over ``version_share`` of the central words of both this page and the host's
-    median page. The median lets a short page among longer ones lose its template too.
+    """What counts as a host's template. Runs have ``run_tokens`` tokens.
+
+    Outside the article, a run of words is template if ``outer_pages`` distinct pages have it there,
+    and a run of layout if ``layout_pages`` do, whatever the host's size. A block goes if template
+    covers ``min_covered`` of its words, or its place if it is a slot of ``slot_words`` at most.
+
+    Inside the article a run must be on ``central_share`` and ``central_pages`` of the pages. The
+    pages are versions of one article, and what they share there stays, if no block would be left,
+    or if it is over ``version_share`` of the central words of both this page and the host's average
+    page. Without ``use_markup``, repetition alone decides.
     """
 
     run_tokens: int = 6
-    min_share: float = 0.2
+    outer_pages: int = 4
+    layout_pages: int = 2
     min_covered: float = 0.6
+    slot_words: int = 30
     central_share: float = 0.8
     central_pages: int = 4
     version_share: float = 0.7
-    outer_pages: int = 4
+    use_markup: bool = True
 
 
 def extract_text(
     pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 2 << 20
 ) -> DataFrame:
-    """Per row of ``page_id``, ``url`` and ``html``: its main ``text``.
+    """Per row of ``page_id``, ``url`` and ``html``: its main ``text``, and what was removed.
 
-    Blocks are separated by blank lines. Null or empty HTML gives an empty text. A page whose URL is
-    null or names no host is judged by its markup alone. Pages with the same blocks count as one.
-    ``shard_bytes`` is the amount of text in one suffix array and has no effect on the result.
-    """
-    ship_by_value()
-    page_id, html = F.col("page_id").cast("long"), F.make_valid_utf8("html").alias("html")
-    host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
-    streams = pages.select(page_id, "url", html).mapInArrow(_parse, _PARSED)
-    parsed = materialize(streams.withColumn("host", host))
-    search = _Search(rules)
-    with Scratch(pages.sparkSession) as scratch:
-        templates = materialize(_templates(parsed, search, shard_bytes, scratch))
-        outer = materialize(_outer_templates(parsed, search, scratch))
-    known = lookup(lookup(parsed, outer, _PAGE), templates, ["host"])
-    strip = F.arrow_udf(search.strip, "STRING")
-    text = strip("stream", "central", F.struct("runs", "outer_runs", "central_runs", "usual_words"))
-    return known.select("page_id", "url", text.alias("text"))
-
-
-def _templates(
-    parsed: DataFrame, search: "_Search", shard_bytes: int, scratch: Scratch
-) -> DataFrame:
-    """Per host, the hashes of its template's ``runs`` and of the ``central_runs`` among them.
+    Blocks are separated by blank lines. ``template_blocks`` counts those that the host's repeats
+    removed, and ``marked_blocks`` those that only the markup gave away. ``shard_bytes`` is the
+    amount of HTML behind one suffix array and has no effect on the result.
 
-    ``usual_words`` is the median size of its pages' central elements.
+    Null or empty HTML gives an empty text, and HTML of any length is read whole. A page whose URL is
+    null or names no host is judged by its markup alone. Copies of a page count as one but each get
+    a result. Other columns are ignored.
     """
-    rules = search.rules
-    hosted = parsed.where(F.col("is_new") & F.col("host").isNotNull())
-    n_shards = F.least(F.sum("n_bytes") / shard_bytes, F.count("*") / _LEAST_SHARD_PAGES)
-    usual_words = F.median("central_words").alias("usual_words")
-    hosts = scratch.keep(
-        hosted.groupBy(*_PAGE)
-        .agg(*(F.max(name).alias(name) for name in ("n_bytes", "central_words")))
-        .groupBy("host")
-        .agg(F.count("*").alias("n_pages"), (F.floor(n_shards) + 1).alias("n_shards"), usual_words)
-        .where("n_pages > 1")
-    )
-    split = scratch.keep(hosts.where("n_shards > 1").select("host", "n_shards"))
-    shards = (
-        lookup(hosted, split, ["host"])
-        .select("host", F.pmod("digest", "n_shards").alias("shard"), "digest", "stream")
-        .repartition(*_SHARD)
-        .dropDuplicates([*_SHARD, "digest"])
-        .groupBy(*_SHARD)
-    )
-    proposed = shards.applyInArrow(lambda shard: search.propose(shard), "host STRING, run BIGINT")
-    every_shard = F.when(F.col("n_shards") > 1, F.sequence(F.lit(0), F.col("n_shards") - 1))
-    asked = (
-        proposed.distinct()
-        .groupBy("host")
-        .agg(F.collect_list("run").alias("runs"))
-        .join(hosts, "host")
-        .select("host", F.explode_outer(every_shard).alias("shard"), "runs")
-    )
-    counts = (
-        shards.cogroup(asked.groupBy(*_SHARD))
-        .applyInArrow(lambda shard, runs: search.count(shard, runs), _COUNTED)
-        .groupBy("host", "run")
-        .agg(F.sum("pages").alias("pages"))
-    )
-    pages, share = F.col("pages"), F.col("pages") / F.col("n_pages")
-    central = F.when((pages >= rules.central_pages) & (share >= rules.central_share), F.col("run"))
-    return (
-        lookup(counts, hosts, ["host"])
-        .where((pages > 1) & (share >= rules.min_share))
-        .groupBy("host", "usual_words")
-        .agg(F.collect_list("run").alias("runs"), F.collect_list(central).alias("central_runs"))
+    ship_by_value()
+    search, spark, url = _Search(rules), pages.sparkSession, F.make_valid_utf8("url")
+    host = F.coalesce(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("")).alias("host")
+    html = F.make_valid_utf8("html").alias("html")
+    pages = pages.select(F.col("page_id").cast("long"), "url", host, html)
+    extra = F.least(F.sum(F.octet_length("html")) / shard_bytes, F.count("*") / _LEAST_SHARD_PAGES)
+    sizes = pages.groupBy("host").agg((F.floor(extra) + 1).alias("ways"))
+    split = materialize(sizes.where("ways > 1"))
+    # Reading the HTML a second time costs less than storing the corpus beside its shuffle.
+    with releasing_shuffles(spark), Scratch(spark) as scratch:
+        counts = scratch.keep(_count_runs(pages.where("host != ''"), split, search))
+        per_page = F.col("copies") / F.greatest("pages", F.lit(_LEAST_SHARD_PAGES))
+        sizes = counts.where("run IS NULL").select(*_SHARD, F.floor(per_page).alias("ways"))
+        crowded = materialize(sizes.where("ways > 1"))
+        templates = materialize(_to_all(_templates(counts, rules, scratch), crowded, "part"))
+
+    # A shard that is crowded with copies is stripped in parts, each of which gets its template.
+    own_draw = F.xxhash64("page_id", "url")
+    draw = F.when(F.col("host") == "", own_draw).otherwise(F.col("digest"))
+    sharded = _to_one(pages.mapInArrow(search.parse, _PARSED), split, "shard", draw)
+    parts = _to_one(sharded, crowded, "part", own_draw).groupBy(*_SHARD, "part")
+    paired = parts.cogroup(templates.groupBy(*_SHARD, "part"))
+    return paired.applyInArrow(lambda part, template: search.strip(part, template), _STRIPPED)
+
+
+def _to_one(rows: DataFrame, split: DataFrame, name: str, draw: Column) -> DataFrame:
+    """Give each row one of the ``ways`` in which its group is split, from 1, or 0 if it is not."""
+    way = F.coalesce(F.pmod(draw, "ways") + 1, F.lit(0))
+    return lookup(rows, split, split.columns[:-1]).withColumn(name, way).drop("ways")
+
+
+def _to_all(rows: DataFrame, split: DataFrame, name: str) -> DataFrame:
+    """Repeat each row for every way that ``_to_one`` can choose."""
+    way = F.explode(F.coalesce(F.sequence(F.lit(1), "ways"), F.lit([0])))
+    return lookup(rows, split, split.columns[:-1]).withColumn(name, way).drop("ways")
+
+
+def _count_runs(pages: DataFrame, split: DataFrame, search: "_Search") -> DataFrame:
+    """What ``_Search.count`` finds in every shard of distinct pages."""
+    distinct = pages.select("host", "html").mapInArrow(search.parse_distinct, _DISTINCT)
+    shards = _to_one(distinct, split, "shard", F.col("digest")).groupBy(*_SHARD)
+    proposed = shards.applyInArrow(lambda shard: search.propose(shard), _PROPOSED)
+    paired = shards.cogroup(_to_all(proposed.distinct(), split, "shard").groupBy(*_SHARD))
+    return paired.applyInArrow(lambda shard, asked: search.count(shard, asked), _COUNTED)
+
+
+def _templates(counts: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFrame:
+    """The template runs that each shard holds. Those that count inside articles have usual_words."""
+    usual_words = (F.sum("central_words") / F.sum("pages")).alias("usual_words")
+    hosts = counts.where("run IS NULL").groupBy("host").agg(F.sum("pages").alias("all"), usual_words)
+    runs = counts.where("run IS NOT NULL")
+    totals = runs.groupBy(*_RUN, "in_layout").agg(
+        F.sum("pages").alias("pages"), F.sum("outer_pages").alias("outer_pages")
     )
-
-
-def _outer_templates(parsed: DataFrame, search: "_Search", scratch: Scratch) -> DataFrame:
-    """Per distinct page, those of its ``outer_runs`` that enough pages of its host have too."""
-    outer_runs = F.arrow_udf(search.outer_runs, "ARRAY<BIGINT>")("stream", "central")
-    framed = parsed.where(F.col("host").isNotNull() & F.array_contains("central", False))
-    lists = scratch.keep(framed.select(*_PAGE, outer_runs.alias("runs")))
-    uses = lists.select(*_PAGE, F.explode("runs").alias("run")).distinct()
-    frequent = uses.groupBy("host", "run").count().where(F.col("count") >= search.rules.outer_pages)
-    return (
-        lookup(uses, frequent, ["host", "run"], "left_semi")
-        .groupBy(*_PAGE)
-        .agg(F.collect_list("run").alias("outer_runs"))
+    needed = F.when(F.col("in_layout"), rules.layout_pages).otherwise(rules.outer_pages)
+    outer, several = F.col("outer_pages") >= needed, F.col("pages") >= rules.central_pages
+    central = several & (F.col("pages") / F.col("all") >= rules.central_share)
+    template = (
+        lookup(totals.where(outer | several), hosts, ["host"])
+        .where(outer | central)
+        .select(*_RUN, F.when(central, F.col("usual_words")).alias("usual_words"))
     )
+    return lookup(runs.select(*_RUN, "shard"), scratch.keep(template), _RUN, "inner")
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn pages into compressed streams of one line per block, and flag copies within the task."""
-    compressor, seen = zstandard.ZstdCompressor(), set()
-    types = [pa.binary(), pa.list_(pa.bool_()), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
-    for batch in batches:
-        rows = []
-        for url, html in zip(batch["url"].cast(pa.binary()), batch["html"]):
-            blocks = text_blocks(html.as_py() or "")
-            stream = "".join(f"<{tag}> {text} </{tag}>\n" for tag, text, _ in blocks).encode()
-            digest = xxhash.xxh64_intdigest(stream) >> 1
-            words = sum(block.text.count(" ") + 1 for block in blocks if block.central)
-            page = (*(url.as_py() or b"").split(b"/", 3)[:3], digest, words)
-            central = [block.central for block in blocks]
-            packed = compressor.compress(stream)
-            rows.append((packed, central, digest, len(stream), words, page not in seen))
-            seen.add(page)
-        if len(seen) > _REMEMBERED_PAGES:
-            seen.clear()
-        columns = [batch["page_id"], batch["url"], *map(pa.array, zip(*rows), types)]
-        yield pa.record_batch(columns, [field.split()[0] for field in _PARSED.split(", ")])
-
-
-@dataclass(frozen=True)
 class _Search:
     """The steps that run inside tasks."""
 
-    rules: TemplateRules
+    def __init__(self, rules: TemplateRules):
+        self.rules = rules
+        tables = (_PARSED, _DISTINCT, _PROPOSED, _COUNTED, _STRIPPED)
+        self.schemas = {ddl: to_arrow_schema(StructType.fromDDL(ddl)) for ddl in tables}
+
+    def parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every row's page, packed, with its digest."""
+        for batch, digests, packed in self._packed(batches):
+            kept = {name: batch[name] for name in ("page_id", "url", "host")}
+            yield from self._table(_PARSED, **kept, digest=digests, page=packed).to_batches()
+
+    def parse_distinct(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Like ``parse``, but a task sends each page only once, and then just counts its copies."""
+        sent = set()
+        for batch, digests, packed in self._packed(batches):
+            keys = list(zip(batch["host"].to_pylist(), digests))
+            copies, new = Counter(keys), {k: page for k, page in zip(keys, packed) if k not in sent}
+            if len(sent) > _REMEMBERED_PAGES:
+                sent.clear()
+            sent.update(new)
+            host, digest = zip(*copies)
+            found = {"page": list(map(new.get, copies)), "copies": list(copies.values())}
+            yield from self._table(_DISTINCT, host=host, digest=digest, **found).to_batches()
 
     def propose(self, shard: pa.Table) -> pa.Table:
-        """The runs that enough of this shard's pages share, from its suffix array."""
-        tokens, page, starts_run = self._concatenate(shard)
-        suffixes, begins = sort_to_depth(tokens, self.rules.run_tokens)
-        within_page = starts_run[suffixes]
-        interval, suffixes = begins.cumsum()[within_page], suffixes[within_page]
-        first = changes(interval)
-        pages = _distinct_pages(interval, page[suffixes], len(shard))[interval[first]]
-        least = 1 if shard["shard"][0].is_valid else 2
-        frequent = (pages >= least) & (pages / len(shard) >= self.rules.min_share)
-        runs = rolling_hashes(tokens, self.rules.run_tokens)[suffixes[first][frequent]]
-        return pa.table({"host": pa.repeat(shard["host"][0], len(runs)), "run": runs.view("i8")})
+        """The runs of words that enough of this shard's pages share to count inside articles."""
+        streams = self._distinct_streams(shard)
+        run, in_layout, pages, _ = streams.repeats()
+        least = self.rules.central_pages if shard["shard"][0].as_py() == 0 else 1
+        share = pages / len(streams.pages)
+        run = run[~in_layout & (pages >= least) & (share >= self.rules.central_share)]
+        return self._table(_PROPOSED, run=run, host=pa.repeat(shard["host"][0], len(run)))
 
     def count(self, shard: pa.Table, asked: pa.Table) -> pa.Table:
-        """On how many of this shard's pages each proposed run of the host lies."""
-        runs, pages = np.empty(0, np.uint64), np.empty(0, np.int64)
-        if len(shard) and len(asked):
-            runs = _sorted_hashes(asked["runs"][0])
-            tokens, page, starts_run = self._concatenate(shard)
-            run = positions_in(runs, rolling_hashes(tokens, self.rules.run_tokens))
-            found = np.flatnonzero((run >= 0) & starts_run[: len(run)])
-            pages = _distinct_pages(run[found], page[found], len(shard))
-        present = np.flatnonzero(pages)
-        host = asked["host"].take(np.zeros(len(present), int))
-        return pa.table({"host": host, "run": runs[present].view("i8"), "pages": pages[present]})
-
-    def outer_runs(self, streams: pa.Array, central: pa.Array) -> pa.Array:
-        """Each page's distinct runs that hold a word from outside its central element."""
-        decompressor, size, found = zstandard.ZstdDecompressor(), self.rules.run_tokens, []
-        for packed, is_central in zip(streams, central):
-            tokens, block = _tokens(decompressor.decompress(packed.as_py()))
-            before = np.append(0, (_is_word(block) & ~np.array(is_central.as_py())[block]).cumsum())
-            runs = rolling_hashes(tokens, size)[before[size:] > before[:-size]]
-            found.append(np.unique(runs).view("i8"))
-        return pa.array(found, pa.list_(pa.int64()))
-
-    def strip(self, streams: pa.Array, central: pa.Array, templates: pa.Array) -> pa.Array:
-        """The text of each page's blocks that its host's template does not cover."""
-        decompressor, texts = zstandard.ZstdDecompressor(), []
-        for packed, is_central, template in zip(streams, central, templates):
-            stream = decompressor.decompress(packed.as_py())
-            lines = stream.split(b"\n")[:-1]
-            if lines and (template["runs"].is_valid or template["outer_runs"].is_valid):
-                gone = self._covered(stream, np.array(is_central.as_py()), template)
-                lines = [line for line, is_gone in zip(lines, gone) if not is_gone]
-            blocks = (line[line.index(b" ") + 1 : line.rindex(b" ")] for line in lines)
-            texts.append(b"\n\n".join(blocks))
-        return pa.array(texts, pa.string())
-
-    def _covered(self, stream: bytes, central: np.ndarray, template: pa.StructScalar) -> np.ndarray:
-        tokens, block = _tokens(stream)
-        hashes = rolling_hashes(tokens, self.rules.run_tokens)
-        is_word = _is_word(block)
-        words = np.bincount(block, is_word)
-
-        def covered_by(*runs: pa.ListScalar) -> np.ndarray:
-            starts = np.flatnonzero(positions_in(_sorted_hashes(*runs), hashes) >= 0)
-            covered = np.zeros(len(tokens), bool)
-            covered[starts[:, None] + np.arange(self.rules.run_tokens)] = True
-            return np.bincount(block, covered & is_word) >= self.rules.min_covered * words
-
-        outer = covered_by(template["runs"], template["outer_runs"]) & ~central
-        inner = covered_by(template["central_runs"]) & central
-        size = max(words[central].sum(), template["usual_words"].as_py() or 0)
-        same_article = (outer | inner).all() or words[inner].sum() > self.rules.version_share * size
-        return outer if same_article else outer | inner
-
-    def _concatenate(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All tokens, the page of each, and whether a whole run fits into the page from there."""
-        streams = list(map(zstandard.ZstdDecompressor().decompress, shard["stream"].to_pylist()))
-        tokens, block = _tokens(b"".join(streams))
-        page = np.arange(len(streams)).repeat([stream.count(b"\n") for stream in streams])[block]
-        last = self.rules.run_tokens - 1
-        return tokens, page, page == np.append(page, np.full(last, -1))[last:]
+        """A row for each outer or proposed run, and one without a run about the shard as a whole."""
+
+        def rows(**columns: np.ndarray | list) -> pa.Table:
+            keys = {name: pa.repeat(shard[name][0], len(columns["pages"])) for name in _SHARD}
+            return self._table(_COUNTED, **keys, **columns)
+
+        streams = self._distinct_streams(shard)
+        found = streams.repeats()
+        wanted = (found.outer_pages > 0) | np.isin(found.run, asked["run"].to_numpy())
+        whole = rows(
+            pages=[len(streams.pages)],
+            central_words=[streams.words[streams.central].sum()],
+            copies=[shard["copies"].to_numpy().sum()],
+        )
+        runs = rows(**{name: column[wanted] for name, column in found._asdict().items()})
+        return pa.concat_tables([whole, runs])
+
+    def strip(self, part: pa.Table, template: pa.Table) -> pa.Table:
+        """The text of each page's blocks that neither the template covers nor the markup marks."""
+        streams, inside = _Streams(part["page"].to_pylist(), self.rules), template.drop_null()
+        covered, in_frame = streams.covered_by(template["run"])
+        everywhere, _ = streams.covered_by(inside["run"])
+        usual_words, results = inside["usual_words"].to_numpy().max(initial=0), []
+        for page, roles, own in zip(streams.pages, streams.roles, streams.blocks_of_pages()):
+            if everywhere[own].any():
+                roles = find_roles(page, self.rules.slot_words, repeated=everywhere[own])
+            central, slot, marked = np.array(roles, bool)
+            gone = ~central & (covered[own] | (slot & in_frame[own]))
+            inner, words = central & everywhere[own], streams.words[own]
+            most = self.rules.version_share * max(words[central].sum(), usual_words)
+            if words[inner].sum() <= most and not (gone | inner | marked).all():
+                gone |= inner
+            text = "\n\n".join(compress(page.texts, ~(gone | marked)))
+            results.append((text, gone.sum(), (marked & ~gone).sum()))
+        found = dict(zip(["text", "template_blocks", "marked_blocks"], zip(*results)))
+        return self._table(_STRIPPED, page_id=part["page_id"], url=part["url"], **found)
+
+    def _packed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        reader, compressor = PageReader(self.rules.use_markup), zstandard.ZstdCompressor()
+        for batch in batches:
+            digests, packed = [], []
+            for html in batch["html"]:
+                page = tuple(reader.read(html.as_py() or ""))
+                digests.append(xxhash.xxh64_intdigest(repr(page).encode()) >> 1)
+                packed.append(compressor.compress(pickle.dumps(page)))
+            yield batch, digests, packed
+
+    def _distinct_streams(self, shard: pa.Table) -> "_Streams":
+        sent = shard.drop_null().to_pydict()
+        return _Streams(list(dict(zip(sent["digest"], sent["page"])).values()), self.rules)
+
+    def _table(self, ddl: str, **columns: object) -> pa.Table:
+        """A table of one of the declared types. Columns that are not given are null."""
+        schema, size = self.schemas[ddl], len(next(iter(columns.values())))
+        filled = {own.name: columns.get(own.name, pa.nulls(size, own.type)) for own in schema}
+        return pa.table(filled, schema)
+
+
+class _Repeats(NamedTuple):
+    """Every distinct run, and on how many pages it lies: anywhere, and around the article."""
+
+    run: np.ndarray
+    in_layout: np.ndarray
+    pages: np.ndarray
+    outer_pages: np.ndarray
+
+
+class _Streams:
+    """The tokens of some pages, end to end: a line for each block, then one for each layout."""
+
+    def __init__(self, packed: list[bytes], rules: TemplateRules):
+        unpack = zstandard.ZstdDecompressor().decompress
+        self.rules, self.pages = rules, [Page(*pickle.loads(unpack(own))) for own in packed]
+        self.roles = [find_roles(page, rules.slot_words) for page in self.pages]
+        self.central, self.slot, _ = (np.fromiter(chain(*own), bool) for own in zip(*self.roles))
+        self.n_blocks = np.array([len(page.texts) for page in self.pages])
+
+        lines = [
+            f"<{page.tags[owner]}> {text} </{page.tags[owner]}>\n"
+            for page in self.pages
+            for text, owner in zip(page.texts, page.owners)
+        ]
+        layouts = [f"{' '.join(page.layout)}\n" for page in self.pages]
+        self.tokens, line = _tokens("".join(lines + layouts).encode())
+        self.hashes = rolling_hashes(self.tokens, rules.run_tokens)
+        numbers = np.arange(len(self.pages))
+        self.stream = np.append(numbers.repeat(self.n_blocks), len(numbers) + numbers)[line]
+
+        is_word = (line < len(lines)) & ~(changes(line) | changes(line[::-1])[::-1])
+        is_slot = (line >= len(lines)) & (self.tokens == _tokens(f"{SLOT}\n".encode())[0])
+        self.word_places, self.slot_places = np.flatnonzero(is_word), np.flatnonzero(is_slot)
+        self.word_blocks = line[is_word]
+        self.words = np.bincount(self.word_blocks, minlength=len(lines))
+
+    def blocks_of_pages(self) -> Iterator[slice]:
+        ends = self.n_blocks.cumsum()
+        return map(slice, ends - self.n_blocks, ends)
+
+    def repeats(self) -> _Repeats:
+        """Read the runs off the suffix array, in which those that begin alike are neighbours."""
+        size = self.rules.run_tokens
+        suffixes, begins = sort_to_depth(self.tokens, size)
+        fits = (self.stream == np.append(self.stream, np.full(size - 1, -1))[size - 1 :])[suffixes]
+        interval, suffixes = begins.cumsum()[fits], suffixes[fits]
+        first = changes(interval)
+        interval, stream = first.cumsum() - 1, self.stream[suffixes]
+
+        is_outer = np.zeros(len(self.tokens) + 1, np.int32)
+        is_outer[self.word_places[~self.central[self.word_blocks]] + 1] = 1
+        is_outer[self.slot_places[self.slot] + 1] = 1
+        before = is_outer.cumsum()
+        outer = before[suffixes + size] > before[suffixes]
+
+        def n_pages(chosen: np.ndarray | slice) -> np.ndarray:
+            pairs = np.sort(interval[chosen] << 32 | stream[chosen])
+            return np.bincount(pairs[changes(pairs)] >> 32, minlength=first.sum())
+
+        run, in_layout = self.hashes[suffixes[first]].view("i8"), stream[first] >= len(self.pages)
+        return _Repeats(run, in_layout, n_pages(slice(None)), n_pages(outer))
+
+    def covered_by(self, runs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """For each block, whether the runs cover enough of its words, and whether its slot."""
+        starts = np.flatnonzero(positions_in(np.sort(runs.to_numpy().view("u8")), self.hashes) >= 0)
+        covered = np.zeros(len(self.tokens), bool)
+        covered[starts[:, None] + np.arange(self.rules.run_tokens)] = True
+        words = np.bincount(self.word_blocks, covered[self.word_places], len(self.words))
+        return words >= self.rules.min_covered * self.words, covered[self.slot_places]
 
 
 def _tokens(stream: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the block number of every token."""
+    """The hash and the line number of every token."""
     data = np.frombuffer(stream, np.uint8)
     ends = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     starts, closes = np.append(0, ends + 1)[:-1], data[ends] == ord("\n")
     return hash_spans(stream + bytes(8), starts, ends - starts), closes.cumsum() - closes
-
-
-def _is_word(block: np.ndarray) -> np.ndarray:
-    """Whether each token is a word, rather than the start or end of its block."""
-    return ~(changes(block) | changes(block[::-1])[::-1])
-
-
-def _distinct_pages(group: np.ndarray, page: np.ndarray, n_pages: int) -> np.ndarray:
-    """The number of different pages in each group, by group number."""
-    pairs = np.sort(group * n_pages + page)
-    return np.bincount(pairs[changes(pairs)] // n_pages)
-
-
-def _sorted_hashes(*lists: pa.ListScalar) -> np.ndarray:
-    hashes = [own.values.to_numpy() for own in lists if own.is_valid]
-    return np.sort(np.concatenate([np.empty(0, np.int64), *hashes]).view(np.uint64))

@@ -1,30 +1,45 @@
-"""A page's text blocks, without those that its own markup declares to be furniture."""
+"""A page's visible text blocks, its layout, and where its article seems to lie.
+
+Nothing visible is removed here. What the markup claims about an element is only noted, for the
+cases that repetition across pages cannot show: a lone page, reader comments, a one-off advert.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Sequence
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
+# Stands for a block's text in a page's layout.
+SLOT = "#"
+
 # HTML elements by what they mean for a page's text, as the HTML standard describes them.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
     """a abbr b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark
     nobr q ruby s samp select small span strike strong sub sup svg time tt u var wbr""".split()
 )
-_FURNITURE = frozenset(
-    """aside audio button canvas dialog footer form header menu nav object select svg template
-    video""".split()
-)
+_PROSE = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
+_WITHIN_TEXT = _PROSE | frozenset("dd dl dt figure li ol section ul".split())
+_WITHOUT_TEXT = frozenset("audio button canvas object select svg template video".split())
+_CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-# Words by which authors commonly name furniture in a class or an id.
+# Words by which authors commonly name reader comments, other furniture, and any part of a layout.
+_COMMENT_NAMES = frozenset("comment comments replies reply".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie
+    cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related share sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
+)
+_LAYOUT_NAMES = frozenset(
+    """area articles bar block body bottom box buttons container form header icons inner item items
+    left links list main page panel post posts primary reader right secondary section site slot
+    stories thread top unit user wrap wrapper""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -39,64 +54,78 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Far beyond Unicode, and possibly too long for Python to read as a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_DESCRIBES_LAYOUT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
-_UNMARKED, _MAIN, _ARTICLE = range(3)
+# What an element claims to be. A suspect is furniture unless it turns out to hold the article.
+_PLAIN, _MAIN, _ARTICLE, _HEADER, _SUSPECT, _FURNITURE, _HIDDEN = range(7)
 
 
-class Block(NamedTuple):
-    """A run of text between block-level tags, and whether it lies in the page's main element."""
+class Page(NamedTuple):
+    """Parallel lists about a page's blocks and about its elements, of which the first is the root.
 
-    tag: str
-    text: str
-    central: bool
+    A block has its text, its characters outside links, and the element that ``owners`` names. The
+    ``layout`` lists the block-level tags, with a ``SLOT`` in the place of each block.
+    """
 
+    texts: list[str]
+    unlinked: list[int]
+    owners: list[int]
+    tags: list[str]
+    parents: list[int]
+    claims: list[int]
+    layout: list[str]
 
-class _Element(NamedTuple):
-    name: str
-    block: str
-    container: int
-    zone: int
-    furniture: bool
-    link: bool
+    def within(self, elements: Iterable[int]) -> list[bool]:
+        """Whether each block lies in one of the elements."""
+        inside = [False] * len(self.parents)
+        for element in elements:
+            inside[element] = True
+        for element, parent in enumerate(self.parents):
+            inside[element] |= inside[parent]
+        return [inside[owner] for owner in self.owners]
+
+    def totals(self, amounts: Iterable[int]) -> list[int]:
+        """For each element, the sum of its blocks' amounts."""
+        totals = [0] * len(self.parents)
+        for owner, amount in zip(self.owners, amounts):
+            totals[owner] += amount
+        for element in range(len(totals) - 1, 0, -1):
+            totals[self.parents[element]] += totals[element]
+        return totals
+
+    def claiming(self, *claims: int) -> list[int]:
+        """The elements that make one of the claims."""
+        return [element for element, claim in enumerate(self.claims) if claim in claims]
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The blocks that may be main text, in page order, decoded and with single spaces.
+class Roles(NamedTuple):
+    """For each block: whether it is ``central``, a ``slot`` of the frame, or ``marked`` as furniture.
+
+    A slot is a short text, not written as prose, before the title or after the article.
+    """
+
+    central: list[bool]
+    slot: list[bool]
+    marked: list[bool]
+
+
+class PageReader:
+    """Turns HTML into pages. Texts are decoded and have single spaces.
 
-    If the page marks an article or a main element, only that counts. Otherwise every block stays
-    that is not mostly links, and the element with the most text is taken to be the central one.
     Broken markup never fails: unclosed elements end with their parent, stray end tags are ignored.
+    Without ``use_markup``, nothing that an element claims about itself is believed.
     """
-    runs = _Reader().read(html)
-    zone = max((element.zone for element, _, _ in runs), default=_UNMARKED)
-    if zone != _UNMARKED:
-        return [Block(owner.block, text, True) for owner, text, _ in runs if owner.zone == zone]
-    sizes = Counter()
-    for element, text, linked in runs:
-        sizes[element.container] += len(text) - linked
-    centre = max(sizes, key=sizes.get, default=None)
-    return [
-        Block(element.block, text, element.container == centre)
-        for element, text, linked in runs
-        if 2 * linked <= len(text) or (element.container == centre and element.block == "p")
-    ]
-
-
-class _Reader:
-    """Follows the open elements through a page and gathers the text outside furniture."""
-
-    def __init__(self):
-        self.open = [_Element("", "body", 0, _UNMARKED, False, False)]
-        self.open_names = Counter()
-        self.runs, self.parts, self.owner, self.linked = [], [], None, 0
-
-    def read(self, html: str) -> list[tuple[_Element, str, int]]:
-        """Every block's element, text and number of characters inside links."""
+
+    def __init__(self, use_markup: bool = True):
+        self.use_markup = use_markup
+        self.describe = lru_cache(maxsize=4096)(_describe)
+
+    def read(self, html: str) -> Page:
+        self.page = Page([], [], [], ["body"], [0], [_PLAIN], [])
+        self.open, self.open_names = [_Open("", 0, False, False)], Counter()
+        self.parts, self.linked = [], 0
         first, *pieces = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add(first)
-        tags = zip(pieces[1::5], pieces[2::5], pieces[3::5], pieces[4::5])
-        for number, (closing, name, attributes, text) in enumerate(tags, 1):
+        for closing, name, attributes, text in zip(*(pieces[at::5] for at in range(1, 5))):
             if name:
                 name = name.lower()
                 if self.parts and name not in _INLINE:
@@ -104,69 +133,172 @@ class _Reader:
                 if closing:
                     self._close(name)
                 else:
-                    self._open(name, attributes, number)
+                    self._open(name, attributes)
             if text:
                 self._add(text)
         self._flush()
-        return self.runs
+        return self.page
 
     def _add(self, text: str) -> None:
-        element = self.open[-1]
-        if not element.furniture:
+        innermost = self.open[-1]
+        if not innermost.hidden:
             self.parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
-            self.owner = element
-            self.linked += len(text) * element.link
+            self.linked += len(text) * innermost.link
 
     def _flush(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.runs.append((self.owner, text, self.linked))
+            self.page.texts.append(text)
+            self.page.unlinked.append(max(len(text) - self.linked, 0))
+            self.page.owners.append(self.open[-1].element)
+            self.page.layout.append(SLOT)
         self.parts, self.linked = [], 0
 
     def _close(self, name: str) -> None:
         while self.open_names[name]:
-            closed = self.open.pop().name
+            closed = self.open[-1].name
+            if closed not in _INLINE:
+                self._flush()
+                self.page.layout.append(f"</{closed}>")
+            self.open.pop()
             self.open_names[closed] -= 1
             if closed == name:
                 return
 
-    def _open(self, name: str, attributes: str, number: int) -> None:
-        inline = name in _INLINE
-        if not inline and self.open[-1].block == "p":
+    def _open(self, name: str, attributes: str) -> None:
+        page, inline = self.page, name in _INLINE
+        if not inline and page.tags[self.open[-1].element] == "p":
             self._close("p")
-        if name in _CLOSED_BY_SIBLING and self.open[-1].block == name:
+        if name in _CLOSED_BY_SIBLING and page.tags[self.open[-1].element] == name:
             self._close(name)
         if name == "br":
             self._add(" ")
         if name in _VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
-        _, block, container, zone, furniture, link = self.open[-1]
-        if not furniture or name == "main":
-            zone, furniture = _classify(name, attributes, zone)
-        if name in ("body", "div", "section", "td"):
-            container = number
-        block, link = block if inline else name, link or name == "a"
-        self.open.append(_Element(name, block, container, zone, furniture, link))
+        _, element, hidden, link = self.open[-1]
+        token, claim = self.describe(name, attributes)
+        if not inline:
+            page.tags.append(name)
+            page.parents.append(element)
+            page.claims.append(claim if self.use_markup else _PLAIN)
+            page.layout.append(token)
+            element = len(page.tags) - 1
+        link = link or (name == "a" and self.use_markup)
+        self.open.append(_Open(name, element, hidden or claim == _HIDDEN, link))
         self.open_names[name] += 1
 
 
-def _classify(name: str, attributes: str, zone: int) -> tuple[int, bool]:
-    """The zone of an element that opens within ``zone``, and whether it is furniture."""
+class _Open(NamedTuple):
+    name: str
+    element: int
+    hidden: bool
+    link: bool
+
+
+def find_roles(page: Page, slot_words: int = 30, repeated: Sequence[bool] = ()) -> Roles:
+    """Where the article lies, judged by the amount of text that is not linked or ``repeated``.
+
+    An ``article`` or ``main`` element is believed if it holds the title or a fair part of that text,
+    and then all else is marked. Otherwise the container with the most text is central, together
+    with any that has half as much, so ties keep both. Lists of links are then marked.
+    """
+    titles = [page.tags[owner] == "h1" for owner in page.owners]
+    furniture = _furniture(page, titles)
+    weights = _without(page.unlinked, furniture)
+    declared = _declared_articles(page, weights, _without(titles, furniture))
+    unique = _without(weights, repeated)
+    central = page.within(declared or _fullest(page, unique if any(unique) else weights))
+
+    inside = [block for block, is_central in enumerate(central) if is_central] or [0]
+    headings = [at for at, title in enumerate(titles[: inside[-1] + 1]) if title > furniture[at]]
+    if headings and not central[headings[-1]]:
+        central[headings[-1]] = weights[headings[-1]] > 0
+    begin = min(headings[-1], inside[0]) if headings else 0
+
+    slots, marked = [], []
+    for block, (text, unlinked, owner) in enumerate(zip(page.texts, page.unlinked, page.owners)):
+        prose = page.tags[owner] in _PROSE
+        slots.append(not (prose or begin <= block <= inside[-1] or text.count(" ") >= slot_words))
+        links = 2 * unlinked < len(text) and not (central[block] and prose)
+        marked.append(furniture[block] or (not central[block] if declared else links))
+    return Roles([own and not gone for own, gone in zip(central, furniture)], slots, marked)
+
+
+def _furniture(page: Page, titles: list[bool]) -> list[bool]:
+    """Whether each block lies in furniture. A wrapper that holds the article is never that."""
+    has_main, in_article = ([claim == own for claim in page.claims] for own in (_MAIN, _ARTICLE))
+    for element, parent in enumerate(page.parents):
+        in_article[element] |= in_article[parent] or page.claims[parent] == _MAIN
+    for element in range(len(has_main) - 1, 0, -1):
+        has_main[page.parents[element]] |= has_main[element]
+    certain = [element for element in page.claiming(_FURNITURE) if not has_main[element]]
+    # An article's own header holds its title, whereas the page's header is furniture.
+    headers = [element for element in page.claiming(_HEADER) if not in_article[element]]
+    suspects = [element for element in page.claiming(_SUSPECT) + headers if not has_main[element]]
+
+    gone = page.within(certain)
+    weights, titles = _without(page.unlinked, gone), _without(titles, gone)
+    if declared := _declared_articles(page, weights, titles):
+        held = page.totals(page.within(declared))
+        return page.within(certain + [element for element in suspects if held[element] < held[0]])
+    held, blocks = page.totals(weights), page.totals(map(bool, weights))
+    is_wrapper = [2 * own > held[0] and n >= min(blocks[0], 2) for own, n in zip(held, blocks)]
+    return page.within(certain + [element for element in suspects if not is_wrapper[element]])
+
+
+def _declared_articles(page: Page, weights: list[int], titles: list[int]) -> list[int]:
+    """The articles that are more than teasers, or the main elements if most text is in no article."""
+    held, has_title = page.totals(weights), page.totals(titles)
+    loose = sum(_without(weights, page.within(page.claiming(_ARTICLE))))
+    most = max([loose, *(held[element] for element in page.claiming(_ARTICLE))])
+    articles = [own for own in page.claiming(_ARTICLE) if has_title[own] or 4 * held[own] > most]
+    mains = [element for element in page.claiming(_MAIN) if held[element]]
+    in_articles, in_mains = (sum(held[element] for element in own) for own in (articles, mains))
+    return articles if 2 * in_articles >= in_mains else mains
+
+
+def _fullest(page: Page, weights: list[int]) -> list[int]:
+    containers, sizes = [], Counter()
+    for element, (tag, parent) in enumerate(zip(page.tags, page.parents)):
+        containers.append(containers[parent] if tag in _WITHIN_TEXT else element)
+    for owner, weight in zip(page.owners, weights):
+        sizes[containers[owner]] += weight
+    most = max(sizes.values(), default=0)
+    return [container for container, size in sizes.items() if 2 * size >= most]
+
+
+def _without(amounts: Sequence[int], excluded: Sequence[bool]) -> list[int]:
+    return [0 if gone else amount for amount, gone in zip(amounts, excluded)]
+
+
+def _describe(name: str, attributes: str) -> tuple[str, int]:
+    """An element's token in the layout, and what it claims to be."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+    classes = re.sub("[0-9]+", "", values.get("class", "")).split()
+    return f"<{'.'.join([name, *classes[:1]])}>", _claim(name, values, classes)
+
+
+def _claim(name: str, values: dict[str, str], classes: list[str]) -> int:
     role = values.get("role")
-    if name == "main" or role == "main":
-        return max(zone, _MAIN), False
-    if name == "article" or role == "article" or values.get("itemprop") == "articlebody":
-        zone = _ARTICLE
-    # An article's own header holds its title, whereas the page's header is furniture.
-    furniture = name in _FURNITURE and (name != "header" or zone != _ARTICLE)
-    if values and not furniture and name not in ("html", "body"):
-        label = _DESCRIBES_LAYOUT.sub("", f"{values.get('class', '')} {values.get('id', '')}")
-        words = set(re.findall("[a-z]+", label))
-        furniture = bool(
-            words & _FURNITURE_NAMES
-            or ("header" in words and zone != _ARTICLE)
-            or role in _FURNITURE_ROLES
-            or "hidden" in values
-            or _HIDDEN_STYLE.search(values.get("style", ""))
-        )
-    return zone, furniture
+    if name in ("html", "body"):
+        return _PLAIN
+    if name in _WITHOUT_TEXT or "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")):
+        return _HIDDEN
+    if "main" in (name, role):
+        return _MAIN
+    by_class, by_id = _furniture_words(classes), _furniture_words([values.get("id", "")])
+    if name in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (by_class | by_id) & _COMMENT_NAMES:
+        return _FURNITURE
+    if "article" in (name, role) or values.get("itemprop") == "articlebody":
+        return _ARTICLE
+    # The id of a section or a heading is an anchor that names its topic.
+    named = by_class if name in _WITHIN_TEXT else by_class | by_id
+    if "form" in (name, role) or named & _FURNITURE_NAMES:
+        return _SUSPECT
+    return _HEADER if name == "header" or "header" in named else _PLAIN
+
+
+def _furniture_words(labels: list[str]) -> set[str]:
+    """The words of those labels that speak of nothing else: ``ad-slot``, but not ``related-work``."""
+    split = (set(re.findall("[a-z]+", label)) for label in labels)
+    known = _COMMENT_NAMES | _FURNITURE_NAMES | _LAYOUT_NAMES
+    return set().union(*(words for words in split if words <= known))

@@ -96,7 +96,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     texts = boilerplate.extract_text(read(spark, folder, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "template_blocks", "marked_blocks")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +112,7 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected grade, and whether it is likelier than not to have the best one.
 
     The labels give four grades: 0 for toxic junk, 1 for junk, 2 for toxic prose and 3 for prose.
+    Without any label nothing can be judged, so the grades are null and every document is kept.
     """
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     grade = (2 * F.col("quality") + 1 - F.col("toxic")).alias("grade")

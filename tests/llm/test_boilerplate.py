@@ -1,9 +1,13 @@
+import random
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rubricate.llm import html_blocks, jobs
 from rubricate.llm.boilerplate import TemplateRules, extract_text
-from rubricate.llm.html_blocks import text_blocks
+from rubricate.llm.html_blocks import PageReader, find_roles
 from tests.llm.corpora import CLASHING, bag, prose
 
 NOTICE = "We use biscuits to make this site taste better for all of our visitors."
@@ -16,6 +20,12 @@ def texts(spark, rows, **options) -> dict:
     return {row.page_id: row.text for row in extract_text(pages, **options).collect()}
 
 
+def lone_page(html: str) -> list[str]:
+    """The blocks that stay when there is no other page to compare with."""
+    page = PageReader().read(html)
+    return [text for text, marked in zip(page.texts, find_roles(page).marked) if not marked]
+
+
 def unmarked_page(paragraphs: list[str], outside: str = "") -> str:
     """A page whose markup says nothing about what is furniture."""
     return f"<div>{outside}</div><div>{''.join(f'<p>{text}</p>' for text in paragraphs)}</div>"
@@ -38,16 +48,43 @@ def story(number: int) -> list[str]:
         ("<div><a>Home</a> <a>Up</a></div><div><p>Some <a>linked</a> text", ["Some linked text"]),
         pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
         ("<p>a<script>never closed", ["a"]),
+        ("<div><p>equal</div><div><p>sizes</div>", ["equal", "sizes"]),
+        ("<article><h1>T</h1><p>a<form><p>Sign up for more<p>now</form></article>", ["T", "a"]),
+        ('<p>Short.<div class="comment-list"><p>A far longer remark<p>And another', ["Short."]),
     ],
 )
 def test_blocks(html, expected):
-    assert [block.text for block in text_blocks(html)] == expected
+    assert lone_page(html) == expected
+
+
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<form><nav>Home</nav><article>{}</article></form>",
+        "<form><nav>Home</nav><div>{}</div></form>",
+        '<div class="content-sidebar-wrap"><article>{}</article><aside>More</aside></div>',
+        '<div class="sidebar-wrap"><div>{}</div><div class="sidebar">More</div></div>',
+        '<article class="post comments-open">{}</article>',
+        '<article><section id="related-work">{}</section></article>',
+        '<article><section id="social-impact">{}</section></article>',
+        '<article><section id="cookies">{}</section></article>',
+        "<main>{}</main><article>Read next: other</article>",
+        "<main>{}</main><div><p>An unmarked box beside it</div>",
+    ],
+)
+def test_no_wrapper_or_teaser_takes_the_article_away(frame):
+    first, second = story(1)
+    article = f'<p>{first}</p><pre><span class="hljs-comment">{second}</span></pre>'
+    assert lone_page(frame.format(article)) == [first, second]
+    if "section" in frame:
+        lead = frame.replace("<article>", f"<article><p>{prose(5, 300)}")
+        assert lone_page(lead.format(article)) == [prose(5, 300), first, second]
 
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_broken_markup_gives_trimmed_blocks(html):
-    assert all(block.text == " ".join(block.text.split()) != "" for block in text_blocks(html))
+    assert all(text == " ".join(text.split()) != "" for text in lone_page(html))
 
 
 def test_a_hosts_template_goes_without_any_help_from_markup(spark):
@@ -78,15 +115,70 @@ def test_a_long_disclaimer_goes_and_a_short_article_in_versions_stays(spark):
     assert texts(spark, rows) == {n: "\n\n".join(own) for n, own in enumerate(stories + versions)}
 
 
+def test_two_versions_on_a_small_host_keep_their_title_and_lead(spark):
+    opening = ["Rain returns to the hills at last", prose(1, 25)]
+    stories = [[*opening, prose(2, 90), prose(n, 5)] for n in (3, 4)]
+    pages = [f"<div>{own[0]}</div>{unmarked_page(own[2:], own[1])}" for own in stories]
+    rows = [(n, f"http://a.example/{n}", html) for n, html in enumerate(pages)]
+    assert texts(spark, rows) == {n: "\n\n".join(own) for n, own in enumerate(stories)}
+
+
+def test_a_short_story_beside_a_long_template_is_the_article(spark):
+    rows = [(n, "http://a.example", unmarked_page([prose(n, 20)], prose(9, 200))) for n in range(5)]
+    assert texts(spark, rows) == {n: prose(n, 20) for n in range(5)}
+
+
 @pytest.mark.parametrize("shard_bytes", [1000, 10**9])
 def test_the_share_of_pages_is_exact_however_a_host_is_sharded(spark, shard_bytes):
-    outside = [NOTICE] * 40 + [PLEA] * 39 + [""] * 121
-    rows = [(n, "http://a.example", unmarked_page(story(n), own)) for n, own in enumerate(outside)]
-    stories = {n: "\n\n".join(story(n)) for n in range(200)}
-    assert texts(spark, rows, shard_bytes=shard_bytes) == stories
-    by_share = TemplateRules(outer_pages=len(rows))
-    expected = {n: "\n\n".join([PLEA] * (own == PLEA) + story(n)) for n, own in enumerate(outside)}
-    assert texts(spark, rows, rules=by_share, shard_bytes=shard_bytes) == expected
+    inside = [[NOTICE] * (n < 160) + story(n) + [PLEA] * (n > 40) for n in range(200)]
+    rows = [(n, "http://a.example", unmarked_page(own)) for n, own in enumerate(inside)]
+    expected = {n: "\n\n".join(story(n) + [PLEA] * (n > 40)) for n in range(200)}
+    assert texts(spark, rows, shard_bytes=shard_bytes) == expected
+
+
+def test_repeated_runs_equal_a_plain_count(spark):
+    def runs_of(n: int) -> list[tuple]:
+        tokens = ["<div>", *outside[n], "</div>", "<p>", *story(n)[0].split()]
+        return [tuple(tokens[at : at + 6]) for at in range(len(outside[n]) + 1)]
+
+    def stays(n: int) -> bool:
+        starts = [at for at, run in enumerate(runs_of(n)) if pages_with[run] >= 4]
+        covered = {at + step for at in starts for step in range(-1, 5)}
+        return len(covered & set(range(len(outside[n])))) < 0.6 * len(outside[n])
+
+    chance = random.Random(0)
+    outside = [chance.choices("abc", k=chance.randint(3, 25)) for _ in range(150)]
+    pages_with = Counter(run for n in range(150) for run in set(runs_of(n)))
+    pages = [unmarked_page(story(n), " ".join(words)) for n, words in enumerate(outside)]
+    kept = [[" ".join(words)] * stays(n) + story(n) for n, words in enumerate(outside)]
+    assert 30 < sum(map(stays, range(150))) < 120
+    originals = [*range(150), *[0] * 400]
+    rows = [(n, "http://a.example", pages[original]) for n, original in enumerate(originals)]
+    expected = {n: "\n\n".join(kept[original]) for n, original in enumerate(originals)}
+    assert texts(spark, rows, shard_bytes=20_000) == expected
+
+
+def test_repetition_alone_finds_a_frame_whose_words_always_change(spark):
+    def page(n: int) -> str:
+        menu = "".join(f"<li>{word}</li>" for word in prose(100 + n, 5).split())
+        article = f"<div><h1>Title {n}</h1><p>{'<p>'.join(story(n))}</div>"
+        return f"<div><ul>{menu}</ul></div><div>{prose(200 + n, 8)}</div>{article}<div>Foot {n}</div>"
+
+    rows = [(n, "http://a.example", page(n)) for n in range(2)]
+    found = texts(spark, rows, rules=TemplateRules(use_markup=False))
+    assert found == {n: "\n\n".join([f"Title {n}", *story(n)]) for n in range(2)}
+
+
+def test_the_suffix_array_finds_the_furniture_of_the_sample_pages(spark, medium_dir, monkeypatch):
+    pages = jobs.read(spark, medium_dir, "pages")
+    usual = dict(extract_text(pages).select("page_id", "text").collect())
+    for names in ("_FURNITURE_NAMES", "_FURNITURE_TAGS"):
+        monkeypatch.setattr(html_blocks, names, frozenset())
+    found = extract_text(pages).collect()
+    assert {row.page_id: row.text for row in found} == usual
+    hosts = Counter(row.url.split("/")[2].lower() for row in found)
+    compared = [row for row in found if hosts[row.url.split("/")[2].lower()] > 1]
+    assert all(row.template_blocks >= 6 and row.marked_blocks == 0 for row in compared)
 
 
 @pytest.mark.parametrize("shard_bytes", [1000, 10**9])
@@ -101,15 +193,11 @@ def test_a_small_sections_template_goes_but_shared_paragraphs_stay(spark, shard_
 
 
 def test_a_split_host_and_a_whole_one_are_each_counted_once(spark):
-    outside = {"large": [NOTICE] * 20 + [PLEA] * 19 + [""] * 61, "small": [PLEA] * 4 + [NOTICE] * 3}
-    outside["small"] += [""] * 13
+    outside = {"large": [NOTICE] * 4 + [PLEA] * 3 + [""] * 93, "small": [PLEA] * 4 + [NOTICE] * 3}
     pages = list(enumerate((host, own) for host in outside for own in outside[host]))
     rows = [(n, f"http://{host}.example", unmarked_page(story(n), own)) for n, (host, own) in pages]
     rare = {"large": PLEA, "small": NOTICE}
     expected = {n: "\n\n".join([own] * (own == rare[host]) + story(n)) for n, (host, own) in pages}
-    by_share = TemplateRules(outer_pages=len(rows))
-    assert texts(spark, rows, rules=by_share, shard_bytes=1000) == expected
-    expected |= {n: "\n\n".join(story(n)) for n, (host, _) in pages if host == "large"}
     assert texts(spark, rows, shard_bytes=1000) == expected
 
 
@@ -125,4 +213,5 @@ def test_odd_rows(spark):
     ]
     pages = spark.createDataFrame(cases, "page_id BIGINT, url STRING, html STRING, text STRING")
     pages = pages.selectExpr("*", *(f"1 AS `{name}`" for name in CLASHING))
-    assert bag(extract_text(pages)) == bag(pages.select("page_id", "url", "text"))
+    columns = ["page_id", "url", "text"]
+    assert bag(extract_text(pages).select(columns)) == bag(pages.select(columns))
