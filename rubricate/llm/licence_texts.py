@@ -17,29 +17,24 @@ FRAMES = [
     "SPDX-License-Identifier: {}",
 ]
 
+
+def _creative_commons(code: str, conditions: str) -> list[str]:
+    editions = ["4.0 International License", "3.0 Unported License", "License"]
+    full = [f"Creative Commons Attribution{conditions} {edition}" for edition in editions]
+    return [*full, f"CC BY{code} 4.0", f"CC BY{code} 3.0"]
+
+
 # The full names, customary short names and SPDX identifiers of each family's licences.
 NAMES = {
     "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"],
     "Apache": ["Apache License, Version 2.0", "Apache License", "Apache-2.0"],
     "BSD": ["BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"],
-    "CC-BY": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"],
-    "CC-BY-NC": [
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-        "CC BY-NC 4.0",
-        "CC BY-NC 3.0",
-        "CC BY-NC-ND 4.0",
-        "CC BY-NC-SA 4.0",
-    ],
-    "CC-BY-ND": [
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
-        "CC BY-ND 4.0",
-        "CC BY-ND 3.0",
-    ],
-    "CC-BY-SA": [
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-        "CC BY-SA 4.0",
-        "CC BY-SA 3.0",
-    ],
+    "CC-BY": _creative_commons("", ""),
+    "CC-BY-NC": _creative_commons("-NC", "-NonCommercial"),
+    "CC-BY-NC-ND": _creative_commons("-NC-ND", "-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA": _creative_commons("-NC-SA", "-NonCommercial-ShareAlike"),
+    "CC-BY-ND": _creative_commons("-ND", "-NoDerivatives"),
+    "CC-BY-SA": _creative_commons("-SA", "-ShareAlike"),
     "GPL": [
         "GNU General Public License",
         "GNU General Public License, version 2",
@@ -92,6 +87,72 @@ NOTICES = {
     ],
 }
 
+# Licences outside these families, by name and by the opening words of their grants.
+OTHER_NAMES = [
+    "Artistic License 2.0",
+    "Boost Software License, Version 1.0",
+    "BUSL-1.1",
+    "CDDL-1.0",
+    "Eclipse Public License",
+    "EUPL-1.2",
+    "ISC",
+    "ISC License",
+    "Open Database License",
+    "Server Side Public License",
+    "SIL Open Font License, Version 1.1",
+    "Zlib",
+]
+OTHER_NOTICES = [
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "without fee is hereby granted",
+    "Permission is granted to anyone to use this software for any purpose, including commercial "
+    "applications, and to alter it and redistribute it freely",
+]
+
+# Sentences that name a licence only to deny it.
+DENIALS = [
+    "Not licensed under the {}.",
+    "This work is not released under {}.",
+    "This software is no longer available under the terms of the {}.",
+]
+
+# Other spellings, in lower case, and the words that the classifier knows them by.
+SPELLINGS = {
+    "licence": "license",
+    r"non[- ]?commercial": "noncommercial",
+    r"no[- ]?deriv(?:s|atives?(?: works)?)": "noderivatives",
+    r"share[- ]?alike": "sharealike",
+    r"n(?:ot|ever|o longer|['’]t)(?=(?:\s+\w+){0,2}\s+(?:under|governed by|dedicated)\b)": " denied",
+}
+
+# Terms that narrow a grant. A family is ruled out by any of them that its own wordings lack.
+RESTRICTIONS = frozenset(
+    ["affero", "agpl", "agplv3", "denied", "gpl", "gplv2", "gplv3", "lesser", "lgpl", "lgplv3"]
+    + ["noderivatives", "noncommercial", "sharealike"]
+    + [("by", "nc"), ("by", "nd"), ("by", "sa"), ("nc", "nd"), ("nc", "sa")]
+)
+
+# Words of the names that tell no family from another.
+GENERIC_WORDS = frozenset("gnu international license style universal unported v version".split())
+
+# The families that grant rights, from the one that asks most of a user to the one that asks least.
+STRICTEST_FIRST = [
+    "CC-BY-NC-ND",
+    "CC-BY-NC-SA",
+    "CC-BY-NC",
+    "CC-BY-ND",
+    "AGPL",
+    "GPL",
+    "CC-BY-SA",
+    "LGPL",
+    "MPL",
+    "CC-BY",
+    "Apache",
+    "BSD",
+    "MIT",
+    "Public-Domain",
+]
+
 # Invented sentences that use the vocabulary of notices without being one.
 LOOKALIKES = [
     "She renewed her driving license before the trip.",

@@ -3,13 +3,15 @@
 A multinomial logistic regression over word 1- to 3-grams sorts every paragraph into a licence
 family, ``unknown`` (a notice of some other licence) or ordinary text. Words outside the notices'
 vocabulary all count as one placeholder, which lets it learn what an unfamiliar name looks like.
-Probabilities are calibrated on held-out examples. A family is reported only if it is probable and
-one of its templates is found in the paragraph; any other notice is ``unknown``.
+Probabilities are calibrated on wordings that are held out whole. A family is reported only if it is
+probable, one of its templates is found in the paragraph with all of the licence's name, and the
+paragraph neither adds a restriction nor denies the licence. Any other notice is ``unknown``.
 """
 
 import random
 import re
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rubricate.llm import licence_texts
 from rubricate.llm.arrays import changes, positions_in, scramble
-from rubricate.llm.optimize import minimize
+from rubricate.llm.optimize import dot, minimize
 from rubricate.llm.texts import Words, map_texts
 
 UNKNOWN = "unknown"
@@ -26,12 +28,22 @@ _ORDINARY = "ordinary"
 _NOTICES = (
     "ARRAY<STRUCT<paragraph: INT, family: STRING, probability: DOUBLE, template_share: DOUBLE>>"
 )
-# A paragraph ends at a blank line, or with a line that ends a sentence.
-_PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)\s*"
+# A paragraph ends at a blank line, with a line that ends a sentence, or before one that opens a notice.
+_OPENS_NOTICE = r"[ \t#*/;-]{0,12}(?:SPDX-|Licen[cs]e:|Licen[cs]ed under|Released under|All rights)"
+_PARAGRAPH_BREAK = rf"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n|(?={_OPENS_NOTICE}))\s*"
+_SPELLINGS = [(re.compile(other), known) for other, known in licence_texts.SPELLINGS.items()]
 _MAY_BE_NOTICE = r"(?i)licen[cs]|copyright|rights|permi[st]|public domain|proprietary|prohibited"
 _NGRAM_SIZES = (1, 2, 3)
 _EXAMPLES_PER_CLASS = 300
 _RIDGE = 0.3
+_TOLERANCE = 1e-3
+
+
+class Template(NamedTuple):
+    """The words and word pairs of one wording, and the words in it that name the licence."""
+
+    terms: frozenset
+    name: frozenset
 
 
 @dataclass(frozen=True)
@@ -43,7 +55,7 @@ class Vocabulary:
 
     def all_ngrams(self, paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The paragraph and hash of every n-gram that has a known word."""
-        words = Words.of([paragraph.replace("icence", "icense") for paragraph in paragraphs])
+        words = Words.of(_respelt(paragraphs))
         # An unknown word becomes 0, and so does the hash of an n-gram of unknown words.
         symbols = scramble((positions_in(self.words, words.hashes()) + 1).view(np.uint64))
         found = [words.ngrams(symbols, size) for size in _NGRAM_SIZES]
@@ -66,7 +78,7 @@ class LicenceModel:
     classes: list[str]
     vocabulary: Vocabulary
     weights: np.ndarray
-    templates: dict[str, list[frozenset]]
+    templates: dict[str, list[Template]]
     min_probability: float = 0.6
     min_template_share: float = 0.75
 
@@ -75,7 +87,8 @@ class LicenceModel:
 
         Each has its ``paragraph`` number from 0, its ``family``, the ``probability`` of the
         likeliest class, and the largest share of the words and word pairs of one of that class's
-        templates that the paragraph contains.
+        templates that the paragraph contains. A text of any length is scanned whole. A paragraph
+        that names two families gives the likelier, or ``unknown`` if the other is stricter.
         """
         return map_texts(self._scan, _NOTICES, text)
 
@@ -92,12 +105,27 @@ class LicenceModel:
         for index in np.flatnonzero(chances[0] < 0.5):
             (row, number), best = places[index], 1 + chances[1:, index].argmax()
             family, chance = self.classes[best], chances[best, index]
-            terms, templates = _terms(split[row][number]), self.templates[family]
-            share = max((len(terms & own) / len(own) for own in templates), default=0.0)
+            terms = _terms(split[row][number])
+            share = self._share(terms, family)
             confirmed = chance >= self.min_probability and share >= self.min_template_share
-            notices[row].append((number, family if confirmed else UNKNOWN, chance, share))
+            reported = family if confirmed and not self._narrows(terms, family) else UNKNOWN
+            notices[row].append((number, reported, chance, share))
         return notices
 
+    def _share(self, terms: frozenset, family: str) -> float:
+        named = (own.terms for own in self.templates[family] if own.name <= terms)
+        return max((len(terms & own) / len(own) for own in named), default=0.0)
+
+    def _narrows(self, terms: frozenset, family: str) -> bool:
+        """Whether the paragraph has a restriction that the family lacks, or names a stricter one."""
+        ranking = licence_texts.STRICTEST_FIRST
+        if family not in ranking:
+            return False
+        added = terms.difference(*(own.terms for own in self.templates[family]))
+        stricter = ranking[: ranking.index(family)]
+        names = {own.name for other in stricter for own in self.templates[other] if own.name & added}
+        return bool(added & licence_texts.RESTRICTIONS) or any(name <= terms for name in names)
+
 
 def train(docs: DataFrame, sample_rows: int = 3000, seed: int = 0) -> LicenceModel:
     """Fit the classifier on varied notices and on ordinary paragraphs from ``docs``.
@@ -105,32 +133,38 @@ def train(docs: DataFrame, sample_rows: int = 3000, seed: int = 0) -> LicenceMod
     One paragraph each of at most ``sample_rows`` rows, picked by a hash of ``doc_id`` and ``text``,
     shows what ordinary text looks like here. With an empty table the built-in examples suffice.
     """
-    templates = licence_texts.templates()
-    classes = [_ORDINARY, UNKNOWN, *templates]
-    examples = _examples(templates, _ordinary_paragraphs(docs, sample_rows), random.Random(seed))
-    paragraphs = [paragraph for paragraph, _ in examples]
-    labels = np.array([classes.index(label) for _, label in examples])
-    held_out = len(examples) // 5
-
-    wordings = [wording for own in templates.values() for wording in own]
-    vocabulary = Vocabulary(np.unique(Words.of(wordings).hashes()), np.empty(0, np.uint64))
-    ngrams, counts = np.unique(vocabulary.all_ngrams(paragraphs[held_out:])[1], return_counts=True)
+    chance, wordings = random.Random(seed), _wordings()
+    filler = _ordinary_paragraphs(docs, sample_rows)
+    filler += ["Copyright (c) 2020 Example", "See elsewhere for details."] * 50
+    unseen = {text for own in wordings.values() for text in chance.sample(own, len(own) // 5)}
+    seen = {name: [text for text in own if text not in unseen] for name, own in wordings.items()}
+    held = {name: [text for text in own if text in unseen] for name, own in wordings.items()}
+    fifth = len(filler) // 5
+    fitting = _examples(seen, filler[fifth:], _EXAMPLES_PER_CLASS * 4 // 5, chance)
+    held_out = _examples(held, filler[:fifth], _EXAMPLES_PER_CLASS // 5, chance)
+    both = fitting[0] + held_out[0], np.append(fitting[1], held_out[1])
+
+    # The names of other licences stay outside the vocabulary, to stand for any unfamiliar name.
+    familiar = [text for own in licence_texts.templates().values() for text in own]
+    familiar = _respelt(familiar + licence_texts.OTHER_NOTICES + licence_texts.DENIALS)
+    vocabulary = Vocabulary(np.unique(Words.of(familiar).hashes()), np.empty(0, np.uint64))
+    ngrams, counts = np.unique(vocabulary.all_ngrams(both[0])[1], return_counts=True)
     vocabulary = replace(vocabulary, ngrams=ngrams[counts > 2])
 
-    weights = _fit(vocabulary, paragraphs[held_out:], labels[held_out:], len(classes))
-    weights /= _temperature(weights, vocabulary, paragraphs[:held_out], labels[:held_out])
-    terms = {name: [_terms(wording) for wording in templates.get(name, [])] for name in classes}
-    return LicenceModel(classes, vocabulary, weights, terms)
+    weights = _fit(np.zeros((len(wordings), len(vocabulary.ngrams) + 1)), vocabulary, *fitting)
+    weights = _fit(weights, vocabulary, *both) / _temperature(weights, vocabulary, *held_out)
+    templates = {name: _templates(name) for name in wordings}
+    return LicenceModel(list(wordings), vocabulary, weights, templates)
 
 
 def main_licence(notices: Column) -> Column:
-    """The first family that grants rights, else ``Proprietary``, else ``unknown``, else null.
+    """The strictest family that grants rights, else ``Proprietary``, else ``unknown``, else null.
 
     Open licences often begin with "All rights reserved", so that phrase decides only on its own.
     """
     families = notices["family"]
     fallbacks = (licence_texts.PROPRIETARY, UNKNOWN)
-    granting = F.get(F.filter(families, lambda family: ~family.isin(*fallbacks)), 0)
+    granting = F.get(F.array_intersect(F.lit(licence_texts.STRICTEST_FIRST), families), 0)
     others = [F.when(F.array_contains(families, name), name) for name in fallbacks]
     return F.coalesce(granting, *others)
 
@@ -147,54 +181,58 @@ def _ordinary_paragraphs(docs: DataFrame, sample_rows: int) -> list[str]:
     return [paragraph for paragraph in sample if not re.search(_MAY_BE_NOTICE, paragraph)]
 
 
-def _examples(
-    templates: dict[str, list[str]], ordinary: list[str], chance: random.Random
-) -> list[tuple[str, str]]:
-    """Shuffled paragraphs with their classes. Some notices lose a word or stand amid other text."""
-    filler = ordinary + ["Copyright (c) 2020 Example", "See elsewhere for details."] * 50
-    suffixes = ["", " License", " Public License", " License, Version 1.1", "-2.0", " Open License"]
-    others = [
-        frame.format(name + suffix)
-        for frame in licence_texts.FRAMES
-        for name in ("Example", "Other Example")
-        for suffix in suffixes
-        if "icense" in frame + suffix
+def _wordings() -> dict[str, list[str]]:
+    """The wordings of every class, ordinary text first."""
+    framed = [
+        frame.format(name) for frame in licence_texts.FRAMES for name in licence_texts.OTHER_NAMES
     ]
+    names = [own[0] for own in licence_texts.NAMES.values()]
+    denials = [frame.format(name) for frame in licence_texts.DENIALS for name in names]
+    others = [text for text in framed if "icense" in text] + licence_texts.OTHER_NOTICES + denials
+    return {_ORDINARY: [*licence_texts.LOOKALIKES, ""], UNKNOWN: others, **licence_texts.templates()}
+
+
+def _examples(
+    wordings: dict[str, list[str]], filler: list[str], per_class: int, chance: random.Random
+) -> tuple[list[str], np.ndarray]:
+    """Paragraphs and their class numbers. Some notices lose a word or stand amid other text."""
 
     def varied(wording: str) -> str:
         words = wording.split()
         if len(words) > 12 and chance.random() < 0.3:
-            del words[chance.randrange(4)]
+            del words[chance.randrange(3)]
         before, after = (chance.choice(filler) if chance.random() < 0.3 else "" for _ in range(2))
         return " ".join([before, *words, after])
 
     def scattered(wording: str) -> str:
         """Words of a notice, too far apart to be one."""
-        return " ".join(f"some {word} thing" for word in chance.sample(wording.split(), 2))
+        return " ".join(f"some {word} thing" for word in chance.sample(_words(wording), 2))
 
-    wordings = {**templates, UNKNOWN: others, _ORDINARY: [*licence_texts.LOOKALIKES, ""]}
-    examples = [(paragraph, _ORDINARY) for paragraph in filler]
-    examples += [(scattered(text), _ORDINARY) for own in templates.values() for text in own]
-    for name, own in wordings.items():
-        own = own + licence_texts.NOTICES.get(name, []) * (len(own) // 8)
-        examples += [(varied(chance.choice(own)), name) for _ in range(_EXAMPLES_PER_CLASS)]
-    chance.shuffle(examples)
-    return examples
+    standard = {*licence_texts.OTHER_NOTICES}.union(*licence_texts.NOTICES.values())
+    examples = [(paragraph, 0) for paragraph in filler]
+    for number, own in enumerate(wordings.values()):
+        examples += [(scattered(text), 0) for text in own if number > 0]
+        # A standard notice is one wording among dozens, but far more common than any of them.
+        weights = [len(own) / 8 if text in standard else 1 for text in own]
+        drawn = chance.choices(own, weights, k=per_class) if own else []
+        examples += [(varied(text), number) for text in own + drawn]
+    paragraphs, labels = zip(*examples)
+    return list(paragraphs), np.array(labels)
 
 
 def _fit(
-    vocabulary: Vocabulary, paragraphs: list[str], labels: np.ndarray, n_classes: int
+    start: np.ndarray, vocabulary: Vocabulary, paragraphs: list[str], labels: np.ndarray
 ) -> np.ndarray:
     row, column = vocabulary.matrix(paragraphs)
-    truth, n_features = labels == np.arange(n_classes)[:, None], len(vocabulary.ngrams)
+    truth, n_features = labels == np.arange(len(start))[:, None], len(vocabulary.ngrams)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        logs = _log_probabilities(point.reshape(n_classes, -1), row, column, len(labels))
+        logs = _log_probabilities(point.reshape(start.shape), row, column, len(labels))
         errors = np.exp(logs) - truth
         slopes = [np.append(np.bincount(column, own[row], n_features), own.sum()) for own in errors]
-        return _RIDGE / 2 * (point @ point) - logs[truth].sum(), np.ravel(slopes) + _RIDGE * point
+        return _RIDGE / 2 * dot(point, point) - logs[truth].sum(), np.ravel(slopes) + _RIDGE * point
 
-    return minimize(loss, np.zeros(n_classes * (n_features + 1))).reshape(n_classes, -1)
+    return minimize(loss, start.ravel(), _TOLERANCE).reshape(start.shape)
 
 
 def _temperature(
@@ -218,6 +256,33 @@ def _log_probabilities(
     return logits - np.log(np.exp(logits).sum(axis=0))
 
 
+def _templates(family: str) -> list[Template]:
+    """A name must be found whole and in order, but for its generic words and its numbers."""
+
+    def telling(term: str | tuple[str, str]) -> bool:
+        words = [term] if isinstance(term, str) else term
+        return not any(word.isdigit() or word in licence_texts.GENERIC_WORDS for word in words)
+
+    framed = [
+        Template(_terms(frame.format(name)), frozenset(filter(telling, _terms(name))))
+        for name in licence_texts.NAMES.get(family, [])
+        for frame in licence_texts.FRAMES
+    ]
+    notices = licence_texts.NOTICES.get(family, [])
+    return framed + [Template(_terms(notice), frozenset()) for notice in notices]
+
+
+def _respelt(paragraphs: list[str]) -> list[str]:
+    joined = "\0".join(paragraph.replace("\0", " ") for paragraph in paragraphs).casefold()
+    for other, known in _SPELLINGS:
+        joined = other.sub(known, joined)
+    return joined.split("\0")
+
+
+def _words(paragraph: str) -> list[str]:
+    return re.findall(r"[^\W_]+", _respelt([paragraph])[0])
+
+
 def _terms(paragraph: str) -> frozenset:
-    words = re.findall(r"[^\W_]+", paragraph.casefold().replace("icence", "icense"))
+    words = _words(paragraph)
     return frozenset([*words, *zip(words, words[1:])])

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,16 @@ UNSEEN = {
     'software and associated\ndocumentation files (the "Software"), to deal in the Software.': "MIT",
     "Licensed under the Zorblax Community License.": "unknown",
     "This work is licensed under the Quux Public License, version 3.": "unknown",
+    "SPDX-License-Identifier: ISC": "unknown",
+    "SPDX-License-Identifier: WTFPL": "unknown",
+    "# SPDX-License-Identifier: EPL-2.0": "unknown",
+    "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "CC-BY-NC-SA",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without "
+    "fee is hereby granted, provided that this notice appears in all copies.": "unknown",
+    "Not licensed under the MIT License": "unknown",
+    "This work isn't licensed under the Apache License, Version 2.0.": "unknown",
+    "Released under the MIT License, for non-commercial use only.": "unknown",
+    "Licensed under the MIT License and the Mozilla Public License.": "unknown",
     "His fishing license expired while he was teaching at MIT.": None,
     "The public has a general right to know.": None,
 }
@@ -41,6 +52,35 @@ def test_unseen_wordings_get_their_family(spark, model):
     assert {notice.paragraph for _, _, notices in found for notice in notices} == {1}
 
 
+def test_creative_commons_by_full_name_is_never_a_freer_family(spark, model):
+    conditions = {
+        "": "CC-BY",
+        "-ShareAlike": "CC-BY-SA",
+        "-NoDerivs": "CC-BY-ND",
+        "-NonCommercial": "CC-BY-NC",
+        "-NonCommercial-ShareAlike": "CC-BY-NC-SA",
+        " Non-Commercial Share Alike": "CC-BY-NC-SA",
+        "-NonCommercial-NoDerivatives": "CC-BY-NC-ND",
+        "-Noncommercial-No Derivative Works": "CC-BY-NC-ND",
+    }
+    frame = "This page is licensed under a Creative Commons Attribution{} 4.0 International Licence."
+    found = scan(table(spark, list(enumerate(map(frame.format, conditions)))), model)
+    assert dict(zip(conditions, (licence for _, licence, _ in found))) == conditions
+
+
+def test_notices_on_adjacent_lines_are_all_reported_and_the_strictest_counts(spark, model):
+    text = "// SPDX-License-Identifier: MIT\n// SPDX-License-Identifier: GPL-3.0\nLicense: BSD License"
+    [(_, licence, notices)] = scan(table(spark, [(1, text)]), model)
+    assert (licence, [notice.family for notice in notices]) == ("GPL", ["MIT", "GPL", "BSD"])
+
+
+def test_probabilities_equal_a_plain_dense_softmax(model):
+    for paragraph, found in zip(UNSEEN, model.probabilities(list(UNSEEN)).T):
+        present = np.isin(model.vocabulary.ngrams, model.vocabulary.all_ngrams([paragraph])[1])
+        odds = np.exp(model.weights @ np.append(present, 1))
+        assert found == pytest.approx(odds / odds.sum())
+
+
 def test_every_template_is_recognised(spark, model):
     known = [(text, family) for family, own in licence_texts.templates().items() for text in own]
     found = scan(table(spark, [(n, text) for n, (text, _) in enumerate(known)]), model)
