@@ -3,52 +3,55 @@
 Every window of a document that has as many words as an item is compared with it in three steps.
 A document that is shorter than the item is one window.
 
-1. The window gets a SimHash of its word shingles.
+1. The window gets a 256-bit SimHash of its weighted word shingles. A shingle weighs less the more
+   items have it, so the stock wording of questions counts for little.
 2. A multi-index over blocks of the items' fingerprints (Norouzi et al., 2012) returns every item
-   of that size within a Hamming radius.
-3. The exact Dice similarity of the weighted shingles decides. An item's shingle weighs less the
-   more items have it, so the stock wording of questions counts for little.
+   within a Hamming radius. Unrelated fingerprints lie over seven standard deviations beyond it.
+3. The exact Dice similarity of the weighted shingles decides.
 
 Windows that hold too few benchmark shingles to reach the similarity are skipped before step 1,
 which changes no result. With a benchmark of one part, the documents are only scanned.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rubricate.llm.arrays import from_bits, merge_spans, positions_in, ranges, to_bits
+from rubricate.llm.arrays import changes, chunks, merge_spans, positions_in, ranges, runs, scramble
 from rubricate.llm.texts import Words, map_texts, rolling_hashes
 from rubricate.operators.ordered import OrderedGroups
 from rubricate.operators.skew import lookup
 from rubricate.storage.scratch import Scratch, materialize
 
+FINGERPRINT_BITS = 256
+
 _MATCHES = "ARRAY<STRUCT<similarity: DOUBLE, item_id: BIGINT, first_word: INT, distance: INT>>"
 _FULL_WEIGHT = 16
-_BLOCKS = 8
-_WINDOW_ITEM_PAIRS = 1 << 20
+_BLOCKS = FINGERPRINT_BITS // 16
+_BLOCK_VALUES = 1 << 16
+_PROBES_AT_ONCE = 1 << 19
+_SHINGLES_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a window matches an item.
 
-    Fingerprints are unweighted, and a window that lacks only stock wording reaches 0.8 with about
-    70% of an item's shingles. The default radius admits over 99.9% of such windows.
+    With the defaults, an item of 17 words or more still matches with any one word changed. The
+    radius admits 99% of the windows that just reach the similarity, and 99.99% of those at 0.86.
 
     The benchmark travels to the tasks in parts of about ``part_shingles`` shingles. Weights are
-    computed over all of it, so the parts have no effect on the result.
+    computed over all of it, so the parts have no effect on a similarity.
     """
 
-    shingle_words: int = 5
+    shingle_words: int = 3
     min_similarity: float = 0.8
-    radius: int = 28
+    radius: int = 67
     part_shingles: int = 2_000_000
 
 
@@ -58,10 +61,12 @@ def find_contamination(
     """Per row of ``doc_id`` and ``text``: its ``matches`` in ``benchmark`` (``item_id``, ``text``).
 
     A match has the ``similarity``, ``first_word`` and fingerprint ``distance`` of the item's best
-    window, and the most similar comes first. Case, punctuation and white space are ignored. A null
-    or empty text has no match, and one shorter than an item scores as it would amid other words.
-    An item with fewer words than a shingle, or a null text, matches nothing; repeated items count
-    once.
+    window, or of the earliest of equally good ones. The most similar item comes first, and of equal
+    ones that with the larger id. Case, punctuation and white space are ignored.
+
+    A null or empty text has no match, one shorter than an item scores as it would amid other words,
+    and a long one is searched whole. An item with fewer words than a shingle is one shingle, so it
+    must occur exactly. An item without a word matches nothing, and repeated items count once.
     """
     matched = _with_matches(docs.select("doc_id", "text"), benchmark, matching)
     return matched.select("row.doc_id", F.sort_array("matches", asc=False).alias("matches"))
@@ -70,15 +75,76 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows whose ``text`` contains no benchmark item."""
+    """The rows whose ``text`` contains no benchmark item; all of them if there is no item."""
     return _with_matches(docs, benchmark, matching).where(F.size("matches") == 0).select("row.*")
 
 
+class HammingIndex:
+    """Finds every fingerprint within a radius, through one table per block of 16 bits.
+
+    Allowances that add up to ``radius + 1`` are dealt to the blocks. Fingerprints that use up
+    every block's allowance differ in more than ``radius`` bits, so all others are found by probing
+    each block with the changes that stay below its allowance. A fingerprint is a row of four words.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, radius: int):
+        self.fingerprints, self.radius = fingerprints, radius
+        keys = self._keys(fingerprints).ravel()
+        self.entries = np.argsort(keys) // _BLOCKS
+        self.sizes = np.bincount(keys, minlength=_BLOCKS * _BLOCK_VALUES).astype(np.int32)
+        self.offsets, self.occupied = self.sizes.cumsum(dtype=np.int32) - self.sizes, self.sizes > 0
+        allowance = (radius + _BLOCKS - np.arange(_BLOCKS)) // _BLOCKS
+        changed_bits = np.bitwise_count(np.arange(_BLOCK_VALUES))
+        self.block, self.flip = np.nonzero(changed_bits < allowance[:, None])
+
+    def near(self, queries: np.ndarray) -> np.ndarray:
+        """Sorted rows of a query's position, that of a fingerprint in its radius, and their distance."""
+        size, found = len(self.fingerprints), [np.empty((0, 3), np.int64)]
+        step = max(_PROBES_AT_ONCE // (size + len(self.flip)), 1)
+        for first in range(0, len(queries), step):
+            probes = (self._keys(queries[first : first + step])[:, self.block] ^ self.flip).ravel()
+            hits = np.flatnonzero(self.occupied[probes])
+            sizes = self.sizes[probes[hits]]
+            entry = self.entries[ranges(self.offsets[probes[hits]], sizes)]
+            query = (first + hits // len(self.flip)).repeat(sizes)
+            distance = np.bitwise_count(queries[query] ^ self.fingerprints[entry]).sum(1, np.int64)
+            near = np.column_stack([query, entry, distance])[distance <= self.radius]
+            found.append(near[np.unique(near[:, 0] * size + near[:, 1], return_index=True)[1]])
+        return np.concatenate(found)
+
+    @staticmethod
+    def _keys(fingerprints: np.ndarray) -> np.ndarray:
+        return fingerprints.view(np.uint16) + _BLOCK_VALUES * np.arange(_BLOCKS)
+
+
+def window_fingerprints(
+    shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """The SimHash of ``sizes`` shingles from each of the ``starts``, by running sums.
+
+    A shingle votes with the root of its weight. The cosine between two windows, which their
+    fingerprints estimate, is then at least their Dice similarity.
+    """
+    lanes = np.arange(FINGERPRINT_BITS // 64, dtype=np.uint64)
+    prints = np.empty((len(starts), len(lanes)), np.uint64)
+    for part in chunks(sizes, _SHINGLES_AT_ONCE):
+        begins, ends = merge_spans(starts[part], starts[part] + sizes[part])
+        covered = ranges(begins, ends - begins)
+        bits = np.unpackbits(scramble(shingles[covered, None] + lanes).view(np.uint8), axis=1)
+        strength = np.rint(16 * np.sqrt(weights[covered, None], dtype=float)).astype(np.int8)
+        votes = np.zeros((len(covered) + 1, FINGERPRINT_BITS), np.int32)
+        np.cumsum(np.where(bits, strength, -strength), axis=0, dtype=np.int32, out=votes[1:])
+        at = covered.searchsorted(starts[part])
+        prints[part] = np.packbits(votes[at + sizes[part]] > votes[at], axis=1).view(np.uint64)
+    return prints
+
+
 def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Every input ``row`` with its ``matches``. No task ever holds more than one benchmark part."""
     text, nothing = F.col("text"), F.array().cast(_MATCHES)
     digest = F.sha2(text, 256).alias("digest")
-    searches = (map_texts(part.search, _MATCHES, text) for part in _parts(benchmark, matching))
+    parts = _parts(benchmark, matching)
+    searches = (map_texts(partial(_search, indexes=part), _MATCHES, text) for part in parts)
     rows = docs.select(F.struct("*").alias("row"), digest, next(searches, nothing).alias("matches"))
     # Each further part takes a scan of its own, of which only the few matches are kept.
     further = [materialize(docs.select(digest, F.explode(search))) for search in searches]
@@ -90,17 +156,18 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     return lookup(rows, more, ["digest"]).withColumn("matches", all_matches)
 
 
-def _parts(benchmark: DataFrame, matching: Matching) -> Iterator["_ItemIndex"]:
-    def shingles(texts: list[str]) -> list[np.ndarray]:
-        words = Words.of(texts)
-        hashes, first = words.ngrams(words.hashes(), matching.shingle_words)
-        return np.split(hashes.view("i8"), words.text[first].searchsorted(range(1, len(texts))))
-
+def _parts(benchmark: DataFrame, matching: Matching) -> Iterator[list["_ItemIndex"]]:
+    """The benchmark in bounded parts, each with one index for every width of its shingles."""
+    shingled = map_texts(
+        partial(_item_shingles, shingle_words=matching.shingle_words),
+        "STRUCT<width: INT, shingles: ARRAY<BIGINT>>",
+        F.col("text"),
+    )
     with Scratch(benchmark.sparkSession) as scratch:
-        hashed = map_texts(shingles, "ARRAY<BIGINT>", F.col("text"))
-        items = benchmark.select("item_id", "text").distinct()
-        item = F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item")
-        uses = scratch.keep(items.select(item, F.explode(hashed).alias("shingle")))
+        items = benchmark.select("item_id", "text").distinct().withColumn("shingled", shingled)
+        item = F.struct("item_id", F.xxhash64("text").alias("digest"), "shingled.width")
+        shingle = F.explode("shingled.shingles").alias("shingle")
+        uses = scratch.keep(items.select(item.alias("item"), shingle))
         weight = F.ceil(_FULL_WEIGHT / (1 + F.log(F.count_distinct("item"))))
         weights = uses.groupBy("shingle").agg(weight.alias("weight"))
         lists = [F.collect_list(name).alias(f"{name}s") for name in ("shingle", "weight")]
@@ -112,132 +179,111 @@ def _parts(benchmark: DataFrame, matching: Matching) -> Iterator["_ItemIndex"]:
         part_number = F.floor(F.col("before") / matching.part_shingles)
         parts = scratch.keep(placed.withColumn("part", part_number))
         for (number,) in sorted(parts.select("part").distinct().collect()):
-            part = parts.where(F.col("part") == number)
-            yield _ItemIndex(part.select("item.item_id", "shingles", "weights").collect(), matching)
+            by_width = {}
+            for row in parts.where(F.col("part") == number).collect():
+                by_width.setdefault(row.item.width, []).append(row)
+            yield [_ItemIndex(rows, width, matching) for width, rows in by_width.items()]
 
 
-class HammingIndex:
-    """Finds every fingerprint within a radius, through one sorted table per block of 8 bits.
+def _item_shingles(texts: list[str], shingle_words: int) -> list[tuple[int, np.ndarray]]:
+    words = Words.of(texts)
+    items = np.split(words.hashes(), words.text.searchsorted(range(1, len(texts))))
+    widths = [min(max(len(item), 1), shingle_words) for item in items]
+    return [(width, rolling_hashes(item, width).view("i8")) for item, width in zip(items, widths)]
 
-    Allowances that add up to ``radius + 1`` are dealt to the blocks. Fingerprints that use up
-    every block's allowance differ in more than ``radius`` bits, so all others are found by probing
-    each block with the changes that stay below its allowance.
-    """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius = fingerprints, radius
-        keys = self._keys(fingerprints).ravel()
-        order = np.argsort(keys)
-        self.entries = order // _BLOCKS
-        self.offsets = keys[order].searchsorted(np.arange(256 * _BLOCKS + 1))
-        allowance = (radius + _BLOCKS - np.arange(_BLOCKS)) // _BLOCKS
-        self.block, self.flip = np.nonzero(np.bitwise_count(np.arange(256)) < allowance[:, None])
+def _search(texts: list[str], indexes: list["_ItemIndex"]) -> list[list[tuple]]:
+    words, found = Words.of(texts), [[] for _ in texts]
+    hashes = words.hashes()
+    for index in indexes:
+        shingles, first_word = words.ngrams(hashes, index.width)
+        for text, *match in index.best_windows(shingles, words.text[first_word]):
+            found[text].append(tuple(match))
+    return found
 
-    def near(self, queries: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Every query, indexed fingerprint and distance within the radius, as positions."""
-        size = len(self.fingerprints)
-        step = max(_WINDOW_ITEM_PAIRS // (size + len(self.flip)), 1)
-        for first in range(0, len(queries), step):
-            probes = (self._keys(queries[first : first + step])[:, self.block] ^ self.flip).ravel()
-            found = self.offsets[probes + 1] - self.offsets[probes]
-            entry = self.entries[ranges(self.offsets[probes], found)]
-            query = (first + np.arange(len(probes)) // len(self.flip)).repeat(found)
-            distance = np.bitwise_count(queries[query] ^ self.fingerprints[entry])
-            near = np.stack([query, entry, distance], axis=1)[distance <= self.radius]
-            _, once = np.unique(near[:, 0] * size + near[:, 1], return_index=True)
-            yield from near[once].tolist()
 
-    @staticmethod
-    def _keys(fingerprints: np.ndarray) -> np.ndarray:
-        return fingerprints.view(np.uint8).reshape(-1, _BLOCKS) + 256 * np.arange(_BLOCKS)
+class _ItemIndex:
+    """Items whose shingles have ``width`` words. An item's span is its number of shingles.
 
+    A shingle's *code* is its place among the ``known`` ones, and -1 if no item has it.
+    """
 
-class _ItemIndex:
-    """One part of the benchmark. An item's span is its number of shingles."""
-
-    def __init__(self, items: list[tuple[int, list[int], list[int]]], matching: Matching):
-        self.matching = matching
-        self.ids, shingles, weights = zip(*items)
-        self.shingles = np.concatenate(shingles).view(np.uint64)
-        self.weights = np.concatenate(weights).astype(np.int8)
-        self.spans = np.array([len(own) for own in shingles])
+    def __init__(self, items: list[Row], width: int, matching: Matching):
+        self.width, self.matching = width, matching
+        self.ids = [row.item.item_id for row in items]
+        self.spans = np.array([len(row.shingles) for row in items])
         self.starts = self.spans.cumsum() - self.spans
-        self.known, position = np.unique(self.shingles, return_inverse=True)
-        position, self.known_spans = np.unique([position, self.spans.repeat(self.spans)], axis=1)
-        self.span_offsets = position.searchsorted(np.arange(len(self.known) + 1))
-        self.by_span = {}
-        for span in np.unique(self.spans).tolist():
-            members = np.flatnonzero(self.spans == span)
-            prints = _window_fingerprints(self.shingles, self.starts[members], self.spans[members])
-            self.by_span[span] = members, HammingIndex(prints, matching.radius)
-
-    def search(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text, its best window for every item that it contains."""
-        words = Words.of(texts)
-        shingles, first_word = words.ngrams(words.hashes(), self.matching.shingle_words)
-        owner = words.text[first_word]
-        bounds = owner.searchsorted(np.arange(len(texts) + 1))
-        best = [{} for _ in texts]
-        for span, hits in self._hits_by_span(shingles):
-            starts = self._promising_windows(hits, span, owner[hits], bounds)
-            sizes = np.minimum(bounds[owner[starts] + 1] - starts, span)
-            members, index = self.by_span[span]
-            prints = _window_fingerprints(shingles, starts, sizes)
-            for window, member, distance in index.near(prints):
-                start, item = starts[window], members[member]
-                text = owner[start]
-                similarity = self._similarity(shingles[start : start + sizes[window]], item)
-                beats = item not in best[text] or similarity > best[text][item][0]
-                if similarity >= self.matching.min_similarity and beats:
-                    place = int(start - bounds[text])
-                    best[text][item] = similarity, self.ids[item], place, distance
-        return [list(found.values()) for found in best]
-
-    def _hits_by_span(self, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each span, the places of the shingles that occur in items of that span."""
-        position = positions_in(self.known, shingles)
-        hits = np.flatnonzero(position >= 0)
-        first = self.span_offsets[position[hits]]
-        counts = self.span_offsets[position[hits] + 1] - first
-        hits, spans = hits.repeat(counts), self.known_spans[ranges(first, counts)]
-        return ((span, hits[spans == span]) for span in np.unique(spans).tolist())
+        shingles = np.concatenate([row.shingles for row in items]).view(np.uint64)
+        self.known, self.codes = np.unique(shingles, return_inverse=True)
+        self.weights = np.full(len(self.known) + 1, _FULL_WEIGHT, np.int8)
+        self.weights[self.codes] = weights = np.concatenate([row.weights for row in items])
+        self.totals = np.add.reduceat(weights, self.starts)
+        self.fingerprints = window_fingerprints(shingles, weights, self.starts, self.spans)
+        uses = np.unique(self.codes << 32 | self.spans.repeat(self.spans))
+        self.known_spans = uses.astype(np.int32)
+        self.span_offsets = (uses >> 32).searchsorted(np.arange(len(self.known) + 1))
+
+    @cached_property
+    def index(self) -> HammingIndex:
+        return HammingIndex(self.fingerprints, self.matching.radius)
+
+    def best_windows(self, shingles: np.ndarray, owner: np.ndarray) -> Iterator[tuple]:
+        """The text and the fields of each match. ``owner`` tells which text each shingle is from."""
+        codes = positions_in(self.known, shingles)
+        bounds = owner.searchsorted(np.arange(owner.max(initial=0) + 2))
+        starts, spans = self._promising_windows(codes, owner, bounds)
+        sizes = np.minimum(bounds[owner[starts] + 1] - starts, spans)
+        near = self.index.near(window_fingerprints(shingles, self.weights[codes], starts, sizes))
+        window, item, distance = near[spans[near[:, 0]] == self.spans[near[:, 1]]].T
+
+        start, size, similarity = starts[window], sizes[window], np.empty(len(item))
+        for part in chunks(self.spans[item], _PROBES_AT_ONCE):
+            similarity[part] = self._similarities(codes, start[part], size[part], item[part])
+        text = owner[start]
+        order = np.lexsort([start, -similarity, item, text])
+        best = order[changes(text[order], item[order])]
+        for at in best[similarity[best] >= self.matching.min_similarity]:
+            first_word = start[at] - bounds[text[at]]
+            yield text[at], similarity[at], self.ids[item[at]], first_word, distance[at]
 
     def _promising_windows(
-        self, hits: np.ndarray, span: int, text: np.ndarray, bounds: np.ndarray
+        self, codes: np.ndarray, owner: np.ndarray, bounds: np.ndarray
     ) -> np.ndarray:
-        """The starts of the windows that hold enough hits. Each text lies between two bounds."""
+        """The starts and spans of the windows that hold enough shingles of items of their span."""
+        known = np.flatnonzero(codes >= 0)
+        first_use = self.span_offsets[codes[known]]
+        n_uses = self.span_offsets[codes[known] + 1] - first_use
+        spans = self.known_spans[ranges(first_use, n_uses)]
+        order = np.argsort(spans, kind="stable")
+        places, spans, found = known.repeat(n_uses)[order], spans[order], [np.empty((2, 0), int)]
         # No shared shingle weighs more than a foreign one, so fewer cannot reach the similarity.
         least_share = self.matching.min_similarity / (2 - self.matching.min_similarity)
-        needed = max(math.floor(span * least_share), 1)
-        first = np.flatnonzero(text[: max(len(hits) - needed + 1, 0)] == text[needed - 1 :])
-        begin, end = bounds[text[first]], bounds[text[first] + 1]
-        earliest = np.maximum(hits[first + needed - 1] - span + 1, begin)
-        latest = np.minimum(hits[first], np.maximum(end - span, begin))
-        possible = earliest <= latest
-        starts, ends = merge_spans(earliest[possible], latest[possible] + 1)
-        return ranges(starts, ends - starts)
-
-    def _similarity(self, window: np.ndarray, item: int) -> float:
+        for at, count in zip(*runs(changes(spans))):
+            span, hits = spans[at], places[at : at + count]
+            needed, text = max(math.floor(span * least_share), 1), owner[hits]
+            first = np.flatnonzero(text[: max(count - needed + 1, 0)] == text[needed - 1 :])
+            begin, end = bounds[text[first]], bounds[text[first] + 1]
+            earliest = np.maximum(hits[first + needed - 1] - span + 1, begin)
+            latest = np.minimum(hits[first], np.maximum(end - span, begin))
+            if (possible := earliest <= latest).any():
+                lows, highs = merge_spans(earliest[possible], latest[possible] + 1)
+                found.append(np.stack(np.broadcast_arrays(ranges(lows, highs - lows), span)))
+        return np.concatenate(found, axis=1)
+
+    def _similarities(
+        self, codes: np.ndarray, start: np.ndarray, size: np.ndarray, item: np.ndarray
+    ) -> np.ndarray:
         """Twice the shared weight over that of both; foreign or absent shingles weigh in full."""
-        span = int(self.spans[item])
-        own = slice(self.starts[item], self.starts[item] + span)
-        shingles, weights = self.shingles[own].tolist(), self.weights[own].tolist()
-        weight = dict(zip(shingles, weights))
-        shared = Counter(window.tolist()) & Counter(shingles)
-        shared_weight = sum(weight[shingle] * times for shingle, times in shared.items())
-        foreign_weight = _FULL_WEIGHT * (span - shared.total())
-        return 2 * shared_weight / (shared_weight + foreign_weight + sum(weights))
-
-
-def _window_fingerprints(shingles: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The SimHash of ``sizes`` shingles from each of the sorted ``starts``, by running sums."""
-    prints, step = [np.empty(0, np.uint64)], max((1 << 16) // sizes.max(initial=1), 16)
-    for first in range(0, len(starts), step):
-        some, size = starts[first : first + step], sizes[first : first + step]
-        begins, ends = merge_spans(some, some + size)
-        covered = ranges(begins, ends - begins)
-        votes = np.zeros((len(covered) + 1, 64), np.int32)
-        np.cumsum(to_bits(shingles[covered]), axis=0, dtype=np.int32, out=votes[1:])
-        at = covered.searchsorted(some)
-        prints.append(from_bits(2 * (votes[at + size] - votes[at]) > size[:, None]))
-    return np.concatenate(prints)
+
+        def counted(all_codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple:
+            keys = np.arange(len(item)).repeat(sizes) << 32 | all_codes[ranges(starts, sizes)]
+            return np.unique(keys, return_counts=True)
+
+        span = self.spans[item]
+        in_window, times = counted(codes, start, size)
+        in_item, wanted = counted(self.codes, self.starts[item], span)
+        shared, here, there = np.intersect1d(in_window, in_item, True, return_indices=True)
+        pair, times = shared >> 32, np.minimum(times[here], wanted[there])
+        weight = np.bincount(pair, times * self.weights[shared.astype(np.int32)], len(item))
+        foreign = _FULL_WEIGHT * (span - np.bincount(pair, times, len(item)))
+        return 2 * weight / (weight + foreign + self.totals[item])

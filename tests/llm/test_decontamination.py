@@ -1,3 +1,7 @@
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -6,6 +10,7 @@ from rubricate.llm.decontamination import (
     Matching,
     drop_contaminated,
     find_contamination,
+    window_fingerprints,
 )
 from tests.llm.corpora import bag, odd_table, prose, table
 
@@ -22,15 +27,70 @@ def matches(spark, texts, items, **options) -> list[dict]:
     return [{match.item_id: match for match in own} for _, own in sorted(rows)]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 8, 19, 28])
+@pytest.mark.parametrize("radius", [0, 3, 16, 63, 67])
 def test_the_index_returns_exactly_the_fingerprints_within_its_radius(radius):
     chance = np.random.default_rng(radius)
-    indexed = chance.integers(2**64, size=50, dtype=np.uint64)
-    flips = [sum(1 << int(bit) for bit in chance.permutation(64)[: n % 25]) for n in range(500)]
-    queries = np.tile(indexed, 10) ^ np.array(flips, np.uint64)
-    distances = np.bitwise_count(queries[:, None] ^ indexed)
+    indexed = chance.integers(2**64, size=(50, 4), dtype=np.uint64)
+    evenly = np.arange(256).reshape(16, 16).T.ravel()
+    flips = [(chance.permutation(256) if n < 400 else evenly) < n % 80 for n in range(500)]
+    queries = np.tile(indexed, (10, 1)) ^ np.packbits(flips, axis=1).view(np.uint64)
+    distances = np.bitwise_count(queries[:, None] ^ indexed).sum(axis=2)
     expected = [[*pair, distances[*pair]] for pair in np.argwhere(distances <= radius).tolist()]
-    assert sorted(HammingIndex(indexed, radius).near(queries)) == expected
+    assert HammingIndex(indexed, radius).near(queries).tolist() == expected
+
+
+def test_no_unrelated_item_among_twenty_thousand_is_passed_on_to_be_verified():
+    shingles = np.random.default_rng(0).integers(2**64, size=600_000, dtype=np.uint64)
+    weights, sizes = np.full(len(shingles), 16), np.full(20_000, 30)
+    items = window_fingerprints(shingles, weights, np.arange(20_000) * 30, sizes)
+    shifted = window_fingerprints(shingles, weights, np.arange(200) * 30 + 3, sizes[:200])
+    near = HammingIndex(items, Matching().radius).near(shifted)
+    assert near[:, :2].tolist() == [[n, n] for n in range(200)]
+
+
+def test_the_defaults_find_what_a_weighted_brute_force_finds(spark):
+    def shingles(text):
+        words = text.lower().replace(".", "").split()
+        return list(zip(words, words[1:], words[2:]))
+
+    def similarity(text, item):
+        own, wanted, scores = shingles(text), Counter(shingles(item)), []
+        for at in range(len(own) - wanted.total() + 1):
+            shared = Counter(own[at : at + wanted.total()]) & wanted
+            both, all_wanted = (sum(map(weights.get, c.elements())) for c in (shared, wanted))
+            scores.append(2 * both / (both + 16 * (wanted - shared).total() + all_wanted))
+        return max(scores)
+
+    chance = random.Random(0)
+    items = [(n, f"{prose(n % 3, n % 3 * 6)} {prose(3000 + n, 15 + n % 40)}") for n in range(300)]
+    uses = Counter(shingle for _, text in items for shingle in set(shingles(text)))
+    weights = {shingle: math.ceil(16 / (1 + math.log(count))) for shingle, count in uses.items()}
+    edited = [[w if chance.random() > 0.05 else "x" for w in text.split()] for _, text in items]
+    texts = [" ".join([prose(9, 8), *words, prose(8, 8)]) for words in edited]
+    scores = {n: similarity(texts[n], item) for n, item in items}
+    expected = {(n, n, score) for n, score in scores.items() if score >= 0.8}
+    found = matches(spark, texts, items)
+    found = {(n, m.item_id, m.similarity) for n, own in enumerate(found) for m in own.values()}
+    assert all(n == item and 0.8 <= score <= scores[n] for n, item, score in found)
+    assert len(found & expected) >= 0.97 * len(expected) > 150
+
+
+def test_items_with_one_changed_word_are_found(spark):
+    items = [(n, prose(4000 + n, 15 + n % 45)) for n in range(180)]
+    halves = [(text.split()[:7], text.split()[8:]) for _, text in items]
+    texts = [" ".join([prose(1, 20), *head, "x", *tail, prose(2, 20)]) for head, tail in halves]
+    assert sum([*own] == [n] for n, own in enumerate(matches(spark, texts, items))) >= 0.93 * 180
+
+
+def test_very_short_items_must_occur_exactly(spark):
+    items = [(1, "Xylophone"), (2, "blue whale"), (3, "name four large moons")]
+    texts = ["A xylophone!", "The Blue\nWhale.", "a blue fin whale", "Now name four large moons."]
+    assert [sorted(own) for own in matches(spark, texts, items)] == [[1], [2], [], [3]]
+
+
+def test_ties_go_to_the_larger_id_and_the_earlier_window(spark):
+    [found] = matches(spark, [f"a {ITEMS[0][1]} b {ITEMS[0][1]}"], [(n, ITEMS[0][1]) for n in (1, 2)])
+    assert list(map(tuple, found.values())) == [(1.0, 2, 1, 0), (1.0, 1, 1, 0)]
 
 
 def test_items_are_found_anywhere_whatever_their_case_and_spacing(spark):
@@ -48,7 +108,7 @@ def test_items_are_found_anywhere_whatever_their_case_and_spacing(spark):
     found = matches(spark, texts, ITEMS)
     assert [sorted(own) for own in found] == [[0], [1], [2, 3], [9], [], [], []]
     assert tuple(found[1][1]) == (1.0, 1, 5000, 0)
-    assert found[3][9].similarity == pytest.approx(50 / 55)
+    assert found[3][9].similarity == pytest.approx(54 / 57)
 
 
 def test_a_text_shorter_than_its_item_scores_as_it_would_amid_other_words(spark):
@@ -56,7 +116,7 @@ def test_a_text_shorter_than_its_item_scores_as_it_would_amid_other_words(spark)
     clipped = [" ".join(part) for part in (words[:-1], words[3:-2], words[:40], words[40:])]
     surrounded = [f"{prose(1, 60)} {text} {prose(2, 60)}" for text in clipped]
     found = matches(spark, clipped + surrounded, ITEMS)
-    expected = [{9: 54 / 55}, {9: 50 / 55}, {}, {}]
+    expected = [{9: 56 / 57}, {9: 52 / 57}, {}, {}]
     assert [{n: match.similarity for n, match in own.items()} for own in found] == expected * 2
 
 
@@ -75,7 +135,7 @@ def test_a_full_radius_equals_brute_force_in_any_number_of_parts(spark):
         {number: share for number, item in ITEMS if (share := similarity(text, item)) >= 0.6}
         for text in texts
     ]
-    found = matches(spark, texts, ITEMS, matching=Matching(5, 0.6, 64, part_shingles=120))
+    found = matches(spark, texts, ITEMS, matching=Matching(5, 0.6, 256, part_shingles=120))
     assert [{n: match.similarity for n, match in own.items()} for own in found] == expected
 
 
@@ -95,7 +155,7 @@ def test_items_without_their_stock_wording_are_found(spark):
 
 def test_odd_rows_and_odd_items(spark):
     docs, leak = odd_table(spark), prose(1, 30)
-    items = [(1, None), (2, ""), (3, "the of"), (None, leak), (4, leak), (4, leak)]
+    items = [(1, None), (2, ""), (3, "?!"), (None, leak), (4, leak), (4, leak)]
     kept = drop_contaminated(docs, benchmark(spark, items))
     assert bag(kept) == bag(row for row in docs.collect() if row.text != prose(1, 120))
     assert drop_contaminated(docs, benchmark(spark, [])).count() == docs.count()
