@@ -11,8 +11,8 @@ it. Neighbouring windows mostly share their anchor and travel together, as one *
 2. Identical pieces are reduced to the earliest before the shuffle, so copies crowd no shard.
 3. Each shard's suffixes are sorted by Lyndon grouping. That brings equal windows next to each
    other, where their bytes are compared.
-4. A common phrase with many different surroundings would still crowd its shard. Its windows go
-   through the same steps once more, each anchored by all of its bytes.
+4. A common phrase with many different surroundings would still crowd its shard. Such a shard is
+   split by longer anchors, which reach into those surroundings, and goes through the same steps.
 
 Hashes only route the work. A collision costs time and never changes the result.
 """
@@ -52,10 +52,11 @@ def find_repeats(docs: DataFrame, length: int = 100, max_shard_pieces: int = 64)
     """Per row of ``doc_id`` and ``text``: the repeated ``spans`` and the ``kept`` bytes.
 
     Spans are maximal, half-open and counted in UTF-8 bytes, of which the text has ``n_bytes``.
-    ``max_shard_pieces`` bounds one suffix array and has no effect on the result.
+    A shard of over ``max_shard_pieces`` is split before it is sorted, which changes no result.
 
     A null text is empty and a null id comes last. Rows with the same id and text are one document,
-    and get the same result. Different texts under one id are ordered by their hash.
+    and get the same result. Different texts under one id are ordered by their hash. Texts of any
+    length are searched whole, and other columns are ignored.
     """
     marked = _with_spans(docs.select("doc_id", "text"), length, max_shard_pieces)
     return marked.select(
@@ -119,12 +120,14 @@ def _repeated(
     found = occurrences.join(distinct, _PLACE, "left_anti").select(*_SPAN)
 
     shard_sizes = scratch.keep(distinct.groupBy("anchor").count().where("count > 1"))
-    if anchor_length < length:
+    # With the longest anchor a piece has only a byte on either side, which bounds its shard.
+    longer_anchor = (anchor_length + length) // 2
+    if longer_anchor > anchor_length:
         crowded = shard_sizes.where(F.col("count") > max_shard_pieces)
         shard_sizes = shard_sizes.where(F.col("count") <= max_shard_pieces)
         if not crowded.isEmpty():
             again = scratch.keep(distinct.join(crowded, "anchor", "left_semi").drop("anchor"))
-            found = found.union(_repeated(again, scratch, length, length, max_shard_pieces))
+            found = found.union(_repeated(again, scratch, length, longer_anchor, max_shard_pieces))
     shards = (
         lookup(distinct, shard_sizes, ["anchor"], "left_semi")
         .groupBy("anchor")

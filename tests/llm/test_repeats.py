@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rubricate.llm import repeats
 from rubricate.llm.repeats import find_repeats, strip_repeats
 from rubricate.llm.suffix_arrays import sort_by_lyndon_groups, sort_to_depth
 from tests.llm.corpora import odd_rows, odd_table, prose, table
@@ -61,6 +62,21 @@ def test_passages_copies_and_edits_equal_brute_force(spark):
     assert {row.doc_id: bytes(row.kept) for row in found} == brute_force(rows, 100)
 
 
+def test_crowded_shards_are_still_settled_by_their_suffix_arrays(spark, monkeypatch):
+    line = prose(101, 12)[:75]
+    pairs = [f"{prose(n, 9)[-15:]}{line}{prose(-n - 1, 9)[:15]}" for n in range(100)]
+    rows = [(n, f"{n % 2}{pairs[n // 2]}{n % 2}") for n in range(200)]
+
+    def kept() -> dict[int, bytes]:
+        found = find_repeats(table(spark, rows), max_shard_pieces=8).collect()
+        return {row.doc_id: bytes(row.kept) for row in found}
+
+    expected = brute_force(rows, 100)
+    assert kept() == expected
+    monkeypatch.setattr(repeats, "_search_shards", lambda batches, length: iter([]))
+    assert sum(own != expected[n] for n, own in kept().items()) > 90
+
+
 def test_spans_are_maximal_and_never_cross_documents(spark):
     rows = [(1, "abcd"), (2, "efgh"), (3, "cdef"), (4, "abcdefgh-abc+abcd")]
     found = {row.doc_id: row for row in find_repeats(table(spark, rows), 4).collect()}
