@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rubricate.llm.texts import word_count
-from rubricate.operators.ordered import OrderedGroups
+from rubricate.operators.ordered import OrderedGroups, number_rows
 from rubricate.operators.skew import lookup
 from rubricate.session import shuffle_partitions
 from rubricate.storage.scratch import Scratch, materialize
@@ -72,7 +72,8 @@ def plan_mix(
 
     The null source is a source of its own. A text that is null or has no word gets no copy. A
     ``quality`` that is null, NaN or not positive is drawn last. Rows that agree in id, text and
-    quality draw the same key, and are taken or left together.
+    quality draw the same key; if the budget ends among them, only as many as it needs are taken.
+    A document of any length is taken whole or not at all, and an empty table gives an empty mix.
     """
     size, key = F.col("size"), F.col("key")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
@@ -89,10 +90,10 @@ def plan_mix(
         sources = weigh(scratch.keep(sizes.withColumn("source", F.col("pool.source"))))
         budgets = scratch.keep(_budgets(sources, total_share, max_epochs, scratch))
         rules = materialize(budgets.join(_last_keys(draws, budgets, scratch), "pool", "left"))
-    last = F.col("last_key")
-    drawn = F.coalesce((key < last) | ((key == last) & F.col("take_last")), F.lit(False))
+    planned = _number_ties(lookup(keyed, rules, ["pool"]), rules)
+    last, wanted = F.col("last_key"), F.col("turn") <= F.col("last_taken")
+    drawn = F.coalesce((key < last) | ((key == last) & wanted), F.lit(False))
     copies = F.when(size > 0, F.col("epochs") + drawn.cast("long")).otherwise(0)
-    planned = lookup(keyed, rules, ["pool"])
     return planned.select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
@@ -139,20 +140,39 @@ def _budgets(
 
 
 def _last_keys(draws: DataFrame, budgets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per source, the key at which the running sum of words passes the budget."""
+    """Per source, the key at which the running sum of words passes the budget.
+
+    It is the key of ``last_rows`` equal rows, of which ``last_taken`` end nearest to the budget.
+    """
     # Keys are logarithms, so no range holds much of a source whatever the scale of the qualities.
     steps = 4 * shuffle_partitions(draws.sparkSession)
     ranged = draws.withColumn("range", F.floor(F.col("key") * steps))
     last_range = scratch.keep(_crossing(ranged, "range", budgets.select("pool", "budget")))
     inside = lookup(ranged, last_range.select("pool", "range"), ["pool", "range"], "left_semi")
     last = _crossing(inside, "key", last_range.select("pool", "budget"))
-    take_last = 2 * F.col("budget") >= F.col("size")
-    return last.select("pool", F.col("key").alias("last_key"), take_last.alias("take_last"))
+    taken = F.round(F.col("budget") / (F.col("size") / F.col("rows")))
+    return last.select("pool", "key", "rows", taken).toDF(
+        "pool", "last_key", "last_rows", "last_taken"
+    )
+
+
+def _number_ties(planned: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``turn``, which counts the rows of a last key that is taken in part, and is else 1."""
+    in_part = F.col("last_taken").between(1, F.col("last_rows") - 1)
+    if rules.where(in_part).isEmpty():
+        return planned.withColumn("turn", F.lit(1))
+    is_tied = F.coalesce(in_part & (F.col("key") == F.col("last_key")), F.lit(False))
+    # The serial numbers are fixed by writing them, and decide only among rows that are identical.
+    place = F.struct(F.xxhash64(F.col("row").cast("string")), F.monotonically_increasing_id())
+    tied = materialize(planned.where(is_tied).withColumn("place", place))
+    numbered = number_rows(tied, ["pool"], ["place"], "turn").drop("place")
+    return planned.where(~is_tied).withColumn("turn", F.lit(1)).unionByName(numbered)
 
 
 def _crossing(draws: DataFrame, step: str, budgets: DataFrame) -> DataFrame:
-    """The ``step`` in which each budget runs out, with its ``size`` and the ``budget`` left."""
-    sums = draws.groupBy("pool", step).agg(F.sum("size").alias("size")).join(budgets, "pool")
+    """The ``step`` in which each budget runs out, with its size and rows and the ``budget`` left."""
+    totals = F.sum("size").alias("size"), F.count("*").alias("rows")
+    sums = draws.groupBy("pool", step).agg(*totals).join(budgets, "pool")
     before = F.sum("size").over(Window.partitionBy("pool").orderBy(step)) - F.col("size")
     left = sums.withColumn("budget", F.col("budget") - before)
     return left.where(F.col("budget").between(0, F.col("size") - 1))

@@ -45,6 +45,18 @@ def test_the_mix_is_the_prefix_of_the_sorted_keys_however_the_rows_are_partition
     assert sum(number % 2 == 0 for number in expected) > 0.7 * len(expected)
 
 
+@pytest.mark.parametrize("max_group_rows", [10, 1000])
+def test_a_budget_may_end_among_identical_rows(spark, configure, max_group_rows):
+    configure({MAX_GROUP_ROWS: max_group_rows})
+    docs = table(spark, [(1, "w " * 10, f"l{n % 7}", name) for name in "ab" for n in range(100)])
+    first, again = (
+        bag(mix(rows, cyclic_weights([5, 2]), F.lit(1)).select("source", "lang", "epoch"))
+        for rows in (docs, docs.repartition(5))
+    )
+    assert Counter(source for source, _, _ in first) == {"a": 143, "b": 57}
+    assert first == again
+
+
 def test_unlisted_sources_get_nothing_and_epochs_are_numbered(spark):
     mixed = mix(documents(spark, {"a": 1, "b": 9}), named_weights({"a": 1}), F.lit(None))
     assert bag(mixed.select("doc_id", "epoch")) == [(0, 1), (0, 2), (0, 3)]
