@@ -4,6 +4,7 @@ A language's dictionary is nothing but sample text. Zstandard can refer to it wh
 a text comes out smallest with the dictionary of its own language.
 """
 
+import warnings
 from collections.abc import Mapping
 from functools import partial
 
@@ -16,6 +17,7 @@ from rubricate.llm.texts import map_texts
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_PAGE_BYTES = 1500
 # In a longer block the text's own beginning would take the place of the dictionary.
 _BLOCK_BYTES = 2048
 # Zstandard stores a very short text uncompressed, which would tie all languages.
@@ -24,32 +26,31 @@ _SEARCH = {"compression_level": 5, "min_match": 4}
 
 
 def build_dictionaries(
-    labelled: DataFrame, sample_rows: int = 600, excerpt_chars: int = 200, max_languages: int = 500
+    labelled: DataFrame, sample_rows: int = 100, max_languages: int = 500
 ) -> dict[str, bytes]:
     """Each language's dictionary, the commonest language first, from ``text`` and ``lang``.
 
-    A dictionary joins the middle ``excerpt_chars`` characters of at most ``sample_rows`` rows,
-    which a hash of ``doc_id`` and ``text`` picks. Rows without a language or a letter teach
-    nothing. More than ``max_languages`` languages raise ``ValueError``.
+    A dictionary joins the whole texts of at most ``sample_rows`` rows. A hash of the text draws a
+    few times as many, and those nearest to a page in length are taken, because a language with a
+    larger dictionary would win too often. Copies count once, and rows without a language or a
+    letter teach nothing. More than ``max_languages`` languages raise ``ValueError``.
     """
-    text, draw = F.make_valid_utf8("text"), F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+    text, draw = F.make_valid_utf8("text"), F.xxhash64("text") / 2.0**64 + 0.5
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    counts = usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("count"))
-    languages = dict(counts.orderBy(F.desc("count"), "lang").take(max_languages + 1))
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct(draw), F.count("*").alias("rows"))
+    languages = dict(counts.orderBy(F.desc("rows"), "lang").drop("rows").take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
     if not languages:
         return {}
 
-    # Only draws that can be among a language's lowest are shuffled, however many rows it has.
     size = F.create_map(*(F.lit(value) for pair in languages.items() for value in pair))
-    likely = usable.where(draw * size[F.col("lang")] < 2 * sample_rows + 50)
-    middle = F.greatest(((F.length(text) - excerpt_chars) / 2).cast("int"), F.lit(1))
-    excerpt = F.substring(text, middle, excerpt_chars).alias("excerpt")
-    drawn = likely.select("lang", draw.alias("draw"), excerpt).distinct()
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
+    likely = usable.where(draw * size[F.col("lang")] < 3 * sample_rows + 50)
+    drawn = likely.select("lang", text.alias("text")).distinct()
+    off_page = F.abs(F.log(F.octet_length("text") / _PAGE_BYTES))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(off_page, "text"))
     sample = drawn.withColumn("turn", turn).where(F.col("turn") <= sample_rows)
-    joined = F.array_join(F.sort_array(F.collect_set("excerpt")), " ")
+    joined = F.array_join(F.sort_array(F.collect_list("text")), " ")
     content = dict(sample.groupBy("lang").agg(joined).collect())
     return {language: content[language].lower().encode() for language in languages}
 
@@ -71,7 +72,14 @@ def identify(text: Column, dictionaries: Mapping[str, bytes], min_margin: float
 def drop_unidentified(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01
 ) -> DataFrame:
-    """The rows whose ``text`` is not rejected by ``identify``."""
+    """The rows whose ``text`` is not rejected by ``identify``.
+
+    Without any dictionary that would be none. Rather than lose a corpus for want of labels, this
+    then warns and drops only the texts that have no letter.
+    """
+    if not dictionaries:
+        warnings.warn("no language is known, so every text with a letter is kept", stacklevel=2)
+        return docs.where(F.col("text").rlike(_LETTER))
     return docs.where(~identify(F.col("text"), dictionaries, min_margin)["rejected"])
 
 

@@ -1,4 +1,5 @@
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from rubricate.llm.language import build_dictionaries, drop_unidentified, identify
@@ -36,11 +37,33 @@ def test_a_narrow_margin_is_rejected_but_still_names_a_language(spark, dictionar
     assert set(map(tuple, letterless)) == {("und", 0.0, True)}
 
 
-def test_dictionaries_are_bounded_and_do_not_depend_on_partitioning(spark):
-    docs = table(spark, [(n, prose(n, 200), f"lang{n % 2}") for n in range(50)])
-    built = build_dictionaries(docs, sample_rows=5, excerpt_chars=100)
-    assert [len(content) for content in built.values()] == [504, 504]
-    assert build_dictionaries(docs.repartition(7), sample_rows=5, excerpt_chars=100) == built
+def test_guesses_equal_plain_compression_with_each_dictionary(spark, dictionaries):
+    def size(text: str, content: bytes) -> int:
+        raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        settings = zstandard.ZstdCompressionParameters(compression_level=5, min_match=4)
+        compressor = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
+        return len(compressor.compress(text.lower().encode()))
+
+    texts = [f"{prose(n, 70, 'bb')} {prose(n, n % 2 * 150 + 15, 'cc')}" for n in range(700, 720)]
+    for text, guess in zip(texts, guesses(spark, texts, dictionaries)):
+        (best, lang), (second, _), _ = sorted((size(text, c), own) for own, c in dictionaries.items())
+        assert (guess.lang, guess.score) == (lang, pytest.approx(1 - best / second, abs=0.04))
+
+
+def test_without_labels_the_corpus_is_not_lost(spark):
+    docs = table(spark, [(1, "words", None), (2, "123", None), (3, None, None)])
+    with pytest.warns(UserWarning, match="no language"):
+        assert bag(drop_unidentified(docs, build_dictionaries(docs)).select("doc_id")) == [(1,)]
+
+
+def test_dictionaries_hold_few_whole_texts_and_do_not_depend_on_partitioning(spark):
+    rows = [(n, prose(n, 200), f"lang{n % 2}") for n in range(50)] + [(50, prose(50, 9000), "rare")]
+    docs = table(spark, rows)
+    built = build_dictionaries(docs, sample_rows=5)
+    whole = [sum(row[1].lower().encode() in own for row in rows) for own in built.values()]
+    assert whole == [5, 5, 1]
+    assert [len(own.split()) for own in built.values()] == [1000, 1000, 9000]
+    assert build_dictionaries(docs.repartition(7), sample_rows=5) == built
     with pytest.raises(ValueError, match="more than 1"):
         build_dictionaries(docs, max_languages=1)
 
