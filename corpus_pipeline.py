@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. Each stage's result is written as Parquet, so a lost executor never repeats an earlier one.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given, whatever their names. Every stage
+reads texts of any length whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +16,25 @@ from rubricate.storage.scratch import LoopState, releasing_shuffles
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a clear language, which includes null and letterless texts.
 
-    The languages are learned from the documents' own labels, so without any label all of them go.
+    A tie between languages is not clear, and repeated rows fare alike. The languages are learned from
+    the documents' own labels; without any label, the stage warns and keeps all texts with a letter.
     """
     return language.drop_unidentified(docs, language.build_dictionaries(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and empty texts are one group."""
+    """Keep one row of each group of near duplicates: that with the smallest id, once if it repeats.
+
+    Null and empty texts are one group.
+    """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of every 100 bytes, and drop documents that had nothing else.
 
-    Null and empty texts pass unchanged. ``n_chars`` follows the new text.
+    Null and empty texts pass unchanged, repeated rows count as one document, and texts that tie on
+    their id are ordered by hash. ``n_chars`` follows the new text.
     """
     cut = repeats.strip_repeats(docs, length=100)
     if "n_chars" not in docs.columns:
@@ -37,14 +43,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark table. Null and empty texts stay."""
+    """Drop documents that contain an item of the benchmark table, or several equally well.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     return decontamination.drop_contaminated(docs, jobs.read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each time that the mix takes a document, numbered by ``epoch``.
 
-    Documents without a word are never taken.
+    Documents without a word are never taken. Repeated rows tie, and as many are taken as fit.
     """
     quality = mixing.symbol_free_share(F.col("text"))
     return mixing.mix(docs, mixing.cyclic_weights(jobs.SOURCE_WEIGHTS), quality)
