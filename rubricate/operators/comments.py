@@ -35,12 +35,16 @@ def comment_lists(submissions: DataFrame) -> DataFrame:
     return submissions.select(*ids, F.inline(let(signed, _runs_by_author)))
 
 
-def with_submission_comments(reviews: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Add ``submission_comments``: what the assessor wrote on the reviewed work, or null."""
-    lists = comment_lists(submissions).withColumnsRenamed(
+def review_threads(submissions: DataFrame) -> DataFrame:
+    """The ``comment_lists`` as ``submission_comments``, keyed like the reviews that they go with."""
+    return comment_lists(submissions).withColumnsRenamed(
         {"submission_id": "asset_id", "author_id": "assessor_id", "comments": "submission_comments"}
     )
-    return lookup(reviews, never_broadcast(lists), [*TASK, "user_id"])
+
+
+def with_submission_comments(reviews: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Add ``submission_comments``: what the assessor wrote on the reviewed work, or null."""
+    return lookup(reviews, never_broadcast(review_threads(submissions)), [*TASK, "user_id"])
 
 
 def _runs_by_author(thread: Column) -> Column:

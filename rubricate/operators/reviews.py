@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rubricate.functions.numbers import is_finite, share_of
 from rubricate.functions.rows import in_state, or_zero
-from rubricate.keys import ASSESSMENT_ORDER, ASSIGNMENT, MATCH, RUBRIC
-from rubricate.operators.assessments import assessment_counts, matchable_assessments
+from rubricate.keys import ASSESSMENT_ORDER, ASSIGNMENT, MATCH
+from rubricate.operators.assessments import matchable_assessments
 from rubricate.operators.assignments import assignment_rubrics
 from rubricate.operators.skew import last_per_key, lookup, never_broadcast
 from rubricate.sources.tables import Tables
@@ -29,9 +29,10 @@ def reviews_with_rubric(tables: Tables) -> DataFrame:
 
 def assessed_assignments(tables: Tables) -> DataFrame:
     """The assignments whose rubric has any assessment. Only their reports show scores."""
-    assessed = assessment_counts(tables.assessment_pages).where(F.col("assessment_count") > 0)
-    links = assignment_rubrics(tables.assignments, tables.rubrics)
-    return lookup(links, assessed, RUBRIC, "left_semi")
+    filled = tables.assessment_pages.where(F.array_size("assessments.assessor_id") > 0)
+    assessed = filled.select("course_id", F.col("rubric_id").alias("id")).distinct()
+    rubrics = tables.rubrics.join(assessed, assessed.columns, "left_semi")
+    return assignment_rubrics(tables.assignments, rubrics)
 
 
 def with_assessments(reviews: DataFrame, assessments: DataFrame, how: str = "left") -> DataFrame:

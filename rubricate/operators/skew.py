@@ -1,8 +1,11 @@
 """Joins and groupings that stay balanced when one key holds a large part of all rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rubricate.session import max_group_rows, shuffle_partitions
@@ -10,6 +13,13 @@ from rubricate.storage.scratch import materialize
 
 MAX_BROADCAST_KEYS = 50_000
 
+# A table and the columns that it is about to be joined on.
+KeyedRows = tuple[DataFrame, Sequence[str]]
+
+_BUCKETS_PER_TASK = 64
+_SALTS_PER_TASK = 16
+_LEAST_HOT_ROWS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows`` to ``table`` in a shape that lets adaptive execution split a hot key.
@@ -19,32 +29,84 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     to its own per-key totals. Joining on the keys' hash as well changes no result, but gives the
     join a partitioning that no neighbouring step shares. Nothing is forced to be broadcast.
     """
-    # Equal values of different types hash differently, so both sides hash them as ``rows`` does.
-    types = dict(rows.dtypes)
-    route = F.expr(f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})")
+    route = _key_hash(keys, dict(rows.dtypes))
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Like ``lookup``, but crowded keys are found by counting and dealt over all tasks.
+@dataclass(frozen=True)
+class Spread:
+    """How a table's rows are spread over the values of ``keys``.
+
+    Keys are hashed into ``buckets``, and ``ways`` tells over how many salts to deal each bucket that
+    holds more than a task's fair share. So nothing here grows with the data.
+    """
+
+    keys: Sequence[str]
+    types: Mapping[str, str]
+    buckets: int
+    ways: Mapping[int, int]
+
+    @property
+    def is_even(self) -> bool:
+        return not self.ways
+
+    def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        """Join some of the measured rows to ``table``, on columns that include the keys.
+
+        Without a hot key this is a plain join, whose partitioning later steps can reuse.
+        """
+        if self.is_even:
+            return rows.join(table, list(on), how)
+        dealt = self.deal(rows, "_salt", F.hash(*rows.columns))
+        return dealt.join(self.copy(table, "_salt"), [*on, "_salt"], how).drop("_salt")
+
+    def deal(self, rows: DataFrame, salt: str, draw: Column) -> DataFrame:
+        """Give each row one of its key's salts, chosen by ``draw``. An ordinary key has only 0."""
+        return rows.withColumn(salt, F.pmod(draw, self._salts()).cast("int"))
+
+    def copy(self, table: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row for all salts of its key."""
+        return table.withColumn(salt, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+
+    def bucket(self) -> Column:
+        return F.pmod(_key_hash(self.keys, self.types), F.lit(self.buckets))
+
+    def _salts(self) -> Column:
+        ways = F.expr(f"map({', '.join(f'{bucket}L, {n}' for bucket, n in self.ways.items())})")
+        return F.coalesce(F.try_element_at(ways, self.bucket()), F.lit(1))
+
+
+def measure_spreads(*sides: KeyedRows) -> list[Spread]:
+    """Find the hot keys of several tables in one job, which shuffles only a few counts per task.
 
     Adaptive execution measures compressed bytes, and so overlooks a hot key whose rows are narrow
-    and much alike. ``rows`` are read several times, so pass a scan or a materialized table.
+    and much alike. The tables are read at once, so pass scans or materialized tables.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    ordinary, crowded = split_crowded(rows, keys, max_group_rows(spark))
-    joined = ordinary.join(table, keys, how)
-    if crowded is None:
-        return joined
-    salts = 4 * shuffle_partitions(spark)
-    wanted = table.join(crowded.select(*keys).distinct(), keys, "left_semi")
-    copies = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = crowded.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    spread = salted.join(never_broadcast(copies), [*keys, "_salt"], how)
-    return joined.unionByName(spread.drop("_salt"))
+    spark = sides[0][0].sparkSession
+    tasks, least = shuffle_partitions(spark), min(max_group_rows(spark), _LEAST_HOT_ROWS)
+    spreads = [Spread(keys, dict(rows.dtypes), _BUCKETS_PER_TASK * tasks, {}) for rows, keys in sides]
+    codes: dict[DataFrame, list[Column]] = {}
+    for side, (rows, _) in enumerate(sides):
+        codes.setdefault(rows, []).append(spreads[side].bucket() * len(sides) + side)
+    scans = [rows.select(F.explode(F.array(*own))) for rows, own in codes.items()]
+    counts = reduce(DataFrame.union, scans).groupBy("col").count().collect()
+
+    def hot_buckets(side: int) -> dict[int, int]:
+        sizes = {code // len(sides): size for code, size in counts if code % len(sides) == side}
+        share = max(sum(sizes.values()) / tasks, least)
+        hot = sorted(bucket for bucket in sizes if sizes[bucket] > share)
+        return {bucket: math.ceil(_SALTS_PER_TASK * sizes[bucket] / share) for bucket in hot}
+
+    return [replace(spread, ways=hot_buckets(side)) for side, spread in enumerate(spreads)]
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like ``lookup``, but hot keys are found by ``measure_spreads`` and dealt over many tasks."""
+    [spread] = measure_spreads((rows, keys))
+    return spread.join(rows, table, keys, how)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -74,9 +136,15 @@ def split_crowded(
     The second result is None if no group is crowded. This counts the groups at once and both
     results read ``rows`` again, so pass a scan or a materialized table.
     """
+    return split_listed(rows, keys, rows.groupBy(*keys).count().where(F.col("count") > max_rows))
+
+
+def split_listed(
+    rows: DataFrame, keys: Sequence[str], listed: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """Like ``split_crowded``, for a caller that has ``listed`` the crowded groups already."""
     group = F.struct(*keys)
-    sizes = rows.groupBy(*keys).count()
-    crowded = sizes.where(F.col("count") > max_rows).select(group.alias("_crowded"))
+    crowded = listed.select(group.alias("_crowded"))
     found = crowded.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if found.num_rows == 0:
         return rows, None
@@ -86,3 +154,8 @@ def split_crowded(
         crowded = materialize(crowded)
     same_group = group == F.col("_crowded")
     return rows.join(crowded, same_group, "left_anti"), rows.join(crowded, same_group, "left_semi")
+
+
+def _key_hash(keys: Sequence[str], types: Mapping[str, str]) -> Column:
+    """Equal values of different types hash differently, so both sides of a join use one's types."""
+    return F.expr(f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rubricate.functions.rows import collect_in_order
+from rubricate.functions.rows import collect_in_order, or_zero
 from rubricate.keys import ASSIGNMENT, MATCH_ORDER, STUDENT
 from rubricate.operators.assessments import matchable_assessments
 from rubricate.operators.assignments import assignment_facts
+from rubricate.operators.matching import Matcher
 from rubricate.operators.ordered import OrderedGroups
-from rubricate.operators.reviews import assessed_assignments, with_assessments, with_workload
-from rubricate.operators.roster import for_each_assignment, student_rows, students
-from rubricate.operators.skew import lookup, salted_lookup
+from rubricate.operators.reviews import assessed_assignments, workload
+from rubricate.operators.roster import student_rows, students
+from rubricate.operators.skew import KeyedRows, Spread, measure_spreads
 from rubricate.sources.tables import Tables
 from rubricate.storage.scratch import materialize
 
@@ -30,37 +31,34 @@ def overview(
 
     ``received_scores`` follows the order of the detail. A review without a score keeps its slot as
     a null, unless ``skip_unscored`` is set. An assignment that can show no scores has no slots.
-    ``matches`` is passed on to ``received_slots``.
+    A caller that has stored the detail of all others can pass it as ``matches`` to save the join.
     """
     if covered is None:
         covered = assignment_facts(tables.assignments)
     enrolled = student_rows(tables.course_users).select(*STUDENT, "roster_seq", "name")
-    counted = with_workload(for_each_assignment(enrolled, covered), tables.peer_reviews, ASSIGNMENT)
-    slots = received_slots(tables, matches)
+    by_course, by_student, *of_reviews = measure_spreads(
+        (enrolled, ["course_id"]), (enrolled, STUDENT), *_slot_keys(tables, matches)
+    )
+    slots = _slots(tables, matches, *of_reviews)
     if skip_unscored:
         slots = slots.where(F.isnotnull("score"))
-    return lookup(counted, score_lists(slots), RECIPIENT).select(
+    rows = by_course.join(enrolled, covered.select(*ASSIGNMENT), ["course_id"], "inner")
+    for figures in (workload(tables.peer_reviews, ASSIGNMENT), score_lists(slots)):
+        rows = by_student.join(rows, figures, RECIPIENT, "left")
+    return rows.select(
         *ASSIGNMENT,
         "roster_seq",
         "user_id",
         "name",
-        "num_assigned",
-        "num_completed",
+        or_zero("num_assigned"),
+        or_zero("num_completed"),
         F.coalesce("received_scores", F.array()).alias("received_scores"),
     )
 
 
-def received_slots(tables: Tables, matches: DataFrame | None = None) -> DataFrame:
-    """The overview's slots: the detail's rows about students, in assignments that show scores.
-
-    A caller that already has those assignments' rows can pass them as ``matches`` to save the join.
-    """
-    rows = tables.peer_reviews if matches is None else matches.select(*_SLOT)
-    rows = salted_lookup(rows, students(tables.course_users), STUDENT, "left_semi")
-    if matches is None:
-        reviews = lookup(rows, assessed_assignments(tables), ASSIGNMENT, "inner")
-        rows = with_assessments(reviews, matchable_assessments(tables.assessment_pages))
-    return rows.select(*_SLOT)
+def received_slots(tables: Tables) -> DataFrame:
+    """The overview's slots: the detail's rows about students, in assignments that show scores."""
+    return _slots(tables, None, *measure_spreads(*_slot_keys(tables, None)))
 
 
 def score_lists(slots: DataFrame) -> DataFrame:
@@ -79,3 +77,24 @@ def numbered_scores(tables: Tables) -> DataFrame:
     """One row per received score: slot_no counts unscored reviews as well, review_no does not."""
     scores = numbered_slots(tables).where(F.isnotnull("score")).number("review_no")
     return scores.rows().select(*RECIPIENT, "review_no", "slot_no", "assessor_id", "score")
+
+
+def _slot_keys(tables: Tables, matches: DataFrame | None) -> list[KeyedRows]:
+    """The keys that ``_slots`` joins on, any of which may be hot."""
+    if matches is not None:
+        return [(matches, STUDENT)]
+    return [(tables.peer_reviews, STUDENT), (tables.peer_reviews, ASSIGNMENT), *Matcher.sides(tables)]
+
+
+def _slots(
+    tables: Tables, matches: DataFrame | None, by_recipient: Spread, *others: Spread
+) -> DataFrame:
+    rows = tables.peer_reviews.select("seq", *RECIPIENT, "assessor_id", "asset_id")
+    rows = rows if matches is None else matches.select(*_SLOT)
+    rows = by_recipient.join(rows, students(tables.course_users), STUDENT, "left_semi")
+    if matches is None:
+        by_assignment, *by_pair = others
+        links = assessed_assignments(tables).select(*ASSIGNMENT, "rubric_id")
+        reviews = by_assignment.join(rows, links, ASSIGNMENT, "inner")
+        rows = Matcher(*by_pair).match(reviews, matchable_assessments(tables.assessment_pages))
+    return rows.select(*_SLOT)

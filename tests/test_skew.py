@@ -1,17 +1,26 @@
 """Hot keys give the same results as any others, and their work really is spread out."""
 
 import collections
+import json
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rubricate.operators import skew
+from rubricate.operators.assessments import matchable_assessments
+from rubricate.operators.comments import review_threads, with_submission_comments
+from rubricate.operators.matching import Matcher
 from rubricate.operators.ordered import OrderedGroups, aggregate_with_median
+from rubricate.operators.reviews import scored_reviews, with_rubric
 from rubricate.operators.skew import last_per_key, lookup, salted_lookup, split_crowded
 from rubricate.session import MAX_GROUP_ROWS
-from tests.builders import values
+from rubricate.sources.tables import Tables
+from tests.builders import assessment, page, review, seminar, submission, values
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +123,42 @@ def test_medians_of_crowded_groups_are_exact(rows, configure, distinct_values):
     count = F.count("*").alias("count")
     expected = scores.groupBy("key").agg(count, F.median("score").alias("median"))
     assert values(aggregate_with_median(scores, ["key"], "score", count)) == values(expected)
+
+
+@pytest.mark.parametrize(("reviews", "assessments"), [(1, 1), (60, 1), (1, 60), (40, 40), (60, 0)])
+def test_a_hot_pair_on_either_side_gives_the_plain_matches(
+    spark, configure, make_dir, reviews, assessments
+):
+    configure({MAX_GROUP_ROWS: 5})
+    listed = [review(1, 2)] * reviews + [review(n, 3) for n in (None, *range(2, 12))]
+    filled = [assessment(1, 2, n) for n in range(assessments)] + [assessment(4, 3, 7.0)] * 2
+    pages = [page(*filled), page(assessment(5, 3, 1.0), page_id=2, rubric_id=7)]
+    work = [submission(2, (1, "good")), submission(3, (6, "fair"), (4, "fine"))]
+    folder = make_dir(**seminar(peer_reviews=listed, assessment_pages=pages, submissions=work))
+    tables = Tables.read(spark, folder)
+    matcher = Matcher.of(tables)
+    even = matcher.of_reviews.is_even, matcher.of_assessments.is_even
+    assert even == (reviews == 1, assessments <= 1)
+    sides = matchable_assessments(tables.assessment_pages), review_threads(tables.submissions)
+    matches = matcher.match(with_rubric(tables.peer_reviews, tables), *sides)
+    plain = with_submission_comments(scored_reviews(tables), tables.submissions).withColumn(
+        "match_no", F.count("page_id").over(Window.partitionBy("seq").orderBy("assessment_pos"))
+    )
+    columns = ["seq", "match_no", "assessment_pos", "score", "submission_comments"]
+    assert values(matches, *columns) == values(plain, *columns)
+
+
+def test_no_task_of_the_overview_holds_a_third_of_its_stage(tmp_path):
+    """The event log belongs to a whole application, so the report runs in one of its own."""
+    command = [sys.executable, "-m", "tests.hot_overviews", str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    case_of, rows_read = {}, collections.defaultdict(list)
+    for entry in map(json.loads, next(tmp_path.glob("local-*")).read_text().splitlines()):
+        if entry["Event"] == "SparkListenerStageSubmitted":
+            case_of[entry["Stage Info"]["Stage ID"]] = entry["Properties"].get("hot")
+        elif entry["Event"] == "SparkListenerTaskEnd":
+            read = entry["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            rows_read[entry["Stage ID"]].append(read)
+    large = {stage: tasks for stage, tasks in rows_read.items() if sum(tasks) >= 20_000}
+    assert {case_of[stage] for stage in large} == {"pair", "assignment", "recipient"}
+    assert {case_of[stage] for stage, tasks in large.items() if max(tasks) > sum(tasks) / 4} == set()
