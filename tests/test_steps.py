@@ -69,6 +69,41 @@ EXPECTED = {
     ],
     (steps.source_order, "seq row_no"): [(1, 1), (2, 2), (3, 3), (4, 1)],
     (steps.scan_rubrics, "criteria.id assessments.score"): [(["a", "b"], [5.0])],
+    (steps.scan_peer_reviews, "seq asset_id"): [(1, 902), (2, 902), (3, 903), (4, 902)],
+    (steps.scan_users, "id enrollment_type"): [*[(n, "student") for n in (1, 1, 2)], (3, "ta")],
+    (steps.scan_submissions, "id name comments"): [(902, "Bo", ["z", "anonymous", "m", None])],
+    (steps.scan_assignments, "assignment_id course_name rubric_id"): [
+        (10, "Writing", 100),
+        (11, "Writing", None),
+    ],
+    (steps.project_reviews, "seq state"): [
+        *enumerate(["assigned", "completed", "Completed", "completed"], 1)
+    ],
+    (steps.project_or_null, "user_id score grading_workflow_state"): [(2, None, "submitted")],
+    (steps.project_user_name, "submission_id name"): [(902, "Bo")],
+    (steps.unnest_assessments, "rubric_id assessment_pos score"): [(100, 0, 5.0), (999, 0, 0.0)],
+    (steps.unnest_criteria, "criterion_pos criterion_id max_points"): [(0, "a", 4.0), (1, "b", 6.0)],
+    (steps.unnest_items, "criterion_id item_pos comments"): [
+        ("a", 0, "first"),
+        ("a", 3, "second"),
+        ("b", 1, None),
+        ("q", 0, "lost"),
+        ("z", 2, "stray"),
+    ],
+    (steps.join_review_comments, "seq submission_comments"): [
+        *enumerate([["m"], ["z", None], None, None], 1)
+    ],
+    (steps.join_assessee_name, "seq assessee"): [
+        *enumerate(["Student 2", "Student 2", "User Not Found", "Student 2"], 1)
+    ],
+    (steps.join_criterion_label, "header"): [*zip(["Style (6.0)", *["Thesis (4.0)"] * 2, "q", "z"])],
+    (steps.count_completed, "assignment_id user_id num_completed"): [
+        (10, 1, 1),
+        (10, 3, 0),
+        (11, 1, 1),
+    ],
+    (steps.pivot_received_scores, "assignment_id user_id received_scores"): [(10, 2, [None, 5.0])],
+    (steps.label_run, "label"): [("Writing/2025-01-15 09 30 00 Essay",)] * 2,
 }
 
 
@@ -76,6 +111,7 @@ EXPECTED = {
 def folder(spark, tmp_path_factory) -> str:
     items = [("a", 1.0, "first"), ("b", math.nan), ("z", 3.0, "stray"), ("a", 2.0, "second")]
     unknown_rubric = page(assessment(1, 2, 0.0, ("q", None, "lost")), page_id=2, rubric_id=999)
+    thread = [(1, "z"), (None, "anonymous"), (3, "m"), (1, None)]
     tables = seminar(
         assignments=[assignment(), assignment(id=11, rubric_settings=None)],
         course_users=[
@@ -91,7 +127,7 @@ def folder(spark, tmp_path_factory) -> str:
             review(1, 2, assignment_id=11),
         ],
         assessment_pages=[page(assessment(1, 2, 5.0, *items)), unknown_rubric],
-        submissions=[submission(2, (1, "z"), (None, "anonymous"), (3, "m"), (1, None))],
+        submissions=[submission(2, *thread, submitter={"name": "Bo"})],
     )
     return write_tables(tmp_path_factory.mktemp("class"), **tables)
 
