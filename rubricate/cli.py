@@ -16,10 +16,11 @@ from rubricate.reports.archive import import_details
 from rubricate.reports.filing import InvalidAssignment, ReportFiler
 from rubricate.reports.index import MESSAGES, write_index
 from rubricate.reports.run import ReportRun, RunOptions
+from rubricate.reports.standing import StandingReports
 from rubricate.session import build_session
 from rubricate.sources.choices import Choice
+from rubricate.sources.imports import QUARANTINE, import_export, import_pages
 from rubricate.sources.tables import FORMATS, Tables
-from rubricate.storage.csv_files import UnreachableFolder
 from rubricate.streaming.activity import HourlyActivity, ReviewerSittings
 from rubricate.streaming.assessments import PeerGrades, ScoreAlerts
 from rubricate.streaming.deadlines import OverdueReviews, ReviewTurnaround
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.name} needs --input, the folder with the static tables")
     try:
         args.command(args)
-    except (InvalidAssignment, UnreachableFolder, FileExistsError, AnalysisException) as error:
+    except (InvalidAssignment, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"rubricate: {error}", file=sys.stderr)
         return 1
     return 0
@@ -67,7 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list_jobs)
     report, resume = add("report", _report), add("resume", _resume)
     run, stream = add("run", _run_jobs), add("stream", _stream)
-    for reader in (report, resume, run, stream):
+    refresh, export = add("refresh", _refresh), add("import-export", _import_export)
+    for reader in (report, resume, run, stream, refresh, export):
         reader.add_argument("--input", required=reader is not stream, help="folder of tables")
         reader.add_argument("--format", choices=FORMATS, default="parquet", help="their format")
     for writer in (report, resume):
@@ -95,6 +97,13 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--input", required=True, help="the reports folder of a run")
     archive.add_argument("--output", required=True, help="new Parquet table")
 
+    refresh.add_argument("--output", required=True, help="the standing folder")
+
+    pages = add("import-pages", _import_pages)
+    pages.add_argument("--input", required=True, help="folder of saved responses")
+    for importer in (pages, export):
+        importer.add_argument("--output", required=True, help="new folder of tables")
+
     stream.add_argument("name", choices=[*_STREAMS, *_STREAMS_WITH_TABLES])
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--output", required=True, help="folder for the tables and checkpoint")
@@ -130,6 +139,27 @@ def _resume(args: argparse.Namespace) -> None:
     _conclude(filer.resume(args.run_folder))
 
 
+def _refresh(args: argparse.Namespace) -> None:
+    """Keep a standing folder of reports current from the change feed."""
+    spark = build_session()
+    actions = StandingReports(spark, args.output).refresh(Tables.read(spark, args.input, args.format))
+    for action, count in sorted(actions.groupBy("action").count().collect()):
+        print(f"{count:>8}  {action}")
+
+
+def _import_pages(args: argparse.Namespace) -> None:
+    """Turn a folder of saved responses, one file per page, into input tables."""
+    spark = build_session()
+    import_pages(spark, args.input, args.output)
+    unusable = spark.read.parquet(f"{args.output}/{QUARANTINE}").count()
+    print(f"{args.output}: {unusable} unusable files are listed in {QUARANTINE}")
+
+
+def _import_export(args: argparse.Namespace) -> None:
+    """Turn an export, with or without an order column, into ordered tables filed by course."""
+    import_export(build_session(), args.input, args.output, args.format)
+
+
 def _run_jobs(args: argparse.Namespace) -> None:
     """Run ready-made jobs, for everything or for the chosen courses and assignments."""
     choices = args.choices and [Choice(*ids) for ids in args.choices]

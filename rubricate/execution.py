@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_CONCURRENT_JOBS = 16
+
 
 def ship_by_value() -> None:
     """Send the library's task functions along with the job, so executors need no copy of it."""
@@ -21,6 +23,6 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
 
     Returns their results in order once all have ended, or raises the first one's error.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,4 +1,4 @@
-"""Expressions that render report headers, cells and whole CSV records."""
+"""Expressions that render report headers, cells and whole CSV records, and read them back."""
 
 from datetime import datetime
 
@@ -12,7 +12,7 @@ _MISSING = "None"
 
 def points_label(description: Column, points: Column) -> Column:
     """A score column's header, such as ``Evidence (25.0)``."""
-    return F.format_string("%s (%s)", _printed(description), _printed(plain_decimal(points)))
+    return F.format_string("%s (%s)", printed(description), printed(plain_decimal(points)))
 
 
 def total_label(points_possible: Column) -> Column:
@@ -22,7 +22,7 @@ def total_label(points_possible: Column) -> Column:
 
 def comment_label(description: Column) -> Column:
     """A comment column's header, such as ``Evidence comment``."""
-    return F.concat(_printed(description), F.lit(" comment"))
+    return F.concat(printed(description), F.lit(" comment"))
 
 
 def review_label(number: Column) -> Column:
@@ -33,7 +33,7 @@ def review_label(number: Column) -> Column:
 def run_label(course_name: Column, assignment_name: Column, run_time: datetime) -> Column:
     """The name people know a set of reports by: ``Biology/2025-01-15 09 30 00 Essay``."""
     stamp = F.lit(f"/{run_time:%Y-%m-%d %H %M %S} ")
-    return F.concat(_printed(course_name), stamp, _printed(assignment_name))
+    return F.concat(printed(course_name), stamp, printed(assignment_name))
 
 
 def list_cell(texts: Column | str) -> Column:
@@ -53,5 +53,23 @@ def csv_record(cells: Column) -> Column:
     return F.array_join(F.when(needs_quotes, F.transform(cells, field)).otherwise(cells), ",", "")
 
 
-def _printed(text: Column) -> Column:
+def csv_records(text: Column) -> Column:
+    """The records of an RFC 4180 text, without their line ends. Blank lines are skipped."""
+    return F.regexp_extract_all(text, F.lit(r'(?:[^"\r\n]++|"[^"]*+")++'), 0)
+
+
+def csv_cells(record: Column) -> Column:
+    """The texts in one RFC 4180 record: the inverse of ``csv_record``, with nulls as empty texts."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    field = F.lit(r'((?:[^",]++|"[^"]*+")*+),')
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), field)
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+
+
+def printed(text: Column) -> Column:
+    """A text as it appears in a label, where a missing one reads ``None``."""
     return F.coalesce(text, F.lit(_MISSING))

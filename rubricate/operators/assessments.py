@@ -12,6 +12,8 @@ from rubricate.operators.assignments import explode_criteria
 from rubricate.operators.skew import lookup
 
 ASSESSMENT_COLUMNS = [*ASSESSMENT_ORDER, *RUBRIC, "assessor_id", "artifact_id"]
+# A long page may come in slices. Then this column tells where in the page each slice begins.
+FIRST_POSITION = "first_position"
 
 
 def explode_assessments(pages: DataFrame, *, items: bool = False) -> DataFrame:
@@ -19,9 +21,10 @@ def explode_assessments(pages: DataFrame, *, items: bool = False) -> DataFrame:
     fields = ["assessor_id", "artifact_id", "score", *(["data"] if items else [])]
     # Zipping the wanted fields before the explode lets the scan skip all the others.
     wanted = F.arrays_zip(*[F.col(f"assessments.{name}").alias(name) for name in fields])
-    return pages.select("page_id", *RUBRIC, F.posexplode(wanted)).select(
+    first = F.col(FIRST_POSITION) if FIRST_POSITION in pages.columns else F.lit(0)
+    return pages.select("page_id", *RUBRIC, first.alias("first"), F.posexplode(wanted)).select(
         "page_id",
-        F.col("pos").cast("long").alias("assessment_pos"),
+        (F.col("first") + F.col("pos")).cast("long").alias("assessment_pos"),
         *RUBRIC,
         "col.assessor_id",
         "col.artifact_id",

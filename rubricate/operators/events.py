@@ -20,6 +20,23 @@ def latest_events(events: DataFrame) -> DataFrame:
     return last_per_key(described, TASK, EVENT_ORDER)
 
 
+def current_tasks(reviews: DataFrame, events: DataFrame) -> DataFrame:
+    """Each task as last listed, or as its latest event left it if that came after the listing.
+
+    Deleted tasks are gone. ``seq`` is that of the last listing, and null for a task never listed.
+    """
+    listed = last_per_key(reviews.where(F.isnotnull("assessor_id")), TASK, ["seq"])
+    fed = latest_events(events).select(*TASK, "event_time", F.struct("*").alias("event"))
+    newer = F.isnull("fetched_at") | (F.col("event_time") > F.col("fetched_at"))
+    applies = F.coalesce(F.isnotnull("event") & newer, F.lit(False))
+    latest = [
+        F.when(applies, F.col("event")[name]).otherwise(F.col(name)).alias(name)
+        for name in ("user_id", "workflow_state")
+    ]
+    deleted = applies & F.col("event.workflow_state").eqNullSafe("deleted")
+    return listed.join(fed, TASK, "full").where(~deleted).select("seq", *TASK, *latest)
+
+
 def state_history(events: DataFrame) -> DataFrame:
     """One row per period that a task spent in one state; its last period has no valid_to."""
     state = F.col("workflow_state")

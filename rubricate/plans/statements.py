@@ -16,7 +16,12 @@ def has_statement(job_name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained SELECT for the job of that name, or for the exact part of a result."""
-    return f"{_read('shared_definitions')}\nSELECT * FROM (\n{_read(name)})"
+    return with_shared_definitions(_read(name))
+
+
+def with_shared_definitions(query: str) -> str:
+    """Make a query self-contained that uses the shared definitions."""
+    return f"{_read('shared_definitions')}\nSELECT * FROM (\n{query})"
 
 
 def _read(name: str) -> str:

@@ -49,7 +49,7 @@ def write_index(run: ReportRun) -> None:
         files = run.manifest.read().orderBy(*REPORT, "part")
         tables = {
             "index": index.orderBy("row_no"),
-            "manifest": files.select("label", "report", "file", "row_count"),
+            "manifest": files.select("label", "report", "path", "row_count"),
             **findings,
         }
         writes = [partial(write_csv, tables[name], f"{run.folder}/{name}.csv") for name in tables]

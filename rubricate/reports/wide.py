@@ -11,6 +11,7 @@ from rubricate.functions.cells import (
     comment_label,
     list_cell,
     points_label,
+    printed,
     review_label,
     total_label,
 )
@@ -52,20 +53,22 @@ def rubric_columns(tables: Tables) -> DataFrame:
         .agg(F.sort_array(F.collect_set("criterion_id")).alias("unknown_ids"))
     )
 
-    def column(criterion_id: Column, points_header: Column, description: Column) -> Column:
+    def column(own_id: Column, description: Column, maximum: Column, header: Column) -> Column:
         return F.struct(
-            criterion_id.alias("id"),
-            points_header.alias("points_header"),
+            own_id.alias("id"),
+            printed(description).alias("description"),
+            maximum.cast("double").alias("max_points"),
+            header.alias("points_header"),
             comment_label(description).alias("comment_header"),
         )
 
     def known(criterion: Column) -> Column:
-        header = points_label(criterion["description"], criterion["points"])
-        return column(criterion["id"], header, criterion["description"])
+        facts = criterion["description"], criterion["points"]
+        return column(criterion["id"], *facts, points_label(*facts))
 
     criteria = _joined(
         F.transform("criteria", known),
-        F.transform("unknown_ids", lambda bare_id: column(bare_id, bare_id, bare_id)),
+        F.transform("unknown_ids", lambda bare_id: column(bare_id, bare_id, F.lit(None), bare_id)),
     )
     rubrics = rubric_facts(tables.rubrics).join(unknown, RUBRIC, "full")
     return rubrics.select(*RUBRIC, criteria.alias("criteria"))
@@ -149,10 +152,19 @@ def as_columns(report: CsvReport) -> DataFrame:
     headers = report.headers.select("cells").take(2)
     if len(headers) != 1:
         raise ValueError("the report must cover exactly one assignment")
-    names: dict[str, Column] = {}
-    for index, header in enumerate(headers[0].cells):
-        names[f"{header} [{index + 1}]" if header in names else header] = F.get("cells", index)
-    return report.records.orderBy("position").select(*names.values()).toDF(*names)
+    names = distinct_names(headers[0].cells)
+    cells = [F.get("cells", index) for index in range(len(names))]
+    return report.records.orderBy("position").select(*cells).toDF(*names)
+
+
+def distinct_names(headers: list[str]) -> list[str]:
+    """Column names from headers. One that repeats, in any case, gets its column number added."""
+    names: dict[str, str] = {}
+    for number, name in enumerate(headers, 1):
+        while name.lower() in names:
+            name = f"{name} [{number}]"
+        names[name.lower()] = name
+    return list(names.values())
 
 
 def _detail_report(layouts: DataFrame, rows: DataFrame, comments: bool) -> CsvReport:

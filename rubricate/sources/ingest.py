@@ -2,24 +2,27 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rubricate.execution import concurrently
 from rubricate.functions.numbers import nan_to_null
 from rubricate.keys import ASSIGNMENT, RUBRIC
-from rubricate.operators.assessments import explode_assessments
+from rubricate.operators.assessments import assessment_counts, explode_assessments
 from rubricate.operators.assignments import assignment_catalogue, explode_criteria, rubric_facts
 from rubricate.operators.ordered import number_rows
 from rubricate.operators.skew import lookup
 from rubricate.sources.responses import current_responses, parse_tables, unusable_fetches
 from rubricate.sources.schemas import PERSON_ATTRIBUTES
 from rubricate.sources.tables import Tables
-from rubricate.storage.scratch import Scratch, write_table
+from rubricate.storage.course_ranges import write_by_course
+from rubricate.storage.scratch import Scratch
 
 
 class Ingest:
-    """Loads ``fetches`` (api_pages rows) into new tables under ``folder``.
+    """Loads ``fetches`` (api_pages rows) into new tables under ``folder``, filed by course.
 
     Every method writes its table, quarantines its endpoints' unusable fetches in
     ``quarantine/<table>``, and returns the table as read back. Existing tables are never replaced.
@@ -61,10 +64,8 @@ class Ingest:
     def assignments(self) -> DataFrame:
         """The catalogue of assignments: names, rubric link and the size of that rubric."""
         with self._parsed("assignments", "course", "assignment", "rubric") as tables:
-            sizes = tables.assessment_pages.select(
-                *RUBRIC, F.array_size("assessments").cast("long").alias("assessment_count")
-            )
-            rubrics = rubric_facts(tables.rubrics).join(sizes, RUBRIC).withColumn("found", F.lit(1))
+            rubrics = rubric_facts(tables.rubrics).withColumn("found", F.lit(1))
+            rubrics = rubrics.join(assessment_counts(tables.assessment_pages), RUBRIC, "left")
             named = assignment_catalogue(tables.assignments, tables.courses)
             catalogue = lookup(named, rubrics, RUBRIC).select(
                 *named.columns,
@@ -84,7 +85,6 @@ class Ingest:
         place = ["fetch_id", "assessment_pos"]
         facts, entry = ["assessor_id", "artifact_id", "score"], ["points", "comments", "invalid"]
         with self._parsed("rubrics", "rubric") as tables:
-            self._store("criteria", explode_criteria(tables.rubrics))
             parsed = explode_assessments(tables.assessment_pages, items=True)
             parsed = parsed.withColumnRenamed("page_id", "fetch_id")
             listed = parsed.select(*RUBRIC, *place, F.posexplode("items")).select(
@@ -96,8 +96,12 @@ class Ingest:
                 "col.comments",
                 F.isnull("col.points").alias("invalid"),
             )
-            assessments = self._store("assessments", parsed.select(*RUBRIC, *place, *facts))
-            items = self._store("items", listed)
+            writes = [
+                partial(self._store, "criteria", explode_criteria(tables.rubrics)),
+                partial(self._store, "assessments", parsed.select(*RUBRIC, *place, *facts)),
+                partial(self._store, "items", listed),
+            ]
+            _, assessments, items = concurrently(self.spark, writes)
         return (
             assessments.join(items.drop(*RUBRIC), place, "left")
             .select(*RUBRIC, "assessment_pos", "item_pos", *facts, "criterion_id", *entry)
@@ -107,7 +111,7 @@ class Ingest:
     def _screen(self, table: str, *endpoints: str) -> DataFrame:
         """Quarantine the endpoints' unusable fetches and return their current responses."""
         fetches = self.fetches.where(F.col("endpoint").isin(*endpoints))
-        self._store(f"quarantine/{table}", unusable_fetches(fetches))
+        unusable_fetches(fetches).write.parquet(f"{self.folder}/quarantine/{table}")
         return current_responses(fetches)
 
     @contextmanager
@@ -123,4 +127,4 @@ class Ingest:
             return self._store(table, numbered.select(*listing, "row_no", *fields))
 
     def _store(self, table: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows, f"{self.folder}/{table}")
+        return write_by_course(rows, f"{self.folder}/{table}")

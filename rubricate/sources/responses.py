@@ -7,8 +7,10 @@ shape. A page's *current* response is its usable fetch with the highest fetch_id
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rubricate.keys import ASSIGNMENT, LISTING, PAGE
+from rubricate.keys import ASSIGNMENT, LISTING, PAGE, RUBRIC
+from rubricate.operators.assessments import FIRST_POSITION
 from rubricate.operators.skew import last_per_key
+from rubricate.session import shuffle_partitions
 from rubricate.sources import schemas
 from rubricate.sources.tables import Tables
 
@@ -17,12 +19,13 @@ MALFORMED = "malformed"
 QUARANTINE_SCHEMA = f"{schemas.TABLES['api_pages']}, problem STRING"
 
 _PERSON = ", ".join(f"{attribute}: STRING" for attribute in schemas.PERSON_ATTRIBUTES)
+_RUBRIC_FIELDS = f"id: BIGINT, points_possible: DOUBLE, data: {schemas.CRITERIA}"
 BODY_TYPES = {
-    "course": "STRUCT<name: STRING>",
-    "assignment": "STRUCT<name: STRING, rubric_settings: STRUCT<id: BIGINT>>",
+    "course": "STRUCT<id: BIGINT, name: STRING>",
+    "assignment": "STRUCT<id: BIGINT, name: STRING, rubric_settings: STRUCT<id: BIGINT>>",
     # As a variant, an item's points keep their JSON type: 5 and "5" must not be confused.
     "rubric": (
-        f"STRUCT<points_possible: DOUBLE, data: {schemas.CRITERIA}, "
+        f"STRUCT<{_RUBRIC_FIELDS}, "
         f"assessments: {schemas.assessments_type('points: VARIANT, comments: STRING')}>"
     ),
     "users": f"ARRAY<STRUCT<id: BIGINT, {_PERSON}>>",
@@ -38,6 +41,8 @@ BODY_TYPES = {
 LIST_ENDPOINTS = [name for name, body in BODY_TYPES.items() if body.startswith("ARRAY")]
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_SLICE_ASSESSMENTS = 200
+_LARGE_BODY_BYTES = 1 << 20
 
 
 def fetch_problem() -> Column:
@@ -86,23 +91,24 @@ def audit_listings(fetches: DataFrame) -> DataFrame:
 def parse_tables(current: DataFrame) -> Tables:
     """Current responses in the shapes of the exported tables, so the same reports run on both.
 
-    Ids of courses, assignments and rubrics are those asked for. ``seq`` orders the records of one
-    listing, by page and then by position; it has gaps.
+    Ids of courses, assignments and rubrics are those asked for; the bodies' own are ``stated_id``.
+    ``seq`` orders the records of one listing, by page and then by position; it has gaps. A rubric's
+    assessments come in slices, and those of a large response are dealt over all tasks.
     """
-    rubrics = _parsed(current, "rubric")
+    stated_id, large = "body.id AS stated_id", F.octet_length("body") > _LARGE_BODY_BYTES
+    tasks = shuffle_partitions(current.sparkSession)
+    dealt = _assessment_slices(current.where(large)).repartition(tasks, *RUBRIC, FIRST_POSITION)
+    slices = _assessment_slices(current.where(~large)).union(dealt)
     return Tables.of(
-        courses=_parsed(current, "course").select(F.col("course_id").alias("id"), "body.name"),
-        assignments=_parsed(current, "assignment").select(
-            F.col("assignment_id").alias("id"), "course_id", "body.*"
+        courses=_parsed(current, "course").selectExpr("course_id AS id", "body.name", stated_id),
+        assignments=_parsed(current, "assignment").selectExpr(
+            "assignment_id AS id", "course_id", "body.name", "body.rubric_settings", stated_id
         ),
-        rubrics=rubrics.select(
-            F.col("rubric_id").alias("id"), "course_id", "body.points_possible", "body.data"
+        rubrics=_parsed(current, "rubric", f"STRUCT<{_RUBRIC_FIELDS}>").selectExpr(
+            "rubric_id AS id", "course_id", "body.points_possible", "body.data", stated_id
         ),
-        assessment_pages=rubrics.select(
-            F.col("fetch_id").alias("page_id"),
-            "course_id",
-            "rubric_id",
-            F.transform("body.assessments", _with_numeric_points).alias("assessments"),
+        assessment_pages=slices.withColumn(
+            "assessments", F.transform("assessments", _with_numeric_points)
         ),
         course_users=_records(current, "users", ["course_id"]).withColumn(
             "enrollment_type", F.lit("student")
@@ -153,12 +159,25 @@ def _missing_pages(pages: DataFrame) -> DataFrame:
     return listings.withColumn("missing_pages", F.flatten(F.array_compact(gaps))).drop("edges")
 
 
-def _parsed(current: DataFrame, endpoint: str) -> DataFrame:
+def _parsed(current: DataFrame, endpoint: str, body_type: str | None = None) -> DataFrame:
     """An endpoint's responses with ``body`` parsed. The generator makes Spark parse only once."""
-    body = F.from_json("body", BODY_TYPES[endpoint], _STRICT_JSON)
+    body = F.from_json("body", body_type or BODY_TYPES[endpoint], _STRICT_JSON)
     return current.where(F.col("endpoint") == endpoint).withColumn("body", F.explode(F.array(body)))
 
 
+def _assessment_slices(current: DataFrame) -> DataFrame:
+    """Each rubric's assessments, not yet typed, in slices. An empty or absent list is one slice."""
+    last = F.greatest(F.array_size("body.assessments") - 1, F.lit(0))
+
+    def cut(first: Column) -> Column:
+        assessments = F.slice("body.assessments", first + 1, _SLICE_ASSESSMENTS)
+        return F.struct(first.alias(FIRST_POSITION), assessments.alias("assessments"))
+
+    slices = F.transform(F.sequence(F.lit(0), last, F.lit(_SLICE_ASSESSMENTS)), cut)
+    page_id = F.col("fetch_id").alias("page_id")
+    return _parsed(current, "rubric").select(page_id, *RUBRIC, F.inline(slices))
+
+
 def _records(current: DataFrame, endpoint: str, scope: list[str]) -> DataFrame:
     listed = _parsed(current, endpoint).select(*scope, "page_no", F.posexplode("body"))
     seq = F.shiftleft(F.col("page_no").cast("long"), 32) + F.col("pos")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from rubricate.sources import schemas
 from rubricate.sources.choices import Choice, is_chosen
+from rubricate.sources.order import SORT_KEYS, number_table
+from rubricate.storage.course_ranges import COURSE_RANGE, in_ranges_of, write_by_course
+from rubricate.storage.scratch import materialize
 
 FORMATS = ("parquet", "json")
 
@@ -33,22 +36,29 @@ def read_table(spark: SparkSession, path: str, schema: str, file_format: str) ->
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
     lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
     row = F.from_json("value", schema)
-    id_column = schema.split()[0]
+    id_column = schema.removeprefix("seq BIGINT, ").split()[0]
     failure = F.raise_error(F.lit(f"{path} has a line that is not JSON or lacks {id_column}"))
     return lines.select(F.inline(F.array(F.when(row[id_column].isNull(), failure).otherwise(row))))
 
 
+def write_input_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Add a table to an input folder, filed so that a run for some courses opens only their files."""
+    write_by_course(rows, f"{folder}/{name}.parquet", _course_id(name))
+
+
 class Tables:
     """A set of input tables. Each is loaded on first use, so unused ones may be absent."""
 
     def __init__(self, load: Callable[[str], DataFrame]):
-        self.load = cache(load)
+        self._scan = cache(load)
+        self.load = cache(lambda name: self._scan(name).drop(COURSE_RANGE))
 
     @classmethod
     def read(cls, spark: SparkSession, source: "Source", file_format: str = "parquet") -> Self:
         """The tables stored as ``<source>/<table>.<file_format>``, each a file or a folder.
 
-        Tables that are open already are passed through, so a job can be given either.
+        A table that comes without its ``seq`` is given one, in the order of ``SORT_KEYS``. Tables
+        that are open already are passed through, so a job can be given either.
         """
         if isinstance(source, cls):
             return source
@@ -58,7 +68,10 @@ class Tables:
                 name, schema = "assessment_pages", schemas.ASSESSMENT_PAGES_WITHOUT_COMMENTS
             else:
                 schema = schemas.TABLES[name]
-            return read_table(spark, f"{source}/{name}.{file_format}", schema, file_format)
+            rows = read_table(spark, f"{source}/{name}.{file_format}", schema, file_format)
+            if name in SORT_KEYS and _lacks_order(rows, file_format):
+                return materialize(number_table(rows, SORT_KEYS[name]))
+            return rows
 
         return cls(load)
 
@@ -113,8 +126,8 @@ class Tables:
         """Only the courses in an inclusive range of ids. The filter reaches every scan."""
 
         def load(name: str) -> DataFrame:
-            course_id = F.col("id" if name == "courses" else "course_id")
-            return self.load(name).where(course_id.between(first_id, last_id))
+            rows = in_ranges_of(self._scan(name), [(first_id, last_id)])
+            return rows.where(F.col(_course_id(name)).between(first_id, last_id))
 
         return Tables(load)
 
@@ -125,9 +138,9 @@ class Tables:
         """
 
         def load(name: str) -> DataFrame:
-            course_id = F.col("id" if name == "courses" else "course_id")
+            rows = in_ranges_of(self._scan(name), [(course, course) for course, _ in choices])
             own_id = F.col(_ASSIGNMENT_ID_COLUMNS[name]) if name in _ASSIGNMENT_ID_COLUMNS else None
-            return self.load(name).where(is_chosen(choices, course_id, own_id))
+            return rows.where(is_chosen(choices, F.col(_course_id(name)), own_id))
 
         return Tables(load)
 
@@ -135,6 +148,28 @@ class Tables:
         """Only one assignment and its course."""
         return self.for_choices([Choice(course_id, assignment_id)])
 
+    def replacing(self, **frames: DataFrame) -> "Tables":
+        """The same tables, but for those given by name."""
+        return Tables(lambda name: frames[name] if name in frames else self._scan(name))
+
+
+def _lacks_order(rows: DataFrame, file_format: str) -> bool:
+    """Whether a table came without ``seq``. For Parquet, one footer tells that without a job."""
+    if file_format != "parquet":
+        return rows.select("seq").first() == (None,)
+    files = rows._jdf.inputFiles()
+    if COURSE_RANGE in rows.columns or len(files) == 0:
+        return False
+    jvm, settings = rows.sparkSession._jvm, rows.sparkSession._jsparkSession.sessionState()
+    first = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(settings.newHadoopConf(), first)
+    return not footer.getFileMetaData().getSchema().containsField("seq")
+
+
+def _course_id(table: str) -> str:
+    return "id" if table == "courses" else "course_id"
+
 
 # What a job reads: a folder of Parquet tables, or tables that are open already.
 Source = str | Tables

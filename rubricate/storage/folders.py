@@ -1,5 +1,6 @@
 """Folder and marker-file operations on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,11 +19,6 @@ class Folder:
         """The full path, with its scheme, as Spark's readers and writers take it."""
         return self._location.toString()
 
-    @property
-    def uri(self) -> str:
-        """The full path, percent-encoded."""
-        return self._location.toUri().toASCIIString()
-
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -38,9 +34,19 @@ class Folder:
         self._files.mkdirs(self._location)
 
     def rename(self, path: str) -> None:
-        """Give the folder a path that is not in use."""
-        if not self._files.rename(self._location, self._new_path(path)):
-            raise OSError(f"cannot rename {self.path} to {path}")
+        """Give the folder a path that is not in use, making that path's parents if need be."""
+        self._move(self._location, self._new_path(path))
+
+    def move_entry(self, name: str, other: "Folder") -> None:
+        """Move what lies at the relative path ``name``, if anything, to that path in ``other``."""
+        source = self._new_path(self._location, name)
+        if self._files.exists(source):
+            self._move(source, self._new_path(other._location, name))
+
+    def _move(self, source: JavaObject, target: JavaObject) -> None:
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            raise OSError(f"cannot rename {source} to {target}")
 
     def create_file(self, name: str, text: str = "") -> None:
         """Write a small new file. Fails if the file exists."""

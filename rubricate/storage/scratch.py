@@ -47,10 +47,10 @@ class Scratch(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, fresh_path(spark, "scratch"))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and return them as read back from this folder."""
+    def keep(self, rows: DataFrame, *filed_by: str) -> DataFrame:
+        """Compute ``rows`` now and return them as read back, with subfolders for ``filed_by``."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*filed_by).parquet(path)
         self._files.deleteOnExit(self._location)
         return self.spark.read.schema(rows.schema).parquet(path)
 

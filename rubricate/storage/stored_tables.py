@@ -11,6 +11,7 @@ lookup and a compaction all cost what has changed, not the table's history. A wr
 folders that it has itself written and superseded, one compaction later, when no reader needs them.
 """
 
+import math
 import uuid
 from collections import ChainMap
 from collections.abc import Collection, Sequence
@@ -41,6 +42,11 @@ class Ranges(NamedTuple):
     def number(self) -> Column:
         return F.pmod(F.floor(F.col(self.column) / self.width), F.lit(_MAX_RANGES))
 
+    def numbers_between(self, first: int, last: int) -> set[int]:
+        """The numbers of the ranges that hold any value from ``first`` to ``last``."""
+        low, high = (math.floor(float(value) / self.width) for value in (first, last))
+        return {number % _MAX_RANGES for number in range(low, high + 1)[:_MAX_RANGES]}
+
 
 BY_COURSE = Ranges("course_id", 1024)
 

@@ -21,10 +21,25 @@ def test_report_then_resume(make_dir, tmp_path, capsys):
     assert main(report) == 1
     assert main(["resume", *source, f"{tmp_path}/2024-05-06T07-08-09"]) == 0
     assert capsys.readouterr().out.count("1 assignments written, 0 skipped") == 2
-    assert len(list(tmp_path.glob("*/reports/**/*.csv"))) == 3
+    assert len(list(tmp_path.glob("*/reports/**/part-*"))) == 3
     assert len(list(tmp_path.glob("*/index.csv/*.csv"))) == 1
 
 
+def test_import_an_export_and_keep_its_reports_current(make_dir, tmp_path, capsys):
+    export = make_dir(**seminar(review_events=[event(1, "assigned", at(hours=1), assessor=3)]))
+    assert main(["import-export", "--input", export, "--output", f"{tmp_path}/tables"]) == 0
+    for action in ("replaced", "kept"):
+        assert main(["refresh", "--input", f"{tmp_path}/tables", "--output", f"{tmp_path}/out"]) == 0
+        assert capsys.readouterr().out.split() == ["1", action]
+
+
+def test_import_pages_counts_the_unusable_files(spark, tmp_path, capsys):
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages/notes.txt").write_text("to do")
+    assert main(["import-pages", "--input", f"{tmp_path}/pages", "--output", f"{tmp_path}/out"]) == 0
+    assert "1 unusable" in capsys.readouterr().out
+
+
 def test_a_missing_input_leaves_no_run_folder(spark, tmp_path, capsys):
     assert main(["report", "--input", f"{tmp_path}/nowhere", "--output", str(tmp_path)]) == 1
     assert "nowhere" in capsys.readouterr().err

@@ -47,6 +47,17 @@ def test_csv_records_parse_back(spark, records):
     assert list(parsed) == [[cell or "" for cell in record] for record in records]
 
 
+@few_examples
+@given(st.lists(st.lists(awkward_texts, min_size=2, max_size=4), min_size=40))
+def test_what_an_ordinary_csv_writer_wrote_is_read_back(spark, records):
+    def parse(text):
+        return F.transform(cells.csv_records(text), cells.csv_cells)
+
+    csv.writer(file := io.StringIO(newline="")).writerows(records)
+    [parsed] = evaluate(spark, parse, [file.getvalue()], "STRING")
+    assert parsed == [[cell or "" for cell in record] for record in records]
+
+
 def test_list_cell_escapes_only_what_json_requires(spark):
     texts = ['a"\\/', None, "\n\t\x1f\x7f", "é🙂 "]
     [cell] = evaluate(spark, cells.list_cell, [texts], "ARRAY<STRING>")
