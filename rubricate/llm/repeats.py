@@ -18,7 +18,7 @@ Hashes only route the work. A collision costs time and never changes the result.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,7 @@ from rubricate.storage.scratch import Scratch, materialize, releasing_shuffles
 _DOCUMENT = ["doc", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
 _SPAN = [*_PLACE, "size"]
+_PIECES = "anchor BIGINT, doc BIGINT, variant BIGINT, start INT, data BINARY"
 _LAST_ID = 2**63 - 1
 _BLOCK_WINDOWS = 1 << 15
 _SORT_BYTES = 1 << 19
@@ -98,57 +99,63 @@ def _with_spans(docs: DataFrame, length: int, max_shard_pieces: int) -> DataFram
     with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         if not unique_ids:
             texts = scratch.keep(texts.distinct())
-        found = _repeated(texts, scratch, length, max(length * 2 // 5, 1), max_shard_pieces)
+        found = _repeated(texts, scratch, length, max_shard_pieces)
         merge = F.arrow_udf(_merge, "ARRAY<STRUCT<start: INT, end: INT>>")
         lists = _as_lists(found, _DOCUMENT, ["start", "size"])
         spans = materialize(lists.select(*_DOCUMENT, merge("start", "size").alias("spans")))
     return lookup(keyed, spans, _DOCUMENT)
 
 
-def _repeated(
-    texts: DataFrame, scratch: Scratch, length: int, anchor_length: int, max_shard_pieces: int
-) -> DataFrame:
+def _repeated(texts: DataFrame, scratch: Scratch, length: int, max_shard_pieces: int) -> DataFrame:
     """Spans that together cover the windows of ``texts`` that are not the first of their kind."""
+    anchor_length = max(length * 2 // 5, 1)
     pieces = texts.mapInArrow(
         partial(_anchor_pieces, length=length, anchor_length=anchor_length),
         "anchor BIGINT, doc BIGINT, variant BIGINT, start INT, offset INT, size INT",
     )
     recurring = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = scratch.keep(pieces.join(scratch.keep(recurring), "anchor", "left_semi"))
-    distinct = _distinct_pieces(texts, shared, scratch)
-    occurrences = shared.withColumn("start", F.col("start") + F.col("offset"))
-    found = occurrences.join(distinct, _PLACE, "left_anti").select(*_SPAN)
-
-    shard_sizes = scratch.keep(distinct.groupBy("anchor").count().where("count > 1"))
-    # With the longest anchor a piece has only a byte on either side, which bounds its shard.
-    longer_anchor = (anchor_length + length) // 2
-    if longer_anchor > anchor_length:
-        crowded = shard_sizes.where(F.col("count") > max_shard_pieces)
-        shard_sizes = shard_sizes.where(F.col("count") <= max_shard_pieces)
-        if not crowded.isEmpty():
-            again = scratch.keep(distinct.join(crowded, "anchor", "left_semi").drop("anchor"))
-            found = found.union(_repeated(again, scratch, length, longer_anchor, max_shard_pieces))
+    distinct = latest = _distinct_pieces(texts, shared, scratch)
+    placed = shared.withColumn("start", F.col("start") + F.col("offset"))
+    occurrences, sortable = placed.select("anchor", *_SPAN), []
+    while True:
+        sizes = scratch.keep(latest.groupBy("anchor").count().where("count > 1"))
+        # With the longest anchor a piece has only a byte on either side, which bounds its shard.
+        is_crowded = (F.col("count") > max_shard_pieces) & F.lit(anchor_length < length - 1)
+        sortable.append(sizes.where(~is_crowded))
+        if sizes.where(is_crowded).isEmpty():
+            break
+        anchor_length = length - max((length - anchor_length) // 4, 1)
+        recut = partial(_recut_pieces, length=length, anchor_length=anchor_length)
+        crowded = lookup(latest, sizes.where(is_crowded), ["anchor"], "left_semi")
+        finer = scratch.keep(crowded.mapInArrow(recut, _PIECES))
+        latest = scratch.keep(_earliest(finer))
+        distinct = distinct.union(latest)
+        occurrences = occurrences.union(finer.select("anchor", *_PLACE, F.length("data")))
+
+    copies = occurrences.join(distinct, ["anchor", *_PLACE], "left_anti").select(*_SPAN)
     shards = (
-        lookup(distinct, shard_sizes, ["anchor"], "left_semi")
+        lookup(distinct, reduce(DataFrame.union, sortable), ["anchor"], "left_semi")
         .groupBy("anchor")
         .agg(F.sort_array(F.collect_list(F.struct(*_PLACE, "data"))).alias("pieces"))
         .sortWithinPartitions(F.size("pieces"))
     )
     search = partial(_search_shards, length=length)
-    return found.union(shards.mapInArrow(search, "doc BIGINT, variant BIGINT, start INT, size INT"))
+    return copies.union(shards.mapInArrow(search, "doc LONG, variant LONG, start INT, size INT"))
 
 
 def _distinct_pieces(texts: DataFrame, pieces: DataFrame, scratch: Scratch) -> DataFrame:
     """The bytes of ``pieces``, each distinct string once and at its earliest place."""
     wanted = never_broadcast(_as_lists(pieces, _PLACE, ["anchor", "offset", "size"]))
-    cut = texts.join(wanted, _PLACE).mapInArrow(
-        _cut_pieces, "anchor BIGINT, doc BIGINT, variant BIGINT, start INT, data BINARY"
-    )
+    cut = texts.join(wanted, _PLACE).mapInArrow(_cut_pieces, _PIECES)
     # Writing the pieces frees the shuffle of the texts before that of the pieces begins.
     with Scratch(texts.sparkSession) as brief:
-        earliest = F.min(F.struct(*_PLACE)).alias("place")
-        distinct = brief.keep(cut).groupBy("anchor", "data").agg(earliest)
-        return scratch.keep(distinct.select("anchor", "place.*", "data"))
+        return scratch.keep(_earliest(brief.keep(cut)))
+
+
+def _earliest(pieces: DataFrame) -> DataFrame:
+    distinct = pieces.groupBy("anchor", "data").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    return distinct.select("anchor", "place.*", "data")
 
 
 def _as_lists(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -163,21 +170,28 @@ def _anchor_pieces(
     """Divide the windows of each text into runs that share one occurrence of their anchor."""
     anchors = _Anchors(length, anchor_length)
     for batch in batches:
-        data, offsets = joined_bytes(batch["data"])
-        for part in chunks(np.diff(offsets), _SORT_BYTES):
-            bounds = offsets[part.start : part.stop + 1]
-            blocks = range(bounds[0], bounds[-1] - length + 1, _BLOCK_WINDOWS)
-            if not blocks:
-                continue
-            found = [anchors.pieces(data, bounds, block) for block in blocks]
-            anchor, text, offset, size = map(np.concatenate, zip(*found))
-            places = batch.select(_PLACE).take(text + part.start)
+        for anchor, text, offset, size in anchors.divide(batch["data"]):
+            places = batch.select(_PLACE).take(text)
             yield pa.record_batch(
                 [anchor, *places.columns, offset.astype(np.int32), size.astype(np.int32)],
                 ["anchor", *_PLACE, "offset", "size"],
             )
 
 
+def _recut_pieces(
+    batches: Iterator[pa.RecordBatch], length: int, anchor_length: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut pieces into shorter ones, by longer anchors."""
+    anchors = _Anchors(length, anchor_length)
+    for batch in batches:
+        data, bounds = joined_bytes(batch["data"])
+        for anchor, piece, offset, size in anchors.divide(batch["data"]):
+            doc, variant, start = batch.select(_PLACE).take(piece).columns
+            cut = [data[at : at + own].tobytes() for at, own in zip(bounds[piece] + offset, size)]
+            start = (start.to_numpy() + offset).astype(np.int32)
+            yield pa.record_batch([anchor, doc, variant, start, cut], ["anchor", *_PLACE, "data"])
+
+
 class _Anchors:
     """Finds each window's leftmost least rolling hash, in blocks that fit the processor's cache."""
 
@@ -189,7 +203,17 @@ class _Anchors:
         self.inverses = np.full(size, inverse).cumprod() * MULTIPLIER
         self.positions, self.position_mask = np.arange(size), (1 << size.bit_length()) - 1
 
-    def pieces(self, data: np.ndarray, bounds: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+    def divide(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """Anchor, text, offset and size of all pieces of the texts, a bounded number at a time."""
+        data, offsets = joined_bytes(texts)
+        for part in chunks(np.diff(offsets), _SORT_BYTES):
+            bounds = offsets[part.start : part.stop + 1]
+            if blocks := range(bounds[0], bounds[-1] - self.length + 1, _BLOCK_WINDOWS):
+                found = [self._pieces(data, bounds, block) for block in blocks]
+                anchor, text, offset, size = map(np.concatenate, zip(*found))
+                yield anchor, text + part.start, offset, size
+
+    def _pieces(self, data: np.ndarray, bounds: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
         """Anchor, text, offset and size of the pieces in the block that begins at ``first``."""
         stop = min(first + _BLOCK_WINDOWS + self.length - 1, bounds[-1])
         hashes, least = self._least(data[first:stop])
@@ -200,7 +224,9 @@ class _Anchors:
         text = bounds.searchsorted(first + starts, "right") - 1
         inside = first + starts + self.length <= bounds[text + 1]
         starts, windows, text = starts[inside], windows[inside], text[inside]
-        anchor = hashes[least[starts] & self.position_mask]
+        # The low bits tell the length, so that anchors of different lengths never share a shard.
+        anchor = hashes[least[starts] & self.position_mask] & ~63
+        anchor |= (self.length - self.anchor_length).bit_length()
         return anchor, text, first + starts - bounds[text], windows + self.length - 1
 
     def _least(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
