@@ -98,7 +98,7 @@ class HammingIndex:
         self.block, self.flip = np.nonzero(changed_bits < allowance[:, None])
 
     def near(self, queries: np.ndarray) -> np.ndarray:
-        """Sorted rows of a query's position, that of a fingerprint in its radius, and their distance."""
+        """Sorted rows of a query, a fingerprint near it (both as positions) and the distance."""
         size, found = len(self.fingerprints), [np.empty((0, 3), np.int64)]
         step = max(_PROBES_AT_ONCE // (size + len(self.flip)), 1)
         for first in range(0, len(queries), step):
@@ -228,7 +228,7 @@ class _ItemIndex:
         return HammingIndex(self.fingerprints, self.matching.radius)
 
     def best_windows(self, shingles: np.ndarray, owner: np.ndarray) -> Iterator[tuple]:
-        """The text and the fields of each match. ``owner`` tells which text each shingle is from."""
+        """The text and the fields of each match. ``owner`` tells each shingle's text."""
         codes = positions_in(self.known, shingles)
         bounds = owner.searchsorted(np.arange(owner.max(initial=0) + 2))
         starts, spans = self._promising_windows(codes, owner, bounds)

@@ -59,7 +59,7 @@ Filters = Mapping[str, Column | Copies]
 
 
 def standard_filters(text: Column) -> Filters:
-    """Too short (A), repetitive (B), shouting (C), with markup (D), or a copy (E). Null is empty."""
+    """Too short (A), repetitive (B), shouting (C), markup (D) or a copy (E). Null is empty."""
     text = F.coalesce(text, F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("long")
@@ -76,10 +76,10 @@ def audit_filters(docs: DataFrame, filters: Filters, labels: DataFrame, part: Co
     """One row per value of ``part``, ``filter_order`` and ``step``, zeros included.
 
     The figures count the part's rows: those ``kept`` after the step; those ``removed`` by it; the
-    ``redundant`` ones that fail its filter but went earlier; the ``unique_fails`` that fail no other
-    filter; and those removed by it that ``labels`` (``doc_id``, ``quality``, ``toxic``) marks with a
-    1, as ``good_lost`` and ``toxic_lost``. ``shapley`` adds up the filter's removals over all orders;
-    divided by their number, it is the filter's fair share of everything removed.
+    ``redundant`` ones that fail its filter but went earlier; the ``unique_fails`` that fail no
+    other filter; and those removed by it that ``labels`` (``doc_id``, ``quality``, ``toxic``) marks
+    with a 1, as ``good_lost`` and ``toxic_lost``. ``shapley`` adds up the filter's removals over
+    all orders; divided by their number, it is the filter's fair share of everything removed.
 
     A null part is the empty string, and a null condition fails nothing. Repeated rows all count.
     Rows that tie on the smallest id are not copies of each other, and a null id comes last. A label
@@ -105,7 +105,8 @@ def mask_cells(docs: DataFrame, filters: Filters, labels: DataFrame, part: Colum
         *(F.unhex(F.sha2(key, 256)).alias(f"digest_{bit}") for bit, key in keys.items()),
     )
     marks = labels.groupBy("doc_id").agg(
-        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+        F.bool_or(F.col("quality") == 1).alias("good"),
+        F.bool_or(F.col("toxic") == 1).alias("toxic"),
     )
     with Scratch(docs.sparkSession) as scratch:
         masked = judged = scratch.keep(judged)

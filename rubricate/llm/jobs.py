@@ -158,7 +158,7 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's identifiers as ``kind:start:end``; the proven ones also counted and digested."""
+    """Each document's identifiers as ``kind:start:end``; proven ones counted and digested."""
 
     def listed(spans: Column) -> Column:
         fields = ("kind", "start", "end")

@@ -122,7 +122,7 @@ SPELLINGS = {
     r"non[- ]?commercial": "noncommercial",
     r"no[- ]?deriv(?:s|atives?(?: works)?)": "noderivatives",
     r"share[- ]?alike": "sharealike",
-    r"n(?:ot|ever|o longer|['’]t)(?=(?:\s+\w+){0,2}\s+(?:under|governed by|dedicated)\b)": " denied",
+    r"n(ot|ever|o longer|['’]t)(?=(\s+\w+){0,2}\s+(under|governed by|dedicated)\b)": " denied",
 }
 
 # Terms that narrow a grant. A family is ruled out by any of them that its own wordings lack.

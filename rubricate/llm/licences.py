@@ -28,7 +28,7 @@ _ORDINARY = "ordinary"
 _NOTICES = (
     "ARRAY<STRUCT<paragraph: INT, family: STRING, probability: DOUBLE, template_share: DOUBLE>>"
 )
-# A paragraph ends at a blank line, with a line that ends a sentence, or before one that opens a notice.
+# A paragraph ends at a blank line, with a line that ends a sentence, or before a notice's line.
 _OPENS_NOTICE = r"[ \t#*/;-]{0,12}(?:SPDX-|Licen[cs]e:|Licen[cs]ed under|Released under|All rights)"
 _PARAGRAPH_BREAK = rf"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n|(?={_OPENS_NOTICE}))\s*"
 _SPELLINGS = [(re.compile(other), known) for other, known in licence_texts.SPELLINGS.items()]
@@ -117,13 +117,13 @@ class LicenceModel:
         return max((len(terms & own) / len(own) for own in named), default=0.0)
 
     def _narrows(self, terms: frozenset, family: str) -> bool:
-        """Whether the paragraph has a restriction that the family lacks, or names a stricter one."""
+        """Whether a paragraph adds a restriction to the family, or names a stricter one."""
         ranking = licence_texts.STRICTEST_FIRST
         if family not in ranking:
             return False
         added = terms.difference(*(own.terms for own in self.templates[family]))
-        stricter = ranking[: ranking.index(family)]
-        names = {own.name for other in stricter for own in self.templates[other] if own.name & added}
+        stricter = (self.templates[other] for other in ranking[: ranking.index(family)])
+        names = {own.name for templates in stricter for own in templates if own.name & added}
         return bool(added & licence_texts.RESTRICTIONS) or any(name <= terms for name in names)
 
 
@@ -189,7 +189,8 @@ def _wordings() -> dict[str, list[str]]:
     names = [own[0] for own in licence_texts.NAMES.values()]
     denials = [frame.format(name) for frame in licence_texts.DENIALS for name in names]
     others = [text for text in framed if "icense" in text] + licence_texts.OTHER_NOTICES + denials
-    return {_ORDINARY: [*licence_texts.LOOKALIKES, ""], UNKNOWN: others, **licence_texts.templates()}
+    ordinary = [*licence_texts.LOOKALIKES, ""]
+    return {_ORDINARY: ordinary, UNKNOWN: others, **licence_texts.templates()}
 
 
 def _examples(

@@ -170,7 +170,7 @@ def _number_ties(planned: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _crossing(draws: DataFrame, step: str, budgets: DataFrame) -> DataFrame:
-    """The ``step`` in which each budget runs out, with its size and rows and the ``budget`` left."""
+    """The ``step`` in which each budget runs out, with its size, rows and ``budget`` left."""
     totals = F.sum("size").alias("size"), F.count("*").alias("rows")
     sums = draws.groupBy("pool", step).agg(*totals).join(budgets, "pool")
     before = F.sum("size").over(Window.partitionBy("pool").orderBy(step)) - F.col("size")

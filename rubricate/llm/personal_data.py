@@ -94,10 +94,11 @@ def find_personal_data(
 ) -> DataFrame:
     """Per row of ``doc_id`` and ``text``: the ``spans`` that hold personal data.
 
-    A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``confidence``, and
-    ``by_rule`` if one of ``RULES`` proves it. Spans come by start, then in the order of the rules.
-    Those of different kinds may overlap. ``seeds`` (``kind``, ``value``) adds known identifiers of
-    any kind, such as a few student numbers, from which the others of that kind are learned.
+    A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``confidence``,
+    and ``by_rule`` if one of ``RULES`` proves it. Spans come by start, then in the order of the
+    rules. Those of different kinds may overlap. ``seeds`` (``kind``, ``value``) adds known
+    identifiers of any kind, such as a few student numbers, from which the others of that kind are
+    learned.
 
     A null or empty text has no span, and a text of any length is searched whole. Every row gets a
     result, whether its id is null or repeats; repeats add no evidence. Of equally confident kinds
@@ -160,8 +161,8 @@ def learn_identifiers(
 ) -> DataFrame:
     """Each known ``instance`` with its ``kind``, ``confidence`` and the ``round`` that found it.
 
-    Proven mentions and ``seeds`` are round 0. Rounds go on until one finds nothing new. ``mentions``
-    are read several times, so pass a written table.
+    Proven mentions and ``seeds`` are round 0. Rounds go on until one finds nothing new.
+    ``mentions`` are read several times, so pass a written table.
     """
     given = mentions.select("instance", "kind")
     if seeds is not None:

@@ -60,6 +60,8 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     A document whose language is null or has no reference is judged by its characters alone, against
     the reference of all documents. A distance is null where there is no reference or no content.
+    Of equally common words the earlier by code point is chosen. Texts of any length are read whole,
+    repeated rows each get a verdict, and other columns are ignored.
     """
     with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         texts = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))

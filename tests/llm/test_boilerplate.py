@@ -162,7 +162,8 @@ def test_repetition_alone_finds_a_frame_whose_words_always_change(spark):
     def page(n: int) -> str:
         menu = "".join(f"<li>{word}</li>" for word in prose(100 + n, 5).split())
         article = f"<div><h1>Title {n}</h1><p>{'<p>'.join(story(n))}</div>"
-        return f"<div><ul>{menu}</ul></div><div>{prose(200 + n, 8)}</div>{article}<div>Foot {n}</div>"
+        advert = prose(200 + n, 8)
+        return f"<div><ul>{menu}</ul></div><div>{advert}</div>{article}<div>Foot {n}</div>"
 
     rows = [(n, "http://a.example", page(n)) for n in range(2)]
     found = texts(spark, rows, rules=TemplateRules(use_markup=False))

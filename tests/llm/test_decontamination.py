@@ -89,7 +89,8 @@ def test_very_short_items_must_occur_exactly(spark):
 
 
 def test_ties_go_to_the_larger_id_and_the_earlier_window(spark):
-    [found] = matches(spark, [f"a {ITEMS[0][1]} b {ITEMS[0][1]}"], [(n, ITEMS[0][1]) for n in (1, 2)])
+    item = ITEMS[0][1]
+    [found] = matches(spark, [f"a {item} b {item}"], [(1, item), (2, item)])
     assert list(map(tuple, found.values())) == [(1.0, 2, 1, 0), (1.0, 1, 1, 0)]
 
 

@@ -2,9 +2,12 @@
 
 import html
 import re
+from hashlib import sha256
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 import corpus_pipeline
 from rubricate.llm import jobs
@@ -37,6 +40,30 @@ def test_empty_tables_give_empty_results(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+def test_the_columns_that_jobs_derive(spark, tmp_path):
+    passage, words = "é" + prose(1, 40), ["One Two\tTHREE", None, "w " * 513, "w " * 512]
+    texts = [passage, f"<{passage}>{passage}", *words]
+    folder = write_folder(spark, tmp_path, table(spark, list(enumerate(texts))))
+
+    fingerprint = f"{xxhash.xxh64_intdigest(b'one two three', 42):016x}"
+    components = sorted(jobs.near_duplicate_components(spark, folder).collect())
+    assert components[2:4] == [(2, fingerprint, 2), (3, "0" * 16, 3)]
+
+    size, passages = len(passage.encode()), sorted(jobs.repeated_passages(spark, folder).collect())
+    assert passages[1] == (1, 2 * size + 2, 2 * size, 2, sha256(b"<>").hexdigest())
+    assert passages[3] == (3, 0, 0, 0, sha256(b"").hexdigest())
+
+    taken = [row.taken for row in sorted(jobs.source_mix(spark, folder).collect())]
+    assert taken == [len((text or "").split()) for text in texts]
+    assert all(row.kept for row in jobs.quality_grades(spark, folder).collect())
+
+    by_words = Tokenizer(models.WordLevel({"w": 0}, unk_token="w"))
+    by_words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    by_words.save(tokenizer := f"{tmp_path}/words.json")
+    counts = sorted(jobs.document_tokens(spark, folder, tokenizer=tokenizer).collect())
+    assert counts[3:] == [(3, 0, 0, False), (4, 1026, 513, True), (5, 1024, 512, False)]
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     found = jobs.document_languages(spark, medium_dir).where("held_out")
     compared = found.join(jobs.read(spark, medium_dir, "documents"), "doc_id")

@@ -46,7 +46,8 @@ def test_guesses_equal_plain_compression_with_each_dictionary(spark, dictionarie
 
     texts = [f"{prose(n, 70, 'bb')} {prose(n, n % 2 * 150 + 15, 'cc')}" for n in range(700, 720)]
     for text, guess in zip(texts, guesses(spark, texts, dictionaries)):
-        (best, lang), (second, _), _ = sorted((size(text, c), own) for own, c in dictionaries.items())
+        sizes = [(size(text, content), own) for own, content in dictionaries.items()]
+        (best, lang), (second, _), _ = sorted(sizes)
         assert (guess.lang, guess.score) == (lang, pytest.approx(1 - best / second, abs=0.04))
 
 

@@ -63,15 +63,16 @@ def test_creative_commons_by_full_name_is_never_a_freer_family(spark, model):
         "-NonCommercial-NoDerivatives": "CC-BY-NC-ND",
         "-Noncommercial-No Derivative Works": "CC-BY-NC-ND",
     }
-    frame = "This page is licensed under a Creative Commons Attribution{} 4.0 International Licence."
+    frame = "All is licensed under a Creative Commons Attribution{} 4.0 International Licence."
     found = scan(table(spark, list(enumerate(map(frame.format, conditions)))), model)
     assert dict(zip(conditions, (licence for _, licence, _ in found))) == conditions
 
 
 def test_notices_on_adjacent_lines_are_all_reported_and_the_strictest_counts(spark, model):
-    text = "// SPDX-License-Identifier: MIT\n// SPDX-License-Identifier: GPL-3.0\nLicense: BSD License"
+    text = "# SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: GPL-3.0\nLicense: CC0"
+    expected = ["MIT", "GPL", "Public-Domain"]
     [(_, licence, notices)] = scan(table(spark, [(1, text)]), model)
-    assert (licence, [notice.family for notice in notices]) == ("GPL", ["MIT", "GPL", "BSD"])
+    assert (licence, [notice.family for notice in notices]) == ("GPL", expected)
 
 
 def test_probabilities_equal_a_plain_dense_softmax(model):

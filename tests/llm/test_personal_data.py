@@ -72,7 +72,8 @@ def bootstrapped(texts: list[str], settings: Bootstrap) -> set[tuple]:
             for kind, total in support.items():
                 offer = round(total, 9) / (len(instances) + settings.doubt), kind
                 if offer[0] >= settings.min_confidence:
-                    new |= {own: max(offer, new.get(own, offer)) for own in instances - known.keys()}
+                    for own in instances - known.keys():
+                        new[own] = max(offer, new.get(own, offer))
         if not new:
             return {(*place, known[own][1]) for *place, own in candidates if own in known}
         known |= new
@@ -113,7 +114,8 @@ def test_contexts_give_away_what_the_rules_miss(spark):
 
 def test_learned_identifiers_teach_further_patterns_with_less_confidence(spark):
     texts = [f"ring +1 202 555 01{n:02d}" for n in range(90)]
-    texts += [f"{cue} 555-01{n:02d}" for n in range(8) for cue in ("ring", "fax")] + ["fax 555-0199"]
+    texts += [f"{cue} 555-01{n:02d}" for n in range(8) for cue in ("ring", "fax")]
+    texts += ["fax 555-0199"]
     docs = spark.createDataFrame(enumerate(texts), "document BIGINT, text STRING")
     learned = learn_identifiers(materialize(find_mentions(docs)))
     rounds = sorted(learned.groupBy("round", "kind", "confidence").count().collect())

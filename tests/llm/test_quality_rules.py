@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,36 @@ def test_distance_by_hand(spark):
     assert found == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3)), None, None])
 
 
+def test_distances_and_verdicts_equal_brute_force(spark):
+    def histograms(text: str) -> list[np.ndarray]:
+        chars = [sum(map(test, text)) for test in (str.islower, str.isspace, str.isupper)]
+        chars, words = [*chars, text.count("."), 0, 0, 0], list(map(text.split().count, common))
+        return [np.array(chars), np.array([*words, len(text.split()) - sum(words)])]
+
+    def distance(one: np.ndarray, other: np.ndarray) -> float:
+        p, q = one / one.sum(), other / other.sum()
+        pairs = zip([*p, *q], [*q, *p])
+        return math.sqrt(sum(a * math.log2(2 * a / (a + b)) for a, b in pairs if a) / 2)
+
+    def near(own: np.ndarray, usual: np.ndarray, limit: float, least: int) -> bool:
+        chance = (len(own) - 1 + 2 * math.sqrt(2 * len(own) - 2)) / (8 * math.log(2) * own.sum())
+        return own.sum() < least or distance(own, usual) ** 2 <= limit**2 + chance
+
+    texts = [prose(n, 20 + 9 * n) for n in range(30)]
+    texts += [f"{prose(-n, 100)} {prose(-n, 12 * n, 'bb').upper()}" for n in range(1, 8)]
+    texts += [f"{prose(50 + n, 100)} {prose(n, 150 * n, 'cc')}" for n in range(1, 5)]
+    spread = Counter(word for text in texts for word in set(text.split()))
+    common = sorted(spread, key=lambda word: (-spread[word], word))[:16]
+    profiles = list(map(histograms, texts))
+    rough = sum(chars for chars, _ in profiles)
+    usual = list(map(sum, zip(*(own for own in profiles if distance(own[0], rough) <= 0.2))))
+    found = sorted(judge(table(spark, list(enumerate(texts)))).collect())
+    for row, own in zip(found, profiles, strict=True):
+        assert row[-2:] == pytest.approx(tuple(map(distance, own, usual)))
+        assert row.kept == all(map(near, own, usual, (0.2, 0.26), (100, 50)))
+    assert {row.kept for row in found} == {True, False}
+
+
 def test_prose_stays_and_what_diverges_from_its_language_goes(spark):
     rows = [(n, prose(n, 10 + 5 * n, lang), lang) for n, lang in enumerate(["aa", "bb"] * 40)]
     words = prose(99, 400).split()
