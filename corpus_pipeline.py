@@ -16,8 +16,9 @@ from rubricate.storage.scratch import LoopState, releasing_shuffles
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a clear language, which includes null and letterless texts.
 
-    A tie between languages is not clear, and repeated rows fare alike. The languages are learned from
-    the documents' own labels; without any label, the stage warns and keeps all texts with a letter.
+    A tie between languages is not clear, and repeated rows fare alike. The languages are learned
+    from the documents' own labels; without any label, the stage warns and keeps all texts with a
+    letter.
     """
     return language.drop_unidentified(docs, language.build_dictionaries(docs))
 

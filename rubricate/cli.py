@@ -142,7 +142,8 @@ def _resume(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Keep a standing folder of reports current from the change feed."""
     spark = build_session()
-    actions = StandingReports(spark, args.output).refresh(Tables.read(spark, args.input, args.format))
+    tables = Tables.read(spark, args.input, args.format)
+    actions = StandingReports(spark, args.output).refresh(tables)
     for action, count in sorted(actions.groupBy("action").count().collect()):
         print(f"{count:>8}  {action}")
 

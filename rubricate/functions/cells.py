@@ -59,7 +59,7 @@ def csv_records(text: Column) -> Column:
 
 
 def csv_cells(record: Column) -> Column:
-    """The texts in one RFC 4180 record: the inverse of ``csv_record``, with nulls as empty texts."""
+    """The texts in one RFC 4180 record: the inverse of ``csv_record``, but nulls are empty."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -67,7 +67,8 @@ def csv_cells(record: Column) -> Column:
 
     field = F.lit(r'((?:[^",]++|"[^"]*+")*+),')
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), field)
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
 
 def printed(text: Column) -> Column:

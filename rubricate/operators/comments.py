@@ -36,7 +36,7 @@ def comment_lists(submissions: DataFrame) -> DataFrame:
 
 
 def review_threads(submissions: DataFrame) -> DataFrame:
-    """The ``comment_lists`` as ``submission_comments``, keyed like the reviews that they go with."""
+    """The ``comment_lists`` as ``submission_comments``, keyed like their reviews."""
     return comment_lists(submissions).withColumnsRenamed(
         {"submission_id": "asset_id", "author_id": "assessor_id", "comments": "submission_comments"}
     )

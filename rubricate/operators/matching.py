@@ -1,8 +1,9 @@
 """The join at the heart of the reports: reviews to their assessments and comment threads.
 
 All three are shuffled once, on the assessor and the submission. Both joins, and the numbering of
-repeated assessments, then run in a single stage, so no comment is shuffled twice. A pair that is hot
-on either side is dealt over a grid: its reviews over the rows, its assessments over the columns.
+repeated assessments, then run in a single stage, so no comment is shuffled twice. A pair that is
+hot on either side is dealt over a grid: its reviews over the rows, its assessments over the
+columns.
 """
 
 from collections.abc import Sequence
@@ -32,7 +33,8 @@ class Matcher:
     @staticmethod
     def sides(tables: Tables) -> list[KeyedRows]:
         """What to measure, for a caller that has further keys to count in the same job."""
-        return [(tables.peer_reviews, _PAIR), (matchable_assessments(tables.assessment_pages), _PAIR)]
+        assessments = matchable_assessments(tables.assessment_pages)
+        return [(tables.peer_reviews, _PAIR), (assessments, _PAIR)]
 
     @classmethod
     def of(cls, tables: Tables) -> Self:
@@ -57,17 +59,19 @@ class Matcher:
         if not (rows := self.of_reviews).is_even:
             keys.append("_row")
             reviews = rows.deal(reviews, "_row", F.xxhash64("seq"))
-            assessments, threads = (own and rows.copy(own, "_row") for own in (assessments, threads))
+            assessments = rows.copy(assessments, "_row")
+            threads = None if threads is None else rows.copy(threads, "_row")
         if not (columns := self.of_assessments).is_even:
             keys.append("_column")
             assessments = columns.deal(assessments, "_column", F.col("match_no") - 1)
-            reviews, threads = (own and columns.copy(own, "_column") for own in (reviews, threads))
+            reviews = columns.copy(reviews, "_column")
+            threads = None if threads is None else columns.copy(threads, "_column")
 
         if threads is not None:
             reviews = _left_join(reviews, threads, keys, [*ASSIGNMENT, "user_id"])
         matches = _left_join(reviews, assessments, keys, RUBRIC)
         if not columns.is_even:
-            # Any first match lies in column 0, so only there does finding none mean that there is none.
+            # A first match lies in column 0, so only a review that finds none there is unmatched.
             matches = matches.where(F.isnotnull("match_no") | (F.col("_column") == 0))
         return matches.withColumn("match_no", or_zero("match_no")).drop("_row", "_column")
 

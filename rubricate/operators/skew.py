@@ -38,8 +38,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 class Spread:
     """How a table's rows are spread over the values of ``keys``.
 
-    Keys are hashed into ``buckets``, and ``ways`` tells over how many salts to deal each bucket that
-    holds more than a task's fair share. So nothing here grows with the data.
+    Keys are hashed into ``buckets``, and ``ways`` tells over how many salts to deal each bucket
+    that holds more than a task's fair share. So nothing here grows with the data.
     """
 
     keys: Sequence[str]
@@ -85,7 +85,8 @@ def measure_spreads(*sides: KeyedRows) -> list[Spread]:
     """
     spark = sides[0][0].sparkSession
     tasks, least = shuffle_partitions(spark), min(max_group_rows(spark), _LEAST_HOT_ROWS)
-    spreads = [Spread(keys, dict(rows.dtypes), _BUCKETS_PER_TASK * tasks, {}) for rows, keys in sides]
+    buckets = _BUCKETS_PER_TASK * tasks
+    spreads = [Spread(keys, dict(rows.dtypes), buckets, {}) for rows, keys in sides]
     codes: dict[DataFrame, list[Column]] = {}
     for side, (rows, _) in enumerate(sides):
         codes.setdefault(rows, []).append(spreads[side].bucket() * len(sides) + side)
@@ -94,8 +95,8 @@ def measure_spreads(*sides: KeyedRows) -> list[Spread]:
 
     def hot_buckets(side: int) -> dict[int, int]:
         sizes = {code // len(sides): size for code, size in counts if code % len(sides) == side}
-        share = max(sum(sizes.values()) / tasks, least)
-        hot = sorted(bucket for bucket in sizes if sizes[bucket] > share)
+        share = sum(sizes.values()) / tasks
+        hot = sorted(bucket for bucket in sizes if sizes[bucket] > max(share, least))
         return {bucket: math.ceil(_SALTS_PER_TASK * sizes[bucket] / share) for bucket in hot}
 
     return [replace(spread, ways=hot_buckets(side)) for side, spread in enumerate(spreads)]

@@ -83,7 +83,8 @@ def _slot_keys(tables: Tables, matches: DataFrame | None) -> list[KeyedRows]:
     """The keys that ``_slots`` joins on, any of which may be hot."""
     if matches is not None:
         return [(matches, STUDENT)]
-    return [(tables.peer_reviews, STUDENT), (tables.peer_reviews, ASSIGNMENT), *Matcher.sides(tables)]
+    reviews = tables.peer_reviews
+    return [(reviews, STUDENT), (reviews, ASSIGNMENT), *Matcher.sides(tables)]
 
 
 def _slots(

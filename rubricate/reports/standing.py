@@ -31,7 +31,7 @@ _FEED = ["exported_at", "new_events", "last_change"]
 
 
 class StandingReports:
-    """The default reports of every sound assignment, under ``folder``. It has one writer at a time."""
+    """The default reports of every sound assignment, under ``folder``; one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -66,8 +66,8 @@ class StandingReports:
         self.initialize(tables)
         before = self.status.read()
         with Scratch(self.spark) as scratch:
-            stale = stale_exports(tables.peer_reviews, tables.review_events).dropna(subset=ASSIGNMENT)
-            stale = stale.select(*ASSIGNMENT, F.struct(*_FEED).alias("feed"))
+            stale = stale_exports(tables.peer_reviews, tables.review_events)
+            stale = stale.select(*ASSIGNMENT, F.struct(*_FEED).alias("feed")).dropna()
             due = scratch.keep(stale.join(before, stale.columns, "left_anti"))
             if due.isEmpty():
                 return _actions(before, before.limit(0))

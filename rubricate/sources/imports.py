@@ -53,7 +53,8 @@ def import_pages(spark: SparkSession, pages_folder: str, output_folder: str) ->
 
     ``seq`` follows each listing by page number and position, and every listed user is a student.
     Courses, assignments and rubrics get the id in their path, and keep their body's as
-    ``stated_id``. The table ``quarantine`` lists the ``path`` and ``problem`` of each unusable file.
+    ``stated_id``. The table ``quarantine`` lists the ``path`` and ``problem`` of each unusable
+    file.
     """
     files = read_saved_pages(spark, pages_folder)
     problem = F.when(F.isnull("endpoint"), UNKNOWN_PATH).otherwise(fetch_problem()).alias("problem")
@@ -92,7 +93,7 @@ def import_export(
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file as a successful fetch with its ``path``; the endpoint is null if that is unknown."""
+    """Every file as a successful fetch with its ``path``; an unknown path has no endpoint."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     bodies = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
     # Spark lists an empty file but gives no row for it.
@@ -117,16 +118,16 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def imported_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record that ``import_pages`` stored, numbered within its listing, to check it by."""
+    """One row per record that ``import_pages`` stored, numbered within its listing."""
 
     def read(name: str) -> DataFrame:
         schema = f"{schemas.TABLES[name]}, stated_id BIGINT"
         return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
 
     # A rubric's assessments lie in pages of their own, which are counted beside its row.
-    rubrics = read("rubrics").selectExpr("course_id", "id AS rubric_id", "stated_id", "NULL AS size")
+    rubrics = read("rubrics").selectExpr("course_id", "id AS rubric_id", "stated_id", "NULL AS n")
     pages = read("assessment_pages").selectExpr(*RUBRIC, "NULL", "array_size(assessments)")
-    figures = F.max("stated_id").alias("record_id"), F.sum("size").alias("nested_count")
+    figures = F.max("stated_id").alias("record_id"), F.sum("n").alias("nested_count")
     review_fields = ["user_id", "assessor_id", "workflow_state"]
     records = _stacked(
         "endpoint",
@@ -170,7 +171,7 @@ def listed_people(tables: Tables) -> DataFrame:
 
 
 def _one_spelling(path: str) -> Column:
-    """Spark spells a path without a host as ``file:/a`` in one place and ``file:///a`` in another."""
+    """Spark spells a path without a host now as ``file:/a`` and now as ``file:///a``."""
     return F.regexp_replace(path, r"^(\w+):///", "$1:/")
 
 

@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, path: str, schema: str, file_format: str) ->
 
 
 def write_input_table(rows: DataFrame, folder: str, name: str) -> None:
-    """Add a table to an input folder, filed so that a run for some courses opens only their files."""
+    """Add a table to an input folder, filed so that a run for some courses opens few files."""
     write_by_course(rows, f"{folder}/{name}.parquet", _course_id(name))
 
 

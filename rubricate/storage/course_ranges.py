@@ -24,7 +24,7 @@ def write_by_course(rows: DataFrame, path: str, course_id: str = "course_id") ->
 
 
 def in_ranges_of(scan: DataFrame, spans: Iterable[tuple[int, int]]) -> DataFrame:
-    """Skip the folders that hold no course of any inclusive span of ids. Other tables stay whole."""
+    """Skip the folders without a course in any inclusive span of ids, if the table has such."""
     if COURSE_RANGE not in scan.columns:
         return scan
     ranges = Ranges(COURSE_RANGE, _WIDTH)

@@ -30,7 +30,7 @@ def export(spark: SparkSession, hot: str) -> Tables:
         "'completed' AS workflow_state",
     )
     courses = spark.range(COURSES).selectExpr("id", "id AS course_id")
-    filled = "struct(assessor_id, asset_id AS artifact_id, 1D AS score)"
+    filled = "array(struct(assessor_id, asset_id AS artifact_id, 1D AS score)) AS assessments"
     enrolment = ["seq", "course_id", "user_id AS id", "'' AS name", "'student' AS enrollment_type"]
     return Tables.of(
         assignments=courses.withColumn("rubric_settings", F.struct("id")),
@@ -38,7 +38,7 @@ def export(spark: SparkSession, hot: str) -> Tables:
         peer_reviews=reviews,
         course_users=reviews.where("seq = user_id").selectExpr(*enrolment),
         assessment_pages=reviews.where("seq = assessor_id").selectExpr(
-            "seq AS page_id", "course_id", "course_id AS rubric_id", f"array({filled}) AS assessments"
+            "seq AS page_id", "course_id", "course_id AS rubric_id", filled
         ),
     )
 

@@ -28,15 +28,17 @@ def test_report_then_resume(make_dir, tmp_path, capsys):
 def test_import_an_export_and_keep_its_reports_current(make_dir, tmp_path, capsys):
     export = make_dir(**seminar(review_events=[event(1, "assigned", at(hours=1), assessor=3)]))
     assert main(["import-export", "--input", export, "--output", f"{tmp_path}/tables"]) == 0
+    folders = ["--input", f"{tmp_path}/tables", "--output", f"{tmp_path}/out"]
     for action in ("replaced", "kept"):
-        assert main(["refresh", "--input", f"{tmp_path}/tables", "--output", f"{tmp_path}/out"]) == 0
+        assert main(["refresh", *folders]) == 0
         assert capsys.readouterr().out.split() == ["1", action]
 
 
 def test_import_pages_counts_the_unusable_files(spark, tmp_path, capsys):
     (tmp_path / "pages").mkdir()
     (tmp_path / "pages/notes.txt").write_text("to do")
-    assert main(["import-pages", "--input", f"{tmp_path}/pages", "--output", f"{tmp_path}/out"]) == 0
+    folders = ["--input", f"{tmp_path}/pages", "--output", f"{tmp_path}/out"]
+    assert main(["import-pages", *folders]) == 0
     assert "1 unusable" in capsys.readouterr().out
 
 

@@ -83,7 +83,8 @@ def test_an_export_without_seq_has_real_names_and_stable_slots(
         unordered.write.format(file_format).save(f"{tmp_path}/export/{name}.{file_format}")
 
     direct = Tables.read(spark, f"{tmp_path}/export", file_format)
-    assert values(reports.report_overview(spark, direct), "roster_seq", "name", "received_scores") == [
+    overview = reports.report_overview(spark, direct)
+    assert values(overview, "roster_seq", "name", "received_scores") == [
         (number, name, [1.0, 3.0, 3.0, None]) for number, name in enumerate(["Amy", "Zed", None], 1)
     ]
     imported = import_export(spark, f"{tmp_path}/export", f"{tmp_path}/tables", file_format)
@@ -96,7 +97,8 @@ def test_an_export_without_seq_has_real_names_and_stable_slots(
 
 
 def test_numbering_depends_on_neither_order_nor_partitioning(spark, configure, make_dir):
-    listed = [review(n % 7 or None, n % 3, course_id=n % 2) for n in range(60)] + [review(1, 2)] * 90
+    listed = [review(n % 7 or None, n % 3, course_id=n % 2) for n in range(60)]
+    listed += [review(1, 2)] * 90
     rows = Tables.read(spark, make_dir(peer_reviews=listed)).peer_reviews.drop("seq")
     in_one_task = values(number_table(rows, SORT_KEYS["peer_reviews"]), "seq", *rows.columns)
     assert [row[0] for row in in_one_task] == list(range(1, 151))
@@ -133,7 +135,8 @@ def test_no_task_gets_a_third_of_a_huge_rubrics_items(spark, configure, make_dir
     bodies = {n: json.dumps({"assessments": filled[:size]}) for n, size in sizes.items()}
     source = make_dir(api_pages=[fetch(n, "rubric", bodies[n], rubric_id=n) for n in sizes])
     pages = parse_tables(Tables.read(spark, source).api_pages).assessment_pages
-    rows = explode_assessments(pages, items=True).withColumn("task", F.spark_partition_id()).collect()
+    placed = explode_assessments(pages, items=True).withColumn("task", F.spark_partition_id())
+    rows = placed.collect()
     assert Counter(row.rubric_id for row in rows) == Counter(sizes)
     assert all(row.assessment_pos == row.assessor_id for row in rows)
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 4

@@ -6,7 +6,16 @@ import pytest
 
 from rubricate.reports.layouts import LayoutTables
 from rubricate.sources.tables import Tables
-from tests.builders import assessment, assignment, page, review, rubric, seminar, values, write_tables
+from tests.builders import (
+    assessment,
+    assignment,
+    page,
+    review,
+    rubric,
+    seminar,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")

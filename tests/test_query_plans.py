@@ -50,7 +50,7 @@ def test_criterion_comments_cross_one_exchange(spark, configure, small_dir):
 def test_reviews_assessments_and_threads_meet_in_one_stage(spark, configure, small_dir):
     configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
     detail = reports.report_detail_comments(spark, small_dir)
-    exchanges = [line for line in plan_of(detail).splitlines() if "Exchange hash" in line]
+    exchanges = [line for line in plan_of(detail).splitlines() if "- Exchange hash" in line]
     assert sum("asset_id" in line for line in exchanges) == 3
     assert len(exchanges) <= 12 and len(scans_of(detail, "assessment_pages")) == 1
 

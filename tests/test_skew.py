@@ -161,4 +161,4 @@ def test_no_task_of_the_overview_holds_a_third_of_its_stage(tmp_path):
             rows_read[entry["Stage ID"]].append(read)
     large = {stage: tasks for stage, tasks in rows_read.items() if sum(tasks) >= 20_000}
     assert {case_of[stage] for stage in large} == {"pair", "assignment", "recipient"}
-    assert {case_of[stage] for stage, tasks in large.items() if max(tasks) > sum(tasks) / 4} == set()
+    assert [case_of[stage] for stage, tasks in large.items() if max(tasks) > sum(tasks) / 4] == []

@@ -82,7 +82,7 @@ EXPECTED = {
     (steps.project_or_null, "user_id score grading_workflow_state"): [(2, None, "submitted")],
     (steps.project_user_name, "submission_id name"): [(902, "Bo")],
     (steps.unnest_assessments, "rubric_id assessment_pos score"): [(100, 0, 5.0), (999, 0, 0.0)],
-    (steps.unnest_criteria, "criterion_pos criterion_id max_points"): [(0, "a", 4.0), (1, "b", 6.0)],
+    (steps.unnest_criteria, "criterion_pos criterion_id max_points"): [(0, "a", 4), (1, "b", 6)],
     (steps.unnest_items, "criterion_id item_pos comments"): [
         ("a", 0, "first"),
         ("a", 3, "second"),
@@ -96,7 +96,9 @@ EXPECTED = {
     (steps.join_assessee_name, "seq assessee"): [
         *enumerate(["Student 2", "Student 2", "User Not Found", "Student 2"], 1)
     ],
-    (steps.join_criterion_label, "header"): [*zip(["Style (6.0)", *["Thesis (4.0)"] * 2, "q", "z"])],
+    (steps.join_criterion_label, "header"): [
+        *zip(["Style (6.0)", "Thesis (4.0)", "Thesis (4.0)", "q", "z"])
+    ],
     (steps.count_completed, "assignment_id user_id num_completed"): [
         (10, 1, 1),
         (10, 3, 0),
