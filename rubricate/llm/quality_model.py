@@ -5,46 +5,43 @@ scale into the grades: P(grade >= g) = sigmoid(score - threshold[g]). So the mod
 expected grade for ranking, and the probability of reaching any grade for selection.
 """
 
-import math
-import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rubricate.llm.arrays import changes, positions_in, runs, scramble
-from rubricate.llm.optimize import minimize
+from rubricate.llm.arrays import changes, runs, scramble
+from rubricate.llm.optimize import dot, minimize
 from rubricate.llm.texts import Words, hash_spans, map_texts
 from rubricate.storage.scratch import Scratch
 
-_BUCKET_MASK = np.uint64(2**64 - 2**40)
+_BUCKET_BITS = 18
+BUCKETS = 1 << _BUCKET_BITS
+
 _STEM_BYTES = range(4, 8)
 _MAX_GRADES = 100
-_TASK_ROWS = 3500
 _BLOCK_BYTES = 1 << 22
-_GRID = 2.0**30
 # About the curvature of one row's loss near a good fit. It affects only the number of steps.
 _CURVATURE = 0.003
 
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """Sorted feature ``buckets`` with ``weights``, and ``thresholds`` between the ``grades``."""
+    """One of ``weights`` for each of the ``BUCKETS``, and ``thresholds`` between the ``grades``."""
 
     grades: np.ndarray
     thresholds: np.ndarray
-    buckets: np.ndarray
     weights: np.ndarray
 
     def predict(self, text: Column, min_grade: int) -> Column:
         """A struct of ``expected_grade`` and ``tail_probability``, that of ``min_grade`` or more.
 
-        A null text is empty, and a text without words is given the lowest grade for certain.
-        A model that saw no rating gives nulls.
+        A text of any length is scored whole. A null text is empty, and a text without words is
+        given the lowest grade for certain. A model that saw no rating gives nulls.
         """
         result_type = "STRUCT<expected_grade: DOUBLE, tail_probability: DOUBLE>"
         if len(self.grades) == 0:
@@ -52,106 +49,136 @@ class OrdinalModel:
         return map_texts(partial(self._predict, min_grade=min_grade), result_type, text)
 
     def _predict(self, texts: list[str], min_grade: int) -> list[tuple[float, float]]:
-        words = Words.of(texts)
-        row, column, value = _matrix(words, self.buckets)
+        row, column, value = feature_matrix(texts)
         score = np.bincount(row, value * self.weights[column], len(texts)).astype(float)
-        score[np.bincount(words.text, minlength=len(texts)) == 0] = -np.inf
+        score[np.bincount(row, minlength=len(texts)) == 0] = -np.inf
         above = _sigmoid(score[:, None] - self.thresholds)
         expected = self.grades[0] + above @ np.diff(self.grades)
         at_least = np.pad(above, [(0, 0), (1, 1)], constant_values=[(0, 0), (1, 0)])
         return list(zip(expected, at_least[:, self.grades.searchsorted(min_grade)]))
 
 
+class _Block(NamedTuple):
+    """Some rows of the sample: each one's level and number of cells, and those cells."""
+
+    level: np.ndarray
+    n_cells: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+
 def fit(
-    docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, ridge: float = 0.2
+    docs: DataFrame,
+    ratings: DataFrame,
+    max_rows: int = 20_000,
+    ridge: float = 0.2,
+    tolerance: float = 1e-3,
 ) -> OrdinalModel:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``ratings`` (``doc_id``, integer ``grade``).
 
-    At most ``max_rows`` rated rows, picked by hash, are used. Every bucket that occurs in them gets
-    a weight. The rows stay on the executors, which sum the gradient for each step of the fit.
-    Ratings with a null, and exact repeats, are ignored. Different grades for a document all count.
+    At most ``max_rows`` rated rows, picked by hash, are used. Spark hashes their whole texts, and
+    only the sparse features come to the driver, to be fitted until the gain per row is below
+    ``tolerance``. Ratings with a null, and exact repeats, are ignored. Different grades for a
+    document all count. Of several texts under one id, the rating is taken to be about the last by
+    code point.
     """
     draw = F.xxhash64("doc_id", "grade")
     rated = ratings.select("doc_id", "grade").dropna().distinct().orderBy(draw).limit(max_rows)
+    features = map_texts(_sparse_rows, "STRUCT<columns: BINARY, values: BINARY>", F.col("text"))
     with Scratch(docs.sparkSession) as scratch:
         texts = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id")
-        sample = scratch.keep(texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
-        sizes = dict(sample.groupBy("grade").count().take(_MAX_GRADES + 1))
-        if len(sizes) > _MAX_GRADES:
+        texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+        sample = scratch.keep(texts.select("doc_id", "grade", features.alias("features")))
+        grades = np.sort(np.ravel(sample.select("grade").distinct().take(_MAX_GRADES + 1)) * 1.0)
+        if len(grades) > _MAX_GRADES:
             raise ValueError(f"grade has more than {_MAX_GRADES} values")
-        grades = np.array(sorted(sizes), float)
         if len(grades) < 2:
-            return OrdinalModel(grades, np.empty(0), np.empty(0, np.uint64), np.empty(0))
-        buckets, evidence = _weigh_evidence(sample, sizes)
-        row_type = "STRUCT<columns: BINARY, values: BINARY>"
-        features = map_texts(partial(_sparse_rows, buckets=buckets), row_type, F.col("text"))
-        dealt = sample.repartition(math.ceil(sum(sizes.values()) / _TASK_ROWS))
-        blocks = dealt.select("grade", features).rdd.mapPartitions(partial(_blocks, grades=grades))
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            weights, thresholds = _maximize(blocks, len(grades), evidence, ridge)
-        finally:
-            blocks.unpersist()
-    return OrdinalModel(grades, thresholds, buckets, weights)
-
-
-def _weigh_evidence(sample: DataFrame, sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """All the sample's buckets, sorted, each with its z-score in the grade that it favours most."""
-    present = F.explode(map_texts(_distinct_buckets, "ARRAY<BIGINT>", F.col("text")))
-    counts = sample.select("grade", present.alias("bucket")).groupBy("bucket", "grade").count()
-    size = F.create_map(*(F.lit(value) for pair in sizes.items() for value in pair))[F.col("grade")]
-    share, total = size / sum(sizes.values()), F.col("total")
-    # The added 1 keeps a feature of two or three documents from looking significant.
-    evidence = (F.col("count") - total * share) / F.sqrt(total * share * (1 - share) + 1)
-    found = (
-        counts.withColumn("total", F.sum("count").over(Window.partitionBy("bucket")))
-        .groupBy("bucket")
-        .agg(F.max(evidence).alias("evidence"))
-        .toArrow()
-    )
-    buckets = found["bucket"].to_numpy().view(np.uint64)
-    order = np.argsort(buckets)
-    return buckets[order], found["evidence"].to_numpy()[order]
+            return OrdinalModel(grades, np.empty(0), np.zeros(BUCKETS, np.float32))
+        in_order = sample.orderBy("doc_id", "grade").drop("doc_id")
+        blocks = list(_blocks(in_order.toLocalIterator(), grades))
+    weights, thresholds = _maximize(blocks, len(grades), ridge, tolerance)
+    return OrdinalModel(grades, thresholds, weights.astype(np.float32))
+
+
+def feature_matrix(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, bucket and value of every feature: the square root of its count per word."""
+    words = Words.of(texts)
+    text, bucket = _features(words)
+    cells = np.sort(text * BUCKETS + bucket)
+    first, counts = runs(changes(cells))
+    row, column = cells[first] >> _BUCKET_BITS, cells[first] & (BUCKETS - 1)
+    return row, column, np.sqrt(counts / np.bincount(words.text)[row])
 
 
 def _maximize(
-    blocks: RDD, n_levels: int, evidence: np.ndarray, ridge: float
+    blocks: list[_Block], n_levels: int, ridge: float, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest weights and thresholds. Strong evidence loosens a weight's penalty."""
-    n_weights = len(evidence)
+    evidence = _evidence(blocks, n_levels)
 
     def thresholds(point: np.ndarray) -> np.ndarray:
-        return np.append(point[n_weights], np.logaddexp(0, point[n_weights + 1 :])).cumsum()
-
-    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, cuts = point[:n_weights], np.concatenate([[-np.inf], thresholds(point), [np.inf]])
-        model = blocks.context.broadcast((weights * evidence, cuts))
-        sums = blocks.mapPartitions(partial(_loss_sums, model=model)).reduce(np.add)
-        model.destroy()
-        total, by_cut, by_weight = sums[0], sums[1:n_levels], sums[n_levels:] * evidence
-        by_step = by_cut[::-1].cumsum()[::-1] * np.append(1, _sigmoid(point[n_weights + 1 :]))
-        penalty = ridge / 2 * (weights @ weights)
-        return total + penalty, np.append(by_weight + ridge * weights, by_step)
-
-    def scaled_loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        total, gradient = loss(point * scale)
-        return total, gradient * scale
+        return np.append(point[BUCKETS], np.logaddexp(0, point[BUCKETS + 1 :])).cumsum()
+
+    def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+        point = scaled * scale
+        weights, cuts = point[:BUCKETS], np.concatenate([[-np.inf], thresholds(point), [np.inf]])
+        total, by_cut, by_weight = _surprise(blocks, weights * evidence, cuts)
+        by_step = by_cut[::-1].cumsum()[::-1] * np.append(1, _sigmoid(point[BUCKETS + 1 :]))
+        slopes = np.append(by_weight * evidence + ridge * weights, by_step)
+        # With 1 added per row, the tolerance is one per row even where the loss goes to zero.
+        return n_rows + total + ridge / 2 * dot(weights, weights), slopes * scale
 
     # Common and rare features settle equally fast only if each moves on a scale of its own.
-    squares = blocks.mapPartitions(partial(_square_sums, n_weights=n_weights)).reduce(np.add)
-    squares = np.append(squares[1:] * evidence**2, np.full(n_levels - 1, squares[0]))
+    squares = sum(np.bincount(block.column, block.value**2, BUCKETS) for block in blocks)
+    n_rows = sum(len(block.level) for block in blocks)
+    squares = np.append(squares * evidence**2, np.full(n_levels - 1, n_rows))
     scale = (ridge + _CURVATURE * squares) ** -0.5
-    best = minimize(scaled_loss, np.zeros(len(scale)), max_steps=sys.maxsize) * scale
-    return best[:n_weights] * evidence, thresholds(best)
+    best = minimize(loss, np.zeros(len(scale)), tolerance) * scale
+    return best[:BUCKETS] * evidence, thresholds(best)
 
 
-def _blocks(rows: Iterable[Row], grades: np.ndarray) -> Iterator[tuple]:
-    """Sparse matrices: each row's level and number of cells, and each cell's column and value."""
+def _evidence(blocks: list[_Block], n_levels: int) -> np.ndarray:
+    """Each bucket's z-score in the grade that it favours most, times its share of the highest.
 
-    def pack(some: list[tuple]) -> tuple:
+    So the many buckets that favour a grade only by chance can neither overfit nor slow the fit.
+    """
+    sizes = sum(np.bincount(block.level, minlength=n_levels) for block in blocks)
+    total = sum(np.bincount(block.column, minlength=BUCKETS) for block in blocks)
+    evidence = np.zeros(BUCKETS)
+    for level, share in enumerate(sizes / sizes.sum()):
+        chosen = (block.column[(block.level == level).repeat(block.n_cells)] for block in blocks)
+        excess = sum(np.bincount(own, minlength=BUCKETS) for own in chosen) - total * share
+        # The added 1 keeps a feature of two or three documents from looking significant.
+        evidence = np.maximum(evidence, excess / np.sqrt(total * share * (1 - share) + 1))
+    return evidence**2 / (evidence.max() or 1.0)
+
+
+def _surprise(
+    blocks: list[_Block], weights: np.ndarray, cuts: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negative log-likelihood, its slopes by threshold, and those by weight."""
+    total, by_cut, by_weight = 0.0, np.zeros(len(cuts)), np.zeros(BUCKETS)
+    for level, n_cells, column, value in blocks:
+        column, score, filled = column.astype(np.intp), np.zeros(len(level)), n_cells > 0
+        starts = (n_cells.cumsum() - n_cells)[filled]
+        score[filled] = np.add.reduceat(value * weights[column], starts)
+        lower, upper = cuts[level], cuts[level + 1]
+        reaches, exceeds = _sigmoid(score - lower), _sigmoid(score - upper)
+        width = -np.expm1(-np.maximum(upper - lower, 1e-12))
+        total += (np.logaddexp(0, lower - score) + np.logaddexp(0, score - upper)).sum()
+        total -= np.log(width).sum()
+        by_cut += np.bincount(level, 1 / width - reaches, len(cuts))
+        by_cut -= np.bincount(level + 1, 1 / width - 1 + exceeds, len(cuts))
+        by_weight += np.bincount(column, value * (reaches + exceeds - 1).repeat(n_cells), BUCKETS)
+    return total, by_cut[1:-1], by_weight
+
+
+def _blocks(rows: Iterable[Row], grades: np.ndarray) -> Iterator[_Block]:
+    def pack(some: list[tuple]) -> _Block:
         own_grades, columns, values = zip(*some)
         cells = np.frombuffer(b"".join(columns), "i4"), np.frombuffer(b"".join(values), "f4")
-        return grades.searchsorted(own_grades), np.array([len(own) // 4 for own in columns]), *cells
+        n_cells = np.array([len(own) // 4 for own in columns])
+        return _Block(grades.searchsorted(own_grades), n_cells, *cells)
 
     waiting, n_bytes = [], 0
     for grade, (columns, values) in rows:
@@ -164,39 +191,6 @@ def _blocks(rows: Iterable[Row], grades: np.ndarray) -> Iterator[tuple]:
         yield pack(waiting)
 
 
-def _square_sums(blocks: Iterable[tuple], n_weights: int) -> Iterator[np.ndarray]:
-    """One array for a task's rows: their number, and each column's sum of squares."""
-    sums = np.zeros(1 + n_weights)
-    for level, _, column, value in blocks:
-        sums += np.append(len(level), np.bincount(column, _on_grid(value**2), n_weights))
-    yield sums
-
-
-def _loss_sums(blocks: Iterable[tuple], model: Broadcast) -> Iterator[np.ndarray]:
-    """One array for a task's rows: their loss, its slopes by threshold, and those by weight."""
-    weights, cuts = model.value
-    n_levels = len(cuts) - 1
-    sums = np.zeros(n_levels + len(weights))
-    for level, n_cells, column, value in blocks:
-        row, column = np.arange(len(level)).repeat(n_cells), column.astype(np.int64)
-        score = np.bincount(row, value * weights[column], len(level))
-        reaches, exceeds = _sigmoid(score - cuts[level]), _sigmoid(score - cuts[level + 1])
-        gap = np.maximum(cuts[level + 1] - cuts[level], 1e-12)
-        surprise = np.logaddexp(0, cuts[level] - score) + np.logaddexp(0, score - cuts[level + 1])
-        narrowing = np.exp(-gap) / -np.expm1(-gap)
-        slopes = _on_grid(value * (reaches + exceeds - 1)[row])
-        sums[0] += _on_grid(surprise - np.log(-np.expm1(-gap))).sum()
-        sums[1:n_levels] += np.bincount(level, _on_grid(1 - reaches + narrowing), n_levels)[1:]
-        sums[1:n_levels] -= np.bincount(level, _on_grid(exceeds + narrowing), n_levels)[:-1]
-        sums[n_levels:] += np.bincount(column, slopes, len(weights))
-    yield sums
-
-
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    """Round to binary fractions that add up exactly, so that partitioning cannot change a fit."""
-    return np.rint(values * _GRID) / _GRID
-
-
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and bucket of every word, word stem, gap other than a space, and repeated word."""
     hashes, ends = words.hashes(), words.starts + words.lengths
@@ -212,32 +206,16 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
         (owner, np.minimum(tenths, 5).astype(np.uint64)),
     ]
     for size in _STEM_BYTES:
-        longer = np.flatnonzero(words.lengths > size)
-        stems = hash_spans(words.data, words.starts[longer], np.full(len(longer), size))
-        kinds.append((words.text[longer], stems))
-    buckets = [scramble(own + kind) & _BUCKET_MASK for kind, (_, own) in enumerate(kinds)]
-    return np.concatenate([text for text, _ in kinds]), np.concatenate(buckets)
-
-
-def _matrix(words: Words, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of every known feature: the square root of its count per word."""
-    text, own = _features(words)
-    column, width = positions_in(buckets, own), max(len(buckets), 1)
-    cells = np.sort((text * width + column)[column >= 0])
-    first, counts = runs(changes(cells))
-    row, column = np.divmod(cells[first], width)
-    return row, column, np.sqrt(counts / np.bincount(words.text)[row])
-
-
-def _distinct_buckets(texts: list[str]) -> list[np.ndarray]:
-    text, buckets = _features(Words.of(texts))
-    cells = np.sort(text << 24 | (buckets >> 40).view(np.int64))
-    cells = cells[changes(cells)]
-    return np.split(cells << 40, cells.searchsorted(np.arange(1, len(texts)) << 24))
+        # A short word is its own first stem, so no word depends on one, perhaps shared, bucket.
+        stemmed = np.flatnonzero((words.lengths > size) | (size == _STEM_BYTES[0]))
+        lengths = np.minimum(words.lengths[stemmed], size)
+        kinds.append((words.text[stemmed], hash_spans(words.data, words.starts[stemmed], lengths)))
+    buckets = [scramble(own + kind) >> (64 - _BUCKET_BITS) for kind, (_, own) in enumerate(kinds)]
+    return np.concatenate([text for text, _ in kinds]), np.concatenate(buckets).view(np.int64)
 
 
-def _sparse_rows(texts: list[str], buckets: np.ndarray) -> list[tuple[bytes, bytes]]:
-    row, column, value = _matrix(Words.of(texts), buckets)
+def _sparse_rows(texts: list[str]) -> list[tuple[bytes, bytes]]:
+    row, column, value = feature_matrix(texts)
     cuts = row.searchsorted(np.arange(1, len(texts)))
     rows = zip(np.split(column.astype("i4"), cuts), np.split(value.astype("f4"), cuts))
     return [(columns.tobytes(), values.tobytes()) for columns, values in rows]

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rubricate.llm.optimize import minimize
-from rubricate.llm.quality_model import fit
+from rubricate.llm.quality_model import feature_matrix, fit
 from tests.llm.corpora import odd_rows, odd_table, prose, table
 
 GRADES = [1, 2, 5]
@@ -32,6 +32,48 @@ def test_the_minimiser_finds_the_bottom_of_a_narrow_valley():
     assert best == pytest.approx([2, 2, 2], abs=1e-4)
 
 
+def test_the_minimiser_never_returns_an_unfinished_fit():
+    with pytest.raises(ArithmeticError):
+        minimize(lambda x: (x.sum(), np.ones(2)), np.zeros(2), max_steps=20)
+
+
+def test_the_fit_equals_a_plain_dense_one(spark):
+    texts = [" ".join(graded_text(n).split()[:5]) for n in range(12)]
+    level = np.array([n % 3 for n in range(12)])
+    row, column, value = feature_matrix(texts)
+    used, column = np.unique(column, return_inverse=True)
+    dense = np.zeros((len(texts), len(used)))
+    dense[row, column] = value
+    counts = np.array([(dense[level == own] > 0).sum(axis=0) for own in range(3)])
+    evidence = (counts.max(axis=0) - counts.mean(axis=0)) / np.sqrt(counts.sum(axis=0) * 2 / 9 + 1)
+    evidence *= evidence / evidence.max()
+
+    def at_least(point):
+        cuts = np.array([-np.inf, point[0], point[0] + np.exp(point[1]), np.inf])
+        return 1 / (1 + np.exp(cuts - (dense @ (point[2:] * evidence))[:, None]))
+
+    def loss(point):
+        chances = -np.diff(at_least(point))[np.arange(len(texts)), level]
+        return 0.1 * point[2:] @ point[2:] - np.log(chances).sum()
+
+    def with_slopes(point):
+        nudges = 1e-6 * np.eye(len(point))
+        return loss(point), np.array([(loss(point + d) - loss(point - d)) / 2e-6 for d in nudges])
+
+    expected = at_least(minimize(with_slopes, np.zeros(2 + len(used))))
+    docs = table(spark, list(enumerate(texts)))
+    model = fit(docs, ratings(spark, list(enumerate(level.tolist()))), tolerance=1e-9)
+    grade, best = np.array(predictions(docs, model, 2)).T
+    assert best == pytest.approx(expected[:, 2], abs=1e-3)
+    assert grade == pytest.approx(expected[:, 1:].sum(axis=1), abs=1e-3)
+
+
+def test_a_rating_is_about_the_last_text_under_its_id(spark):
+    rows, rated = [(1, "apple"), (1, "zebra"), (2, "stone")], ratings(spark, [(1, 1), (2, 0)])
+    models = [fit(table(spark, own), rated) for own in (rows, rows[1:])]
+    assert (models[0].weights == models[1].weights).all()
+
+
 def test_held_out_documents_get_their_grades(spark):
     docs = table(spark, [(n, graded_text(n)) for n in range(360)])
     model = fit(docs, ratings(spark, [(n, GRADES[n % 3]) for n in range(300)]), max_rows=200)
