@@ -13,6 +13,7 @@ Repetition shows neither reader comments nor the furniture of a lone page. For w
 page's own markup, read by ``html_blocks``, has the last word.
 """
 
+import math
 import pickle
 from collections import Counter
 from collections.abc import Iterator
@@ -86,9 +87,9 @@ def extract_text(
     removed, and ``marked_blocks`` those that only the markup gave away. ``shard_bytes`` is the
     amount of HTML behind one suffix array and has no effect on the result.
 
-    Null or empty HTML gives an empty text, and HTML of any length is read whole. A page whose URL is
-    null or names no host is judged by its markup alone. Copies of a page count as one but each get
-    a result. Other columns are ignored.
+    Null or empty HTML gives an empty text, and HTML of any length is read whole. A page whose URL
+    is null or names no host is judged by its markup alone. Copies of a page count as one but each
+    get a result. Other columns are ignored.
     """
     ship_by_value()
     search, spark, url = _Search(rules), pages.sparkSession, F.make_valid_utf8("url")
@@ -137,10 +138,10 @@ def _count_runs(pages: DataFrame, split: DataFrame, search: "_Search") -> DataFr
 
 
 def _templates(counts: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFrame:
-    """The template runs that each shard holds. Those that count inside articles have usual_words."""
+    """Each shard's template runs. Those that count inside articles have usual_words."""
     usual_words = (F.sum("central_words") / F.sum("pages")).alias("usual_words")
-    hosts = counts.where("run IS NULL").groupBy("host").agg(F.sum("pages").alias("all"), usual_words)
-    runs = counts.where("run IS NOT NULL")
+    shards, runs = counts.where("run IS NULL"), counts.where("run IS NOT NULL")
+    hosts = shards.groupBy("host").agg(F.sum("pages").alias("all"), usual_words)
     totals = runs.groupBy(*_RUN, "in_layout").agg(
         F.sum("pages").alias("pages"), F.sum("outer_pages").alias("outer_pages")
     )
@@ -183,22 +184,28 @@ class _Search:
             yield from self._table(_DISTINCT, host=host, digest=digest, **found).to_batches()
 
     def propose(self, shard: pa.Table) -> pa.Table:
-        """The runs of words that enough of this shard's pages share to count inside articles."""
-        streams = self._distinct_streams(shard)
-        run, in_layout, pages, _ = streams.repeats()
-        least = self.rules.central_pages if shard["shard"][0].as_py() == 0 else 1
-        share = pages / len(streams.pages)
-        run = run[~in_layout & (pages >= least) & (share >= self.rules.central_share)]
+        """The runs of words that may be on enough of this shard's pages to count inside articles.
+
+        Such a run is absent from few pages, so it also recurs among the shortest that outnumber
+        those.
+        """
+        packed = sorted(_distinct_pages(shard), key=len)
+        absent = len(packed) - math.floor(self.rules.central_share * len(packed))
+        shortest = packed[: absent + max(absent // 2, self.rules.central_pages)]
+        run, in_layout, pages, _ = _Streams(shortest, self.rules).repeats()
+        is_split = shard["shard"][0].as_py() > 0
+        possible = is_split or len(packed) >= self.rules.central_pages
+        run = run[possible & ~in_layout & (pages >= len(shortest) - absent)]
         return self._table(_PROPOSED, run=run, host=pa.repeat(shard["host"][0], len(run)))
 
     def count(self, shard: pa.Table, asked: pa.Table) -> pa.Table:
-        """A row for each outer or proposed run, and one without a run about the shard as a whole."""
+        """A row for each outer or proposed run, and one without a run for the whole shard."""
 
         def rows(**columns: np.ndarray | list) -> pa.Table:
             keys = {name: pa.repeat(shard[name][0], len(columns["pages"])) for name in _SHARD}
             return self._table(_COUNTED, **keys, **columns)
 
-        streams = self._distinct_streams(shard)
+        streams = _Streams(_distinct_pages(shard), self.rules)
         found = streams.repeats()
         wanted = (found.outer_pages > 0) | np.isin(found.run, asked["run"].to_numpy())
         whole = rows(
@@ -230,19 +237,16 @@ class _Search:
         return self._table(_STRIPPED, page_id=part["page_id"], url=part["url"], **found)
 
     def _packed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        reader, compressor = PageReader(self.rules.use_markup), zstandard.ZstdCompressor()
+        reader, compressor = PageReader(self.rules.use_markup), zstandard.ZstdCompressor(level=1)
         for batch in batches:
             digests, packed = [], []
             for html in batch["html"]:
-                page = tuple(reader.read(html.as_py() or ""))
-                digests.append(xxhash.xxh64_intdigest(repr(page).encode()) >> 1)
-                packed.append(compressor.compress(pickle.dumps(page)))
+                page = reader.read(html.as_py() or "")
+                spelt_out = "\n".join([*page.texts, *page.layout, f"{page.unlinked}{page.claims}"])
+                digests.append(xxhash.xxh64_intdigest(spelt_out.encode()) >> 1)
+                packed.append(compressor.compress(pickle.dumps(tuple(page))))
             yield batch, digests, packed
 
-    def _distinct_streams(self, shard: pa.Table) -> "_Streams":
-        sent = shard.drop_null().to_pydict()
-        return _Streams(list(dict(zip(sent["digest"], sent["page"])).values()), self.rules)
-
     def _table(self, ddl: str, **columns: object) -> pa.Table:
         """A table of one of the declared types. Columns that are not given are null."""
         schema, size = self.schemas[ddl], len(next(iter(columns.values())))
@@ -321,6 +325,11 @@ class _Streams:
         return words >= self.rules.min_covered * self.words, covered[self.slot_places]
 
 
+def _distinct_pages(shard: pa.Table) -> list[bytes]:
+    sent = shard.select(["digest", "page"]).drop_null().to_pydict()
+    return list(dict(zip(*sent.values())).values())
+
+
 def _tokens(stream: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the line number of every token."""
     data = np.frombuffer(stream, np.uint8)

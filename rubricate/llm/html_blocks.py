@@ -20,7 +20,8 @@ _INLINE = frozenset(
     """a abbr b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark
     nobr q ruby s samp select small span strike strong sub sup svg time tt u var wbr""".split()
 )
-_PROSE = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote figcaption p pre".split())
 _WITHIN_TEXT = _PROSE | frozenset("dd dl dt figure li ol section ul".split())
 _WITHOUT_TEXT = frozenset("audio button canvas object select svg template video".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
@@ -55,6 +56,9 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Far beyond Unicode, and possibly too long for Python to read as a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+# More characters than a one-line advert or notice has.
+_LINE = 200
+
 # What an element claims to be. A suspect is furniture unless it turns out to hold the article.
 _PLAIN, _MAIN, _ARTICLE, _HEADER, _SUSPECT, _FURNITURE, _HIDDEN = range(7)
 
@@ -98,7 +102,7 @@ class Page(NamedTuple):
 
 
 class Roles(NamedTuple):
-    """For each block: whether it is ``central``, a ``slot`` of the frame, or ``marked`` as furniture.
+    """Whether each block is ``central``, a ``slot`` of the frame, or ``marked`` as furniture.
 
     A slot is a short text, not written as prose, before the title or after the article.
     """
@@ -142,7 +146,9 @@ class PageReader:
     def _add(self, text: str) -> None:
         innermost = self.open[-1]
         if not innermost.hidden:
-            self.parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
+            if "&" in text:
+                text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
+            self.parts.append(text)
             self.linked += len(text) * innermost.link
 
     def _flush(self) -> None:
@@ -197,29 +203,33 @@ class _Open(NamedTuple):
 def find_roles(page: Page, slot_words: int = 30, repeated: Sequence[bool] = ()) -> Roles:
     """Where the article lies, judged by the amount of text that is not linked or ``repeated``.
 
-    An ``article`` or ``main`` element is believed if it holds the title or a fair part of that text,
-    and then all else is marked. Otherwise the container with the most text is central, together
-    with any that has half as much, so ties keep both. Lists of links are then marked.
+    An ``article`` or ``main`` element is believed if it holds the title or a fair part of that
+    text, and then all else is marked. Otherwise the container with the most text is central,
+    together with any that has half as much, so ties keep both. Lists of links are then marked.
     """
-    titles = [page.tags[owner] == "h1" for owner in page.owners]
+    tags = [page.tags[owner] for owner in page.owners]
+    titles = [tag == "h1" for tag in tags]
     furniture = _furniture(page, titles)
     weights = _without(page.unlinked, furniture)
     declared = _declared_articles(page, weights, _without(titles, furniture))
     unique = _without(weights, repeated)
     central = page.within(declared or _fullest(page, unique if any(unique) else weights))
 
-    inside = [block for block, is_central in enumerate(central) if is_central] or [0]
+    links = [2 * unlinked < len(text) for text, unlinked in zip(page.texts, page.unlinked)]
+    inside = [block for block, own in enumerate(central) if own and not links[block]] or [0]
     headings = [at for at, title in enumerate(titles[: inside[-1] + 1]) if title > furniture[at]]
-    if headings and not central[headings[-1]]:
+    # A title outside the article is the site's only if the article has a heading of its own.
+    if headings and not central[headings[-1]] and tags[inside[0]] not in _HEADINGS:
         central[headings[-1]] = weights[headings[-1]] > 0
     begin = min(headings[-1], inside[0]) if headings else 0
 
     slots, marked = [], []
-    for block, (text, unlinked, owner) in enumerate(zip(page.texts, page.unlinked, page.owners)):
-        prose = page.tags[owner] in _PROSE
+    for block, text in enumerate(page.texts):
+        prose = tags[block] in _PROSE
         slots.append(not (prose or begin <= block <= inside[-1] or text.count(" ") >= slot_words))
-        links = 2 * unlinked < len(text) and not (central[block] and prose)
-        marked.append(furniture[block] or (not central[block] if declared else links))
+        in_text = central[block] and (prose or inside[0] < block < inside[-1])
+        stray = not central[block] if declared else links[block] and not in_text
+        marked.append(furniture[block] or stray)
     return Roles([own and not gone for own, gone in zip(central, furniture)], slots, marked)
 
 
@@ -241,12 +251,12 @@ def _furniture(page: Page, titles: list[bool]) -> list[bool]:
         held = page.totals(page.within(declared))
         return page.within(certain + [element for element in suspects if held[element] < held[0]])
     held, blocks = page.totals(weights), page.totals(map(bool, weights))
-    is_wrapper = [2 * own > held[0] and n >= min(blocks[0], 2) for own, n in zip(held, blocks)]
+    is_wrapper = [2 * own > held[0] and (n > 1 or own > _LINE) for own, n in zip(held, blocks)]
     return page.within(certain + [element for element in suspects if not is_wrapper[element]])
 
 
 def _declared_articles(page: Page, weights: list[int], titles: list[int]) -> list[int]:
-    """The articles that are more than teasers, or the main elements if most text is in no article."""
+    """The articles that are more than teasers, or the main elements if those hold far more."""
     held, has_title = page.totals(weights), page.totals(titles)
     loose = sum(_without(weights, page.within(page.claiming(_ARTICLE))))
     most = max([loose, *(held[element] for element in page.claiming(_ARTICLE))])
@@ -298,7 +308,7 @@ def _claim(name: str, values: dict[str, str], classes: list[str]) -> int:
 
 
 def _furniture_words(labels: list[str]) -> set[str]:
-    """The words of those labels that speak of nothing else: ``ad-slot``, but not ``related-work``."""
+    """The words of labels that speak of nothing else: ``ad-slot``, but not ``related-work``."""
     split = (set(re.findall("[a-z]+", label)) for label in labels)
     known = _COMMENT_NAMES | _FURNITURE_NAMES | _LAYOUT_NAMES
     return set().union(*(words for words in split if words <= known))

@@ -48,6 +48,9 @@ def story(number: int) -> list[str]:
         ("<div><a>Home</a> <a>Up</a></div><div><p>Some <a>linked</a> text", ["Some linked text"]),
         pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
         ("<p>a<script>never closed", ["a"]),
+        ('<div class="ad">Buy now</div><article></article>', []),
+        ("<div><h1>Site</h1></div><article><h2>Title</h2><p>Text</article>", ["Title", "Text"]),
+        ("<ul><li><a>Home</a></ul><p>See<ul><li><a>this</a></ul><p>too", ["See", "this", "too"]),
         ("<div><p>equal</div><div><p>sizes</div>", ["equal", "sizes"]),
         ("<article><h1>T</h1><p>a<form><p>Sign up for more<p>now</form></article>", ["T", "a"]),
         ('<p>Short.<div class="comment-list"><p>A far longer remark<p>And another', ["Short."]),
