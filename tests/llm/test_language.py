@@ -40,15 +40,17 @@ def test_a_narrow_margin_is_rejected_but_still_names_a_language(spark, dictionar
 def test_guesses_equal_plain_compression_with_each_dictionary(spark, dictionaries):
     def size(text: str, content: bytes) -> int:
         raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        settings = zstandard.ZstdCompressionParameters(compression_level=5, min_match=4)
-        compressor = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
-        return len(compressor.compress(text.lower().encode()))
+        bare = {"format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False}
+        settings = zstandard.ZstdCompressionParameters(compression_level=5, min_match=4, **bare)
+        compress = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings).compress
+        data = f" {text.lower()}{' ' * 32}".encode()
+        return sum(len(compress(data[at : at + 2048])) for at in range(0, len(data), 2048))
 
     texts = [f"{prose(n, 70, 'bb')} {prose(n, n % 2 * 150 + 15, 'cc')}" for n in range(700, 720)]
     for text, guess in zip(texts, guesses(spark, texts, dictionaries)):
         sizes = [(size(text, content), own) for own, content in dictionaries.items()]
         (best, lang), (second, _), _ = sorted(sizes)
-        assert (guess.lang, guess.score) == (lang, pytest.approx(1 - best / second, abs=0.04))
+        assert (guess.lang, guess.score) == (lang, pytest.approx(1 - best / second))
 
 
 def test_without_labels_the_corpus_is_not_lost(spark):
