@@ -2,8 +2,11 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from rubricate.local_disk import tune_local_disk
+
 MAX_FILE_ROWS = "spark.rubricate.maxFileRows"
 MAX_GROUP_ROWS = "spark.rubricate.maxGroupRows"
 MAX_MODEL_ROWS = "spark.rubricate.maxModelRows"
@@ -30,7 +33,11 @@ SESSION_DEFAULTS = {
 def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; entries of ``config`` take precedence."""
     settings = {**SESSION_DEFAULTS, **(config or {})}
-    return SparkSession.builder.appName("rubricate").config(map=settings).getOrCreate()
+    is_new = SparkContext._active_spark_context is None
+    spark = SparkSession.builder.appName("rubricate").config(map=settings).getOrCreate()
+    if is_new:
+        tune_local_disk(spark)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -145,3 +145,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_sets_permissions_without_starting_a_process(spark, tmp_path):
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    local = hadoop.FileSystem.getLocal(spark._jsc.hadoopConfiguration())
+    has_native_library = spark._jvm.org.apache.hadoop.util.NativeCodeLoader.isNativeCodeLoaded()
+    assert has_native_library or local.getClass().getName() == "LocalFileSystemWithoutChmod"
+    for mode in ("750", "1777"):
+        local.setPermission(hadoop.Path(str(tmp_path)), hadoop.permission.FsPermission(mode))
+        assert tmp_path.stat().st_mode & 0o7777 == int(mode, 8)
