@@ -62,7 +62,8 @@ class LayoutTables:
         entry = self.catalogue.where(F.col("layout_id") == layout_id).first()
         if entry is None:
             raise KeyError(layout_id)
-        names = distinct_names(_FIXED + [column.description for column in entry.columns])
+        descriptions = [column.description for column in entry.columns]
+        names = distinct_names(_FIXED + descriptions, str.lower)
         return self.spark.read.parquet(f"{self.folder}/{entry.table}").toDF(*names)
 
     def rows(self) -> DataFrame:

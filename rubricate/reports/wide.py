@@ -4,6 +4,8 @@ Columns differ from assignment to assignment, so a wide row is a list of ``cells
 schema, and one Spark job, for any number of assignments.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,13 +159,13 @@ def as_columns(report: CsvReport) -> DataFrame:
     return report.records.orderBy("position").select(*cells).toDF(*names)
 
 
-def distinct_names(headers: list[str]) -> list[str]:
-    """Column names from headers. One that repeats, in any case, gets its column number added."""
+def distinct_names(headers: list[str], compared: Callable[[str], str] = str) -> list[str]:
+    """Headers as column names: one that repeats, as ``compared``, gets its number added."""
     names: dict[str, str] = {}
     for number, name in enumerate(headers, 1):
-        while name.lower() in names:
+        while compared(name) in names:
             name = f"{name} [{number}]"
-        names[name.lower()] = name
+        names[compared(name)] = name
     return list(names.values())
 
 

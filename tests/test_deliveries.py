@@ -19,7 +19,7 @@ from tests.builders import (
 
 def records(folder: Path) -> list[dict]:
     rows = []
-    for path in sorted(folder.glob("*.csv")):
+    for path in sorted(folder.glob("part-*")):
         with path.open(encoding="utf-8", newline="") as file:
             rows += csv.DictReader(file, strict=True)
     return rows
@@ -45,7 +45,7 @@ def test_the_index_leads_from_names_to_reports(spark, make_dir, tmp_path):
     assert [row["row_no"] for row in listed] == ["1", "2", "3"]
     assert [row["course_name"] for row in listed] == [name, name, ""]
     assert all(row["message"] for row in listed)
-    assert len(records(run / listed[0]["folder"] / "peer_review_overview")) == 4
+    assert len(records(run / listed[0]["folder"] / "report=peer_review_overview")) == 4
     sizes = [len(records(run / f"{table}.csv")) for table in ("faults", "warnings", "manifest")]
     assert sizes == [4, 1, 2]
 
