@@ -14,7 +14,8 @@ from rubricate.storage.scratch import materialize
 
 _HASHED_FEATURES = 2**16
 _RIDGE = 0.002
-_MAX_ITERATIONS = 20
+_TOLERANCE = 1e-3
+_MAX_ITERATIONS = 1000
 
 # A run of letters, a run of digits, or any other single character that is not a space.
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}+|\S"
@@ -61,7 +62,10 @@ def _with_prediction(examples: DataFrame) -> DataFrame:
         inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
     )
     regression = LinearRegression(
-        labelCol="share", regParam=_RIDGE, maxIter=_MAX_ITERATIONS, solver="l-bfgs"
+        labelCol="share", regParam=_RIDGE, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, solver="l-bfgs"
     )
     hashed = hashing.transform(examples)
-    return regression.fit(hashed.where(~F.col("held_out"))).transform(hashed)
+    model = regression.fit(hashed.where(~F.col("held_out")))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the fit did not settle within {_MAX_ITERATIONS} steps")
+    return model.transform(hashed)
