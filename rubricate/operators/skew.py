@@ -91,7 +91,8 @@ def measure_spreads(*sides: KeyedRows) -> list[Spread]:
     for side, (rows, _) in enumerate(sides):
         codes.setdefault(rows, []).append(spreads[side].bucket() * len(sides) + side)
     scans = [rows.select(F.explode(F.array(*own))) for rows, own in codes.items()]
-    counts = reduce(DataFrame.union, scans).groupBy("col").count().collect()
+    counted = reduce(DataFrame.union, scans).groupBy("col").count().toArrow()
+    counts = list(zip(*counted.to_pydict().values()))
 
     def hot_buckets(side: int) -> dict[int, int]:
         sizes = {code // len(sides): size for code, size in counts if code % len(sides) == side}

@@ -13,6 +13,7 @@ The last folder names the endpoint. Of several usable files for one page, the hi
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,10 +57,10 @@ def import_pages(spark: SparkSession, pages_folder: str, output_folder: str) ->
     ``stated_id``. The table ``quarantine`` lists the ``path`` and ``problem`` of each unusable
     file.
     """
-    files = read_saved_pages(spark, pages_folder)
     problem = F.when(F.isnull("endpoint"), UNKNOWN_PATH).otherwise(fetch_problem()).alias("problem")
-    files.select("path", problem).dropna().write.parquet(f"{output_folder}/{QUARANTINE}")
     with Scratch(spark) as scratch:
+        files = _saved_fetches(scratch, pages_folder)
+        files.select("path", problem).dropna().write.parquet(f"{output_folder}/{QUARANTINE}")
         parsed = parse_tables(scratch.keep(current_responses(files.dropna(subset="endpoint"))))
 
         def store(name: str) -> None:
@@ -92,31 +93,6 @@ def import_export(
     return Tables.read(spark, output_folder)
 
 
-def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file as a successful fetch with its ``path``; an unknown path has no endpoint."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    bodies = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    # Spark lists an empty file but gives no row for it.
-    listed = spark.createDataFrame(zip(files.inputFiles()), "path STRING")
-    bodies, listed = (rows.withColumn("path", _one_spelling("path")) for rows in (bodies, listed))
-    empty = listed.join(bodies, "path", "left_anti").withColumn("body", F.lit(""))
-
-    course_id, assignment_id, rubric_id, endpoint, page_no, fetch_id = (
-        F.nullif(F.regexp_extract("path", _PAGE_PATH, group), F.lit("")) for group in range(1, 7)
-    )
-    return bodies.union(empty).select(
-        F.coalesce(fetch_id.cast("long"), F.lit(0)).alias("fetch_id"),
-        endpoint.alias("endpoint"),
-        course_id.cast("long").alias("course_id"),
-        assignment_id.cast("long").alias("assignment_id"),
-        rubric_id.cast("long").alias("rubric_id"),
-        page_no.cast("int").alias("page_no"),
-        F.lit(200).alias("status"),
-        "body",
-        "path",
-    )
-
-
 def imported_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record that ``import_pages`` stored, numbered within its listing."""
 
@@ -170,9 +146,34 @@ def listed_people(tables: Tables) -> DataFrame:
     return named.select(*listing, "row_no", "user_id", "assessor_id", "asset_id", "state", "name")
 
 
+def _saved_fetches(scratch: Scratch, folder: str) -> DataFrame:
+    """Every file as a successful fetch with its ``path``; an unknown path has no endpoint."""
+    files = scratch.spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    bodies = scratch.keep(files.select(_one_spelling("_metadata.file_path"), "value"))
+    bodies = bodies.withColumnRenamed("value", "body")
+    # Spark lists an empty file but gives no row for it.
+    listed = scratch.spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), "str")}))
+    empty = listed.select(_one_spelling("path"), F.lit("")).join(bodies, "path", "left_anti")
+
+    course_id, assignment_id, rubric_id, endpoint, page_no, fetch_id = (
+        F.nullif(F.regexp_extract("path", _PAGE_PATH, group), F.lit("")) for group in range(1, 7)
+    )
+    return bodies.union(empty).select(
+        F.coalesce(fetch_id.cast("long"), F.lit(0)).alias("fetch_id"),
+        endpoint.alias("endpoint"),
+        course_id.cast("long").alias("course_id"),
+        assignment_id.cast("long").alias("assignment_id"),
+        rubric_id.cast("long").alias("rubric_id"),
+        page_no.cast("int").alias("page_no"),
+        F.lit(200).alias("status"),
+        "body",
+        "path",
+    )
+
+
 def _one_spelling(path: str) -> Column:
     """Spark spells a path without a host now as ``file:/a`` and now as ``file:///a``."""
-    return F.regexp_replace(path, r"^(\w+):///", "$1:/")
+    return F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path")
 
 
 def _with_all_columns(rows: DataFrame, name: str) -> DataFrame:
