@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rubricate.keys import REVIEWER
 from rubricate.models.fitting import Ascent, fit_by_group, index_by
-from rubricate.operators.skew import lookup
+from rubricate.operators.skew import PinnedRows, lookup
 from rubricate.storage.scratch import materialize
 
 SCHEMA = (
@@ -72,21 +72,9 @@ def _on_cluster(shares: DataFrame, penalty: float, ascent: Ascent) -> DataFrame:
     largest = F.max(F.abs("share"))
     unit = F.when(largest > _MAX_SHARE, largest).otherwise(1.0).alias("unit")
     shares = materialize(lookup(shares, shares.groupBy("course_id").agg(unit), ["course_id"]))
-    unbiased, bias = F.col("share") / F.col("unit") - F.col("estimate"), F.min("estimate")
-
-    def slopes(biases: DataFrame) -> DataFrame:
-        rated = lookup(shares, biases, REVIEWER)
-        works = rated.groupBy(*_WORK).agg(F.avg(unbiased).alias("quality"), F.count("*").alias("n"))
-        return (
-            lookup(rated, works, _WORK)
-            .groupBy(*REVIEWER)
-            .agg(
-                (F.sum(unbiased - F.col("quality")) - penalty * bias).alias("gradient"),
-                (F.sum(1 - 1 / F.col("n")) + penalty).alias("curvature"),
-            )
-        )
-
-    biases = ascent.on_cluster(shares.select(*REVIEWER).distinct(), ["course_id"], slopes)
+    scaled = F.col("share") / F.col("unit")
+    unbiased, bias = scaled - F.col("estimate"), F.min("estimate")
+    biases = _biases(shares.select(*_WORK, "assessor_id", scaled.alias("share")), penalty, ascent)
     rated = lookup(shares, biases, REVIEWER)
 
     def describe(kind: str, subject: str, estimate: Column) -> DataFrame:
@@ -99,3 +87,30 @@ def _on_cluster(shares: DataFrame, penalty: float, ascent: Ascent) -> DataFrame:
 
     submissions = describe("submission", "asset_id", F.avg(unbiased))
     return submissions.unionByName(describe("reviewer", "assessor_id", bias))
+
+
+def _biases(shares: DataFrame, penalty: float, ascent: Ascent) -> DataFrame:
+    """The ratings are held twice, by reviewer and by submission, and only sums pass between."""
+    share = F.col("share")
+    gradient = F.col("excess") - (F.col("given") + penalty) * F.col("estimate")
+
+    with PinnedRows(shares, REVIEWER) as by_reviewer, PinnedRows(shares, _WORK) as by_work:
+
+        def slopes(biases: DataFrame) -> DataFrame:
+            works = (
+                by_reviewer.lookup(biases)
+                .groupBy(*_WORK)
+                .agg(F.avg(share - F.col("estimate")).alias("quality"), F.count("*").alias("n"))
+            )
+            reviewers = (
+                by_work.lookup(works)
+                .groupBy(*REVIEWER)
+                .agg(
+                    F.sum(share - F.col("quality")).alias("excess"),
+                    F.count("*").alias("given"),
+                    (F.sum(1 - 1 / F.col("n")) + penalty).alias("curvature"),
+                )
+            )
+            return biases.join(reviewers, REVIEWER).withColumn("gradient", gradient)
+
+        return ascent.on_cluster(shares.select(*REVIEWER).distinct(), ["course_id"], slopes)

@@ -1,6 +1,6 @@
 """Fitting one model per course or assignment when those range from a seminar to a million people.
 
-Iterating over DataFrames shuffles every row in every pass. Nearly all groups are small enough to be
+Iterating over DataFrames costs several shuffles per pass. Nearly all groups are small enough to be
 shuffled once and iterated over in a task's memory, many groups at a time. Only groups above
 ``spark.rubricate.maxModelRows`` are iterated over as DataFrames, by the whole cluster. Each model
 therefore states its update twice, for NumPy and for Spark, and the tests hold the two together.
@@ -14,15 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rubricate.execution import ship_by_value
 from rubricate.functions.numbers import clamp, is_finite
-from rubricate.operators.skew import lookup, split_crowded
+from rubricate.operators.skew import join_side, lookup, split_crowded
 from rubricate.session import max_model_rows, shuffle_partitions
-from rubricate.storage.scratch import LoopState, Scratch, materialize
+from rubricate.storage.scratch import LoopState, materialize
 
 # An absurd score makes huge estimates, which can only settle to within this part of their size.
 _RESOLUTION = 1e-11
@@ -117,7 +117,8 @@ class Ascent:
     ) -> DataFrame:
         """Add an ``estimate`` to each row of ``subjects``, whose columns are its key.
 
-        ``slopes`` turns a table of estimates into one with ``gradient`` and ``curvature``.
+        ``slopes`` adds ``gradient`` and ``curvature`` to a table of estimates. A pass writes one
+        table; its step is taken as the next pass reads it.
         """
         keys, gradient, curvature = subjects.columns, F.col("gradient"), F.col("curvature")
         fall = F.col("previous") - gradient
@@ -130,15 +131,13 @@ class Ascent:
         moves = {"estimate": F.col("estimate") + step, "step": step, "previous": gradient}
         state = LoopState(subjects)
         state.advance(subjects.withColumns(dict.fromkeys(moves, F.lit(0.0))))
+        moved = state.rows
         for _ in range(self.max_passes):
-            with Scratch(subjects.sparkSession) as scratch:
-                sloped = state.rows.join(slopes(state.rows.select(*keys, "estimate")), keys)
-                sloped, counts = scratch.keep(sloped), Observation()
-                rated = lookup(sloped, sloped.groupBy(*group).agg(rate), group)
-                rated = rated.observe(counts, F.count("rate").alias("moving"))
-                state.advance(rated.withColumns(moves).select(*keys, *moves))
-            if counts.get["moving"] == 0:
+            state.advance(slopes(moved).select(*keys, *moves, gradient, curvature))
+            rates = join_side(state.rows.groupBy(*group).agg(rate).where(F.isnotnull("rate")))
+            if rates is None:
                 return state.rows.select(*keys, "estimate")
+            moved = lookup(state.rows, rates, group).withColumns(moves).select(*keys, *moves)
         raise ArithmeticError(f"the fit did not converge in {self.max_passes} passes")
 
     def _allowance(self, magnitude, curvature):

@@ -10,7 +10,7 @@ the submission and one total per reviewer and rate. A pass is thus linear in the
 """
 
 import math
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rubricate.keys import ASSIGNMENT, SUBMISSION
 from rubricate.models.fitting import Ascent, fit_by_group, index_by
 from rubricate.operators.ordered import OrderedGroups
-from rubricate.operators.skew import lookup
+from rubricate.operators.skew import PinnedRows, lookup
 from rubricate.storage.scratch import materialize
 
 SCHEMA = (
@@ -104,19 +104,21 @@ def _on_cluster(ratings: DataFrame) -> DataFrame:
         totals = F.array(*map(F.sum, factors)).alias("totals")
         return totals, [gradient.alias("gradient"), curvature.alias("curvature")]
 
-    def slopes(estimates: DataFrame) -> DataFrame:
+    def slopes(by_work: PinnedRows, estimates: DataFrame) -> DataFrame:
         extremes = estimates.agg(F.min("estimate"), F.max("estimate")).first()
         totals, per_submission = aggregates(reciprocal_terms(*extremes))
-        played = lookup(games, estimates, SUBMISSION)
+        played = by_work.lookup(estimates)
         played = lookup(played, played.groupBy(*_RATER).agg(totals), _RATER)
-        return played.groupBy(*SUBMISSION).agg(*per_submission)
+        return estimates.join(played.groupBy(*SUBMISSION).agg(*per_submission), SUBMISSION)
 
     records = games.groupBy(*SUBMISSION).agg(
         F.sum("rivals").alias("comparisons"), F.sum("won").alias("wins")
     )
     if games.isEmpty():
         return records.withColumn("strength", F.lit(1.0))
-    estimates = _ASCENT.on_cluster(records.select(*SUBMISSION), ASSIGNMENT, slopes)
+    with PinnedRows(games, SUBMISSION) as by_work:
+        works = records.select(*SUBMISSION)
+        estimates = _ASCENT.on_cluster(works, ASSIGNMENT, partial(slopes, by_work))
     return records.join(estimates, SUBMISSION).withColumn("strength", strength).drop("estimate")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rubricate.keys import REVIEWER, SUBMISSION
 from rubricate.models.fitting import fit_by_group, index_by
-from rubricate.operators.skew import lookup
+from rubricate.operators.skew import PinnedRows
 from rubricate.storage.scratch import LoopState
 
 SCHEMA = (
@@ -60,8 +60,8 @@ def _on_cluster(shares: DataFrame, passes: int) -> DataFrame:
     squared_error = F.sum((F.col("share") - F.col("weighted_share")) ** 2) + _PRIOR_SQUARED_ERROR
     trust = (F.count("*") + _PRIOR_RATINGS) / squared_error
     grades = LoopState(grade(shares, F.lit(1.0)))
-    for _ in range(passes):
-        graded = lookup(shares, grades.rows, SUBMISSION)
-        weights = graded.groupBy(*REVIEWER).agg(trust.alias("weight"))
-        grades.advance(grade(lookup(shares, weights, REVIEWER), F.col("weight")))
+    with PinnedRows(shares, SUBMISSION) as by_work, PinnedRows(shares, REVIEWER) as by_reviewer:
+        for _ in range(passes):
+            weights = by_work.lookup(grades.rows).groupBy(*REVIEWER).agg(trust.alias("weight"))
+            grades.advance(grade(by_reviewer.lookup(weights), F.col("weight")))
     return grades.rows

@@ -11,7 +11,6 @@ criterion and threshold.
 ratings per submission the measures absorb part of the residuals, so both figures run low.
 """
 
-from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -21,12 +20,12 @@ from pyspark.sql import functions as F
 
 from rubricate.functions.numbers import clamp, share_of
 from rubricate.functions.rows import collect_in_order
-from rubricate.keys import CRITERION, RUBRIC
+from rubricate.keys import CRITERION, REVIEWER, RUBRIC
 from rubricate.models.fitting import Ascent, fit_by_group, index_by
 from rubricate.operators.assessments import matchable_assessments, standing_points
 from rubricate.operators.assignments import explode_criteria
 from rubricate.operators.reviews import last_matches, reviews_with_rubric
-from rubricate.operators.skew import lookup
+from rubricate.operators.skew import PinnedRows, lookup
 from rubricate.sources.tables import Tables
 from rubricate.storage.scratch import materialize
 
@@ -163,10 +162,11 @@ def _on_cluster(levels: DataFrame) -> DataFrame:
     sums = [F.sum(term).alias(name) for name, term in terms]
     gradient = (F.col("residual") - _PRIOR_PRECISION * F.col("estimate")).alias("gradient")
     curvature = (F.col("variance") + _PRIOR_PRECISION).alias("curvature")
+    by_work = PinnedRows(assessments, ["course_id", "asset_id"])
 
     def per_subject(estimates: DataFrame) -> DataFrame:
         return (
-            _with_estimates(assessments, estimates)
+            _with_estimates(by_work, estimates)
             .withColumns(chances)
             .select("course_id", residuals)
             .select("*", "subject.*")
@@ -175,10 +175,12 @@ def _on_cluster(levels: DataFrame) -> DataFrame:
         )
 
     def slopes(estimates: DataFrame) -> DataFrame:
-        return per_subject(estimates).select(*_SUBJECT, gradient, curvature)
+        sloped = per_subject(estimates).select(*_SUBJECT, gradient, curvature)
+        return estimates.join(sloped, _SUBJECT)
 
     subjects = levels.select("course_id", F.inline(F.array(*_subjects_of_row()))).distinct()
-    return per_subject(_ASCENT.on_cluster(subjects, ["course_id"], slopes))
+    with by_work:
+        return per_subject(_ASCENT.on_cluster(subjects, ["course_id"], slopes))
 
 
 def _subjects_of_row() -> list[Column]:
@@ -195,13 +197,13 @@ def _subjects_of_row() -> list[Column]:
     return facets + [subject(_THRESHOLD, F.lit(step)) for step in range(1, TOP_LEVEL + 1)]
 
 
-def _with_estimates(assessments: DataFrame, estimates: DataFrame) -> DataFrame:
+def _with_estimates(by_work: PinnedRows, estimates: DataFrame) -> DataFrame:
     """One row per observation, with its subject's estimate for each facet, and ``thresholds``."""
 
-    def add(rows: DataFrame, facet: str) -> DataFrame:
+    def of(facet: str) -> DataFrame:
         keys = ["course_id", *_FACETS[facet][0]]
         own = estimates.where(F.col("facet") == facet).withColumnRenamed("subject_id", keys[1])
-        return lookup(rows, own.select(*keys, F.col("estimate").alias(facet)), keys)
+        return own.select(*keys, F.col("estimate").alias(facet))
 
     thresholds = (
         estimates.where(F.col("facet") == _THRESHOLD)
@@ -215,8 +217,9 @@ def _with_estimates(assessments: DataFrame, estimates: DataFrame) -> DataFrame:
         .agg(difficulties.alias("difficulties"))
         .join(thresholds, "course_id")
     )
+    rated = lookup(by_work.lookup(of("submission")), of("reviewer"), REVIEWER)
     return (
-        lookup(reduce(add, ["submission", "reviewer"], assessments), rubrics, RUBRIC)
+        lookup(rated, rubrics, RUBRIC)
         .select("*", F.inline("marks"))
         .withColumn("criterion", F.col("difficulties")[F.col("criterion_id")])
     )

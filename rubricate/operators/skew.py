@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +112,46 @@ def salted_lookup(
     return spread.join(rows, table, keys, how)
 
 
+class PinnedRows:
+    """Rows that a loop joins on the same ``keys`` in every pass, and that are shuffled only once.
+
+    They are cached in the join's own partitioning and order, with hot keys salted, so a pass moves
+    only the other side. Pass a materialized table: a lost executor's share is rebuilt from it.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        [self._spread] = measure_spreads((rows, keys))
+        self._on = list(keys)
+        if not self._spread.is_even:
+            rows = self._spread.deal(rows, "_salt", F.hash(*rows.columns))
+            self._on.append("_salt")
+        placed = rows.repartition(shuffle_partitions(rows.sparkSession), *self._on)
+        self._rows = placed.sortWithinPartitions(*self._on)
+
+    def lookup(self, table: DataFrame) -> DataFrame:
+        """Left-join the rows to ``table``. The result stays valid after the cache is released."""
+        copied = table if self._spread.is_even else self._spread.copy(table, "_salt")
+        return self._rows.join(copied, self._on, "left").drop("_salt")
+
+    def __enter__(self) -> Self:
+        # The planner learns a cache's partitioning only once it is filled.
+        self._rows.persist().count()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._rows.unpersist()
+
+
+def join_side(table: DataFrame) -> DataFrame | None:
+    """Compute a list of keys for later joins: broadcast if it proves short, None if it is empty."""
+    found = table.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if found.num_rows == 0:
+        return None
+    if found.num_rows > MAX_BROADCAST_KEYS:
+        return materialize(table)
+    return F.broadcast(table.sparkSession.createDataFrame(found, table.schema))
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Mark a join side that is far larger than Spark estimates, as exploded lists are."""
     return table.hint("merge")
@@ -146,14 +187,9 @@ def split_listed(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Like ``split_crowded``, for a caller that has ``listed`` the crowded groups already."""
     group = F.struct(*keys)
-    crowded = listed.select(group.alias("_crowded"))
-    found = crowded.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if found.num_rows == 0:
+    crowded = join_side(listed.select(group.alias("_crowded")))
+    if crowded is None:
         return rows, None
-    if found.num_rows <= MAX_BROADCAST_KEYS:
-        crowded = F.broadcast(rows.sparkSession.createDataFrame(found, crowded.schema))
-    else:
-        crowded = materialize(crowded)
     same_group = group == F.col("_crowded")
     return rows.join(crowded, same_group, "left_anti"), rows.join(crowded, same_group, "left_semi")
 

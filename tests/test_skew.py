@@ -162,3 +162,27 @@ def test_no_task_of_the_overview_holds_a_third_of_its_stage(tmp_path):
     large = {stage: tasks for stage, tasks in rows_read.items() if sum(tasks) >= 20_000}
     assert {case_of[stage] for stage in large} == {"pair", "assignment", "recipient"}
     assert [case_of[stage] for stage, tasks in large.items() if max(tasks) > sum(tasks) / 4] == []
+
+
+@pytest.mark.parametrize("hot_above", [50, 1000], ids=["salted", "even"])
+def test_pinned_rows_are_joined_without_being_shuffled_again(spark, rows, configure, hot_above):
+    configure({MAX_GROUP_ROWS: hot_above, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.shuffle.partitions": 16})
+    table = spark.range(30).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    expected = values(rows.join(table, "key", "left"))
+    with skew.PinnedRows(rows, ["key"]) as pinned:
+        joined = pinned.lookup(table)
+        assert values(joined) == expected
+        assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIRE") == 1
+        sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+        assert (max(sizes)[0] < len(expected) / 4) == (hot_above == 50)
+    assert values(pinned.lookup(table)) == expected
+
+
+def test_a_join_side_is_broadcast_only_if_it_proves_short(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 5)
+    assert skew.join_side(spark.range(0)) is None
+    for size in (5, 6):
+        side = skew.join_side(spark.range(size))
+        assert values(side) == [(key,) for key in range(size)]
+        assert ("broadcast" in side._jdf.queryExecution().analyzed().toString()) == (size == 5)
