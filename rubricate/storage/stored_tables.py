@@ -42,6 +42,10 @@ class Ranges(NamedTuple):
     def number(self) -> Column:
         return F.pmod(F.floor(F.col(self.column) / self.width), F.lit(_MAX_RANGES))
 
+    def numbers_in(self, rows: DataFrame) -> set[int]:
+        """The numbers of the ranges that ``rows`` fall into."""
+        return {number for (number,) in rows.select(self.number()).distinct().collect()}
+
     def numbers_between(self, first: int, last: int) -> set[int]:
         """The numbers of the ranges that hold any value from ``first`` to ``last``."""
         low, high = (math.floor(float(value) / self.width) for value in (first, last))
@@ -113,8 +117,7 @@ class StoredTable:
     def _lookup(self, only: DataFrame | None) -> DataFrame:
         if only is None or self.ranges is None or self.ranges.column not in only.columns:
             return self._contents(None, only)
-        numbers = only.select(self.ranges.number()).distinct().collect()
-        return self._contents({number for (number,) in numbers}, only)
+        return self._contents(self.ranges.numbers_in(only), only)
 
     def _current(self) -> tuple[list[Commit], list[Commit]]:
         """All snapshots, and the changes after the latest of them."""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from rubricate.analytics.score_checks import score_alerts
 from rubricate.functions.numbers import is_finite
-from rubricate.keys import ASSESSMENT_ORDER, MATCH_ORDER, SUBMISSION
+from rubricate.keys import ASSESSMENT_ORDER, MATCH, MATCH_ORDER, SUBMISSION
 from rubricate.operators.assessments import matchable_assessments
-from rubricate.operators.reviews import last_matches, with_rubric
-from rubricate.operators.skew import last_per_key, lookup
+from rubricate.operators.reviews import reviews_with_rubric
+from rubricate.operators.skew import last_per_key
 from rubricate.sources.tables import Tables
+from rubricate.storage.scratch import Scratch
 from rubricate.storage.stored_tables import AppendTable, KeyedTable, Ranges
 from rubricate.streaming.job import StreamJob
 
@@ -48,7 +49,8 @@ class PeerGrades(StreamJob):
     """Each submission's ratings summarised; a reviewer's later assessment replaces their earlier.
 
     Later means later in assessment order, not in arrival, so every batch's best match per reviewer
-    and submission is stored, and the submissions that it concerns are graded again.
+    and submission is stored, and the submissions that it concerns are graded again. The reviews get
+    their rubrics once and are filed by submission, so a batch opens only its own ranges of them.
     """
 
     source = "assessment_pages"
@@ -57,6 +59,7 @@ class PeerGrades(StreamJob):
         super().__init__(spark, folder)
         self.tables = tables
         ids = "course_id BIGINT, assignment_id BIGINT, asset_id BIGINT"
+        self._reviews: DataFrame | None = None
         self.matches = AppendTable(
             spark,
             f"{folder}/matches",
@@ -72,14 +75,22 @@ class PeerGrades(StreamJob):
             _BY_SUBMISSION,
         )
 
+    def prepare(self) -> None:
+        if self._reviews is None:
+            listed = reviews_with_rubric(self.tables).select(*MATCH, "seq", "assignment_id")
+            last = last_per_key(listed.dropna(subset=MATCH), MATCH, ["seq"])
+            filed = last.withColumn("range", _BY_SUBMISSION.number()).hint("rebalance", "range")
+            self._reviews = Scratch(self.spark).keep(filed, "range")
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return matchable_assessments(stream)
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        assessed = changes.select("asset_id").distinct()
-        reviews = lookup(self.tables.peer_reviews, assessed, ["asset_id"], "left_semi")
-        new_matches = last_matches(with_rubric(reviews, self.tables, "inner"), changes)
-        concerned = self.matches.append(new_matches, version).select("asset_id")
+        with self.stored(last_per_key(changes, MATCH, ASSESSMENT_ORDER)) as assessed:
+            ranges = _BY_SUBMISSION.numbers_in(assessed)
+            reviews = self._reviews.where(F.col("range").isin(ranges))
+            new_matches = self.matches.append(assessed.join(reviews, MATCH), version)
+        concerned = new_matches.select("asset_id")
         matches = self.matches.read(only=concerned)
         regraded = (
             last_per_key(matches, ["assessor_id", "asset_id"], MATCH_ORDER)

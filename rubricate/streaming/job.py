@@ -35,6 +35,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self) -> None:
+        """Store what all batches need of the static tables. Called at every start."""
+
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, run in update mode."""
         return stream
@@ -55,6 +58,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run from the checkpoint on: every ``interval``, or else until the input is used up."""
+        self.prepare()
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
             self.changes(stream)

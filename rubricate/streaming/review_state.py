@@ -53,8 +53,9 @@ class ReviewState(StreamJob):
 class WorkloadCounts(StreamJob):
     """The overview's assigned and completed counts for every student and assignment.
 
-    The table starts with zeros for the roster in ``tables``. Each batch recounts the reviewers that
-    it concerns, so that reopened and deleted tasks lower the counts again.
+    Each batch recounts the reviewers that it concerns, so that reopened and deleted tasks lower the
+    counts again. No batch reads the roster in ``tables``: it adds names and zeros to the result, so
+    a student who is enrolled after their events have arrived still gets the right counts.
     """
 
     source = "review_events"
@@ -67,8 +68,8 @@ class WorkloadCounts(StreamJob):
         self.counts = KeyedTable(
             spark,
             f"{folder}/counts",
-            "course_id BIGINT, assignment_id BIGINT, user_id BIGINT, name STRING, "
-            "num_assigned BIGINT, num_completed BIGINT",
+            "course_id BIGINT, assignment_id BIGINT, user_id BIGINT, num_assigned BIGINT, "
+            "num_completed BIGINT",
             [*ASSIGNMENT, "user_id"],
             BY_COURSE,
         )
@@ -77,8 +78,6 @@ class WorkloadCounts(StreamJob):
         return latest_events(stream)
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        zeros = {"num_assigned": F.lit(0), "num_completed": F.lit(0)}
-        self.counts.initialize(self.enrolled.withColumns(zeros))
         concerned = self.tasks.upsert(changes, version).select(*ASSIGNMENT, "assessor_id")
         recounted = (
             self.tasks.read(only=concerned)
@@ -88,7 +87,8 @@ class WorkloadCounts(StreamJob):
                 F.count_if(in_state("completed")).alias("num_completed"),
             )
         )
-        self.counts.upsert(self.enrolled.join(recounted, self.counts.keys), version)
+        self.counts.upsert(recounted, version)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        counted = self.enrolled.join(self.counts.read(), self.counts.keys, "left")
+        return counted.fillna(0, ["num_assigned", "num_completed"])

@@ -16,7 +16,7 @@ from rubricate.streaming.deadlines import OverdueReviews, ReviewTurnaround
 from rubricate.streaming.job import StreamJob
 from rubricate.streaming.pages import PageIngest
 from rubricate.streaming.review_state import ReviewState, WorkloadCounts
-from tests.builders import assessment, at, event, fetch, page, seminar, values, write_rows
+from tests.builders import assessment, at, event, fetch, page, seminar, student, values, write_rows
 from tests.comparison import assert_matches_sql
 from tests.odd_rows import odd_tables
 
@@ -104,6 +104,28 @@ def test_a_revision_without_a_score_withdraws_the_grade(spark, make_dir, tmp_pat
     assert values(job.result()) == []
 
 
+def test_later_batches_do_not_read_the_reviews_again(spark, make_dir, tmp_path):
+    folder = make_dir(**seminar())
+    job = PeerGrades(spark, str(tmp_path), Tables.read(spark, folder))
+    deliver(job, page(assessment(1, 2, 7.0), page_id=1))
+    for table in ("peer_reviews", "assignments", "rubrics"):
+        # Made-up damage, so that any further scan of the table fails.
+        Path(folder, f"{table}.parquet").write_text("unreadable")
+    deliver(job, page(assessment(1, 2, 9.0), page_id=2))
+    assert values(job.result(), "ratings", "mean_score") == [(1, 9.0)]
+
+
+def test_a_student_enrolled_after_their_events_gets_their_counts(spark, make_dir, tmp_path):
+    def with_roster(*people: int) -> WorkloadCounts:
+        folder = make_dir(**seminar(course_users=[student(person) for person in people]))
+        return WorkloadCounts(spark, str(tmp_path), Tables.read(spark, folder))
+
+    columns = ("user_id", "num_assigned", "num_completed")
+    job = deliver(with_roster(1), event(1, "completed", at(hours=1), assessor=5))
+    assert values(job.result(), *columns) == [(1, 0, 0)]
+    assert values(with_roster(1, 5, 6).result(), *columns) == [(1, 0, 0), (5, 1, 1), (6, 0, 0)]
+
+
 def test_bad_or_older_fetches_never_replace_a_good_response(spark, tmp_path):
     failure = fetch(3, "users", None, status=500)
     job = deliver(PageIngest(spark, str(tmp_path)), fetch(2, "users", "[{}, {}]"), failure)
