@@ -11,6 +11,11 @@ import os
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_CHECKPOINT_FILES = "spark.sql.streaming.checkpointFileManagerClass"
+# Spark's default manager goes around ``fs.file.impl``, and starts processes for every rename too.
+_BY_FILE_SYSTEM = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 _CLASS = "LocalFileSystemWithoutChmod"
 _SOURCE = f"""
 import java.nio.file.Files;
@@ -38,12 +43,14 @@ public class {_CLASS} extends LocalFileSystem {{
 
 
 def tune_local_disk(spark: SparkSession) -> None:
-    """Apply the remedy to a new local session, and list folders with one task per core."""
+    """Apply the remedy to a new local session and its streams; list with one task per core."""
     context, jvm = spark.sparkContext, spark._jvm
     if context.master.split("[")[0] != "local" or os.name != "posix":
         return
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, context.defaultParallelism)
+    defaults = {_LISTING_TASKS: context.defaultParallelism, _CHECKPOINT_FILES: _BY_FILE_SYSTEM}
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
     hadoop = jvm.org.apache.hadoop
     settings = hadoop.conf.Configuration(context._jsc.hadoopConfiguration())
