@@ -14,6 +14,7 @@ Gravano, 2000):
 Everything is built from Spark's own functions; no text enters a Python worker.
 """
 
+import codecs
 import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -83,6 +84,9 @@ class Bootstrap:
 
     Its confidence is the summed confidence of its instances of one kind, divided by the number of
     all its instances plus ``doubt``. By default, five seeds among six instances are just enough.
+
+    A caller's seeds are a few of many, so an unknown instance shaped like one of them counts
+    neither for nor against a pattern. Three seeds can thus vouch for a context of any frequency.
     """
 
     min_confidence: float = 0.6
@@ -104,24 +108,25 @@ def find_personal_data(
     result, whether its id is null or repeats; repeats add no evidence. Of equally confident kinds
     the last in the alphabet wins. Other columns are ignored.
     """
-    document = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document")
-    with Scratch(docs.sparkSession) as scratch:
-        mentions = scratch.keep(find_mentions(docs.select(document, "text")))
-        known = learn_identifiers(mentions, seeds, bootstrap)
-        proven = mentions.where(F.isnotnull("kind")).withColumn("confidence", F.lit(1.0))
-        others = mentions.where(F.isnull("kind")).drop("kind")
-        learned = lookup(others, known.drop("round"), ["instance"], "inner")
-        found = proven.withColumn("by_rule", F.lit(True)).unionByName(
-            learned.withColumn("by_rule", F.lit(False))
-        )
-        rank = F.array_position(F.array_append(F.lit(list(RULES)), F.col("kind")), F.col("kind"))
-        span = F.struct("start", "end", "kind", "confidence", "by_rule").alias("span")
-        in_order = F.sort_array(F.collect_list(F.struct("start", rank, span)))["span"]
-        spans = materialize(found.groupBy("document").agg(in_order.alias("spans")))
-    listed = docs.select(document).join(spans, "document", "left")
+    listed = docs.select(_document()).join(_spans(docs, seeds, bootstrap), "document", "left")
     return listed.select("document.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def redact(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """``docs`` with each span of ``find_personal_data`` replaced by its kind, as in ``[email]``.
+
+    Spans that overlap become one, named after the first. All other text, of any length, stays as it
+    is, as do null texts, repeated rows and all other columns, whatever their names.
+    """
+    packed = docs.select(_document(), F.struct("*").alias("row"))
+    text = F.col("row.text")
+    text = F.when(F.isnull("spans"), text).otherwise(_masked(text, F.col("spans")))
+    listed = packed.join(_spans(docs, seeds, bootstrap), "document", "left")
+    return listed.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def find_mentions(texts: DataFrame) -> DataFrame:
     """Every proven or possible identifier in ``text``, once for each key ``document``.
 
@@ -172,8 +177,13 @@ def learn_identifiers(
     known.advance(known.rows)
     with Scratch(mentions.sparkSession) as scratch:
         edges = scratch.keep(pattern_graph(mentions, bootstrap))
+        alike = None if seeds is None else scratch.keep(_look_alikes(edges, seeds))
         for number in itertools.count(1):
-            trusted = trusted_patterns(edges, known.rows, bootstrap)
+            evidence = known.rows
+            if alike is not None:
+                undecided = alike.join(evidence, "instance", "left_anti")
+                evidence = evidence.unionByName(undecided, allowMissingColumns=True)
+            trusted = trusted_patterns(edges, evidence, bootstrap)
             reached = lookup(edges, trusted, ["pattern"], "inner").groupBy("instance")
             best = reached.agg(F.max(F.struct("confidence", "kind")).alias("best"))
             unseen = best.join(known.rows, "instance", "left_anti")
@@ -198,17 +208,77 @@ def pattern_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> Da
 def trusted_patterns(
     edges: DataFrame, known: DataFrame, bootstrap: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """Each ``pattern`` of the graph that the ``known`` instances make confident of a ``kind``."""
+    """Each ``pattern`` of the graph that the ``known`` instances make confident of a ``kind``.
+
+    An instance whose confidence is null is left out of that kind's count.
+    """
     # Decimals add up exactly, so the order of the rows cannot tip a pattern over the threshold.
     support = F.sum(F.col("confidence").cast("DECIMAL(10, 9)")).cast("double")
+    counted = F.max("instances") - F.count_if(F.isnull("confidence"))
     return (
         lookup(edges, known, ["instance"], "inner")
         .groupBy("pattern", "kind")
-        .agg((support / (F.max("instances") + bootstrap.doubt)).alias("confidence"))
+        .agg(F.try_divide(support, counted + bootstrap.doubt).alias("confidence"))
         .where(F.col("confidence") >= bootstrap.min_confidence)
     )
 
 
+def _spans(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
+    """The ordered ``spans`` of each ``document`` that has any."""
+    with Scratch(docs.sparkSession) as scratch:
+        mentions = scratch.keep(find_mentions(docs.select(_document(), "text")))
+        known = learn_identifiers(mentions, seeds, bootstrap)
+        proven = mentions.where(F.isnotnull("kind")).withColumn("confidence", F.lit(1.0))
+        others = mentions.where(F.isnull("kind")).drop("kind")
+        learned = lookup(others, known.drop("round"), ["instance"], "inner")
+        found = proven.withColumn("by_rule", F.lit(True)).unionByName(
+            learned.withColumn("by_rule", F.lit(False))
+        )
+        rank = F.array_position(F.array_append(F.lit(list(RULES)), F.col("kind")), F.col("kind"))
+        span = F.struct("start", "end", "kind", "confidence", "by_rule").alias("span")
+        in_order = F.sort_array(F.collect_list(F.struct("start", rank, span)))["span"]
+        return materialize(found.groupBy("document").agg(in_order.alias("spans")))
+
+
+def _look_alikes(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``instance`` of the graph with every ``kind`` that has a seed of the same shape.
+
+    A shape is a length, the places of punctuation, and whether there is any letter.
+    """
+    outline = F.regexp_replace("instance", r"[\p{L}0-9]", "x")
+    shape = F.concat(outline, F.col("instance").rlike(r"\p{L}").cast("string")).alias("shape")
+    shapes = seeds.select("kind", _instance(F.col("value"))).select("kind", shape).dropna()
+    instances = edges.select("instance").distinct().select("instance", shape)
+    return lookup(instances, shapes.distinct(), ["shape"], "inner").drop("shape")
+
+
+def _document() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document")
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with its spans replaced. UTF-32 lets every piece be cut without a scan up to it."""
+
+    def cut(prepared: Column) -> Column:
+        wide, ends = prepared["wide"], prepared["ends"]
+
+        def kept(start: Column, end: Column) -> Column:
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            # Decoding drops one leading byte order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+        def up_to(span: Column, number: Column) -> Column:
+            mask = F.format_string("[%s]", span["kind"])
+            free_from, start = ends[number], span["start"]
+            return F.when(start >= free_from, F.concat(kept(free_from, start), mask))
+
+        rest = kept(F.array_max(ends), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0).alias("ends")
+    return let(F.struct(F.encode(text, "UTF-32").alias("wide"), ends), cut)
+
+
 def _matches(text: Column, kind: str | None, rule: Rule) -> Column:
     """A rule's matches in order, each with the length of the ``gap`` before it and its context."""
 

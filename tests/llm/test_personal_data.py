@@ -14,6 +14,7 @@ from rubricate.llm.personal_data import (
     find_mentions,
     find_personal_data,
     learn_identifiers,
+    redact,
 )
 from rubricate.storage.scratch import materialize
 from tests.llm.corpora import bag, odd_rows, odd_table, prose, table
@@ -130,6 +131,43 @@ def test_own_seeds_teach_a_new_kind(spark):
     assert learned_in(spark, texts, seeds=known) == [("student", text[-7:]) for text in texts]
 
 
+def test_a_few_seeds_find_all_held_out_tokens_of_the_sample_documents(spark, medium_dir):
+    docs = jobs.read(spark, medium_dir, "documents")
+    tokens = {
+        (doc_id, *match.span(1)): match[1].lower()
+        for doc_id, text in docs.select("doc_id", "text").collect()
+        for match in re.finditer(r'token = "(\w+)"', text or "", re.IGNORECASE)
+    }
+    seeds = [("secret", token) for token in sorted(set(tokens.values()))[:4]]
+    found = find_personal_data(docs, spark.createDataFrame(seeds, "kind STRING, value STRING"))
+    learned = found.selectExpr("doc_id", "inline(spans)").where("NOT by_rule")
+    assert bag(learned.select("doc_id", "start", "end")) == bag(tokens)
+    assert len(set(tokens.values())) > 2 * len(seeds)
+
+
+def test_seeds_vouch_for_a_frequent_context_but_not_for_a_general_one(spark):
+    numbers = [f"S{n:07d}" for n in range(500)]
+    texts = [f"Student number: {number}" for number in numbers]
+    texts += [f"See the {value}" for value in [*numbers[:4], *(f"RFC{n:04d}" for n in range(9))]]
+    seeds = spark.createDataFrame([("student", own) for own in numbers[:4]], ["kind", "value"])
+    expected = [("student", number) for number in [*numbers, *numbers[:4]]]
+    assert sorted(learned_in(spark, texts, seeds=seeds)) == sorted(expected)
+
+
+def test_redaction_replaces_spans_and_nothing_else(spark):
+    cases = {
+        "\ufeff\U0001f600 a@b.org\ufeff, 10.0.0.1\n": "\ufeff\U0001f600 [email]\ufeff, [ip]\n",
+        "root@10.0.0.1.example.org or 10.0.0.2": "[email] or [ip]",
+        CARD: "[card]",
+        "é 1.2.3.4 " * 30_000: "é [ip] " * 30_000,
+    }
+    docs = table(spark, list(enumerate(cases))).selectExpr("*", "1 AS spans", "2 AS row")
+    expected = [(number, text, 1, 2) for number, text in enumerate(cases.values())]
+    assert bag(redact(docs).select("doc_id", "text", "spans", "row")) == bag(expected)
+    assert bag(redact(odd_table(spark))) == bag(odd_table(spark))
+    assert redact(docs.limit(0)).isEmpty()
+
+
 def test_copies_and_general_words_are_no_evidence(spark):
     texts = ["Our hotline +44 20 7946 0000"] * 50 + ["Our hotline 2024-01-15"]
     texts += [f"See the +44 20 7946 01{n:02d}" for n in range(10)]
