@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rubricate.execution import concurrently
 from rubricate.functions.cells import (
     comment_label,
     list_cell,
@@ -20,6 +21,7 @@ from rubricate.functions.cells import (
 from rubricate.functions.numbers import plain_decimal
 from rubricate.keys import ASSIGNMENT, CRITERION, MATCH_ORDER, RUBRIC
 from rubricate.operators.assignments import explode_criteria, rubric_facts
+from rubricate.operators.matching import Matcher
 from rubricate.operators.reviews import assessed_assignments
 from rubricate.operators.skew import lookup
 from rubricate.reports.detail import detail_rows
@@ -106,8 +108,10 @@ class MatchedReviews:
 
     def __init__(self, tables: Tables, covered: DataFrame | None, comments: bool):
         self.tables, self.covered, self.comments = tables, covered, comments
-        self.layouts = materialize(detail_layouts(tables, covered))
-        self.rows = materialize(detail_rows(tables, comments=comments, layouts=self.layouts))
+        steps = [lambda: materialize(detail_layouts(tables, covered)), lambda: Matcher.of(tables)]
+        self.layouts, matcher = concurrently(tables.peer_reviews.sparkSession, steps)
+        rows = detail_rows(tables, comments=comments, layouts=self.layouts, matcher=matcher)
+        self.rows = materialize(rows)
 
     def detail(self) -> CsvReport:
         """The same report as ``wide_detail``."""
