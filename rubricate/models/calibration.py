@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rubricate.keys import REVIEWER
 from rubricate.models.fitting import Ascent, fit_by_group, index_by
-from rubricate.operators.skew import PinnedRows, lookup
+from rubricate.operators.skew import PinnedRows, lookup, never_broadcast
 from rubricate.storage.scratch import materialize
 
 SCHEMA = (
@@ -111,6 +111,7 @@ def _biases(shares: DataFrame, penalty: float, ascent: Ascent) -> DataFrame:
                     (F.sum(1 - 1 / F.col("n")) + penalty).alias("curvature"),
                 )
             )
-            return biases.join(reviewers, REVIEWER).withColumn("gradient", gradient)
+            summed = biases.join(never_broadcast(reviewers), REVIEWER)
+            return summed.withColumn("gradient", gradient)
 
         return ascent.on_cluster(shares.select(*REVIEWER).distinct(), ["course_id"], slopes)

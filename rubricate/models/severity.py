@@ -25,7 +25,7 @@ from rubricate.models.fitting import Ascent, fit_by_group, index_by
 from rubricate.operators.assessments import matchable_assessments, standing_points
 from rubricate.operators.assignments import explode_criteria
 from rubricate.operators.reviews import last_matches, reviews_with_rubric
-from rubricate.operators.skew import PinnedRows, lookup
+from rubricate.operators.skew import PinnedRows, lookup, never_broadcast
 from rubricate.sources.tables import Tables
 from rubricate.storage.scratch import materialize
 
@@ -176,7 +176,7 @@ def _on_cluster(levels: DataFrame) -> DataFrame:
 
     def slopes(estimates: DataFrame) -> DataFrame:
         sloped = per_subject(estimates).select(*_SUBJECT, gradient, curvature)
-        return estimates.join(sloped, _SUBJECT)
+        return estimates.join(never_broadcast(sloped), _SUBJECT)
 
     subjects = levels.select("course_id", F.inline(F.array(*_subjects_of_row()))).distinct()
     with by_work:
@@ -217,7 +217,8 @@ def _with_estimates(by_work: PinnedRows, estimates: DataFrame) -> DataFrame:
         .agg(difficulties.alias("difficulties"))
         .join(thresholds, "course_id")
     )
-    rated = lookup(by_work.lookup(of("submission")), of("reviewer"), REVIEWER)
+    # People's estimates grow with the class, and a broadcast would gather them in every pass.
+    rated = lookup(by_work.lookup(of("submission")), never_broadcast(of("reviewer")), REVIEWER)
     return (
         lookup(rated, rubrics, RUBRIC)
         .select("*", F.inline("marks"))

@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rubricate.session import max_group_rows, shuffle_partitions
+from rubricate.session import max_group_rows, max_model_rows, shuffle_partitions
 from rubricate.storage.scratch import materialize
 
 MAX_BROADCAST_KEYS = 50_000
@@ -20,6 +20,7 @@ KeyedRows = tuple[DataFrame, Sequence[str]]
 _BUCKETS_PER_TASK = 64
 _SALTS_PER_TASK = 16
 _LEAST_HOT_ROWS = 1000
+_PINNED_TASKS_PER_CORE = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -117,6 +118,8 @@ class PinnedRows:
 
     They are cached in the join's own partitioning and order, with hot keys salted, so a pass moves
     only the other side. Pass a materialized table: a lost executor's share is rebuilt from it.
+
+    Every pass pays for each task again, so there are only as many as the cores or the rows need.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -125,13 +128,19 @@ class PinnedRows:
         if not self._spread.is_even:
             rows = self._spread.deal(rows, "_salt", F.hash(*rows.columns))
             self._on.append("_salt")
-        placed = rows.repartition(shuffle_partitions(rows.sparkSession), *self._on)
+        spark = rows.sparkSession
+        for_cores = _PINNED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        needed = max(for_cores, math.ceil(rows.count() / max(max_model_rows(spark), 1)))
+        placed = rows.repartition(min(shuffle_partitions(spark), needed), *self._on)
         self._rows = placed.sortWithinPartitions(*self._on)
 
     def lookup(self, table: DataFrame) -> DataFrame:
-        """Left-join the rows to ``table``. The result stays valid after the cache is released."""
+        """Left-join the rows to ``table``. The result stays valid after the cache is released.
+
+        The table is not broadcast, which would take it through the driver in every pass.
+        """
         copied = table if self._spread.is_even else self._spread.copy(table, "_salt")
-        return self._rows.join(copied, self._on, "left").drop("_salt")
+        return self._rows.join(never_broadcast(copied), self._on, "left").drop("_salt")
 
     def __enter__(self) -> Self:
         # The planner learns a cache's partitioning only once it is filled.
@@ -153,7 +162,7 @@ def join_side(table: DataFrame) -> DataFrame | None:
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
-    """Mark a join side that is far larger than Spark estimates, as exploded lists are."""
+    """Have a join shuffle its sides, however small Spark estimates ``table`` to be."""
     return table.hint("merge")
 
 
