@@ -1,6 +1,7 @@
 """The Spark session the jobs are meant to run in, and the library's own settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -10,15 +11,14 @@ from rubricate.local_disk import tune_local_disk
 MAX_FILE_ROWS = "spark.rubricate.maxFileRows"
 MAX_GROUP_ROWS = "spark.rubricate.maxGroupRows"
 MAX_MODEL_ROWS = "spark.rubricate.maxModelRows"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The change feed has no lateness bound, so streaming state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Passes of a fit and micro-batches repeat their plans. Generated code is reused only if it is
     # still cached and has the same class loader, and isolation gives each cloned session its own.
@@ -40,6 +40,19 @@ def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def library_default(spark: SparkSession, key: str) -> Iterator[None]:
+    """Apply one of ``SESSION_DEFAULTS`` for a while, unless the session has set it itself."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, SESSION_DEFAULTS[key])
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

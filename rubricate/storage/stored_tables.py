@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from rubricate.operators.skew import last_per_key, lookup
 from rubricate.storage.folders import Folder
+from rubricate.storage.scratch import Scratch
 
 REMOVED = "_removed"
 
@@ -157,12 +158,24 @@ class StoredTable:
         if self.ranges is None:
             rows.write.parquet(f"{self._folder(commit)}/{_RANGE}=0")
         else:
-            filed = rows.withColumn(_RANGE, self.ranges.number()).hint("rebalance", _RANGE)
-            filed.write.partitionBy(_RANGE).parquet(self._folder(commit))
+            self._write_ranges(rows.withColumn(_RANGE, self.ranges.number()), self._folder(commit))
         self._markers.create_file(commit.name)
         self._written.add(commit)
         return commit
 
+    def _write_ranges(self, rows: DataFrame, folder: str) -> None:
+        """Gather each range in few tasks. Otherwise every task would write a file for every range.
+
+        Rebalancing needs adaptive execution, which Spark turns off in a stateful micro-batch. Such
+        rows are cut at sampled boundaries instead, and stored first so that they are computed once.
+        """
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            rows.hint("rebalance", _RANGE).write.partitionBy(_RANGE).parquet(folder)
+            return
+        with Scratch(self.spark) as scratch:
+            order = [_RANGE, self.ranges.column, F.hash(*rows.columns)]
+            scratch.keep(rows).repartitionByRange(*order).write.partitionBy(_RANGE).parquet(folder)
+
     def _parts(self, commit: Commit, numbers: Collection[int] | None = None) -> dict[int, str]:
         """A commit's folder for each range that it holds, or for each of ``numbers``."""
         folder = self._folder(commit)

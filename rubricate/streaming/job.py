@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rubricate.session import STATE_STORE, library_default
 from rubricate.sources import schemas
 from rubricate.storage.scratch import Scratch
 
@@ -60,14 +61,15 @@ class StreamJob(ABC):
         """Run from the checkpoint on: every ``interval``, or else until the input is used up."""
         self.prepare()
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return (
+        writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
             .foreachBatch(lambda changes, batch_id: self.apply(changes, batch_id + 1))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with library_default(stream.sparkSession, STATE_STORE):
+            return writer.start()
 
     def read_inbox(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that arrive in the folder ``inbox``, as a stream."""

@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rubricate.plans.statements import statement
+from rubricate.session import STATE_STORE
 from rubricate.sources.tables import Tables
+from rubricate.storage.stored_tables import BY_COURSE
 from rubricate.streaming.activity import HourlyActivity, ReviewerSittings
 from rubricate.streaming.assessments import PeerGrades, ScoreAlerts
 from rubricate.streaming.deadlines import OverdueReviews, ReviewTurnaround
@@ -132,3 +134,27 @@ def test_bad_or_older_fetches_never_replace_a_good_response(spark, tmp_path):
     deliver(job, fetch(1, "users", "[]"), failure)
     assert values(job.result(), "fetch_id", "records", "body") == [(2, 2, "[{}, {}]")]
     assert values(job.quarantine.read(), "fetch_id", "problem") == [(3, "failed")]
+
+
+def assigned_all_over(ranges: int, people: int) -> list[dict]:
+    """One assigned task for each person in one course of each stored range."""
+    return [
+        event(n * people + who, "assigned", at(hours=0), who, course_id=n * BY_COURSE.width + 1)
+        for n in range(ranges)
+        for who in range(people)
+    ]
+
+
+def test_a_batch_does_not_write_a_file_per_task_and_range(spark, make_dir, tmp_path):
+    job = WorkloadCounts(spark, str(tmp_path), Tables.read(spark, make_dir(**seminar())))
+    deliver(job, *assigned_all_over(ranges=10, people=30))
+    assert values(job.result(), "user_id", "num_assigned") == [(who, 1) for who in (1, 2, 3, 4)]
+    assert 10 <= len(list(tmp_path.glob("tasks/**/*.parquet"))) <= 12
+
+
+def test_state_stays_off_the_heap_in_a_session_that_chose_no_store(spark, configure, tmp_path):
+    configure({STATE_STORE: spark.conf.get(STATE_STORE)})
+    spark.conf.unset(STATE_STORE)
+    deliver(ReviewState(spark, str(tmp_path)), event(1, "assigned", at(hours=0)))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
