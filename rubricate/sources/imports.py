@@ -27,6 +27,7 @@ from rubricate.sources import schemas
 from rubricate.sources.order import number_table
 from rubricate.sources.responses import BODY_TYPES, current_responses, fetch_problem, parse_tables
 from rubricate.sources.tables import Tables, write_input_table
+from rubricate.storage.file_trees import read_large_tree, reading_tasks
 from rubricate.storage.folders import Folder
 from rubricate.storage.scratch import Scratch
 
@@ -148,17 +149,10 @@ def listed_people(tables: Tables) -> DataFrame:
 
 def _saved_fetches(scratch: Scratch, folder: str) -> DataFrame:
     """Every file as a successful fetch with its ``path``; an unknown path has no endpoint."""
-    files = scratch.spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    bodies = scratch.keep(files.select(_one_spelling("_metadata.file_path"), "value"))
-    bodies = bodies.withColumnRenamed("value", "body")
-    # Spark lists an empty file but gives no row for it.
-    listed = scratch.spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), "str")}))
-    empty = listed.select(_one_spelling("path"), F.lit("")).join(bodies, "path", "left_anti")
-
     course_id, assignment_id, rubric_id, endpoint, page_no, fetch_id = (
         F.nullif(F.regexp_extract("path", _PAGE_PATH, group), F.lit("")) for group in range(1, 7)
     )
-    return bodies.union(empty).select(
+    return _saved_bodies(scratch, folder).select(
         F.coalesce(fetch_id.cast("long"), F.lit(0)).alias("fetch_id"),
         endpoint.alias("endpoint"),
         course_id.cast("long").alias("course_id"),
@@ -171,6 +165,28 @@ def _saved_fetches(scratch: Scratch, folder: str) -> DataFrame:
     )
 
 
+def _saved_bodies(scratch: Scratch, folder: str) -> DataFrame:
+    """Every file's ``path``, as a URI, and its ``body``. Each is opened once."""
+    spark = scratch.spark
+    if (files := read_large_tree(spark, folder)) is not None:
+        body = F.col("content").cast("string").alias("body")
+        return scratch.keep(files.select(_escaped(F.col("path")), body))
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    bodies = files.select(_one_spelling("_metadata.file_path"), F.col("value").alias("body"))
+    bodies = scratch.keep(bodies.coalesce(reading_tasks(spark)))
+    # Spark lists an empty file but gives no row for it.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), "str")}))
+    empty = listed.select(_one_spelling("path"), F.lit("")).join(bodies, "path", "left_anti")
+    return bodies.union(empty)
+
+
+def _escaped(path: Column) -> Column:
+    """A path with percent codes for the signs that a URI cannot hold."""
+    for sign in '% "#<>?[\\]^`{|}':
+        path = F.replace(path, F.lit(sign), F.lit(f"%{ord(sign):02X}"))
+    return path.alias("path")
+
+
 def _one_spelling(path: str) -> Column:
     """Spark spells a path without a host now as ``file:/a`` and now as ``file:///a``."""
     return F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path")
