@@ -14,13 +14,14 @@ from functools import cache, partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rubricate.keys import ASSIGNMENT, SUBMISSION
 from rubricate.models.fitting import Ascent, fit_by_group, index_by
 from rubricate.operators.ordered import OrderedGroups
-from rubricate.operators.skew import PinnedRows, lookup
+from rubricate.operators.skew import PinnedRows, lookup, never_broadcast
+from rubricate.session import max_group_rows
 from rubricate.storage.scratch import materialize
 
 SCHEMA = (
@@ -88,12 +89,18 @@ def _in_task(ratings: pd.DataFrame) -> pd.DataFrame:
 
 
 def _on_cluster(ratings: DataFrame) -> DataFrame:
+    """A reviewer's totals are dozens of numbers, far more than the few ratings that most give.
+
+    So the ratings are shuffled to their reviewer, and the totals are used where they are summed.
+    Only a reviewer with too many ratings for one task has them summed apart and joined back.
+    """
     games = materialize(_with_wins(ratings))
-    strength = F.exp("estimate")
+    strength, is_busy = F.exp("estimate"), F.col("rivals") >= max_group_rows(games.sparkSession)
+    any_busy = not games.where(is_busy).isEmpty()
 
     @cache
-    def aggregates(terms: Terms) -> tuple[Column, list[Column]]:
-        """A reviewer's ``totals``, and a submission's slopes given those."""
+    def aggregates(terms: Terms) -> tuple[Column, Column, list[Column]]:
+        """A reviewer's ``totals`` by grouping and by a window, and a submission's slopes."""
         factors = [F.exp(-rate * strength) for _, rate in terms]
         inverse_sum = sum(
             weight * own * (F.col("totals")[index] - own)
@@ -102,14 +109,20 @@ def _on_cluster(ratings: DataFrame) -> DataFrame:
         expected_wins = F.sum(strength * inverse_sum / F.col("rivals"))
         gradient, curvature = _slopes(F.sum("won"), expected_wins, F.count("*"), F.min(strength))
         totals = F.array(*map(F.sum, factors)).alias("totals")
-        return totals, [gradient.alias("gradient"), curvature.alias("curvature")]
+        in_place = F.array(*(F.sum(own).over(Window.partitionBy(*_RATER)) for own in factors))
+        return totals, in_place, [gradient.alias("gradient"), curvature.alias("curvature")]
 
     def slopes(by_work: PinnedRows, estimates: DataFrame) -> DataFrame:
         extremes = estimates.agg(F.min("estimate"), F.max("estimate")).first()
-        totals, per_submission = aggregates(reciprocal_terms(*extremes))
+        totals, in_place, per_submission = aggregates(reciprocal_terms(*extremes))
         played = by_work.lookup(estimates)
-        played = lookup(played, played.groupBy(*_RATER).agg(totals), _RATER)
-        return estimates.join(played.groupBy(*SUBMISSION).agg(*per_submission), SUBMISSION)
+        gathered = played.where(~is_busy).repartition(*_RATER).sortWithinPartitions(*_RATER)
+        totalled = gathered.withColumn("totals", in_place)
+        if any_busy:
+            busy = played.where(is_busy)
+            totalled = totalled.unionByName(lookup(busy, busy.groupBy(*_RATER).agg(totals), _RATER))
+        sloped = totalled.groupBy(*SUBMISSION).agg(*per_submission)
+        return estimates.join(never_broadcast(sloped), SUBMISSION)
 
     records = games.groupBy(*SUBMISSION).agg(
         F.sum("rivals").alias("comparisons"), F.sum("won").alias("wins")

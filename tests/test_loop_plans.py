@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from rubricate.models import severity
-from rubricate.session import MAX_MODEL_ROWS
+from rubricate.models import ranking, severity
+from rubricate.session import MAX_GROUP_ROWS, MAX_MODEL_ROWS
 from rubricate.storage.scratch import LoopState
+from tests.comparison import assert_same_rows
 
 
 class PassReached(Exception):
@@ -53,3 +54,25 @@ def test_only_the_estimates_of_rubrics_are_broadcast(spark, configure, first_pas
     plan = first_pass(lambda: severity.measures(levels), "gradient")
     for schema in schemas(plan, "BroadcastExchange"):
         assert "thresholds" in schema or "difficulties" in schema
+
+
+@pytest.fixture
+def ratings(spark) -> DataFrame:
+    """One reviewer of three submissions, and one of two."""
+    scores = [(1, 1, 5.0), (1, 2, 3.0), (1, 3, 3.0), (2, 2, 4.0), (2, 3, 4.0)]
+    names = ["course_id", "assignment_id", "assessor_id", "asset_id", "score"]
+    return spark.createDataFrame([(1, 1, *score) for score in scores], names)
+
+
+def test_an_ordinary_reviewers_totals_are_never_moved(configure, first_pass, ratings):
+    configure({MAX_MODEL_ROWS: 2})
+    plan = first_pass(lambda: ranking.strengths(ratings), "gradient")
+    widths = [node.schema().size() for node in plan if node.nodeName() == "Exchange"]
+    assert max(widths) < 10
+    assert "totals" not in "".join(schemas(plan, "Exchange") + schemas(plan, "BroadcastExchange"))
+
+
+def test_busy_and_ordinary_reviewers_rank_together(configure, ratings):
+    in_task = ranking.strengths(ratings).toArrow()
+    configure({MAX_MODEL_ROWS: 2, MAX_GROUP_ROWS: 2})
+    assert_same_rows(ranking.strengths(ratings).toArrow(), in_task)
