@@ -22,7 +22,8 @@ from rubricate.operators.assignments import explode_criteria
 from rubricate.operators.comments import explode_comments
 from rubricate.operators.ordered import number_rows
 from rubricate.operators.reviews import last_matches, reviews_with_rubric
-from rubricate.operators.skew import lookup
+from rubricate.operators.skew import PinnedRows, lookup, split_crowded
+from rubricate.session import max_group_rows, shuffle_partitions
 from rubricate.sources.tables import Tables
 from rubricate.storage.scratch import LoopState, Scratch, materialize
 
@@ -59,7 +60,10 @@ def themes(comments: DataFrame) -> DataFrame:
     as a small one on its own, is described by the terms that recur in it.
     """
     with Scratch(comments.sparkSession) as scratch:
-        links = materialize(_thematic(scratch.keep(_term_counts(comments)), scratch))
+        texts = comments.where(F.isnotnull("text")).select(*_POOL, "share", "text")
+        texts = scratch.keep(texts.withColumn("number", F.monotonically_increasing_id()))
+        counts = scratch.keep(_term_counts(texts, scratch))
+        links = materialize(_thematic(counts, texts.count(), scratch))
     terms = _propagate(links)
     rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("support"), "term"))
     leading = terms.withColumn("rank", rank).where(F.col("rank") <= _TERMS_PER_LABEL)
@@ -68,7 +72,7 @@ def themes(comments: DataFrame) -> DataFrame:
     labels = number_rows(labels, ["all"], ["theme"], "topic_id")
     per_theme = (
         lookup(links, terms, ["term"])
-        .groupBy("pool.course_id", "pool.assignment_id", "theme")
+        .groupBy(*ASSIGNMENT, "theme")
         .agg(
             F.sum("mentions").alias("mentions"),
             F.try_divide(F.sum("share_sum"), F.sum("scored")).alias("mean_share"),
@@ -80,45 +84,58 @@ def themes(comments: DataFrame) -> DataFrame:
     )
 
 
-def _term_counts(comments: DataFrame) -> DataFrame:
-    """Per pool and term: the comments with it, and whether it ``recurs`` in different texts."""
-    # Every comment also holds the empty term, whose count is thus the size of its pool.
-    terms = F.explode(F.array_append(F.array_distinct(words("text")), "")).alias("term")
-    texts = comments.select(F.struct(*_POOL).alias("pool"), "share", "text")
-    return (
-        texts.withColumn("digest", F.xxhash64("text"))
-        .select("pool", "share", "digest", terms)
-        .groupBy("pool", "term")
-        .agg(
-            F.count("*").alias("mentions"),
-            (F.min("digest") != F.max("digest")).alias("recurs"),
-            F.count("share").alias("scored"),
-            F.sum("share").alias("share_sum"),
+def _term_counts(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per pool and term: the comments with it, and whether it ``recurs`` in different texts.
+
+    ``pool`` is the number of a pool's first comment, and ``size`` counts its comments. A text is
+    much smaller than its terms' counts, so an ordinary pool's texts meet before they are split.
+    """
+    ordinary, crowded = split_crowded(texts, _POOL, max_group_rows(scratch.spark))
+    facts = {"pool": F.min("number"), "size": F.count("*")}
+
+    def count_terms(pooled: DataFrame) -> DataFrame:
+        return (
+            pooled.withColumn("digest", F.xxhash64("text"))
+            .withColumn("term", F.explode(F.array_distinct(words("text"))))
+            .groupBy(*_POOL, *facts, "term")
+            .agg(
+                F.count("*").alias("mentions"),
+                (F.min("digest") != F.max("digest")).alias("recurs"),
+                F.count("share").alias("scored"),
+                F.sum("share").alias("share_sum"),
+            )
+            .drop("criterion_id")
         )
-    )
+
+    in_pool = {name: fact.over(Window.partitionBy(*_POOL)) for name, fact in facts.items()}
+    gathered = ordinary.repartition(shuffle_partitions(scratch.spark), *_POOL)
+    counts = count_terms(gathered.withColumns(in_pool))
+    if crowded is None:
+        return counts
+    crowded = crowded.withColumn("key", F.struct(*_POOL))
+    pools = crowded.groupBy("key").agg(*(fact.alias(name) for name, fact in facts.items()))
+    return counts.unionByName(count_terms(lookup(crowded, scratch.keep(pools), ["key"])))
 
 
-def _thematic(counts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The counts of the terms that bunch together within pools.
+def _thematic(counts: DataFrame, comments: int, scratch: Scratch) -> DataFrame:
+    """The counts of the terms that bunch together within pools, among so many ``comments`` in all.
 
     A term's bunching is the chance that another comment of the same pool has it too, divided by the
     chance that any comment has it. It must recur in different texts, which a pasted one does not.
     """
-    mentions, is_size = F.col("mentions"), F.col("term") == ""
-    sizes = counts.where(is_size).select("pool", mentions.alias("size"))
+    mentions = F.col("mentions")
     echoes = F.sum(mentions * F.try_divide(mentions - 1, F.col("size") - 1))
     # Rare terms meet in a pool by chance, so the first echo is no evidence.
-    bunching = (echoes - 1) * sizes.select(F.sum("size")).scalar() / F.pow(F.sum(mentions), 2)
+    bunching = (echoes - 1) * comments / F.pow(F.sum(mentions), 2)
     bunched = (
-        lookup(counts.where(~is_size), sizes, ["pool"])
-        .groupBy("term")
+        counts.groupBy("term")
         .agg((F.bool_or("recurs") & (bunching >= _MIN_BUNCHING)).alias("thematic"))
         .where("thematic")
     )
-    links = scratch.keep(lookup(counts, bunched, ["term"], "left_semi"))
-    recurring = counts.where(F.col("recurs") & ~is_size).select("*", "pool.course_id")
-    left_out = lookup(recurring, links.select("pool.course_id").distinct(), ["course_id"], "anti")
-    return links.unionByName(left_out.drop("course_id"))
+    # Stored first, so that the counts are not shuffled for a list that proves short.
+    links = scratch.keep(lookup(counts, scratch.keep(bunched), ["term"], "left_semi"))
+    described = scratch.keep(links.select("course_id").distinct())
+    return links.unionByName(lookup(counts.where("recurs"), described, ["course_id"], "anti"))
 
 
 def _propagate(links: DataFrame) -> DataFrame:
@@ -130,20 +147,21 @@ def _propagate(links: DataFrame) -> DataFrame:
     # Damped counts keep the pools of one huge course from deciding the themes of all others.
     # Whole numbers add up the same in any order, so ties do not depend on partitioning.
     strength = F.round(100 * F.pow(F.log1p("mentions"), 2)).cast("long").alias("strength")
-    links = links.select("pool", "term", strength)
-    pools = _strongest(links.withColumn("theme", F.col("term")), "pool")
     terms = LoopState(links.select("term", F.col("term").alias("theme")).distinct())
-    while True:
-        before, counts = terms.rows.select("term", F.col("theme").alias("before")), Observation()
-        terms.advance(
-            _strongest(lookup(links, pools, ["pool"]), "term")
-            .join(before, "term", "left")
-            .observe(counts, F.count_if(F.col("theme") != F.col("before")).alias("moved"))
-            .drop("before")
-        )
-        if counts.get["moved"] == 0:
-            return terms.rows
-        pools = _strongest(lookup(links, terms.rows, ["term"]), "pool")
+    with PinnedRows(links.select("pool", "term", strength), ["pool"]) as by_pool:
+        themed = by_pool.rows.withColumn("theme", F.col("term"))
+        while True:
+            before = terms.rows.select("term", F.col("theme").alias("before"))
+            counts = Observation()
+            terms.advance(
+                _strongest(by_pool.lookup(_strongest(themed, "pool")), "term")
+                .join(before, "term", "left")
+                .observe(counts, F.count_if(F.col("theme") != F.col("before")).alias("moved"))
+                .drop("before")
+            )
+            if counts.get["moved"] == 0:
+                return terms.rows
+            themed = lookup(by_pool.rows, terms.rows, ["term"])
 
 
 def _strongest(links: DataFrame, node: str) -> DataFrame:

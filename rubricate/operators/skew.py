@@ -132,7 +132,7 @@ class PinnedRows:
         for_cores = _PINNED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
         needed = max(for_cores, math.ceil(rows.count() / max(max_model_rows(spark), 1)))
         placed = rows.repartition(min(shuffle_partitions(spark), needed), *self._on)
-        self._rows = placed.sortWithinPartitions(*self._on)
+        self.rows = placed.sortWithinPartitions(*self._on)
 
     def lookup(self, table: DataFrame) -> DataFrame:
         """Left-join the rows to ``table``. The result stays valid after the cache is released.
@@ -140,15 +140,15 @@ class PinnedRows:
         The table is not broadcast, which would take it through the driver in every pass.
         """
         copied = table if self._spread.is_even else self._spread.copy(table, "_salt")
-        return self._rows.join(never_broadcast(copied), self._on, "left").drop("_salt")
+        return self.rows.join(never_broadcast(copied), self._on, "left").drop("_salt")
 
     def __enter__(self) -> Self:
         # The planner learns a cache's partitioning only once it is filled.
-        self._rows.persist().count()
+        self.rows.persist().count()
         return self
 
     def __exit__(self, *_) -> None:
-        self._rows.unpersist()
+        self.rows.unpersist()
 
 
 def join_side(table: DataFrame) -> DataFrame | None:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from rubricate.models import ranking, severity
+from rubricate.models import ranking, severity, topics
 from rubricate.session import MAX_GROUP_ROWS, MAX_MODEL_ROWS
 from rubricate.storage.scratch import LoopState
 from tests.comparison import assert_same_rows
@@ -76,3 +76,29 @@ def test_busy_and_ordinary_reviewers_rank_together(configure, ratings):
     in_task = ranking.strengths(ratings).toArrow()
     configure({MAX_MODEL_ROWS: 2, MAX_GROUP_ROWS: 2})
     assert_same_rows(ranking.strengths(ratings).toArrow(), in_task)
+
+
+@pytest.fixture
+def comments(spark) -> DataFrame:
+    # Made-up comments: three pools of different sizes, each with two nouns of its own.
+    pools = {"a": ("thesis claim", 4), "b": ("chart axis", 7), None: ("tone voice", 8)}
+    rows = [
+        (1, 1, criterion, 0.5, text)
+        for criterion, (nouns, size) in pools.items()
+        for text in [None, *(nouns + "!" * number for number in range(size))]
+    ]
+    schema = "course_id LONG, assignment_id LONG, criterion_id STRING, share DOUBLE, text STRING"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_a_pass_over_themes_leaves_the_pools_where_they_are(configure, first_pass, comments):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    shuffled = schemas(first_pass(lambda: topics.themes(comments), "support"), "Exchange")
+    assert shuffled and not [schema for schema in shuffled if "pool" in schema]
+
+
+def test_crowded_pools_give_the_same_themes(configure, comments):
+    ordinary = topics.themes(comments).toArrow()
+    configure({MAX_GROUP_ROWS: 5})
+    assert_same_rows(topics.themes(comments).toArrow(), ordinary)
+    assert sorted(ordinary["mentions"].to_pylist()) == [8, 14, 16]
