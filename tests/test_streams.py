@@ -158,3 +158,11 @@ def test_state_stays_off_the_heap_in_a_session_that_chose_no_store(spark, config
     deliver(ReviewState(spark, str(tmp_path)), event(1, "assigned", at(hours=0)))
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert spark.conf.get(STATE_STORE, None) is None
+
+
+def test_timers_are_not_kept_in_a_file_per_task_and_range(spark, tmp_path):
+    much_later = event(-1, "assigned", at(days=8), assessor=None)
+    job = OverdueReviews(spark, str(tmp_path))
+    deliver(job, *assigned_all_over(ranges=10, people=30), much_later)
+    assert job.result().count() == 300
+    assert 10 <= len(list(tmp_path.glob("timers/**/*.parquet"))) <= 12
