@@ -15,7 +15,7 @@ from rubricate.operators.reviews import shares
 from rubricate.operators.roster import students
 from rubricate.operators.skew import lookup
 from rubricate.sources.tables import Tables
-from rubricate.storage.csv_files import read_csv, write_csv
+from rubricate.storage.csv_files import read_csv, read_filed_csv, write_csv
 from rubricate.storage.folders import Folder
 from rubricate.storage.scratch import Scratch
 
@@ -82,5 +82,5 @@ def deliver(decisions: DataFrame, folder: str) -> DataFrame:
             partial(write_csv, decided.where(~released).orderBy(*ASSIGNMENT, "user_id"), held_back),
         ]
         concurrently(spark, writes)
-    given, withheld = (read_csv(spark, path, decisions.schema) for path in (gradebook, held_back))
-    return withheld.unionByName(given)
+    given = read_filed_csv(spark, gradebook, decisions.schema, "course_id")
+    return read_csv(spark, held_back, decisions.schema).unionByName(given)
