@@ -36,10 +36,12 @@ def overview(
     if covered is None:
         covered = assignment_facts(tables.assignments)
     enrolled = student_rows(tables.course_users).select(*STUDENT, "roster_seq", "name")
-    by_course, by_student, *of_reviews = measure_spreads(
+    by_course, by_student, by_recipient, *of_reviews = measure_spreads(
         (enrolled, ["course_id"]), (enrolled, STUDENT), *_slot_keys(tables, matches)
     )
-    slots = _slots(tables, matches, *of_reviews)
+    # The join to the roster below keeps only students. Dropping the others first takes one more
+    # shuffle of all reviews, which pays only if one of them might get a very long list.
+    slots = _slots(tables, matches, None if by_recipient.is_even else by_recipient, *of_reviews)
     if skip_unscored:
         slots = slots.where(F.isnotnull("score"))
     rows = by_course.join(enrolled, covered.select(*ASSIGNMENT), ["course_id"], "inner")
@@ -88,11 +90,13 @@ def _slot_keys(tables: Tables, matches: DataFrame | None) -> list[KeyedRows]:
 
 
 def _slots(
-    tables: Tables, matches: DataFrame | None, by_recipient: Spread, *others: Spread
+    tables: Tables, matches: DataFrame | None, by_recipient: Spread | None, *others: Spread
 ) -> DataFrame:
+    """The students' slots; without ``by_recipient``, those of everyone who is reviewed."""
     rows = tables.peer_reviews.select("seq", *RECIPIENT, "assessor_id", "asset_id")
     rows = rows if matches is None else matches.select(*_SLOT)
-    rows = by_recipient.join(rows, students(tables.course_users), STUDENT, "left_semi")
+    if by_recipient is not None:
+        rows = by_recipient.join(rows, students(tables.course_users), STUDENT, "left_semi")
     if matches is None:
         by_assignment, *by_pair = others
         links = assessed_assignments(tables).select(*ASSIGNMENT, "rubric_id")
