@@ -24,7 +24,7 @@ from rubricate.operators.assignments import explode_criteria, rubric_facts
 from rubricate.operators.matching import Matcher
 from rubricate.operators.reviews import assessed_assignments
 from rubricate.operators.skew import lookup
-from rubricate.reports.detail import detail_rows
+from rubricate.reports.detail import REVIEW_COLUMNS, detail_rows
 from rubricate.reports.given_score import given_score_rows
 from rubricate.reports.overview import overview
 from rubricate.sources.tables import Tables
@@ -111,7 +111,12 @@ class MatchedReviews:
         steps = [lambda: materialize(detail_layouts(tables, covered)), lambda: Matcher.of(tables)]
         self.layouts, matcher = concurrently(tables.peer_reviews.sparkSession, steps)
         rows = detail_rows(tables, comments=comments, layouts=self.layouts, matcher=matcher)
-        self.rows = materialize(rows)
+        # Whatever is stored passes through every shuffle of the joins, so it is only what is shown.
+        shown = [*MATCH_ORDER, *REVIEW_COLUMNS, "total_score", "criterion_points"]
+        if comments:
+            shown += ["criterion_comments", "submission_comments"]
+        criterion_count = F.array_size("criterion_ids").alias("criterion_count")
+        self.rows = materialize(rows.select(*shown, criterion_count))
 
     def detail(self) -> CsvReport:
         """The same report as ``wide_detail``."""
@@ -119,7 +124,7 @@ class MatchedReviews:
 
     def overview(self) -> CsvReport:
         """The same report as ``wide_overview``."""
-        scorable = self.rows.where(F.isnotnull("criterion_ids"))
+        scorable = self.rows.where(F.isnotnull("criterion_count"))
         matches = scorable.withColumnRenamed("total_score", "score")
         return _overview_report(materialize(overview(self.tables, self.covered, matches=matches)))
 
@@ -175,8 +180,8 @@ def distinct_names(headers: list[str], compared: Callable[[str], str] = str) ->
 
 def _detail_report(layouts: DataFrame, rows: DataFrame, comments: bool) -> CsvReport:
     people = _texts("user_id", "assessor_id", "state", "assessor", "assessee")
-    unmatched = F.array_repeat(F.lit(None).cast("string"), F.array_size("criterion_ids"))
-    total = F.when(F.isnotnull("criterion_ids"), F.array(plain_decimal("total_score")))
+    unmatched = F.array_repeat(F.lit(None).cast("string"), F.col("criterion_count"))
+    total = F.when(F.isnotnull("criterion_count"), F.array(plain_decimal("total_score")))
     parts = [people, total, F.coalesce(F.transform("criterion_points", plain_decimal), unmatched)]
     if comments:
         parts.append(F.coalesce("criterion_comments", unmatched))
