@@ -112,8 +112,12 @@ class OverdueReviews(StreamJob):
         # Events without an assessor belong to no task, but they do move the clock.
         in_time = F.coalesce(F.col("resolved_at") <= F.col("overdue_at"), F.lit(False))
         needs_no_timer = F.isnull("assessor_id") | F.isnull("overdue_at") | in_time
-        changed = self.timers.upsert(changes, version, remove_if=needs_no_timer)
-        before, now = self._advance_clock(changed, version)
+        with self.stored(changes) as batch:
+            before, now = self._advance_clock(batch, version)
+            # A task first assigned after all earlier events has no timer or alert to withdraw.
+            may_have_timer = F.isnotnull("assessor_id") & (F.unix_micros("assigned_at") <= before)
+            relevant = batch.where(~needs_no_timer | may_have_timer)
+            changed = self.timers.upsert(relevant, version, remove_if=needs_no_timer)
 
         deadline = F.unix_micros("overdue_at")
         day = F.unix_micros(period_start("overdue_at", _DAY)).alias("day")

@@ -166,3 +166,17 @@ def test_timers_are_not_kept_in_a_file_per_task_and_range(spark, tmp_path):
     deliver(job, *assigned_all_over(ranges=10, people=30), much_later)
     assert job.result().count() == 300
     assert 10 <= len(list(tmp_path.glob("timers/**/*.parquet"))) <= 12
+
+
+def test_a_task_that_never_needed_a_timer_leaves_no_row(spark, tmp_path):
+    job = deliver(OverdueReviews(spark, str(tmp_path)), event(1, "assigned", at(hours=0)))
+    deliver(
+        job,
+        event(2, "completed", at(hours=1)),
+        event(3, "assigned", at(hours=1), assessor=3),
+        event(4, "completed", at(hours=2), assessor=3),
+        event(5, "assigned", at(hours=1), assessor=4),
+        event(6, "completed", at(days=9), assessor=5),
+    )
+    assert values(job.result(), "assessor_id") == [(4,)]
+    assert values(job.timers.read_with_removed(), "assessor_id") == [(1,), (4,)]
