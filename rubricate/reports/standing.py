@@ -21,6 +21,7 @@ from rubricate.operators.ordered import number_rows
 from rubricate.operators.skew import lookup
 from rubricate.reports.run import REPORTS_FOLDER, RunOptions, file_reports, move_assignments
 from rubricate.reports.validation import precondition_faults
+from rubricate.reports.wide import scored_layouts
 from rubricate.sources.tables import Tables
 from rubricate.storage.csv_files import read_reports
 from rubricate.storage.folders import Folder
@@ -44,14 +45,15 @@ class StandingReports:
             ASSIGNMENT,
         )
 
-    def initialize(self, tables: Tables) -> None:
+    def initialize(self, tables: Tables, scored: DataFrame | None = None) -> None:
         """File the reports of the export as it stands, unless the folder has been filled before."""
         if self.status.commits():
             return
         known = tables.assignments.select("course_id", F.col("id").alias("assignment_id")).dropna()
         with Scratch(self.spark) as scratch:
             judged = scratch.keep(_with_faults(known.distinct(), precondition_faults(tables)))
-            name, reports = self._write(tables, judged), Folder(self.spark, self.reports_folder)
+            name = self._write(tables, judged, scored)
+            reports = Folder(self.spark, self.reports_folder)
             if reports.exists():
                 reports.rename(f"{self.folder}/superseded/{name}")
             self._incoming(name).rename(self.reports_folder)
@@ -63,9 +65,11 @@ class StandingReports:
         ``tables`` hold the export and the whole feed since then. Returns the ``action`` for every
         assignment that has reports before or after: kept, replaced, added or removed.
         """
-        self.initialize(tables)
-        before = self.status.read()
         with Scratch(self.spark) as scratch:
+            # A first refresh writes twice, and events do not change any report's score columns.
+            scored = None if self.status.commits() else scratch.keep(scored_layouts(tables))
+            self.initialize(tables, scored)
+            before = self.status.read()
             stale = stale_exports(tables.peer_reviews, tables.review_events)
             stale = stale.select(*ASSIGNMENT, F.struct(*_FEED).alias("feed")).dropna()
             due = scratch.keep(stale.join(before, stale.columns, "left_anti"))
@@ -75,7 +79,7 @@ class StandingReports:
             judged = scratch.keep(_with_faults(due, precondition_faults(current, due)))
             actions = materialize(_actions(before, judged))
 
-            name = self._write(current, judged)
+            name = self._write(current, judged, scored)
             incoming = self._incoming(name)
             move_assignments(
                 judged,
@@ -90,10 +94,10 @@ class StandingReports:
         """Read all current reports back."""
         return read_reports(self.spark, self.reports_folder)
 
-    def _write(self, tables: Tables, judged: DataFrame) -> str:
+    def _write(self, tables: Tables, judged: DataFrame, scored: DataFrame | None) -> str:
         """Write the sound assignments' reports to a new incoming folder, and return its name."""
         name = f"{self.status.next_version():05d}-{uuid.uuid4().hex[:8]}"
-        file_reports(tables, _sound(judged), RunOptions(), self._incoming(name).path)
+        file_reports(tables, _sound(judged), RunOptions(), self._incoming(name).path, scored)
         return name
 
     def _incoming(self, name: str) -> Folder:

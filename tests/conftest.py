@@ -3,9 +3,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rubricate.session import build_session
+from rubricate.storage.scratch import Scratch
 from tests.builders import write_tables
 from tests.odd_rows import odd_tables
 
@@ -46,6 +47,19 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stored(monkeypatch) -> list[DataFrame]:
+    """The computation behind each intermediate table that the test's jobs store."""
+    computed, keep = [], Scratch.keep
+
+    def note_and_keep(scratch: Scratch, rows: DataFrame, *filed_by: str) -> DataFrame:
+        computed.append(rows)
+        return keep(scratch, rows, *filed_by)
+
+    monkeypatch.setattr(Scratch, "keep", note_and_keep)
+    return computed
+
+
 @pytest.fixture(scope="session")
 def sample_exports() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
