@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame
 
 from rubricate.plans import exports
 from rubricate.reports import overview, wide
+from rubricate.reports.run import ReportRun
 from rubricate.session import MAX_GROUP_ROWS
 from rubricate.sources.tables import Tables
-from tests.builders import assessment, at, event, page, review, seminar, student, values
+from tests.builders import (
+    START,
+    assessment,
+    assignment,
+    at,
+    event,
+    page,
+    review,
+    seminar,
+    student,
+    values,
+)
 from tests.written import report_texts
 
 
@@ -60,3 +72,34 @@ def test_a_recipient_who_is_hot_only_through_assessments_is_still_found(spark, c
     _, _, by_recipient = slots.call_args.args
     assert not by_recipient.is_even
     assert values(report.records.where("cells[0] = '2'").selectExpr("size(cells)")) == [(10,)]
+
+
+def test_waves_share_their_layouts_and_a_restart_finds_the_rest_once(spark, make_dir, tmp_path):
+    other = {"course_id": 2, "assignment_id": 20}
+    source = seminar(
+        courses=[{"id": 1, "name": "Writing"}, {"id": 2, "name": None}],
+        assignments=[assignment(), assignment(id=20, course_id=2, rubric_settings=None)],
+        course_users=[student(1), student(2), student(1, course_id=2)],
+        peer_reviews=[review(1, 2), review(1, 2), review(None, 1, **other)],
+        assessment_pages=[page(assessment(1, 2, 7.0, ("a", 3.0)))],
+    )
+    tables = Tables.read(spark, make_dir(**source))
+    run = ReportRun.start(spark, str(tmp_path), START)
+    run.validate(tables)
+    with patch.object(wide, "rubric_columns", wraps=wide.rubric_columns) as columns:
+        first, second = run.pending_waves(tables, 2)
+        run.finish(run.write(first))
+        [rest] = run.pending_waves(tables, 1)
+        run.finish(run.write(second))
+
+    assert values(run.records(wide.DETAIL).where("row_no > 0"), "assignment_id", "cells") == [
+        *[(10, ["2", "1", "completed", "Student 1", "Student 2", "7.0", "3.0", ""])] * 2,
+        (20, ["1", "", "completed", "User Not Found", "Student 1"]),
+    ]
+    assert values(run.manifest.read(), "assignment_id", "row_count") == [
+        *[(10, 2)] * 2,
+        *[(20, 1)] * 2,
+    ]
+    assert values(rest.assignments, "assignment_id") == [(20,)]
+    assert run.pending_waves(tables, 2) == []
+    assert (columns.call_count, scan_count(rest.assignments)) == (1, 1)
