import_detail_csv: load records straight from their files

Symptom: The import stored every record, read that table three times and shuffled it to meet its reports' headers.
Evidence: On the large input the query read 14,453,380 rows in 24 scans and 43 stages, shuffled 583 MB and held at most 109 MB in a task.
Fix: A header is parsed once per file, before the file is split into records, and only reports with several files are counted first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1667 -> 1584 s, shuffle 6.52 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.94 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 503 -> 239 MB; at 6 GB of input CPU 6915 -> 6873 s, shuffle 42.62 -> 35.26 GB, spill 0.12 -> 0.00 GB, read 26.88 -> 18.75 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 671 -> 940 MB; with hot keys, at 1 GB of input CPU 1688 -> 1572 s, shuffle 5.22 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.23 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 336 -> 239 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rubricate.functions.numbers import plain_decimal
 
 _MISSING = "None"
+_CSV_RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 
 
 def points_label(description: Column, points: Column) -> Column:
@@ -55,7 +56,12 @@ def csv_record(cells: Column) -> Column:
 
 def csv_records(text: Column) -> Column:
     """The records of an RFC 4180 text, without their line ends. Blank lines are skipped."""
-    return F.regexp_extract_all(text, F.lit(r'(?:[^"\r\n]++|"[^"]*+")++'), 0)
+    return F.regexp_extract_all(text, F.lit(_CSV_RECORD), 0)
+
+
+def csv_header(text: Column) -> Column:
+    """The first of the ``csv_records``, without splitting the rest; empty if there is none."""
+    return F.regexp_extract(text, _CSV_RECORD, 0)
 
 
 def csv_cells(record: Column) -> Column:

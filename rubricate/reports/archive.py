@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rubricate.functions.numbers import finite_or_null
 from rubricate.keys import ASSIGNMENT
-from rubricate.operators.skew import lookup
 from rubricate.reports.wide import COMMENTS_HEADER, DETAIL, DETAIL_HEADERS
 from rubricate.storage.csv_files import read_archive
 from rubricate.storage.scratch import write_table
@@ -21,8 +20,7 @@ def import_details(spark: SparkSession, archive_folder: str, output_folder: str)
     A report's ids come from its path and its layout from its own header. A record of a report
     without criteria keeps one row, with criterion_no 0. Empty cells are null.
     """
-    records = read_archive(spark, archive_folder, DETAIL)
-    layouts = _layouts(records.where(F.col("row_no") == 0))
+    records = read_archive(spark, archive_folder, DETAIL, _layouts)
     count = F.size("criteria")
 
     def scores(criterion: Column, index: Column) -> Column:
@@ -30,7 +28,7 @@ def import_details(spark: SparkSession, archive_folder: str, output_folder: str)
         points = _cell(_TOTAL + 1 + index).try_cast("double")
         return criterion.withField("points", points).withField("comments", comments)
 
-    long = lookup(records.where(F.col("row_no") > 0), layouts, ASSIGNMENT).select(
+    long = records.where(F.col("row_no") > 0).select(
         *ASSIGNMENT,
         "row_no",
         _cell(0).cast("long").alias("user_id"),
@@ -45,16 +43,16 @@ def import_details(spark: SparkSession, archive_folder: str, output_folder: str)
     return write_table(details, output_folder)
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
+def _layouts(files: DataFrame) -> DataFrame:
     """After the fixed columns come a total and n points, then n comments and the thread, if any."""
-    has_comments = F.element_at("cells", -1) == COMMENTS_HEADER
-    scored = F.size("cells") - _TOTAL - has_comments.cast("int")
+    has_comments = F.element_at("header", -1) == COMMENTS_HEADER
+    scored = F.size("header") - _TOTAL - has_comments.cast("int")
     count = (F.greatest(scored - 1, F.lit(0)) / (1 + has_comments.cast("int"))).cast("int")
-    return headers.select(
-        *ASSIGNMENT,
+    return files.select(
+        "*",
         has_comments.alias("has_comments"),
         (scored > 0).alias("has_scores"),
-        F.transform(F.slice("cells", _TOTAL + 2, count), _criterion).alias("criteria"),
+        F.transform(F.slice("header", _TOTAL + 2, count), _criterion).alias("criteria"),
     )
 
 

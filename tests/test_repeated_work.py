@@ -1,11 +1,13 @@
-"""Filing reports does its preparations once, and gives the same files for it."""
+"""Filing and loading reports repeats no work, and the results are the same for it."""
 
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrame
 
 from rubricate.plans import exports
 from rubricate.reports import overview, wide
+from rubricate.reports.archive import import_details
 from rubricate.reports.run import ReportRun
 from rubricate.session import MAX_GROUP_ROWS
 from rubricate.sources.tables import Tables
@@ -103,3 +105,44 @@ def test_waves_share_their_layouts_and_a_restart_finds_the_rest_once(spark, make
     assert values(rest.assignments, "assignment_id") == [(20,)]
     assert run.pending_waves(tables, 2) == []
     assert (columns.call_count, scan_count(rest.assignments)) == (1, 1)
+
+
+@pytest.mark.parametrize("driver_entries", [1, 32], ids=["listed by tasks", "listed by Spark"])
+def test_an_import_stores_no_records_on_the_way(spark, configure, tmp_path, stored, driver_entries):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": driver_entries})
+    people = "user_id,assessor_id,State,Assessor,Assessee"
+    scored = f'{people},Total Score (9.0),"A\nB (4.0)"'
+    # Made up for the test: repeats, blank lines, empty cells and files, and a changed header.
+    files = {
+        (1, "a"): f"\n{scored}\n" + "2,1,completed,a,b,5.0,1.0\n\n" * 8,
+        (1, "b"): "",
+        (1, "c"): f"{scored}\n",
+        (1, "d"): f"{people},Total Score (9.0),C (2.0)\r\n,,,,,,2.0\r\n3\r\n",
+        (2, "a"): f"{people}\n4,,None,a,b",
+        (3, "a"): f"{people}\n",
+        (4, "a"): "\n",
+    }
+    for (number, name), text in files.items():
+        folder = tmp_path / f"old/course_id=1/assignment_id={number}/{wide.DETAIL}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{name}.csv").write_bytes(text.encode())
+
+    details = import_details(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+    assert values(details.drop("course_id", "comments")) == [
+        *[(1, row_no, 1, 2, 1, "completed", 5.0, "A\nB", 4.0, 1.0) for row_no in range(1, 9)],
+        (1, 9, 1, None, None, None, None, "A\nB", 4.0, 2.0),
+        (1, 10, 1, 3, None, None, None, "A\nB", 4.0, None),
+        (2, 1, 0, 4, None, "None", None, None, None, None),
+    ]
+    # Only the four files of the one split report are noted.
+    assert max(rows.count() for rows in stored) <= 4
+
+
+def test_a_first_file_without_records_doubles_none_of_the_next(spark, tmp_path):
+    header = "user_id,assessor_id,State,Assessor,Assessee\n"
+    folder = tmp_path / f"old/course_id=1/assignment_id=1/{wide.DETAIL}"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text(header)
+    (folder / "b.csv").write_text(f"{header}2,1,completed,a,b\n")
+    details = import_details(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+    assert values(details, "row_no", "user_id") == [(1, 2)]
